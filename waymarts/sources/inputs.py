@@ -1,0 +1,59 @@
+"""Where a job's inputs are, and how much of them it should use."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from waymarts.concurrency import concurrently
+from waymarts.operators.gazetteer import Gazetteer
+from waymarts.sources.cities import read_city_list, usable_cities
+from waymarts.sources.events import read_log
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """The inputs of a mart. By default a job uses every day and every city.
+
+    Attributes:
+        events: One or more Parquet locations, read as one log.
+        cities: The city list, as CSV or as a ``.parquet`` location.
+        timezones: A Parquet table of ``city, timezone``, or the same as a mapping.
+        first_day: The first log date to use.
+        last_day: The last log date to use.
+        allowed_cities: The only city names that events may be assigned to.
+        separator: The field separator of the city CSV.
+        time_field: The payload field that holds an event's UTC time.
+    """
+
+    events: str | Sequence[str]
+    cities: str
+    timezones: str | Mapping[str, str] | None = None
+    first_day: date | None = None
+    last_day: date | None = None
+    allowed_cities: Sequence[str] | None = None
+    separator: str = ","
+    time_field: str = "datetime"
+
+    def open(self, spark: SparkSession) -> tuple[DataFrame, Gazetteer]:
+        """The log and the cities. The cities are indexed while the log's files are listed."""
+        log, cities = concurrently(spark, lambda: self.log(spark), lambda: self.gazetteer(spark))
+        return log, cities
+
+    def log(self, spark: SparkSession) -> DataFrame:
+        """The nested event log."""
+        return read_log(spark, self.events, self.first_day, self.last_day, self.time_field)
+
+    def gazetteer(self, spark: SparkSession) -> Gazetteer:
+        """The usable cities, ready for geocoding. Fails if there are none."""
+        timezones = self.timezones
+        if isinstance(timezones, str):
+            timezones = spark.read.parquet(timezones)
+        cities = usable_cities(read_city_list(spark, self.cities, self.separator), timezones)
+        if self.allowed_cities is not None:
+            cities = cities.where(F.col("city").isin(list(self.allowed_cities)))
+        return Gazetteer(cities)

@@ -1,0 +1,62 @@
+"""The conventional folder of input tables that the ready-made queries run on."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waymarts.operators.gazetteer import Gazetteer
+from waymarts.sources.cities import usable_cities
+from waymarts.sources.events import read_log
+from waymarts.sources.inputs import Inputs
+from waymarts.sources.positions import read_positions
+
+
+@dataclass(frozen=True)
+class Tables:
+    """A folder with one ``<name>.parquet`` file or folder per table.
+
+    The tables are ``geo_events``, ``geo_events_delta``, ``geo_cities``, ``geo_localities``,
+    ``city_timezones`` and ``user_positions``. A query opens only those that it needs.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def path(self, table: str) -> str:
+        """The location of a table."""
+        return f"{self.folder}/{table}.parquet"
+
+    def read(self, table: str) -> DataFrame:
+        """A table as it is."""
+        return self.spark.read.parquet(self.path(table))
+
+    def inputs(self, timezones: bool = False) -> Inputs:
+        """The locations of the log and the city list, with the time zones if asked for."""
+        zones = self.path("city_timezones") if timezones else None
+        return Inputs(self.path("geo_events"), self.path("geo_cities"), zones)
+
+    def open(self, timezones: bool = False) -> tuple[DataFrame, Gazetteer]:
+        """The event log and the city centres, with their time zones if asked for."""
+        return self.inputs(timezones).open(self.spark)
+
+    def log(self) -> DataFrame:
+        """The event log."""
+        return read_log(self.spark, self.path("geo_events"))
+
+    def delivery(self) -> DataFrame:
+        """The next delivery to the log."""
+        return read_log(self.spark, self.path("geo_events_delta"))
+
+    def cities(self, timezones: bool = False) -> Gazetteer:
+        """The city centres, with their time zones if asked for."""
+        return self.inputs(timezones).gazetteer(self.spark)
+
+    def localities(self) -> Gazetteer:
+        """The much finer list of suburb and village centres."""
+        return Gazetteer(usable_cities(self.read("geo_localities")))
+
+    def positions(self) -> DataFrame:
+        """The users' declared positions."""
+        return read_positions(self.spark, self.path("user_positions"))
