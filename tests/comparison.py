@@ -10,6 +10,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+Table = DataFrame | pa.Table
+
 TABLES = (
     "geo_events",
     "geo_events_delta",
@@ -20,22 +22,24 @@ TABLES = (
 )
 
 
-def run_sql(folder: str | Path, statement: str) -> pa.Table:
-    """The result of a statement over the tables in a folder."""
+def run_sql(folder: str | Path, statement: str, log_filter: str = "true") -> pa.Table:
+    """The result of a statement over a folder's tables, seeing the log rows that pass a filter."""
     with duckdb.connect() as connection:
         for table in TABLES:
-            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+            rows = f"SELECT * FROM '{folder}/{table}.parquet'"
+            condition = log_filter if table == "geo_events" else "true"
+            connection.execute(f"CREATE VIEW {table} AS {rows} WHERE {condition}")
         return pa.table(connection.sql(statement))
 
 
-def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
+def rows_of(table: Table) -> list[tuple]:
     """All rows as plain tuples, in a fixed order."""
     if isinstance(table, DataFrame):
         table = table.toArrow()
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
+def assert_same_rows(actual: Table, expected: Table | Iterable[tuple]) -> None:
     """Both have the same rows, equally often, up to floating-point error."""
     found = rows_of(actual)
     if isinstance(expected, (DataFrame, pa.Table)):

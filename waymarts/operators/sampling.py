@@ -9,20 +9,31 @@ from pyspark.sql import functions as F
 
 from waymarts.operators.skew import count_up
 
+DEFAULT_SEED = 42
+
 
 def uniform(columns: Sequence[Column | str], seed: int) -> Column:
     """A number from 0 up to 1 that looks random but is fixed by ``columns`` and ``seed``."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53)
 
 
-def sample_by_key(rows: DataFrame, keys: Sequence[str], fraction: float, seed: int) -> DataFrame:
+def sample_by_key(
+    rows: DataFrame, keys: Sequence[Column | str], fraction: float, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Keep all rows of about ``fraction`` of the keys. A smaller fraction keeps a subset."""
     if not 0 <= fraction <= 1:
         raise ValueError(f"a fraction must be from 0 to 1, not {fraction}")
     return rows.where(uniform(keys, seed) < fraction)
 
 
-def sample_messages(messages: DataFrame, fraction: float, seed: int) -> DataFrame:
+def sample_log(log: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
+    """All log rows of about ``fraction`` of the users, and that share of the anonymous rows."""
+    anonymous = F.xxhash64("event.datetime", "date", "lat", "lon")
+    owner = F.coalesce("event.message_from", "event.subscription_user", anonymous)
+    return sample_by_key(log, [owner], fraction, seed)
+
+
+def sample_messages(messages: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
     """Keep each clean message with probability ``fraction``.
 
     Messages with an id are chosen by their key, so Spark samples them before it de-duplicates.

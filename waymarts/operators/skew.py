@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A key is cut into tiles of about this many rows from each side.
@@ -19,6 +19,7 @@ TILE_SIDE = 1_000
 MAX_HOT_KEYS = 20_000
 
 _NUMBERS_PER_BLOCK = 10_000
+_TIE_CLASSES = 256
 
 
 def task_count(rows: DataFrame) -> int:
@@ -86,3 +87,25 @@ def count_up(rows: DataFrame, count: Column, name: str) -> DataFrame:
     numbers = F.sequence("_start", F.least("_count", F.col("_start") + _NUMBERS_PER_BLOCK - 1))
     spread = blocks.repartition(task_count(rows), *blocks.columns)
     return spread.select(*rows.columns, F.explode(numbers).alias(name))
+
+
+def rank_by_count(rows: DataFrame, group: str, count: str, item: str, name: str) -> DataFrame:
+    """Number each group's items from 1 by falling ``count``, without sorting a group in one task.
+
+    Items are numbered within small classes of equal count, and a running total over the classes
+    gives each its offset. Items of equal count get an arbitrary but repeatable order.
+    """
+    classed = rows.withColumn("_class", F.pmod(F.hash(item), F.lit(_TIE_CLASSES)))
+    same_class = [group, count, "_class"]
+    earlier_classes = (
+        Window.partitionBy(group)
+        .orderBy(F.desc(count), "_class")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = (
+        classed.groupBy(*same_class)
+        .agg(F.count("*").alias("_items"))
+        .withColumn("_offset", F.coalesce(F.sum("_items").over(earlier_classes), F.lit(0)))
+    )
+    number = F.col("_offset") + F.row_number().over(Window.partitionBy(*same_class).orderBy(item))
+    return classed.join(offsets, same_class).select(*rows.columns, number.alias(name))

@@ -13,7 +13,6 @@ from waymarts.sources.scratch import new_folder, temporary_path
 from waymarts.sources.tables import Tables
 
 ALLOWED_CITIES = ("Sydney", "Marrowgate", "Port Ellory")
-SAMPLE_SEED = 42
 
 
 def clean_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,12 +89,12 @@ def newest_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_messages(spark: SparkSession, folder: str) -> DataFrame:
     """A seeded 1% sample of the clean messages, for cheap trial runs."""
-    return sampling.sample_messages(clean_messages(spark, folder), 0.01, SAMPLE_SEED)
+    return sampling.sample_messages(clean_messages(spark, folder), fraction=0.01)
 
 
 def sample_user_histories(spark: SparkSession, folder: str) -> DataFrame:
     """All clean messages of a seeded 10% of users, so that profiles built on them are right."""
-    return sampling.sample_by_key(clean_messages(spark, folder), ["user_id"], 0.1, SAMPLE_SEED)
+    return sampling.sample_by_key(clean_messages(spark, folder), ["user_id"], fraction=0.1)
 
 
 def event_quality_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -1 +1,50 @@
 """Predictions and segments over a folder of tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waymarts.operators.events import channel_members, track_messages
+from waymarts.plans.mobility.tracks import travel_distances
+from waymarts.plans.models import channels, contacts, forecast, inactivity, travel, vectors
+from waymarts.plans.parameters import BEHAVIOUR_CUTOFF, CONTACT_CUTOFF, FORECAST_CUTOFF
+from waymarts.sources.events import before
+from waymarts.sources.tables import Tables
+
+
+def predict_new_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Score nearby strangers by how likely they are to go on to message each other."""
+    return contacts.contact_scores(Tables(spark, folder).log(), CONTACT_CUTOFF)
+
+
+def recommend_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten channels to suggest to each subscriber, learned from past subscriptions."""
+    past = before(Tables(spark, folder).log(), BEHAVIOUR_CUTOFF)
+    return channels.recommend_channels(channel_members(past))
+
+
+def predict_next_city(spark: SparkSession, folder: str) -> DataFrame:
+    """The three cities that each user is most likely to visit next."""
+    log, cities = Tables(spark, folder).open()
+    return travel.next_cities(track_messages(before(log, BEHAVIOUR_CUTOFF)), cities)
+
+
+def predict_inactive_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's risk of sending no located message in the next two weeks."""
+    return inactivity.inactivity_risk(*Tables(spark, folder).open(), BEHAVIOUR_CUTOFF)
+
+
+def forecast_zone_senders(spark: SparkSession, folder: str) -> DataFrame:
+    """Each zone's expected daily number of active senders for the coming week."""
+    return forecast.forecast_senders(*Tables(spark, folder).open(), FORECAST_CUTOFF)
+
+
+def segment_users_by_travel(spark: SparkSession, folder: str) -> DataFrame:
+    """Five mobility segments, from users who stay home to frequent travellers."""
+    log, cities = Tables(spark, folder).open()
+    return travel.travel_segments(travel_distances(track_messages(log), cities))
+
+
+def learn_user_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A unit vector per user, for finding friend candidates beyond the fixed rules."""
+    return vectors.user_vectors(vectors.user_traits(*Tables(spark, folder).open()))

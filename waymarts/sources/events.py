@@ -66,6 +66,11 @@ def read_log(
     return log
 
 
+def before(log: DataFrame, day: date) -> DataFrame:
+    """The log as it stood when ``day`` began."""
+    return log.where(F.col("date") < day)
+
+
 def read_log_day(spark: SparkSession, folder: str) -> DataFrame:
     """Read one ``date=YYYY-MM-DD`` folder with its date, without listing the rest of the log.
 

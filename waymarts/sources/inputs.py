@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from waymarts.concurrency import concurrently
 from waymarts.operators.gazetteer import Gazetteer
+from waymarts.operators.sampling import sample_log
 from waymarts.sources.cities import read_city_list, usable_cities
 from waymarts.sources.events import read_log
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The inputs of a mart. By default a job uses every day and every city.
+    """The inputs of a mart. By default a job uses every day, user and city.
 
     Attributes:
         events: One or more Parquet locations, read as one log.
@@ -26,6 +27,7 @@ class Inputs:
         first_day: The first log date to use.
         last_day: The last log date to use.
         allowed_cities: The only city names that events may be assigned to.
+        sample: The fraction of users to keep, for a trial run.
         separator: The field separator of the city CSV.
         time_field: The payload field that holds an event's UTC time.
     """
@@ -36,6 +38,7 @@ class Inputs:
     first_day: date | None = None
     last_day: date | None = None
     allowed_cities: Sequence[str] | None = None
+    sample: float | None = None
     separator: str = ","
     time_field: str = "datetime"
 
@@ -46,7 +49,8 @@ class Inputs:
 
     def log(self, spark: SparkSession) -> DataFrame:
         """The nested event log."""
-        return read_log(spark, self.events, self.first_day, self.last_day, self.time_field)
+        log = read_log(spark, self.events, self.first_day, self.last_day, self.time_field)
+        return log if self.sample is None else sample_log(log, self.sample)
 
     def gazetteer(self, spark: SparkSession) -> Gazetteer:
         """The usable cities, ready for geocoding. Fails if there are none."""
