@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,24 +24,19 @@ def is_valid_position(lat: Coordinate = "lat", lon: Coordinate = "lon") -> Colum
     return lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
 
 
-def haversine(lat1: Coordinate, lon1: Coordinate, lat2: Coordinate, lon2: Coordinate) -> Column:
-    """The haversine of the angle between two points. It ranks like the distance but costs less."""
+def great_circle_km(
+    lat1: Coordinate, lon1: Coordinate, lat2: Coordinate, lon2: Coordinate
+) -> Column:
+    """The distance of two valid positions along the sphere; null if a coordinate is null."""
     lat1, lon1, lat2, lon2 = _columns(lat1, lon1, lat2, lon2)
 
-    def of_angle(degrees: Column) -> Column:
+    def haversine(degrees: Column) -> Column:
         return F.pow(F.sin(F.radians(degrees) / 2), 2)
 
     narrowing = F.cos(F.radians(lat1)) * F.cos(F.radians(lat2))
-    return of_angle(lat2 - lat1) + narrowing * of_angle(lon2 - lon1)
-
-
-def great_circle_km(
-    lat1: Coordinate, lon1: Coordinate, lat2: Coordinate, lon2: Coordinate
-) -> Column:
-    """The distance along the sphere; null if a coordinate is null."""
-    value = haversine(lat1, lon1, lat2, lon2)
+    value = haversine(lat2 - lat1) + narrowing * haversine(lon2 - lon1)
     # For opposite points the value can come out just above 1, where asin is NaN.
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(value > 1, 1.0).otherwise(value)))
+    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(F.sqrt(value)), F.lit(math.pi / 2))
 
 
 def planar_km(lat1: Coordinate, lon1: Coordinate, lat2: Coordinate, lon2: Coordinate) -> Column:
@@ -51,9 +48,10 @@ def planar_km(lat1: Coordinate, lon1: Coordinate, lat2: Coordinate, lon2: Coordi
 def cartesian_km(lat: Coordinate = "lat", lon: Coordinate = "lon") -> dict[str, Column]:
     """The point's ``x``, ``y`` and ``z`` from the Earth's centre.
 
-    Grids over these axes need no special case for the poles or the date line.
+    Grids over these axes need no special case for the poles or the date line. They are NaN and not
+    null for a missing position, or Spark would compute every join key twice to test it for null.
     """
-    lat, lon = F.radians(lat), F.radians(lon)
+    lat, lon = (F.radians(F.coalesce(degrees, F.lit(math.nan))) for degrees in (lat, lon))
     from_axis = EARTH_RADIUS_KM * F.cos(lat)
     return {
         "x": from_axis * F.cos(lon),

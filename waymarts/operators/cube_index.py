@@ -6,7 +6,7 @@ candidates are cut again. Every point of the globe then lies in exactly one uncu
 candidates include its nearest centre and all that tie with it.
 
 An index is a table of ``cube, candidates``. It depends only on the centres, so the points are
-looked up with one equi-join.
+looked up with one equi-join. Centres and points both carry their position as ``_x, _y, _z``.
 """
 
 from __future__ import annotations
@@ -20,17 +20,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymarts.functions.geo import EARTH_RADIUS_KM, cartesian_km
+from waymarts.functions.geo import EARTH_RADIUS_KM
 from waymarts.sources.scratch import materialize, materialize_and_measure
 
-# The eight cubes of level 0 meet at the Earth's centre. Each level cuts a side into four.
-_CUTS = 4
-_SIDES_KM = [8192 / _CUTS**level for level in range(9)]
-_FINEST = len(_SIDES_KM) - 1
-_KEY_BASE = 2**19
+AXES = ("_x", "_y", "_z")
+
+# Level 0 is one cube around the Earth, and each level halves the side, down to 125 m.
+_ROOT_KM = 16_384.0
+_FINEST = 17
 _CANDIDATES_PER_CUBE = 6
+# A larger index is read from a file, because rows that are part of a query plan slow its planning.
+_MAX_CUBES_IN_PLAN = 2_000
 # Allowance for floating-point error, in square kilometres. It can only add candidates.
-_SLACK = 1e-6
+_SLACK = 1e-4
 
 
 @dataclass(frozen=True)
@@ -41,76 +43,80 @@ class CubeIndex:
     levels: tuple[int, ...]
     widest: int
 
-    def attach_candidates(self, points: DataFrame) -> DataFrame:
-        """Add the array ``candidates`` to rows that have a valid ``lat`` and ``lon``."""
-        keys = ", ".join(_point_key_sql(level) for level in self.levels)
+    def lookup(self, points: DataFrame) -> DataFrame:
+        """Join each point with the row of the one uncut cube that holds it."""
+        side = _side_km(_FINEST)
+        finest = [f"floor(({axis} + {_ROOT_KM / 2}D) / {side}D) AS {axis}_no" for axis in AXES]
+        numbers = [f"shiftright({axis}_no, {_FINEST} - level)" for axis in AXES]
         return (
-            points.withColumns({f"_{axis}": value for axis, value in cartesian_km().items()})
-            .selectExpr("*", f"explode(array({keys})) AS cube")
-            .join(self.cubes, "cube")
-            .select(*points.columns, "candidates")
+            points.selectExpr("*", *finest)
+            .selectExpr("*", f"explode(array({', '.join(map(str, self.levels))})) AS level")
+            .join(self.cubes, F.expr(f"cube = {_key_sql('level', *numbers)}"))
         )
 
 
 def index_small_list(spark: SparkSession, centres: pa.Table) -> CubeIndex:
     """Index a list of checked size in memory. The index is broadcast, so points never move."""
-    lat, lon = (np.radians(centres[name].to_numpy()) for name in ("city_lat", "city_lng"))
-    places = EARTH_RADIUS_KM * np.column_stack(
-        [np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)]
-    )
-    offsets = np.array(list(itertools.product(range(_CUTS), repeat=3)))
-    everyone = np.arange(len(places))
-    crowded = [(0, np.array(corner), everyone) for corner in itertools.product((-1, 0), repeat=3)]
-    leaves: dict[int, np.ndarray] = {}
-    levels = set()
-    while crowded:
-        parent_level, parent, members = crowded.pop()
-        level = parent_level + 1
-        cubes, possible = _possible_centres(parent * _CUTS + offsets, level, places[members])
-        for cube, mask in zip(cubes, possible):
-            candidates = members[mask]
-            if len(candidates) > _CANDIDATES_PER_CUBE and level < _FINEST:
-                crowded.append((level, cube, candidates))
-            else:
-                leaves[_key(level, *cube.tolist())] = candidates
-                levels.add(level)
-
-    sizes = [len(candidates) for candidates in leaves.values()]
-    rows = centres.to_struct_array().combine_chunks().take(np.concatenate(list(leaves.values())))
-    lists = pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), rows)
-    table = spark.createDataFrame(pa.table({"cube": list(leaves), "candidates": lists}))
-    return CubeIndex(F.broadcast(table), tuple(sorted(levels)), max(sizes))
-
-
-def _possible_centres(
-    cubes: np.ndarray, level: int, places: np.ndarray
+    places = np.column_stack([centres[axis] for axis in AXES])
+    # One entry per cube and candidate. The entries of a cube stay together, in the list's order.
+    cubes, members = np.zeros((len(places), 3), dtype=np.int64), np.arange(len(places))
+    leaf_keys, leaf_members, levels = [], [], []
+    for level in range(1, _FINEST + 1):
+        cubes, members = _halve(cubes, members, places, level)
+        keys = _key(level, cubes)
+        sizes = _run_lengths(keys)
+        is_leaf = np.repeat((sizes <= _CANDIDATES_PER_CUBE) | (level == _FINEST), sizes)
+        if is_leaf.any():
+            levels.append(level)
+            leaf_keys.append(keys[is_leaf])
+            leaf_members.append(members[is_leaf])
+        if is_leaf.all():
+            break
+        cubes, members = cubes[~is_leaf], members[~is_leaf]
+
+    keys = np.concatenate(leaf_keys)
+    sizes = _run_lengths(keys)
+    starts = np.r_[0, sizes.cumsum()]
+    rows = centres.to_struct_array().combine_chunks().take(np.concatenate(leaf_members))
+    lists = pa.ListArray.from_arrays(starts, rows)
+    table = spark.createDataFrame(pa.table({"cube": keys[starts[:-1]], "candidates": lists}))
+    if len(sizes) > _MAX_CUBES_IN_PLAN:
+        table = materialize(table)
+    return CubeIndex(F.broadcast(table), tuple(levels), int(sizes.max()))
+
+
+def _halve(
+    cubes: np.ndarray, members: np.ndarray, places: np.ndarray, level: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The cubes that touch the globe's surface, and which places can be nearest in each."""
-    half = _SIDES_KM[level] / 2
-    middles = (2 * cubes + 1) * half
-    inner = np.square(np.abs(middles) - half).sum(axis=1) - _SLACK
-    outer = np.square(np.abs(middles) + half).sum(axis=1) + _SLACK
-    on_surface = (inner <= EARTH_RADIUS_KM**2) & (EARTH_RADIUS_KM**2 <= outer)
-    closeness = middles[on_surface] @ places.T
-    best = places[closeness.argmax(axis=1)] if len(closeness) else places[:0]
-    leeway = half * np.abs(best[:, None, :] - places[None, :, :]).sum(axis=2)
-    behind = closeness.max(axis=1, keepdims=True) - closeness
-    return cubes[on_surface], behind <= leeway + _SLACK
+    """Hand each cube's candidates down to the eighths in which they can be nearest."""
+    eighths = np.array(list(itertools.product((0, 1), repeat=3)))
+    cubes, members = (2 * cubes + eighths[:, None]).reshape(-1, 3), np.tile(members, 8)
+    half = _side_km(level) / 2
+    middles = (2 * cubes + 1) * half - _ROOT_KM / 2
+    inner, outer = (np.square(np.abs(middles) + step).sum(axis=1) for step in (-half, half))
+    on_surface = (inner - _SLACK <= EARTH_RADIUS_KM**2) & (EARTH_RADIUS_KM**2 <= outer + _SLACK)
+    cubes, members, middles = cubes[on_surface], members[on_surface], middles[on_surface]
+
+    closeness = (middles * places[members]).sum(axis=1)
+    sizes = _run_lengths(_key(level, cubes))
+    by_closeness = np.lexsort((closeness, np.repeat(np.arange(len(sizes)), sizes)))
+    best = np.repeat(by_closeness[sizes.cumsum() - 1], sizes)
+    leeway = half * np.abs(places[members[best]] - places[members]).sum(axis=1)
+    possible = closeness[best] - closeness <= leeway + _SLACK
+    return cubes[possible], members[possible]
 
 
 def index_large_list(centres: DataFrame) -> CubeIndex:
-    """Build the same index in Spark, one level at a time, for a list of any size."""
-    place = [value.alias(axis) for axis, value in cartesian_km("city_lat", "city_lng").items()]
-    crowded = centres.select(F.struct("*").alias("centre"), F.struct(*place).alias("place"))
-    for axis in "xyz":
-        crowded = crowded.withColumn(axis, F.expr("explode(array(-1L, 0L))"))
-    leaves = []
-    for level in range(1, _FINEST + 1):
-        candidates = materialize(_cut(crowded, level))
+    """Build such an index in Spark, two levels at a time, for a list of any size."""
+    crowded = centres.selectExpr("struct(*) AS centre", *[f"0L AS {axis}" for axis in AXES])
+    leaves, levels = [], []
+    for level in range(1, _FINEST + 1, 2):
+        candidates = materialize(_cut(crowded, level, parts_per_side=4 if levels else 2))
         sizes = materialize(candidates.groupBy("cube").count())
         candidates = candidates.join(sizes, "cube")
         is_leaf = (F.col("count") <= _CANDIDATES_PER_CUBE) | F.lit(level == _FINEST)
         leaves.append(candidates.where(is_leaf))
+        levels.append(level)
         if sizes.where(~is_leaf).isEmpty():
             break
         crowded = candidates.where(~is_leaf).drop("cube", "count")
@@ -120,30 +126,32 @@ def index_large_list(centres: DataFrame) -> CubeIndex:
         .agg(F.sort_array(F.collect_list("centre")).alias("candidates")),
         widest=F.max(F.size("candidates")),
     )
-    return CubeIndex(cubes, tuple(range(1, len(leaves) + 1)), measured["widest"])
+    return CubeIndex(cubes, tuple(levels), measured["widest"])
 
 
-def _cut(crowded: DataFrame, level: int) -> DataFrame:
-    """Cut each cube and hand its candidates down to the parts in which they can be nearest."""
-    half = f"{_SIDES_KM[level] / 2}D"
+def _cut(crowded: DataFrame, level: int, parts_per_side: int) -> DataFrame:
+    """Hand each cube's candidates down to the parts in which they can be nearest."""
 
     def over_axes(term: str) -> Column:
-        return F.expr(" + ".join(term.format(axis=axis, half=half) for axis in "xyz"))
+        half = f"{_side_km(level) / 2}D"
+        middles = {axis: f"((2 * {axis} + 1) * {half} - {_ROOT_KM / 2}D)" for axis in AXES}
+        terms = [term.format(axis=axis, middle=middles[axis], half=half) for axis in AXES]
+        return F.expr(" + ".join(terms))
 
     parts = crowded
-    for axis in "xyz":
-        first = F.col(axis) * _CUTS
-        parts = parts.withColumn(axis, F.explode(F.sequence(first, first + _CUTS - 1)))
-    inner = over_axes("pow((abs(2 * {axis} + 1) - 1) * {half}, 2)") - _SLACK
-    outer = over_axes("pow((abs(2 * {axis} + 1) + 1) * {half}, 2)") + _SLACK
+    for axis in AXES:
+        first = F.col(axis) * parts_per_side
+        parts = parts.withColumn(axis, F.explode(F.sequence(first, first + parts_per_side - 1)))
+    inner = over_axes("pow(abs({middle}) - {half}, 2)") - _SLACK
+    outer = over_axes("pow(abs({middle}) + {half}, 2)") + _SLACK
     parts = parts.where(F.lit(EARTH_RADIUS_KM**2).between(inner, outer)).withColumns(
         {
-            "cube": _key(F.lit(level).cast("long"), *map(F.col, "xyz")),
-            "closeness": over_axes("(2 * {axis} + 1) * {half} * place.{axis}"),
+            "cube": F.expr(_key_sql(str(level), *AXES)),
+            "closeness": over_axes("{middle} * centre.{axis}"),
         }
     )
-    best = parts.groupBy("cube").agg(F.max(F.struct("closeness", "place")).alias("best"))
-    leeway = over_axes("{half} * abs(best.place.{axis} - place.{axis})")
+    best = parts.groupBy("cube").agg(F.max(F.struct("closeness", "centre")).alias("best"))
+    leeway = over_axes("{half} * abs(best.centre.{axis} - centre.{axis})")
     return (
         parts.join(materialize(best), "cube")
         .where(F.col("best.closeness") - F.col("closeness") <= leeway + _SLACK)
@@ -151,12 +159,19 @@ def _cut(crowded: DataFrame, level: int) -> DataFrame:
     )
 
 
-def _key(level, x, y, z):
-    """One number for a cube. Works on integers and on columns."""
-    return ((level * _KEY_BASE + x) * _KEY_BASE + y) * _KEY_BASE + z
+def _side_km(level: int) -> float:
+    return _ROOT_KM / 2**level
+
+
+def _key(level: int, cubes: np.ndarray) -> np.ndarray:
+    """One number for each cube: its level and its three coordinates, side by side in binary."""
+    return reduce(lambda key, number: key << _FINEST | number, cubes.T, level)
+
+
+def _key_sql(level: str, *numbers: str) -> str:
+    """:func:`_key` in SQL."""
+    return reduce(lambda key, no: f"(shiftleft({key}, {_FINEST}) | {no})", numbers, level)
 
 
-def _point_key_sql(level: int) -> str:
-    """:func:`_key` of the cube that holds the point ``_x, _y, _z``."""
-    x, y, z = (f"floor(_{axis} / {_SIDES_KM[level]}D)" for axis in "xyz")
-    return f"(({level}L * {_KEY_BASE} + {x}) * {_KEY_BASE} + {y}) * {_KEY_BASE} + {z}"
+def _run_lengths(keys: np.ndarray) -> np.ndarray:
+    return np.diff(np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True]))

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from functools import cache
+from dataclasses import replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymarts.errors import NoUsableCity
-from waymarts.functions.geo import great_circle_km, haversine
-from waymarts.operators.cube_index import index_large_list, index_small_list
+from waymarts.functions.geo import cartesian_km, great_circle_km
+from waymarts.operators.cube_index import AXES, CubeIndex, index_large_list, index_small_list
 from waymarts.sources.schema import require_columns
 
 # The longest list whose index is built in memory and broadcast.
@@ -18,7 +18,9 @@ MAX_BROADCAST_CENTRES = 20_000
 
 # The leading columns of a centre, in the order in which they break ties.
 _TIE_ORDER = ("city_id", "city", "city_lat", "city_lng")
-_MAX_UNROLLED_CANDIDATES = 12
+# Distances this close are equal but for floating-point error, and count as a tie.
+_TIE_KM = 1e-11
+_MAX_UNROLLED_CANDIDATES = 8
 
 
 class Gazetteer:
@@ -37,20 +39,26 @@ class Gazetteer:
         require_columns(cities, _TIE_ORDER, "the cities")
         cities = cities.select(*_TIE_ORDER, *cities.drop(*_TIE_ORDER).columns)
         self.cities = cities.distinct()
+        cities = _with_axes(cities, "city_lat", "city_lng")
         head = cities.limit(max_broadcast + 1).toArrow()
         if head.num_rows == 0:
             raise NoUsableCity("the city list has no usable city")
         if head.num_rows <= max_broadcast:
-            self._index = index_small_list(cities.sparkSession, _first_per_place(head))
+            index = index_small_list(cities.sparkSession, _first_per_place(head))
         else:
             first = cities.groupBy("city_lat", "city_lng").agg(F.min(F.struct("*")).alias("first"))
-            self._index = index_large_list(first.select("first.*"))
+            index = index_large_list(first.select("first.*"))
+        self._index, self._distances = _prepare_distances(index)
 
     def locate(self, points: DataFrame) -> DataFrame:
         """Add the struct ``nearest``, a row of the list, to rows with a valid ``lat`` and ``lon``."""
-        with_candidates = self._index.attach_candidates(points)
-        nearest = _nearest_candidate(self._index.widest)
-        return with_candidates.select(*points.columns, nearest.alias("nearest"))
+        # Exploding the one winner keeps Spark from copying the whole search into later filters.
+        nearest = F.expr("explode(slice(candidates, array_position(chords, array_min(chords)), 1))")
+        return (
+            self._index.lookup(_with_axes(points, "lat", "lon"))
+            .withColumn("chords", F.expr(self._distances))
+            .select(*points.columns, nearest.alias("nearest"))
+        )
 
     def geocode(self, points: DataFrame, *columns: str) -> DataFrame:
         """Add the nearest ``city``, and on request ``distance_km`` or other columns of the list."""
@@ -73,22 +81,30 @@ def _first_per_place(centres: pa.Table) -> pa.Table:
     return centres.take(list(first.values()))
 
 
-@cache
-def _nearest_candidate(widest: int) -> Column:
-    """The first of the nearest elements of ``candidates``, which has at most ``widest``."""
-    candidates = F.col("candidates")
+def _with_axes(rows: DataFrame, lat: str, lon: str) -> DataFrame:
+    return rows.withColumns(dict(zip(AXES, cartesian_km(lat, lon).values())))
 
-    def rank(centre: Column, slot: Column) -> Column:
-        angle = haversine("lat", "lon", centre["city_lat"], centre["city_lng"])
-        return F.struct(angle.alias("angle"), slot.alias("slot"))
 
-    if widest > _MAX_UNROLLED_CANDIDATES:
-        best = F.array_min(F.transform(candidates, rank))
-    else:
-        # Spark interprets lambdas but compiles this form, which makes it about four times faster.
-        slots = [
-            F.when(F.size(candidates) > slot, rank(candidates[slot], F.lit(slot)))
-            for slot in range(max(widest, 2))
-        ]
-        best = F.least(*slots)
-    return F.get(candidates, best["slot"])
+def _prepare_distances(index: CubeIndex) -> tuple[CubeIndex, str]:
+    """The SQL for an array of straight-line distances to the candidates, and the index it needs.
+
+    These rank like great-circle distances but need no trigonometry. Each later candidate is put a
+    hair further away, so that the first wins a tie.
+    """
+
+    def chord(centre: str, slot: str) -> str:
+        squares = " + ".join(f"pow({axis} - {centre}{axis}, 2)" for axis in AXES)
+        return f"sqrt({squares}) + {slot} * {_TIE_KM}D"
+
+    if index.widest > _MAX_UNROLLED_CANDIDATES:
+        return index, f"transform(candidates, (centre, slot) -> {chord('centre.', 'slot')})"
+    # Spark interprets lambdas but compiles arithmetic on plain columns. The code must also stay
+    # short, because the JVM does not optimise a generated method of more than 8,000 bytes.
+    slots = range(index.widest)
+    columns = [
+        f"coalesce(get(candidates, {slot}).{axis}, double('inf')) AS slot{slot}{axis}"
+        for slot in slots
+        for axis in AXES
+    ]
+    chords = ", ".join(chord(f"slot{slot}", str(slot)) for slot in slots)
+    return replace(index, cubes=index.cubes.selectExpr("*", *columns)), f"array({chords})"
