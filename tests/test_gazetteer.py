@@ -84,12 +84,13 @@ def test_refitting_equals_plain_k_means(spark):
         groups = [[p for p, best in zip(points, chosen) if best is centre] for centre in centres]
         centres = [(*c[:2], *mean_direction(g)) if g else c for c, g in zip(centres, groups)]
 
-    found = refit_centres(frame(spark, points, POINT), frame(spark, listed * 2, CENTRE))
+    messages = frame(spark, points, POINT).selectExpr("*", "1L AS weight")
+    found = refit_centres(messages, frame(spark, listed * 2, CENTRE))
     assert_same_rows(found, [(*centre, len(group)) for centre, group in zip(centres, groups)])
 
 
 def test_a_centre_whose_messages_cancel_out_stays_put(spark):
-    points = frame(spark, [(0.0, 0.0), (0.0, 180.0)], POINT)
+    points = frame(spark, [(0.0, 0.0), (0.0, 180.0)], POINT).selectExpr("*", "1L AS weight")
     found = refit_centres(points, frame(spark, [(1, "Sydney", *SYDNEY)], CENTRE), iterations=1)
     assert rows_of(found) == [(1, "Sydney", *SYDNEY, 2)]
 

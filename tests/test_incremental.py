@@ -7,7 +7,7 @@ import pytest
 from tests.awkward import awkward_rows
 from tests.builders import MELBOURNE, PERTH, SYDNEY, at, event, frame, log_of, message, subscription
 from tests.comparison import assert_same_rows, rows_of
-from waymarts.operators.events import clean_messages, counted_events
+from waymarts.operators.events import clean_messages, counted_events, weighted_messages
 from waymarts.plans.incremental import updates
 from waymarts.plans.incremental.friends import FRIEND_MART, update_friend_mart
 from waymarts.plans.marts.friends import friend_mart, recommended_pairs
@@ -26,7 +26,7 @@ CHANGES = {
 }
 REBUILDS = {
     updates.MESSAGES: lambda log, cities: cities.geocode(clean_messages(log)),
-    updates.USER_MART: lambda log, cities: user_mart(clean_messages(log), cities),
+    updates.USER_MART: lambda log, cities: user_mart(weighted_messages(log), cities),
     updates.ZONE_MART: lambda log, cities: zone_mart(counted_events(log), cities),
     FRIEND_MART: lambda log, cities: friend_mart(recommended_pairs(log), cities, AS_OF),
 }

@@ -26,7 +26,7 @@ from tests.builders import (
 from tests.comparison import assert_same_rows, rows_of
 from waymarts.errors import NoUsableCity, RefreshError
 from waymarts.functions.clock import utc_now
-from waymarts.operators.events import clean_messages
+from waymarts.operators.events import weighted_messages
 from waymarts.plans.marts import jobs
 from waymarts.plans.marts.friends import Closeness
 from waymarts.plans.marts.users import user_mart
@@ -86,7 +86,7 @@ def test_user_mart_orders_ties_and_undated_messages(spark, cities):
         message(2, 1, None, SYDNEY),
     ]
     history = ["Melbourne", "Sydney", "Newcastle", "Newcastle", "Perth"]
-    assert rows_of(user_mart(clean_messages(log_of(spark, rows)), cities)) == [
+    assert rows_of(user_mart(weighted_messages(log_of(spark, rows)), cities)) == [
         (1, "Newcastle", "Melbourne", 5, history, None),
         (2, "Perth", "Sydney", 2, ["Sydney", "Perth"], None),
     ]
@@ -95,7 +95,7 @@ def test_user_mart_orders_ties_and_undated_messages(spark, cities):
 def test_user_mart_ignores_input_order(spark, cities):
     rows = awkward_rows(3, 400)
     logs = log_of(spark, rows), log_of(spark, rows[::-1]).repartition(5, "lat")
-    assert_same_rows(*(user_mart(clean_messages(log), cities) for log in logs))
+    assert_same_rows(*(user_mart(weighted_messages(log), cities) for log in logs))
 
 
 def test_a_days_mart_replaces_only_that_day(spark, cities, tmp_path):

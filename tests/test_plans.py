@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at
 from waymarts.operators import events, sampling
-from waymarts.operators.overlap import UserSets
+from waymarts.operators.skew import lookup
 from waymarts.plans.ingest.geocoding import assign_to_allowed, geocode_events
 from waymarts.plans.marts.friends import friend_mart, recommended_pairs
 from waymarts.plans.marts.users import user_mart
@@ -20,7 +20,7 @@ from waymarts.sources.events import read_log, write_log
 from waymarts.sources.tables import Tables
 
 BUILDERS = {
-    "user_mart": lambda log, cities: user_mart(events.clean_messages(log), cities),
+    "user_mart": lambda log, cities: user_mart(events.weighted_messages(log), cities),
     "zone_mart": lambda log, cities: zone_mart(events.counted_events(log), cities),
     "friend_mart": lambda log, cities: friend_mart(recommended_pairs(log), cities, at("2022-05-24")),
     "events": lambda log, cities: geocode_events(events.counted_events(log), cities).dropna(),
@@ -82,9 +82,8 @@ def test_a_hot_lookup_key_is_split_when_nothing_can_be_broadcast(spark, explain,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
         }
     )
-    numbers = spark.range(1, 40_000, numPartitions=8)
-    sets = UserSets(numbers.selectExpr("id - 1 AS user_id", "id % 7 AS item"), "item")
-    pairs = numbers.select(F.expr("IF(id % 3 = 0, id - 1, 0) AS user_left"), F.expr("id user_right"))
-    counted = sets.with_shared_count(pairs, "shared")
-    counted.collect()
-    assert "skew=true" in explain(counted)
+    rows = spark.range(0, 40_000, numPartitions=8).selectExpr("IF(id % 3 = 0, id, 0) AS key", "id")
+    with_sizes = lookup(rows, rows.groupBy("key").count(), ["key"])
+    totals = with_sizes.groupBy("key").agg(F.expr("sum(id / count)"))
+    assert len(totals.collect()) == 13_334
+    assert "skew=true" in explain(totals)

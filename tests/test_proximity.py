@@ -107,6 +107,6 @@ def test_encounters(spark, busy_user_messages):
 
     rows = frame(spark, track, "user_id long, datetime timestamp_ntz, lat double, lon double")
     assert_same_rows(
-        encounters(rows, busy_user_messages=busy_user_messages),
+        encounters(rows.selectExpr("*", "1L AS weight"), busy_user_messages=busy_user_messages),
         [(*pair, len(times), min(times), max(times)) for pair, times in met.items()],
     )

@@ -61,7 +61,7 @@ def test_runs(track, histories):
         ends = [*(stay[0][1] for stay in stays[1:]), None]
         for number, (stay, end) in enumerate(zip(stays, ends), 1):
             expected.append((user, number, stay[0][5], stay[0][1], stay[-1][1], end, len(stay)))
-    assert_same_rows(runs(track, "city"), expected)
+    assert_same_rows(runs(track.selectExpr("*", "1L AS weight"), "city"), expected)
 
 
 def test_last_known_position(spark, track, histories):

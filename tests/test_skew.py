@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.comparison import assert_same_rows, rows_of
 from waymarts.operators import skew
-from waymarts.operators.quantiles import exact_percentiles
+from waymarts.operators.quantiles import BINS, exact_percentiles
 
 
 @pytest.mark.parametrize("max_hot_keys", [100, 1])
@@ -29,6 +29,11 @@ def test_a_tiled_join_is_whole_and_balanced(spark, monkeypatch, max_hot_keys):
     assert max(Counter(row[3] for row in found).values()) < len(found) / 3
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="different types"):
+        skew.lookup(frame(spark, [(1,)], "key int"), frame(spark, [(1,)], "key long"), ["key"])
+
+
 def test_counting_up_crosses_blocks(spark):
     rows = frame(spark, [("none", 0), ("one", 1), ("many", 25_001)], "key string, n int")
     found = skew.count_up(rows, F.col("n"), "number").drop("n")
@@ -46,7 +51,7 @@ def test_ranks_have_no_gaps_and_follow_the_counts(spark):
         assert list(counts) == sorted(counts, reverse=True)
 
 
-@pytest.mark.parametrize("bins", [65_536, 16])
+@pytest.mark.parametrize("bins", [BINS, 16])
 def test_exact_percentiles(spark, bins):
     chance = random.Random(2)
     groups = {
@@ -55,12 +60,12 @@ def test_exact_percentiles(spark, bins):
         "twenty": [float(n) for n in range(20)],
         "outlier": [chance.random() * 1e-3 for _ in range(500)] + [0.0] * 200 + [20_000.0],
     }
-    rows = [(name, value) for name, values in groups.items() for value in values]
+    rows = [(name, *entry) for name, values in groups.items() for entry in Counter(values).items()]
     percents = [0, 50, 95, 100]
     expected = [
         (name, percent, sorted(values)[max(math.ceil(len(values) * percent / 100), 1) - 1])
         for name, values in groups.items()
         for percent in percents
     ]
-    table = frame(spark, rows, "name string, km double")
+    table = frame(spark, rows, "name string, km double, weight long")
     assert_same_rows(exact_percentiles(table, "name", "km", percents, bins), expected)

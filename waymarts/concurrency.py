@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,8 +14,10 @@ from pyspark.sql import SparkSession
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """The results of ``jobs``, in order. All of them end before the first failure is raised.
 
-    The jobs inherit the caller's job group and scheduler pool.
+    The jobs inherit the caller's job group, scheduler pool and context variables.
     """
     with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
     return [job.result() for job in running]

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waymarts.operators.skew import lookup
 from waymarts.sources.scratch import materialize, materialize_and_measure
 
 # How many Arrow batches of edges a task holds and merges at once.
@@ -54,7 +55,7 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_
     components = roots.groupBy("parent").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return roots.join(materialize(components), "parent").select("node", "component", "size")
+    return lookup(roots, components, ["parent"]).select("node", "component", "size")
 
 
 def _priority(node: str, step: int) -> Column:

@@ -55,8 +55,7 @@ def density_clusters(positions: DataFrame, radius_km: float, min_neighbours: int
     )
     near_core = sighted.join(sparse.toDF("other_scout"), "other_scout", "left_anti")
     links = near_core.join(sparse, "user_id", "left_anti").select("own_cell", "cell").distinct()
-    groups = connected_components(links).selectExpr("node AS cell", "component")
-    groups = _close_gaps(points.where("NOT scout"), groups, radius_km)
+    groups = _close_gaps(points.where("NOT scout"), _cell_groups(links), radius_km)
 
     core = points.join(sparse, "user_id", "left_anti")
     lowest = core.join(groups, "cell").groupBy("component").agg(F.expr("min(user_id) cluster_id"))
@@ -121,5 +120,8 @@ def _close_gaps(crowds: DataFrame, groups: DataFrame, radius_km: float) -> DataF
         cells,
         pair_distance() <= radius_km,
     )
-    merged = connected_components(groups.union(touching.select(*cells)).distinct())
-    return merged.selectExpr("node AS cell", "component")
+    return _cell_groups(groups.union(touching.select(*cells)).distinct())
+
+
+def _cell_groups(links: DataFrame) -> DataFrame:
+    return materialize(connected_components(links).selectExpr("node AS cell", "component"))

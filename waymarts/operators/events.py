@@ -19,6 +19,7 @@ from waymarts.sources.schema import require_columns
 EVENT_TYPES = ("message", "reaction", "subscription", "registration")
 
 MESSAGE_COLUMNS = ("user_id", "msg_id", "datetime", "date", "lat", "lon")
+MESSAGE_KEY = ["msg_id", "user_id"]
 
 # Where each column of a flat message is in the log.
 _MESSAGE_FIELDS = {
@@ -68,47 +69,69 @@ def located_messages(log: DataFrame) -> DataFrame:
     return _messages(log, MESSAGE_COLUMNS).where(F.isnotnull("user_id") & is_valid_position())
 
 
-def first_copies(messages: DataFrame) -> DataFrame:
-    """Keep the earliest copy per sender and message id. Messages without an id all stay.
+def clean_messages(log: DataFrame) -> DataFrame:
+    """The messages that the marts count, one row each.
 
-    The copy is picked by an aggregate, so a flood of copies shrinks before the shuffle, and the
-    messages without an id, which would share one key per sender, are not shuffled at all.
+    They have a sender and a valid position. Of the copies with one sender and id, the earliest is
+    kept. Messages without an id all stay, and are not shuffled.
     """
-    kept = (
-        messages.where(F.isnotnull("msg_id"))
-        .groupBy("msg_id", "user_id")
-        .agg(F.min(copy_order()).alias("kept"))
-        .select("user_id", "msg_id", "kept.datetime", "kept.date", "kept.lat", "kept.lon")
-    )
-    return kept.unionByName(messages.where(F.isnull("msg_id")).select(*MESSAGE_COLUMNS))
+    copies = located_messages(log)
+    kept = first_copies(copies.where(F.isnotnull("msg_id"))).drop("weight")
+    return kept.union(copies.where(F.isnull("msg_id")))
 
 
-def clean_messages(log: DataFrame) -> DataFrame:
-    """The messages that the marts count: with a sender and a valid position, one copy of each."""
+def weighted_messages(log: DataFrame) -> DataFrame:
+    """The clean messages, with identical ones folded into one row whose ``weight`` counts them.
+
+    This is the form to aggregate. It reads the log once, and a flood of repeats reaches no later
+    step.
+    """
     return first_copies(located_messages(log))
 
 
 def track_messages(log: DataFrame) -> DataFrame:
-    """The clean messages that have a time. In time order they are a user's track."""
+    """The weighted messages that have a time. In time order they are a user's track."""
     # A dated copy always beats an undated one, so the undated can go before copies are compared.
     return first_copies(located_messages(log).where(F.isnotnull("datetime")))
 
 
+def first_copies(copies: DataFrame) -> DataFrame:
+    """Reduce received copies, which may have a ``weight`` already, to weighted messages.
+
+    The copy is picked by an aggregate, so a much-repeated message shrinks before the shuffle.
+    """
+    received = F.sum("weight") if "weight" in copies.columns else F.count("*")
+    return (
+        copies.groupBy(*message_identity())
+        .agg(F.min(copy_order()).alias("kept"), received.alias("received"))
+        .selectExpr(
+            *["user_id", "msg_id", "kept.datetime", "kept.date", "kept.lat", "kept.lon"],
+            "IF(msg_id IS NULL, received, 1) AS weight",
+        )
+    )
+
+
+def message_identity() -> list[Column]:
+    """What the copies of a message share: its id and sender, or everything if it has no id."""
+    whole = F.expr("IF(msg_id IS NULL, struct(datetime, date, lat, lon), NULL)")
+    return [F.col("msg_id"), F.col("user_id"), whole]
+
+
 def counted_events(
     log: DataFrame, event_types: Sequence[str] = EVENT_TYPES, messages: DataFrame | None = None
 ) -> DataFrame:
     """The clean messages plus every other event that has a valid position, repeats included.
 
-    ``messages`` stands in for the log's clean messages where the caller has them already.
+    The columns are ``event_type`` and those of ``messages``, by default the log's weighted ones.
     """
     if not event_types or set(event_types) - set(EVENT_TYPES):
         raise ValueError(f"event types must be some of {EVENT_TYPES}, not {event_types}")
+    messages = weighted_messages(log) if messages is None else messages
+    events = messages.selectExpr("'message' AS event_type", "*")
     other_types = [name for name in event_types if name != "message"]
-    if "message" not in event_types:
-        return _other_events(log, other_types)
-    messages = clean_messages(log) if messages is None else messages
-    events = messages.select(F.lit("message").alias("event_type"), *MESSAGE_COLUMNS)
-    return events.unionByName(_other_events(log, other_types)) if other_types else events
+    if other_types:
+        events = events.union(_other_events(log, other_types).select(*events.columns))
+    return events if "message" in event_types else events.where("event_type <> 'message'")
 
 
 def direct_messages(log: DataFrame, *columns: str) -> DataFrame:
@@ -167,4 +190,5 @@ def _other_events(log: DataFrame, event_types: Sequence[str]) -> DataFrame:
         "date",
         "lat",
         "lon",
+        "1L AS weight",
     )

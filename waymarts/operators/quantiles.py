@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waymarts.sources.scratch import materialize, materialize_and_measure
 
-BINS = 65_536
+BINS = 4_096
 
 
 def exact_percentiles(
@@ -17,31 +17,31 @@ def exact_percentiles(
 ) -> DataFrame:
     """``<key>, percent, <value>``: each group's value at place ``ceil(n * percent / 100)``.
 
-    Each pass counts the finite ``value`` column into a histogram, map-side, and narrows the search
-    to the bin that holds the wanted place, until that bin holds a single value. Two or three
-    passes are usual, so ``rows`` should be cheap to read.
+    A row stands for ``weight`` equal, finite values. Each pass counts them into a histogram,
+    map-side, and narrows the search to the bin that holds the wanted place, until that bin holds a
+    single value. Two to four passes are usual, so ``rows`` should be cheap to read.
     """
-    groups = rows.groupBy(key).agg(
-        F.count(value).alias("n"), F.min(value).alias("low"), F.max(value).alias("high")
-    )
+    extent = [F.sum("weight").alias("n"), F.min(value).alias("low"), F.max(value).alias("high")]
     searches = materialize(
-        groups.withColumn("percent", F.explode(F.lit(list(percents)))).selectExpr(
-            key, "percent", "greatest((n * percent + 99) DIV 100, 1) AS place", "low", "high"
-        )
+        rows.groupBy(key)
+        .agg(*extent)
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .withColumn("place", F.expr("greatest((n * percent + 99) DIV 100, 1)"))
     )
-    bin_no = F.expr(f"floor(try_divide({value} - low, high - low) * {bins})")
+    # Once few enough values are left, each of them is a bin of its own.
+    bin_no = f"IF(n <= {bins}, {value}, floor(try_divide({value} - low, high - low) * {bins}))"
     up_to_bin = Window.partitionBy(key, "percent").orderBy("bin")
+    place_in_bin = F.col("place") - (F.sum("n").over(up_to_bin) - F.col("n"))
     while True:
-        histogram = (
+        searches, measured = materialize_and_measure(
             rows.join(searches, key)
             .where(f"{value} BETWEEN low AND high")
-            .groupBy(key, "percent", "place", bin_no.alias("bin"))
-            .agg(F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
-        )
-        place_in_bin = F.col("place") - (F.sum("n").over(up_to_bin) - F.col("n"))
-        narrowed = histogram.withColumn("place", place_in_bin).where("place BETWEEN 1 AND n")
-        searches, measured = materialize_and_measure(
-            narrowed.drop("bin", "n"), unfinished=F.expr("count_if(low < high)")
+            .groupBy(key, "percent", "place", F.expr(bin_no).alias("bin"))
+            .agg(*extent)
+            .withColumn("place", place_in_bin)
+            .where("place BETWEEN 1 AND n")
+            .drop("bin"),
+            unfinished=F.expr("count_if(low < high)"),
         )
         if not measured["unfinished"]:
             return searches.select(key, "percent", F.col("low").alias(value))

@@ -46,7 +46,7 @@ def with_previous(track: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def runs(track: DataFrame, column: str) -> DataFrame:
-    """Collapse each user's consecutive messages that agree on the non-null ``column``.
+    """Collapse each user's consecutive weighted messages that agree on the non-null ``column``.
 
     Returns ``user_id, run_no, <column>, first_seen, last_seen, next_seen, messages``. Runs are
     numbered from 1, and ``next_seen`` is the start of the following run.
@@ -69,7 +69,7 @@ def runs(track: DataFrame, column: str) -> DataFrame:
             F.min("datetime").alias("first_seen"),
             F.max("datetime").alias("last_seen"),
             F.max("next_seen").alias("next_seen"),
-            F.count("*").alias("messages"),
+            F.sum("weight").alias("messages"),
         )
     )
 

@@ -1,8 +1,8 @@
 """Joins and expansions whose work is spread evenly even when one key holds most of the rows.
 
 Adaptive execution splits a join partition that is large in bytes, which is enough when each row
-finds one partner. It cannot see a small partition that turns into a huge one inside a task. The
-operators here are for that case.
+finds few partners (:func:`lookup`). It cannot see a small partition that turns into a huge one
+inside a task, so the other operators here salt their keys themselves.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ TILE_SIDE = 1_000
 # is joined whole, and has less than this fraction of the work.
 MAX_HOT_KEYS = 20_000
 
+_SAMPLES_PER_STRIP = 25
 _NUMBERS_PER_BLOCK = 10_000
 _TIE_CLASSES = 256
 
@@ -29,12 +30,29 @@ def task_count(rows: DataFrame) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def every_nth(rows: DataFrame, stride: int) -> DataFrame:
+    """A repeatable sample for spotting hot keys. It decides where work runs, never a result."""
+    return rows.where(F.xxhash64(*rows.columns) % stride == 0)
+
+
 def heaviest(counts: DataFrame, weight: Column, above: float) -> DataFrame:
     """Up to :data:`MAX_HOT_KEYS` of the rows that weigh more than ``above``, for broadcasting."""
     ranked = counts.where(weight > above).orderBy(weight.desc(), *counts.columns)
     return F.broadcast(ranked.limit(MAX_HOT_KEYS))
 
 
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a ``table`` that has few rows per key.
+
+    Spark does not split a hot key if an aggregate before or after the join shares its shuffle. A
+    redundant extra key gives the join a shuffle of its own. Spark then knows the table's true size,
+    and either broadcasts it or splits the hot keys.
+    """
+    _require_same_key_types(rows, table, keys)
+    left, right = (side.withColumn("_route", F.hash(*keys)) for side in (rows, table))
+    return left.join(right, [*keys, "_route"], how).drop("_route")
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,
@@ -48,29 +66,32 @@ def tiled_join(
     the other side under its own join key. Every pair of rows still meets exactly once. Both sides
     are read twice, so they should be cheap to compute, and they may share only the key columns.
     """
+    _require_same_key_types(left, right, keys)
     tasks = task_count(left)
-
-    def strips(rows: str) -> Column:
-        return F.expr(f"int(least(ceil(coalesce({rows}, 1) / {tile_side}), {tasks}))")
-
-    sides = left.selectExpr(*keys, "true AS _left").union(right.selectExpr(*keys, "false"))
-    counts = sides.groupBy(*keys).agg(
-        F.expr("count_if(_left) AS _lefts"), F.expr("count_if(NOT _left) AS _rights")
+    stride = max(tile_side // _SAMPLES_PER_STRIP, 1)
+    lefts = every_nth(left, stride).selectExpr(*keys, "true AS _left")
+    sample = lefts.union(every_nth(right, stride).selectExpr(*keys, "false"))
+    counts = sample.groupBy(*keys).agg(
+        F.expr(f"1 + {stride} * count_if(_left) AS _lefts"),
+        F.expr(f"1 + {stride} * count_if(NOT _left) AS _rights"),
     )
     hot = heaviest(counts, F.expr("double(_lefts) * _rights"), tile_side**2)
 
+    def strips(side: str) -> str:
+        return f"int(least(ceil(coalesce({side}, 1) / {tile_side}), {tasks}))"
+
     def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        salt = F.pmod(F.hash(*rows.columns), strips(own))
-        opposite = F.sequence(F.lit(0), strips(other) - 1)
-        return rows.join(hot, list(keys), "left").select(
-            *rows.columns, salt.alias(f"{own}_strip"), F.explode(opposite).alias(f"{other}_strip")
+        salted = rows.join(hot, list(keys), "left").select(
+            *rows.columns,
+            F.pmod(F.hash(*rows.columns), F.expr(strips(own))).alias(own),
+            F.expr(f"explode(sequence(0, {strips(other)} - 1)) AS {other}"),
         )
+        tile = F.xxhash64(*keys, "_lefts", "_rights").alias("_tile")
+        return salted.select(tile, *rows.columns).repartition(tasks, "_tile", *keys)
 
-    tile = [*keys, "_lefts_strip", "_rights_strip"]
-    left_tiles = tiles(left, "_lefts", "_rights").repartition(tasks, *tile)
-    right_tiles = tiles(right, "_rights", "_lefts").repartition(tasks, *tile)
-    joined = left_tiles.join(right_tiles.hint("merge"), tile).where(condition)
-    return joined.drop("_lefts_strip", "_rights_strip")
+    right_tiles = tiles(right, "_rights", "_lefts").hint("merge")
+    joined = tiles(left, "_lefts", "_rights").join(right_tiles, ["_tile", *keys])
+    return joined.where(condition).drop("_tile")
 
 
 def count_up(rows: DataFrame, count: Column, name: str) -> DataFrame:
@@ -109,3 +130,11 @@ def rank_by_count(rows: DataFrame, group: str, count: str, item: str, name: str)
     )
     number = F.col("_offset") + F.row_number().over(Window.partitionBy(*same_class).orderBy(item))
     return classed.join(offsets, same_class).select(*rows.columns, number.alias(name))
+
+
+def _require_same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values of different types hash differently, and would silently fail to meet."""
+    for key in keys:
+        types = {side.schema[key].dataType.simpleString() for side in (left, right)}
+        if len(types) > 1:
+            raise TypeError(f"the join key {key} has different types: {sorted(types)}")

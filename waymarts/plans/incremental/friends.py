@@ -8,18 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymarts.concurrency import concurrently
-from waymarts.functions.ordering import recency_order
-from waymarts.operators.events import channel_members, clean_messages, contact_edges, first_copies
+from waymarts.functions.ordering import copy_order, recency_order
+from waymarts.operators.events import (
+    MESSAGE_KEY,
+    channel_members,
+    contact_edges,
+    first_copies,
+    located_messages,
+    message_identity,
+    weighted_messages,
+)
 from waymarts.operators.gazetteer import Gazetteer
 from waymarts.operators.graph import with_edge_flag
-from waymarts.operators.proximity import PAIR, join_within
+from waymarts.operators.proximity import PAIR, join_within, user_pairs_within
+from waymarts.operators.skew import lookup
+from waymarts.plans.incremental.updates import known_copies
 from waymarts.plans.marts.friends import (
     FRIEND_MART_SCHEMA,
     WITHIN_1_KM,
     Closeness,
     friend_mart,
     one_row_per_pair,
-    recommended_pairs,
 )
 from waymarts.sources.scratch import materialize
 from waymarts.sources.store import Table, Update
@@ -48,12 +57,8 @@ def update_friend_mart(
     place = ["user_id", "lat", "lon"]
     moved = latest.join(update.current(LATEST_MESSAGES), place, "left_anti")
     changed = moved.select("user_id").union(new_members.select("user_id")).distinct()
-    placed = materialize(
-        old_members.union(new_members)
-        .distinct()
-        .join(latest.select(*place), "user_id")
-        .join(changed.withColumn("changed", F.lit(True)), "user_id", "left")
-    )
+    users = latest.select(*place).join(changed.withColumn("changed", F.lit(True)), "user_id", "left")
+    placed = materialize(lookup(old_members.union(new_members).distinct(), users, ["user_id"]))
 
     # Two changed users find each other twice; a changed and an unchanged one only once.
     seekers = placed.where("changed")
@@ -74,29 +79,59 @@ def update_friend_mart(
     update.replace(FRIEND_MART, kept.unionByName(friend_mart(fresh, cities, as_of)))
 
 
-def friend_mart_changes(log: DataFrame, delivery: DataFrame, cities: Gazetteer) -> DataFrame:
+def friend_mart_changes(
+    log: DataFrame, delivery: DataFrame, cities: Gazetteer, closeness: Closeness = WITHIN_1_KM
+) -> DataFrame:
     """The recommended pairs that a delivery adds, removes or moves to another zone.
 
-    A removal's ``reason`` is 'messaged' if the two are now in contact, and 'moved' otherwise.
+    A removal's ``reason`` is 'messaged' if the two are now in contact, and 'moved' otherwise. The
+    states before and after go through one plan, told apart by the column ``is_after``.
     """
-
-    def zones(rows: DataFrame, name: str) -> DataFrame:
-        return cities.geocode(recommended_pairs(rows)).select(*PAIR, F.col("city").alias(name))
-
-    before, after = concurrently(
-        log.sparkSession,
-        lambda: zones(log, "old_zone_id"),
-        lambda: zones(log.unionByName(delivery), "new_zone_id"),
+    members = (
+        channel_members(log)
+        .withColumn("is_after", F.expr("explode(array(false, true))"))
+        .union(channel_members(delivery).withColumn("is_after", F.lit(True)))
+        .distinct()
     )
-    differing = before.join(after, PAIR, "full").where("old_zone_id IS DISTINCT FROM new_zone_id")
+    positions = cities.geocode(_positions_before_and_after(log, delivery))
+    placed = materialize(lookup(members, positions, ["user_id", "is_after"]))
+    close = (
+        user_pairs_within(placed, closeness.radius_km, ["channel_id", "is_after"], closeness.metric)
+        .groupBy(*PAIR)
+        .agg(
+            F.expr("max(city_left) FILTER (WHERE NOT is_after) AS old_zone_id"),
+            F.expr("max(city_left) FILTER (WHERE is_after) AS new_zone_id"),
+        )
+    )
+    strangers = close.join(contact_edges(log), PAIR, "left_anti")
     added, removed = F.isnull("old_zone_id"), F.isnull("new_zone_id")
-    # A pair that was recommended had no message in the log, so only the delivery can hold one.
-    return with_edge_flag(differing, contact_edges(delivery), "messaged").select(
-        *PAIR,
-        F.when(added, "added").when(removed, "removed").otherwise("rezoned").alias("change"),
-        "old_zone_id",
-        "new_zone_id",
-        F.when(removed, F.expr("IF(messaged, 'messaged', 'moved')")).alias("reason"),
+    return (
+        with_edge_flag(strangers, contact_edges(delivery), "messaged")
+        .withColumn("new_zone_id", F.expr("IF(messaged, NULL, new_zone_id)"))
+        .where("old_zone_id IS DISTINCT FROM new_zone_id")
+        .select(
+            *PAIR,
+            F.when(added, "added").when(removed, "removed").otherwise("rezoned").alias("change"),
+            "old_zone_id",
+            "new_zone_id",
+            F.when(removed, F.expr("IF(messaged, 'messaged', 'moved')")).alias("reason"),
+        )
+    )
+
+
+def _positions_before_and_after(log: DataFrame, delivery: DataFrame) -> DataFrame:
+    """``user_id, is_after, lat, lon`` from a single de-duplication of both inputs."""
+    known = located_messages(log).withColumn("known", F.lit(True))
+    return (
+        known.union(located_messages(delivery).withColumn("known", F.lit(False)))
+        .groupBy(*message_identity())
+        .agg(F.min(F.when(F.col("known"), copy_order())).alias("old"), F.min(copy_order()).alias("new"))
+        .selectExpr("user_id", "msg_id", "stack(2, false, old, true, new) AS (is_after, kept)")
+        .where(F.isnotnull("kept"))
+        .select("user_id", "msg_id", "is_after", "kept.*")
+        .groupBy("user_id", "is_after")
+        .agg(F.max(recency_order()).alias("latest"))
+        .select("user_id", "is_after", "latest.lat", "latest.lon")
     )
 
 
@@ -106,15 +141,16 @@ def _update_latest_messages(update: Update, delivery: DataFrame) -> DataFrame:
     It is the stored one or a delivered one, unless the stored one was sent again with an earlier
     time. Only then is the user's whole history looked through.
     """
-    history, delivered = update.remember("friend_mart_messages", clean_messages(delivery))
+    messages = weighted_messages(delivery).drop("weight")
+    history, delivered = update.remember("friend_mart_messages", messages)
     contenders = delivered
     if not update.is_first:
-        key, stored = ["msg_id", "user_id"], update.current(LATEST_MESSAGES)
-        in_doubt = stored.join(delivered, key, "left_semi")
+        stored = update.current(LATEST_MESSAGES)
+        in_doubt = stored.join(delivered, MESSAGE_KEY, "left_semi")
         contenders = first_copies(
             delivered.unionByName(stored)
-            .unionByName(history.join(delivered, key, "left_semi"))
-            .unionByName(history.join(in_doubt, "user_id", "left_semi"))
+            .unionByName(known_copies(delivered, history))
+            .unionByName(history.join(materialize(in_doubt), "user_id", "left_semi"))
         )
     latest = contenders.groupBy("user_id").agg(F.max(recency_order("date")).alias("latest"))
     return update.replace(LATEST_MESSAGES, latest.select("user_id", "latest.*"))

@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymarts.functions.ordering import copy_order
-from waymarts.operators.events import MESSAGE_COLUMNS, clean_messages, counted_events, first_copies
+from waymarts.operators.events import (
+    MESSAGE_KEY,
+    clean_messages,
+    counted_events,
+    first_copies,
+    weighted_messages,
+)
 from waymarts.operators.gazetteer import Gazetteer
 from waymarts.plans.marts.users import USER_MART_SCHEMA, latest_positions, user_mart
 from waymarts.plans.marts.zones import COUNTERS, ZONE_MART_SCHEMA, zone_mart
@@ -29,8 +35,6 @@ USER_MART = Table("user_mart", USER_MART_SCHEMA)
 ZONE_MART = Table("zone_mart", ZONE_MART_SCHEMA, "week_of", partition_date="date(week)")
 POSITIONS = Table("positions", "user_id bigint, lat double, lon double, action string")
 
-_MESSAGE_KEY = ["msg_id", "user_id"]
-
 
 def merge_messages(update: Update, delivery: DataFrame, cities: Gazetteer) -> None:
     """Merge into the geocoded messages, rewriting only the dates that gain or lose a row."""
@@ -44,7 +48,7 @@ def merge_messages(update: Update, delivery: DataFrame, cities: Gazetteer) -> No
     )
     affected = {*dates["gaining"], *dates["losing"]}
     kept = update.current(MESSAGES, affected).join(
-        accepted.where(F.isnotnull("replaced")), _MESSAGE_KEY, "left_anti"
+        accepted.where(F.isnotnull("replaced")), MESSAGE_KEY, "left_anti"
     )
     added = cities.geocode(accepted.drop("replaced"))
     update.replace(MESSAGES, added.unionByName(kept), affected)
@@ -52,7 +56,7 @@ def merge_messages(update: Update, delivery: DataFrame, cities: Gazetteer) -> No
 
 def update_user_mart(update: Update, delivery: DataFrame, cities: Gazetteer) -> None:
     """Rebuild the profiles of the users who sent a message in the delivery, and keep the rest."""
-    history, delivered = update.remember("user_mart_messages", clean_messages(delivery))
+    history, delivered = update.remember("user_mart_messages", weighted_messages(delivery))
     if update.is_first:
         update.replace(USER_MART, user_mart(delivered, cities))
         return
@@ -67,20 +71,18 @@ def update_zone_mart(update: Update, delivery: DataFrame, cities: Gazetteer) ->
 
     A copy that replaces a counted message also takes that message out of its old week and zone.
     """
-    history, delivered = update.remember("zone_mart_messages", clean_messages(delivery))
+    history, delivered = update.remember("zone_mart_messages", weighted_messages(delivery))
     if update.is_first:
         update.replace(ZONE_MART, zone_mart(counted_events(delivery, messages=delivered), cities))
         return
     accepted = materialize(_accepted_copies(delivered, history))
-    arrivals = counted_events(delivery, messages=accepted).selectExpr(
-        "event_type", "date", "lat", "lon", "1 AS weight"
-    )
+    arrivals = counted_events(delivery, messages=accepted.select("date", "lat", "lon", "weight"))
     retractions = accepted.where(F.isnotnull("replaced")).selectExpr(
         "'message'", "replaced.date", "replaced.lat", "replaced.lon", "-1"
     )
     any_count = " OR ".join(f"{counter} <> 0" for counter in COUNTERS.values())
     changes, measured = materialize_and_measure(
-        zone_mart(arrivals.union(retractions), cities, "weight").where(any_count),
+        zone_mart(arrivals.union(retractions), cities).where(any_count),
         weeks=F.collect_set(F.expr(ZONE_MART.partition_date)),
     )
     totals = (
@@ -107,18 +109,28 @@ def upsert_positions(update: Update, delivery: DataFrame) -> None:
     update.replace(POSITIONS, chosen.select("user_id", "position.*", action.alias("action")))
 
 
+def known_copies(delivered: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows of a message history that are copies of delivered messages.
+
+    Where ids rise with time, the delivery's id range lets Parquet skip most of the history. When
+    the delivery is small, Spark filters the rest in place.
+    """
+    lowest, highest = delivered.agg(F.min("msg_id"), F.max("msg_id")).first()
+    in_range = history.where(F.col("msg_id").between(lowest, highest))
+    return in_range.join(delivered, MESSAGE_KEY, "left_semi")
+
+
 def _accepted_copies(delivered: DataFrame, known: DataFrame) -> DataFrame:
     """The delivered messages that are new, or that precede the known copy, ``replaced``."""
-    # The semi-join lets Spark filter the long history in place when the delivery is small.
     rivals = (
-        known.join(delivered, _MESSAGE_KEY, "left_semi")
-        .groupBy(*_MESSAGE_KEY)
+        known_copies(delivered, known)
+        .groupBy(*MESSAGE_KEY)
         .agg(F.min(copy_order()).alias("replaced"))
     )
     identified = (
         delivered.where(F.isnotnull("msg_id"))
-        .join(rivals, _MESSAGE_KEY, "left")
+        .join(rivals, MESSAGE_KEY, "left")
         .where(F.isnull("replaced") | (copy_order() < F.col("replaced")))
-        .select(*MESSAGE_COLUMNS, "replaced")
+        .select(*delivered.columns, "replaced")
     )
     return identified.unionByName(delivered.where(F.isnull("msg_id")), allowMissingColumns=True)

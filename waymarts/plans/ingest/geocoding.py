@@ -55,4 +55,6 @@ def nearest_localities(messages: DataFrame, localities: Gazetteer) -> DataFrame:
 def newest_messages(track: DataFrame, cities: Gazetteer, count: int) -> DataFrame:
     """The ``count`` newest dated messages with their city, in an order that leaves no ties open."""
     order = [F.desc("datetime"), "user_id", F.asc_nulls_last("msg_id"), "lat", "lon"]
-    return cities.geocode(first_rows(track.drop("date"), order, count))
+    repeat = F.expr(f"explode(sequence(1, least(weight, {count})))")
+    newest = track.orderBy(*order).limit(count).withColumn("repeat", repeat)
+    return cities.geocode(first_rows(newest.drop("date", "weight", "repeat"), order, count))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from waymarts.functions.geo import is_valid_position
 from waymarts.functions.ordering import copy_order
-from waymarts.operators.events import is_known_type, located_messages
+from waymarts.operators.events import MESSAGE_KEY, is_known_type, located_messages
 from waymarts.operators.gazetteer import Gazetteer
+from waymarts.operators.skew import lookup
 from waymarts.sources.schema import field_type, require_columns
 from waymarts.sources.scratch import materialize
 
@@ -52,14 +53,12 @@ def quality_report(log: DataFrame) -> DataFrame:
 def message_conflicts(log: DataFrame, cities: Gazetteer) -> DataFrame:
     """The re-sent messages whose copies disagree in time, date or position."""
     copies = located_messages(log).where(F.isnotnull("msg_id"))
-    key = ["msg_id", "user_id"]
     # Nearly all messages have one version. A cheap aggregate rules those out before geocoding.
     differences = [f"min({name}) < max({name})" for name in ("datetime", "date", "lat", "lon")]
     differences.append("count(datetime) NOT IN (0, count(*))")
-    disputed = materialize(
-        copies.groupBy(*key).agg(F.expr(" OR ".join(differences)).alias("differ")).where("differ")
-    )
-    versions = copies.join(disputed, key, "left_semi").groupBy(*copies.columns).count()
+    differ = F.expr(" OR ".join(differences)).alias("differ")
+    disputed = materialize(copies.groupBy(*MESSAGE_KEY).agg(differ).where("differ"))
+    versions = lookup(copies, disputed, MESSAGE_KEY, "left_semi").groupBy(*copies.columns).count()
     return (
         cities.geocode(versions)
         .groupBy("user_id", "msg_id")

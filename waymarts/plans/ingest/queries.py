@@ -47,9 +47,10 @@ def scan_events_by_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_cities_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Store the city list as CSV, then load that file as typed centres with time zones."""
-    tables, path = Tables(spark, folder), new_folder(spark, "cities")
-    city_files.write_city_csv(tables.read("geo_cities"), path, separator=";")
-    return city_files.load_cities(spark, path, tables.read("city_timezones"), separator=";")
+    tables, root = Tables(spark, folder), new_folder(spark, "cities")
+    city_files.write_city_csv(tables.read("geo_cities"), f"{root}/list", separator=";")
+    timezones = tables.read("city_timezones")
+    return city_files.load_cities(spark, f"{root}/list", timezones, ";", f"{root}/rejected")
 
 
 def rejected_cities(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +67,8 @@ def geocode_messages(spark: SparkSession, folder: str) -> DataFrame:
 def geocode_events(spark: SparkSession, folder: str) -> DataFrame:
     """Events of all four types with their nearest city, distance to it, and local time."""
     log, cities = Tables(spark, folder).open(timezones=True)
-    return geocoding.geocode_events(events.counted_events(log), cities)
+    counted = events.counted_events(log, messages=events.clean_messages(log))
+    return geocoding.geocode_events(counted, cities)
 
 
 def nearest_allowed_city(spark: SparkSession, folder: str) -> DataFrame:

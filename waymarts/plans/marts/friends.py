@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymarts.functions.clock import local_time, utc_literal
-from waymarts.operators.events import channel_members, clean_messages, contact_edges
+from waymarts.operators.events import channel_members, contact_edges, weighted_messages
 from waymarts.operators.gazetteer import Gazetteer
 from waymarts.operators.proximity import PAIR, user_pairs_within
+from waymarts.operators.skew import lookup
 from waymarts.plans.marts.users import latest_positions
+from waymarts.sources.positions import valid_positions
 from waymarts.sources.scratch import materialize
 
 FRIEND_MART_SCHEMA = (
@@ -37,11 +39,13 @@ def recommended_pairs(
 ) -> DataFrame:
     """The :func:`close_co_subscribers` of a log who have no message between them.
 
-    ``positions`` has one valid ``user_id, lat, lon`` per user; the default is that of each user's
-    latest message.
+    ``positions`` has one ``user_id, lat, lon`` per user, by default that of their latest message.
+    Users without a valid position are in no pair.
     """
     if positions is None:
-        positions = latest_positions(clean_messages(log))
+        positions = latest_positions(weighted_messages(log))
+    else:
+        positions = valid_positions(positions)
     close = close_co_subscribers(positions, channel_members(log), closeness)
     return close.join(contact_edges(log), PAIR, "left_anti")
 
@@ -54,7 +58,7 @@ def close_co_subscribers(
     Place and channel form one join key. So neither a huge channel nor a crowded place is paired up
     by itself, and the work follows the size of the answer.
     """
-    placed = materialize(members.join(positions, "user_id"))
+    placed = materialize(lookup(members, positions, ["user_id"]))
     return one_row_per_pair(
         user_pairs_within(placed, closeness.radius_km, ["channel_id"], closeness.metric)
     )

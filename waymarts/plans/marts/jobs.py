@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from waymarts.concurrency import concurrently
 from waymarts.errors import RefreshError
 from waymarts.functions.clock import utc_now
-from waymarts.operators.events import EVENT_TYPES, LOG_FIELDS, clean_messages, counted_events
+from waymarts.operators.events import EVENT_TYPES, LOG_FIELDS, counted_events, weighted_messages
 from waymarts.operators.gazetteer import Gazetteer
 from waymarts.plans.marts import friends, users, zones
 from waymarts.sources.events import day_of_folder, read_log_day
 from waymarts.sources.files import FilePath
 from waymarts.sources.inputs import Inputs
-from waymarts.sources.positions import read_positions, valid_positions
+from waymarts.sources.positions import read_positions
 from waymarts.sources.schema import require_columns
 from waymarts.sources.scratch import materialize
 from waymarts.sources.sinks import publish
@@ -35,7 +35,7 @@ logger = logging.getLogger(__name__)
 def publish_user_mart(spark: SparkSession, inputs: Inputs, output: str) -> DataFrame:
     """Store each sender's current city, home city, travel history and local time."""
     log, cities = inputs.open(spark)
-    return publish(users.user_mart(clean_messages(log), cities), output)
+    return publish(users.user_mart(weighted_messages(log), cities), output)
 
 
 def publish_user_mart_for_day(
@@ -43,14 +43,14 @@ def publish_user_mart_for_day(
 ) -> DataFrame:
     """Store the user mart of one ``date=`` folder of the log under the same date of the output."""
     day = day_of_folder(day_folder)
-    mart = users.user_mart(clean_messages(read_log_day(spark, day_folder)), cities)
+    mart = users.user_mart(weighted_messages(read_log_day(spark, day_folder)), cities)
     return publish(mart, f"{output_root}/date={day}").withColumn("date", F.lit(day))
 
 
 def publish_current_cities(spark: SparkSession, inputs: Inputs, output: str) -> DataFrame:
     """Store each user's latest position, in a form that the friend mart accepts as positions."""
     log, cities = inputs.open(spark)
-    return publish(users.current_cities(clean_messages(log), cities), output)
+    return publish(users.current_cities(weighted_messages(log), cities), output)
 
 
 def publish_zone_mart(
@@ -76,7 +76,7 @@ def publish_friend_mart(
     """
     log, cities = inputs.open(spark)
     if positions is not None:
-        positions = valid_positions(read_positions(spark, positions))
+        positions = read_positions(spark, positions)
     pairs = friends.recommended_pairs(log, positions, closeness)
     return publish(friends.friend_mart(pairs, cities, as_of or utc_now()), output)
 
@@ -104,7 +104,7 @@ def refresh_marts(
     require_columns(log, LOG_FIELDS, "the event log")
     receipt = "_refresh-" + hashlib.sha256(repr((run_id, inputs, as_of)).encode()).hexdigest()
     stamp = as_of or utc_now()
-    messages = materialize(clean_messages(log))
+    messages = materialize(weighted_messages(log))
     builders = {
         "user_mart": lambda: users.user_mart(messages, cities),
         "zone_mart": lambda: zones.zone_mart(counted_events(log, messages=messages), cities),

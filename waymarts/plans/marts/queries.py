@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from waymarts.errors import RefreshError
-from waymarts.operators.events import clean_messages
+from waymarts.operators.events import weighted_messages
 from waymarts.plans.marts import jobs, users
 from waymarts.plans.marts.friends import Closeness
 from waymarts.plans.parameters import AS_OF, DAY
@@ -18,6 +18,8 @@ from waymarts.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
+_PLANAR = Closeness(metric="planar")
+
 
 def user_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each sender's current city, home city, travel history and local time."""
@@ -43,19 +45,19 @@ def current_city(spark: SparkSession, folder: str) -> DataFrame:
 def home_city(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's home city, without the cost of their travel history."""
     log, cities = Tables(spark, folder).open()
-    return users.home_cities(clean_messages(log), cities)
+    return users.home_cities(weighted_messages(log), cities)
 
 
 def latest_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's zone on the last log day on which they appear."""
     log, cities = Tables(spark, folder).open(timezones=True)
-    return users.latest_zones(clean_messages(log), cities)
+    return users.latest_zones(weighted_messages(log), cities)
 
 
 def travel_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's cities in order, one row per hour, for histories too long for one array."""
     log, cities = Tables(spark, folder).open()
-    return users.travel_history(clean_messages(log), cities)
+    return users.travel_history(weighted_messages(log), cities)
 
 
 def zone_mart(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,6 +78,12 @@ def friend_mart(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.publish_friend_mart(spark, inputs, new_folder(spark, "friend_mart"), AS_OF)
 
 
+def friend_mart_planar(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish friend recommendations by planar distance, for consumers who rely on that metric."""
+    inputs, output = Tables(spark, folder).inputs(timezones=True), new_folder(spark, "friend_mart")
+    return jobs.publish_friend_mart(spark, inputs, output, AS_OF, closeness=_PLANAR)
+
+
 def friend_mart_stored_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Publish friend recommendations from the users' declared positions, by planar distance."""
     tables = Tables(spark, folder)
@@ -85,7 +93,7 @@ def friend_mart_stored_positions(spark: SparkSession, folder: str) -> DataFrame:
         new_folder(spark, "friend_mart"),
         AS_OF,
         positions=tables.path("user_positions"),
-        closeness=Closeness(metric="planar"),
+        closeness=_PLANAR,
     )
 
 

@@ -1,4 +1,4 @@
-"""What a user's clean messages say about where they are, where they live and where they went."""
+"""What a user's weighted messages say about where they are, where they live and where they went."""
 
 from __future__ import annotations
 
@@ -14,6 +14,10 @@ USER_MART_SCHEMA = (
     " travel_array array<string>, local_time timestamp_ntz"
 )
 
+_HOUR = "timestampadd(HOUR, hour(datetime), CAST(date(datetime) AS TIMESTAMP_NTZ))"
+# Undated messages are ordered by id, so they are cut into runs of 2^20 ids, with no id last.
+_ID_BLOCK = "IF(datetime IS NULL, coalesce(shiftright(msg_id, 20), shiftleft(1L, 43)), NULL)"
+
 
 def latest_positions(messages: DataFrame) -> DataFrame:
     """``user_id, lat, lon`` of each user's latest message."""
@@ -49,10 +53,10 @@ def latest_zones(messages: DataFrame, cities: Gazetteer) -> DataFrame:
 
 
 def travel_history(messages: DataFrame, cities: Gazetteer) -> DataFrame:
-    """``user_id, hour, cities``: the city of every message, in order, with one row per UTC hour.
+    """``user_id, hour, id_block, cities``: the city of every message in order, a row per UTC hour.
 
-    Undated messages have a null hour and come last. Unlike the user mart's single array, this
-    form holds a history of any length.
+    Undated messages have a null hour and come last, in rows by rising ``id_block``. Unlike the user
+    mart's single array, this form holds a history of any length.
     """
     return _hourly_history(messages, cities).drop("latest")
 
@@ -64,7 +68,7 @@ def user_mart(messages: DataFrame, cities: Gazetteer) -> DataFrame:
     array receives only finished runs of city names. The array itself must fit in one Spark value,
     which holds 2 GB, or some 80 million messages.
     """
-    hours = F.sort_array(F.collect_list(F.struct(F.isnull("hour"), "hour", "cities")))
+    hours = F.sort_array(F.collect_list(F.struct(F.isnull("hour"), "hour", "id_block", "cities")))
     profiles = (
         _hourly_history(messages, cities)
         .groupBy("user_id")
@@ -87,15 +91,18 @@ def _picked(messages: DataFrame, pick: Column, *fields: str) -> DataFrame:
 
 
 def _hourly_history(messages: DataFrame, cities: Gazetteer) -> DataFrame:
-    hour = F.expr("timestampadd(HOUR, hour(datetime), CAST(date(datetime) AS TIMESTAMP_NTZ))")
+    piece = ["user_id", "hour", "id_block"]
     # Lists do not shrink on the map side, so the rows are shuffled first, while they are narrow.
-    by_hour = messages.withColumn("hour", hour).repartition("user_id", "hour")
-    visits = F.sort_array(F.collect_list(history_order("city", "city_timezone")))
-    last = F.element_at("visits", -1)
-    latest = F.struct(*[last[name].alias(name) for name in ("datetime", "city", "city_timezone")])
+    pieces = messages.selectExpr("*", f"{_HOUR} AS hour", f"{_ID_BLOCK} AS id_block")
+    located = cities.geocode(pieces.repartition(*piece), "city_timezone")
+    visit = history_order("city_timezone", F.expr("array_repeat(city, int(weight)) AS cities"))
     return (
-        cities.geocode(by_hour, "city_timezone")
-        .groupBy("user_id", "hour")
-        .agg(visits.alias("visits"))
-        .select("user_id", "hour", F.col("visits.city").alias("cities"), latest.alias("latest"))
+        located.groupBy(*piece)
+        .agg(F.sort_array(F.collect_list(visit)).alias("visits"))
+        .selectExpr(*piece, "flatten(visits.cities) AS cities", "element_at(visits, -1) AS last")
+        .selectExpr(
+            *piece,
+            "cities",
+            "struct(last.datetime, id_block, last.cities[0] AS city, last.city_timezone) AS latest",
+        )
     )

@@ -20,13 +20,13 @@ ZONE_MART_SCHEMA = "week timestamp_ntz, zone_id string, " + ", ".join(
 )
 
 
-def zone_mart(events: DataFrame, cities: Gazetteer, weight: str | None = None) -> DataFrame:
+def zone_mart(events: DataFrame, cities: Gazetteer) -> DataFrame:
     """Count located events by type, per zone and per week of the day the log received them.
 
-    An event counts once, or as much as its ``weight`` column says, which may be negative.
+    An event counts as much as its ``weight`` says, which is negative for a retraction.
     """
     counters = [
-        F.expr(f"sum(IF(event_type = '{event_type}', {weight or 1}, 0)) AS {counter}")
+        F.expr(f"sum(IF(event_type = '{event_type}', weight, 0)) AS {counter}")
         for event_type, counter in COUNTERS.items()
     ]
     return (

@@ -15,7 +15,7 @@ from waymarts.operators.proximity import (
     suffixed,
 )
 from waymarts.operators.sequences import time_slice
-from waymarts.operators.skew import heaviest, tiled_join
+from waymarts.operators.skew import every_nth, heaviest, tiled_join
 from waymarts.sources.scratch import materialize
 
 # Messages are many and rarely meet, so cells are large: few messages lie near enough to a border
@@ -24,7 +24,7 @@ _CUBE_RADII = 8
 _SLICE_WINDOWS = 3
 _CELL = [*CUBE, "slice"]
 
-# A user with more distinct messages than this in a cell is kept from meeting themselves there.
+# A user with more messages than about this in a cell is kept from meeting themselves there.
 BUSY_USER_MESSAGES = 200
 
 
@@ -40,8 +40,7 @@ def encounters(
     each other, and its time is that of the later one. Messages are joined on cells of space and
     time, with the earlier message visiting every cell in which a later one could be.
     """
-    # Repeats of one message become a weight, so they multiply counts and not work.
-    visits = materialize(track.groupBy("user_id", "datetime", "lat", "lon").count())
+    visits = materialize(track.drop("date"))
     side_km, slice_minutes = _CUBE_RADII * radius_km, _SLICE_WINDOWS * window_minutes
     reached_slices = F.sequence(time_slice(slice_minutes), time_slice(slice_minutes, "until"))
     earlier = in_reached_cubes(
@@ -69,7 +68,7 @@ def encounters(
         F.least("user_id_left", "user_id_right").alias("user_left"),
         F.greatest("user_id_left", "user_id_right").alias("user_right"),
     ).agg(
-        F.expr("sum(count_left * count_right) AS encounters"),
+        F.expr("sum(weight_left * weight_right) AS encounters"),
         F.min("datetime_right").alias("first_met"),
         F.max("datetime_right").alias("last_met"),
     )
@@ -81,7 +80,9 @@ def _with_lanes(earlier: DataFrame, later: DataFrame, busy: int) -> tuple[DataFr
     A service account that posts from one spot would otherwise be compared with itself
     quadratically often, to no result. Its later messages wait in lane 1, where only others look.
     """
-    counts = later.groupBy(*_CELL, "user_id").count().where(F.col("count") > busy)
+    stride = max(busy // 10, 1)
+    sampled = every_nth(later, stride).groupBy(*_CELL, "user_id")
+    counts = sampled.agg((stride * F.count("*")).alias("count")).where(F.col("count") > busy)
     busiest = counts.groupBy(*_CELL).agg(
         F.max_by("user_id", F.struct("count", "user_id")).alias("busiest"),
         F.max("count").alias("messages"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waymarts.operators.density import density_clusters
-from waymarts.operators.events import clean_messages, contact_edges, track_messages
+from waymarts.operators.events import contact_edges, track_messages, weighted_messages
 from waymarts.operators.graph import with_edge_flag
 from waymarts.operators.neighbours import nearest_neighbours
 from waymarts.operators.proximity import PAIR, user_pairs_within
@@ -20,7 +20,7 @@ def resolve_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's declared position and city, or their latest message's where there is none."""
     tables = Tables(spark, folder)
     log, cities = tables.open(timezones=True)
-    return positions.resolve_positions(tables.positions(), clean_messages(log), cities)
+    return positions.resolve_positions(tables.positions(), weighted_messages(log), cities)
 
 
 def fill_missing_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,4 +93,4 @@ def user_encounters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _last_seen(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_positions(clean_messages(Tables(spark, folder).log()))
+    return latest_positions(weighted_messages(Tables(spark, folder).log()))

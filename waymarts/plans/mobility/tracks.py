@@ -1,4 +1,4 @@
-"""What users' tracks show. A track is a user's dated clean messages in time order."""
+"""What users' tracks show. A track is a user's dated, weighted messages in time order."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from waymarts.functions.geo import great_circle_km
 from waymarts.functions.ordering import history_order
 from waymarts.operators.gazetteer import Gazetteer
 from waymarts.operators.sequences import runs, with_previous
+from waymarts.operators.skew import count_up, lookup
 from waymarts.sources.scratch import materialize, materialize_and_measure
 
 
@@ -54,7 +55,7 @@ def main_cities(track: DataFrame, cities: Gazetteer) -> DataFrame:
     days = (
         cities.geocode(track)
         .groupBy("user_id", F.to_date("datetime").alias("day"), "city")
-        .agg(F.count("*").alias("messages"), F.min(history_order()).alias("first"))
+        .agg(F.sum("weight").alias("messages"), F.min(history_order()).alias("first"))
         .withColumn("day_no", F.dense_rank().over(Window.partitionBy("user_id").orderBy("day")))
     )
     visited = days.groupBy("user_id", "city").agg(
@@ -78,7 +79,7 @@ def travel_distances(track: DataFrame, cities: Gazetteer) -> DataFrame:
         .fillna({"distance_km": 0.0})
         .groupBy("user_id")
         .agg(
-            F.count("*").alias("messages"),
+            F.sum("weight").alias("messages"),
             F.count_distinct("city").alias("city_count"),
             F.sum("distance_km").alias("total_km"),
             F.max("distance_km").alias("longest_hop_km"),
@@ -114,9 +115,12 @@ def hop_quantiles(
 ) -> DataFrame:
     """Percentiles of the hops that end in each zone, off by at most ``1 / accuracy`` in rank."""
     shares = [percent / 100 for percent in percents]
+    repeats = count_up(cities.geocode(track.where("weight > 1")), F.col("weight") - 1, "repeat")
     return (
         hops(track, cities)
         .where(F.isnotnull("previous"))
+        .select("city", "distance_km")
+        .union(repeats.select("city", F.lit(0.0)))
         .groupBy(F.col("city").alias("zone_id"))
         .agg(
             F.count("*").alias("hops"),
@@ -141,15 +145,16 @@ def frequent_routes(stays: DataFrame, min_users: int = 2, min_support: float = 0
             F.min("stay_no").alias("first_stay"), F.max("stay_no").alias("last_stay")
         )
     )
+    origins = visited.selectExpr("user_id", "city AS first_city", "first_stay")
+    destinations = visited.selectExpr("user_id", "city AS third_city", "last_stay")
     legs = (
-        stays.withColumnRenamed("city", "second_city")
-        .join(visited.selectExpr("user_id", "city AS first_city", "first_stay"), "user_id")
+        lookup(stays.withColumnRenamed("city", "second_city"), origins, ["user_id"])
         .where("first_stay < stay_no AND first_city <> second_city")
         .groupBy("user_id", "first_city", "second_city")
         .agg(F.min("stay_no").alias("stay_no"))
     )
     return (
-        legs.join(visited.selectExpr("user_id", "city AS third_city", "last_stay"), "user_id")
+        lookup(legs, destinations, ["user_id"])
         .where("stay_no < last_stay AND second_city <> third_city")
         .groupBy("first_city", "second_city", "third_city")
         .agg(F.count("*").alias("users"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymarts.operators.sampling import first_rows_per_group
-from waymarts.operators.skew import count_up, rank_by_count
+from waymarts.operators.skew import count_up, lookup, rank_by_count
 from waymarts.sources.scratch import materialize, materialize_and_measure
 
 # A channel's evidence for a group is discounted as if it had this many undecided members more.
@@ -33,14 +33,13 @@ def taste_groups(members: DataFrame, iterations: int = 3) -> DataFrame:
     votes = sizes.select("channel_id", F.col("channel_id").alias("taste"), loudness.alias("weight"))
     groups, user_count = _join_groups(members, votes)
     for _ in range(iterations - 1):
-        group_sizes = materialize(groups.groupBy("taste").agg(F.count("*").alias("group_size")))
+        group_sizes = groups.groupBy("taste").agg(F.count("*").alias("group_size"))
+        audiences = members.join(groups, "user_id").groupBy("channel_id", "taste").count()
         excess = F.col("count") - F.col("size") * (F.col("group_size") / user_count)
         # Votes are whole numbers, so that their sums do not depend on the order of adding.
         weight = F.ceil(1e6 * excess / (F.col("size") + _SHRINKAGE))
         votes = materialize(
-            _audiences(members, groups)
-            .join(group_sizes, "taste")
-            .join(sizes, "channel_id")
+            lookup(lookup(audiences, group_sizes, ["taste"]), sizes, ["channel_id"])
             .groupBy("channel_id")
             .agg(F.max(F.struct(weight.alias("weight"), "taste")).alias("vote"))
             .select("channel_id", "vote.taste", "vote.weight")
@@ -92,7 +91,3 @@ def _join_groups(members: DataFrame, votes: DataFrame) -> tuple[DataFrame, int]:
         users=F.count("*"),
     )
     return groups, measured["users"]
-
-
-def _audiences(members: DataFrame, groups: DataFrame) -> DataFrame:
-    return members.join(groups, "user_id").groupBy("channel_id", "taste").count()

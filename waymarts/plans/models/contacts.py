@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waymarts.concurrency import concurrently
 from waymarts.functions.ordering import recency_order
-from waymarts.operators.events import clean_messages, contact_edges
+from waymarts.operators.events import contact_edges, weighted_messages
 from waymarts.operators.graph import both_ways, with_edge_flag
 from waymarts.operators.proximity import PAIR, suffixed, user_pairs_within
 from waymarts.plans.models.classifier import fit_probability
@@ -50,12 +50,12 @@ def _nearby_strangers(log: DataFrame, day: date, radius_km: float) -> DataFrame:
     """The pairs who were close but not in contact before ``day``, with their features then."""
     past = before(log, day)
     users = materialize(
-        clean_messages(past)
+        weighted_messages(past)
         .withColumn("age", F.datediff(F.lit(day), "date"))
         .groupBy("user_id")
         .agg(
             F.max(recency_order()).alias("latest"),
-            F.expr("count(*) / max(age) AS daily_messages"),
+            F.expr("sum(weight) / max(age) AS daily_messages"),
             F.min("age").alias("silent_days"),
         )
         .select("user_id", "latest.lat", "latest.lon", "daily_messages", "silent_days")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymarts.operators.events import clean_messages
+from waymarts.operators.events import weighted_messages
 from waymarts.operators.gazetteer import Gazetteer
 from waymarts.sources.events import before
 from waymarts.sources.scratch import materialize_and_measure
@@ -24,7 +24,7 @@ def forecast_senders(log: DataFrame, cities: Gazetteer, cutoff: date) -> DataFra
     gets its recent share of that total. The baseline is the count of seven days earlier.
     """
     daily, history = materialize_and_measure(
-        cities.geocode(clean_messages(before(log, cutoff)))
+        cities.geocode(weighted_messages(before(log, cutoff)))
         .groupBy(F.col("city").alias("zone_id"), F.datediff("date", F.lit(cutoff)).alias("day"))
         .agg(F.count_distinct("user_id").alias("senders"))
         .withColumn("recent", F.col("senders") * F.pow(2, F.col("day") / _SHARE_HALF_LIFE_DAYS)),

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymarts.operators.events import clean_messages, located_messages
+from waymarts.operators.events import located_messages, weighted_messages
 from waymarts.operators.gazetteer import Gazetteer
 from waymarts.plans.marts.users import latest_positions
 from waymarts.plans.models.classifier import fit_probability
@@ -43,7 +43,7 @@ def inactivity_risk(
     )
     risk = fit_probability(_snapshot(active_days, horizon_days), list(_FEATURES), penalty=0.002)
     return (
-        cities.geocode(latest_positions(clean_messages(past)))
+        cities.geocode(latest_positions(weighted_messages(past)))
         .join(_snapshot(active_days, 0), "user_id")
         .select("user_id", F.col("city").alias("act_city"), risk.alias("risk"))
     )

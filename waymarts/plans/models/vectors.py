@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymarts.operators.events import channel_members, clean_messages, contact_edges
+from waymarts.operators.events import channel_members, contact_edges, weighted_messages
 from waymarts.operators.gazetteer import Gazetteer
 from waymarts.operators.graph import both_ways
+from waymarts.operators.skew import lookup
 from waymarts.sources.scratch import materialize
 
 # Neighbourhoods are map cells of about 3 km.
@@ -34,13 +35,13 @@ def user_traits(log: DataFrame, cities: Gazetteer) -> DataFrame:
     )
     cell = f"floor(lat * {_CELLS_PER_DEGREE}), floor(lon * {_CELLS_PER_DEGREE})"
     visits = materialize(
-        cities.geocode(clean_messages(log))
-        .selectExpr("user_id", f"explode(array(xxhash64('zone', city), xxhash64({cell}))) AS trait")
+        cities.geocode(weighted_messages(log))
+        .withColumn("trait", F.expr(f"explode(array(xxhash64('zone', city), xxhash64({cell})))"))
         .groupBy("user_id", "trait")
-        .count()
+        .agg(F.sum("weight").alias("count"))
     )
-    totals = materialize(visits.groupBy("user_id").agg(F.expr("sum(count) / 2 AS messages")))
-    places = visits.join(totals, "user_id").selectExpr(
+    totals = visits.groupBy("user_id").agg(F.expr("sum(count) / 2 AS messages"))
+    places = lookup(visits, totals, ["user_id"]).selectExpr(
         "user_id", "trait", "sqrt(count / messages) AS weight"
     )
     return places.union(channels).union(circles)
@@ -56,8 +57,8 @@ def user_vectors(traits: DataFrame, dimensions: int = 32, iterations: int = 3) -
     traits = materialize(traits)
     matrix = traits
     for side in ("user_id", "trait"):
-        masses = materialize(traits.groupBy(side).agg(F.sum("weight").alias("mass")))
-        matrix = matrix.join(masses, side).selectExpr(
+        masses = traits.groupBy(side).agg(F.sum("weight").alias("mass"))
+        matrix = lookup(matrix, masses, [side]).selectExpr(
             "user_id", "trait", "weight / sqrt(mass) AS weight"
         )
     matrix = materialize(matrix)

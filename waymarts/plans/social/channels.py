@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waymarts.operators.gazetteer import Gazetteer
 from waymarts.operators.proximity import suffixed
 from waymarts.operators.sampling import first_rows_per_group
-from waymarts.operators.skew import tiled_join
+from waymarts.operators.skew import lookup, tiled_join
 from waymarts.sources.scratch import materialize
 
 # 2^13 registers give a standard error of 1.1%. All members of a huge channel share that channel's
@@ -24,7 +24,7 @@ def top_channels(
     # A channel has at most one row per zone in this window.
     everywhere = F.sum("subscribers").over(Window.partitionBy("channel_id"))
     audiences = (
-        members.join(materialize(zones), "user_id")
+        lookup(members, zones, ["user_id"])
         .groupBy("zone_id", "channel_id")
         .agg(F.count("*").alias("subscribers"))
         .withColumn("local_share", F.col("subscribers") / everywhere)
@@ -33,35 +33,24 @@ def top_channels(
     return top.select("zone_id", "place", "channel_id", "subscribers", "local_share")
 
 
-def shared_audiences(members: DataFrame) -> DataFrame:
-    """``channel_left < channel_right``, their ``size_left, size_right`` and ``shared_users``.
+def channel_overlap(members: DataFrame) -> DataFrame:
+    """The shared users and Jaccard similarity of every two channels with a member in common.
 
-    Only channels with a member in common are listed, so each pair that a user contributes is part
-    of the answer. A user with very many channels is spread over many tasks.
+    The join is on the user, so a huge channel costs nothing extra, and every pair of channels that
+    it forms is part of the answer. A user with very many channels is spread over many tasks.
     """
     members = materialize(members.selectExpr("user_id", "channel_id AS channel"))
-    sizes = materialize(members.groupBy("channel").agg(F.count("*").alias("size")))
+    sizes = members.groupBy("channel").agg(F.count("*").alias("size"))
+    sized = materialize(lookup(members, sizes, ["channel"]))
     together = tiled_join(
-        suffixed(members, "left", ["user_id"]),
-        suffixed(members, "right", ["user_id"]),
+        suffixed(sized, "left", ["user_id"]),
+        suffixed(sized, "right", ["user_id"]),
         ["user_id"],
         F.expr("channel_left < channel_right"),
     )
-    return (
-        together.groupBy("channel_left", "channel_right")
-        .agg(F.count("*").alias("shared_users"))
-        .join(suffixed(sizes, "left"), "channel_left")
-        .join(suffixed(sizes, "right"), "channel_right")
-    )
-
-
-def channel_overlap(members: DataFrame) -> DataFrame:
-    """The shared users and Jaccard similarity of every two channels with a member in common."""
-    return shared_audiences(members).selectExpr(
-        "channel_left",
-        "channel_right",
-        "shared_users",
-        "shared_users / (size_left + size_right - shared_users) AS jaccard",
+    return together.groupBy("channel_left", "channel_right").agg(
+        F.count("*").alias("shared_users"),
+        F.expr("count(*) / (min(size_left + size_right) - count(*)) AS jaccard"),
     )
 
 
@@ -72,16 +61,14 @@ def co_subscriber_reach(members: DataFrame) -> DataFrame:
     kept between two exact bounds, the largest of the audiences and their sum.
     """
     members = materialize(members)
-    audiences = materialize(
-        members.groupBy("channel_id").agg(
-            (F.count("*") - 1).alias("others"),
-            F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("sketch"),
-        )
+    audiences = members.groupBy("channel_id").agg(
+        (F.count("*") - 1).alias("others"),
+        F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("sketch"),
     )
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")) - 1
     reach = F.least(F.greatest(estimate, F.max("others")), F.sum("others"))
     return (
-        members.join(audiences, "channel_id")
+        lookup(members, audiences, ["channel_id"])
         .groupBy("user_id")
         .agg(F.count("*").alias("channels"), reach.alias("approx_reach"))
     )

@@ -9,8 +9,8 @@ from waymarts.operators import graph
 from waymarts.operators.components import connected_components
 from waymarts.operators.events import direct_messages
 from waymarts.operators.proximity import PAIR, pair_distance, suffixed
+from waymarts.operators.skew import lookup
 from waymarts.sources.positions import valid_positions
-from waymarts.sources.scratch import materialize
 
 # The home city of a user about whom nothing is known.
 UNKNOWN_CITY = "Unknown"
@@ -56,7 +56,7 @@ def influence(log: DataFrame, iterations: int = 10, damping: float = 0.85) -> Da
 def communities(contacts: DataFrame, iterations: int = 5) -> DataFrame:
     """Circles of users who mostly message one another, found by label propagation."""
     labels = graph.propagate_labels(contacts, iterations)
-    sized = labels.join(materialize(labels.groupBy("label").count()), "label")
+    sized = lookup(labels, labels.groupBy("label").count(), ["label"])
     return sized.selectExpr("user_id", "label AS community_id", "count AS community_size")
 
 

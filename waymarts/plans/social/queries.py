@@ -53,7 +53,7 @@ def contact_triangles(spark: SparkSession, folder: str) -> DataFrame:
 def spread_home_city(spark: SparkSession, folder: str) -> DataFrame:
     """A home city for users without a located message, from their contacts' home cities."""
     log, cities = Tables(spark, folder).open()
-    homes = home_cities(events.clean_messages(log), cities)
+    homes = home_cities(events.weighted_messages(log), cities)
     return contacts.infer_home_cities(events.contact_edges(log), homes)
 
 
@@ -97,7 +97,7 @@ def friend_mart_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def top_channels_by_zone(spark: SparkSession, folder: str) -> DataFrame:
     """The ten channels with the most subscribers in each zone, and how local each one is."""
     log, cities = Tables(spark, folder).open()
-    positions = latest_positions(events.clean_messages(log))
+    positions = latest_positions(events.weighted_messages(log))
     return channels.top_channels(events.channel_members(log), positions, cities)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymarts.concurrency import concurrently
-from waymarts.operators.events import channel_members, clean_messages, contact_edges
+from waymarts.operators.events import channel_members, contact_edges, weighted_messages
 from waymarts.operators.gazetteer import Gazetteer
 from waymarts.operators.graph import both_ways, with_edge_flag
 from waymarts.operators.overlap import UserSets
@@ -78,7 +78,7 @@ def funnel(log: DataFrame, cities: Gazetteer, closeness: Closeness = WITHIN_1_KM
     A pair belongs to the zone of its lower id. The nearby pairs, by far the most, are counted in
     the tasks that find them and never shuffled.
     """
-    positions = materialize(latest_positions(clean_messages(log)))
+    positions = materialize(latest_positions(weighted_messages(log)))
     nearby = (
         user_pairs_within(positions, closeness.radius_km, metric=closeness.metric)
         .groupBy(F.col("user_left").alias("user_id"))

@@ -1,7 +1,7 @@
 """How much happens in each zone, and when.
 
-Each report first reduces the events to counts per zone and period. Its windows then run over a
-table that is bounded by the city list and the calendar.
+Each report first reduces weighted events to counts per zone and period. Its windows then run over
+a table that is bounded by the city list and the calendar.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ def period_totals(events: DataFrame, cities: Gazetteer) -> DataFrame:
     daily = (
         cities.geocode(events)
         .groupBy("date", F.col("city").alias("zone_id"))
-        .agg(*[F.expr(f"count_if(event_type = '{name}') AS {name}s") for name in EVENT_TYPES])
+        .agg(*[F.expr(f"sum(IF(event_type = '{name}', weight, 0)) {name}s") for name in EVENT_TYPES])
     )
     periods = (
         "stack(3, 'day', date, 'week', trunc(date, 'week'), 'month', trunc(date, 'month'))"
@@ -41,7 +41,7 @@ def period_totals(events: DataFrame, cities: Gazetteer) -> DataFrame:
 def daily_trend(events: DataFrame, cities: Gazetteer) -> DataFrame:
     """A gap-free daily series for every zone, with a seven-day total and week-on-week change."""
     daily, span = materialize_and_measure(
-        cities.geocode(events).groupBy("date", "city").count(),
+        cities.geocode(events).groupBy("date", "city").agg(F.sum("weight").alias("count")),
         first=F.min("date"),
         last=F.max("date"),
     )
@@ -73,7 +73,7 @@ def local_hours(events: DataFrame, cities: Gazetteer) -> DataFrame:
             (F.weekday("clock") + 1).alias("local_weekday"),
             F.hour("clock").alias("local_hour"),
         )
-        .agg(F.count("clock").alias("event_count"))
+        .agg(F.expr("sum(weight) FILTER (WHERE clock IS NOT NULL) AS event_count"))
         .where("event_count > 0")
         .withColumn("share", F.col("event_count") / zone_total)
     )
@@ -88,7 +88,7 @@ def heatmap(messages: DataFrame, cells_per_degree: Sequence[int] = (1, 8, 64)) -
             F.expr("int(floor(lat * cells_per_degree)) AS cell_lat"),
             F.expr("int(floor(lon * cells_per_degree)) AS cell_lon"),
         )
-        .agg(F.count("*").alias("messages"), F.count_distinct("user_id").alias("users"))
+        .agg(F.sum("weight").alias("messages"), F.count_distinct("user_id").alias("users"))
     )
 
 

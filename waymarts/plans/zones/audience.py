@@ -96,7 +96,7 @@ def audience_sketches(messages: DataFrame, cities: Gazetteer) -> DataFrame:
     senders = (
         cities.geocode(messages)
         .groupBy(week_start().alias("week"), F.col("city").alias("zone_id"), "user_id")
-        .count()
+        .agg(F.sum("weight").alias("count"))
     )
     return senders.groupBy("week", "zone_id").agg(
         F.sum("count").alias("messages"), F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("senders")

@@ -17,13 +17,13 @@ _NO_DIRECTION_KM = 1e-9
 def zone_coverage(events: DataFrame, cities: Gazetteer, remote_km: float = 100) -> DataFrame:
     """Per zone, the mean, median, 95th percentile and maximum distance of events from its centre."""
     distances = materialize(
-        cities.geocode(events, "distance_km").selectExpr("city AS zone_id", "distance_km")
+        cities.geocode(events, "distance_km").selectExpr("city AS zone_id", "distance_km", "weight")
     )
     totals = distances.groupBy("zone_id").agg(
-        F.count("*").alias("event_count"),
-        F.avg("distance_km").alias("mean_km"),
+        F.sum("weight").alias("event_count"),
+        F.expr("sum(distance_km * weight) / sum(weight) AS mean_km"),
         F.max("distance_km").alias("max_km"),
-        F.count_if(F.col("distance_km") > remote_km).alias("remote_events"),
+        F.expr(f"sum(IF(distance_km > {remote_km}, weight, 0)) AS remote_events"),
     )
     percentiles = (
         exact_percentiles(distances, "zone_id", "distance_km", [50, 95])
@@ -36,14 +36,14 @@ def zone_coverage(events: DataFrame, cities: Gazetteer, remote_km: float = 100)
 
 
 def refit_centres(messages: DataFrame, cities: DataFrame, iterations: int = 5) -> DataFrame:
-    """Move the usable ``cities`` towards their messages by k-means on the sphere.
+    """Move the usable ``cities`` towards their weighted messages by k-means on the sphere.
 
     Returns ``city_id, city, lat, lon`` and the ``messages`` assigned in the last iteration. A
     centre without messages stays put. Each iteration is one scan with a map-side sum.
     """
     if iterations < 1:
         raise ValueError(f"refitting needs at least one iteration, not {iterations}")
-    points = materialize(messages.select("lat", "lon"))
+    points = materialize(messages.select("lat", "lon", "weight"))
     # Ids and names may repeat, so a centre is known by its whole listed row.
     identity = ["city_id", "city", "listed_lat", "listed_lng"]
     centres = (
@@ -51,16 +51,16 @@ def refit_centres(messages: DataFrame, cities: DataFrame, iterations: int = 5) -
         .distinct()
         .selectExpr("*", "city_lat AS listed_lat", "city_lng AS listed_lng")
     )
-    vector = [value.alias(axis) for axis, value in cartesian_km().items()]
+    vector = [(value * F.col("weight")).alias(axis) for axis, value in cartesian_km().items()]
     has_direction = f"sqrt(x * x + y * y + z * z) > {_NO_DIRECTION_KM} * messages"
     for _ in range(iterations):
         centres = centres.drop("messages")
         sums = (
             Gazetteer(centres)
             .locate(points)
-            .select(*[f"nearest.{name}" for name in identity], *vector)
+            .select(*[f"nearest.{name}" for name in identity], *vector, "weight")
             .groupBy(*identity)
-            .agg(*[F.sum(axis).alias(axis) for axis in "xyz"], F.count("*").alias("messages"))
+            .agg(*[F.sum(axis).alias(axis) for axis in "xyz"], F.sum("weight").alias("messages"))
         )
         centres = materialize(
             centres.join(sums, identity, "left").selectExpr(

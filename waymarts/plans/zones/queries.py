@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymarts.operators.events import clean_messages, counted_events, located_messages
+from waymarts.operators.events import counted_events, located_messages, weighted_messages
 from waymarts.plans.zones import activity, audience, geometry
 from waymarts.sources.cities import usable_cities
 from waymarts.sources.scratch import new_folder
@@ -32,7 +32,7 @@ def zone_local_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 def activity_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     """Messages and senders on a map grid at three zoom levels."""
-    return activity.heatmap(clean_messages(Tables(spark, folder).log()))
+    return activity.heatmap(weighted_messages(Tables(spark, folder).log()))
 
 
 def zone_message_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,25 +43,25 @@ def zone_message_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def zone_daily_population(spark: SparkSession, folder: str) -> DataFrame:
     """How many users were last seen in each zone as of every log day."""
     log, cities = Tables(spark, folder).open()
-    return audience.daily_population(clean_messages(log), cities)
+    return audience.daily_population(weighted_messages(log), cities)
 
 
 def zone_weekly_users(spark: SparkSession, folder: str) -> DataFrame:
     """Active, new and visiting users per week and zone."""
     log, cities = Tables(spark, folder).open()
-    return audience.weekly_users(clean_messages(log), cities)
+    return audience.weekly_users(weighted_messages(log), cities)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many users of each weekly cohort and home city keep sending messages."""
     log, cities = Tables(spark, folder).open()
-    return audience.cohort_retention(clean_messages(log), cities)
+    return audience.cohort_retention(weighted_messages(log), cities)
 
 
 def approx_zone_audience(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sender sketch per week and zone, then estimate audiences from the stored sketches."""
     log, cities = Tables(spark, folder).open()
-    sketches = audience.audience_sketches(clean_messages(log), cities)
+    sketches = audience.audience_sketches(weighted_messages(log), cities)
     return audience.audience_estimates(publish(sketches, new_folder(spark, "audience_sketches")))
 
 
@@ -81,4 +81,4 @@ def refit_zone_centres(spark: SparkSession, folder: str) -> DataFrame:
     """The city centres moved to where messages come from, as a proposal for a better list."""
     tables = Tables(spark, folder)
     cities = usable_cities(tables.read("geo_cities"))
-    return geometry.refit_centres(clean_messages(tables.log()), cities)
+    return geometry.refit_centres(weighted_messages(tables.log()), cities)

@@ -12,6 +12,7 @@ from waymarts.errors import NoUsableCity
 from waymarts.functions.geo import is_valid_position
 from waymarts.functions.parsing import parse_decimal, parse_integer, parse_timezone
 from waymarts.sources.schema import require_columns
+from waymarts.sources.sinks import publish
 
 logger = logging.getLogger(__name__)
 
@@ -74,10 +75,19 @@ def rejected_cities(city_list: DataFrame) -> DataFrame:
 
 
 def load_cities(
-    spark: SparkSession, path: str, timezones: Timezones = None, separator: str = ","
+    spark: SparkSession,
+    path: str,
+    timezones: Timezones = None,
+    separator: str = ",",
+    rejects: str | None = None,
 ) -> DataFrame:
-    """The distinct usable cities of a file. Logs what it rejects, and fails if that is all."""
+    """The distinct usable cities of a file. Fails if there are none.
+
+    Rejected rows are counted in the log, and stored in full in the folder ``rejects`` if given.
+    """
     city_list = read_city_list(spark, path, separator)
+    if rejects is not None:
+        publish(rejected_cities(city_list), rejects)
     example = F.min(F.struct(*CITY_LIST_COLUMNS))
     outcomes = _parse(city_list).groupBy("problem").agg(F.count("*"), example).collect()
     for problem, count, row in outcomes:

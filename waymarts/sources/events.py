@@ -38,6 +38,9 @@ LOG_SCHEMA = T.StructType(
         T.StructField("date", T.DateType()),
     ]
 )
+# Streams do not declare the message bodies, because a micro-batch could not prune them.
+_STREAM_PAYLOAD = T.StructType([field for field in PAYLOAD_SCHEMA if field.name != "message"])
+STREAM_SCHEMA = T.StructType([T.StructField("event", _STREAM_PAYLOAD), *LOG_SCHEMA.fields[1:]])
 
 
 def read_log(
@@ -53,8 +56,9 @@ def read_log(
     payload field to use as ``event.datetime``, for logs that only fill ``message_ts``.
     """
     locations = [paths] if isinstance(paths, str) else paths
-    parts = [conform(_scan(spark, path, first_day, last_day)) for path in locations]
-    log = reduce(DataFrame.unionByName, parts)
+    scans = [_scan(spark, path, first_day, last_day) for path in locations]
+    parts = [conform(scan) for scan in scans if scan is not None]
+    log = reduce(DataFrame.unionByName, parts or [no_rows(spark, LOG_SCHEMA)])
     if first_day is not None:
         log = log.where(F.col("date") >= first_day)
     if last_day is not None:
@@ -96,13 +100,8 @@ def write_log(log: DataFrame, root: str) -> DataFrame:
 
 
 def stream_log(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The log as a stream of arriving files. ``path`` may hold wildcards.
-
-    The declared schema leaves out the message bodies, which a micro-batch could not prune.
-    """
-    payload = T.StructType([field for field in PAYLOAD_SCHEMA if field.name != "message"])
-    schema = T.StructType([T.StructField("event", payload), *LOG_SCHEMA.fields[1:]])
-    reader = spark.readStream.schema(schema)
+    """The log as a stream of arriving files. ``path`` may hold wildcards."""
+    reader = spark.readStream.schema(STREAM_SCHEMA)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
@@ -133,15 +132,17 @@ def _converted(log: DataFrame, path: str, wanted: T.DataType) -> Column | None:
     return value.try_cast(wanted)
 
 
-def _scan(spark: SparkSession, root: str, first: date | None, last: date | None) -> DataFrame:
-    """Scan a location, listing only the date folders in the range if it has any."""
-    if first is not None or last is not None:
-        days = filter(None, map(_day_of, FilePath(spark, root).names()))
-        chosen = [day for day in days if (first or day) <= day <= (last or day)]
-        if chosen:
-            folders = [f"{root}/date={day}" for day in chosen]
-            return spark.read.option("basePath", root).parquet(*folders)
-    return spark.read.parquet(root)
+def _scan(
+    spark: SparkSession, root: str, first: date | None, last: date | None
+) -> DataFrame | None:
+    """Scan a location. If it is made of date folders, list only those in the range, if any."""
+    if (first, last) == (None, None) or not FilePath(spark, root).exists():
+        return spark.read.parquet(root)
+    days = [_day_of(name) for name in FilePath(spark, root).names() if name != "_SUCCESS"]
+    if None in days:
+        return spark.read.parquet(root)
+    folders = [f"{root}/date={day}" for day in days if (first or day) <= day <= (last or day)]
+    return spark.read.option("basePath", root).parquet(*folders) if folders else None
 
 
 def _day_of(folder_name: str) -> date | None:

@@ -55,9 +55,19 @@ class FilePath:
             stream.close()
         draft.move_to(self)
 
-    def new_temporary_folder(self) -> FilePath:
-        """Make a folder with a fresh name in this one. It is removed when the application ends."""
-        folder = self / f"temporary-{uuid.uuid4().hex}"
-        self._system.mkdirs(folder._path)
-        self._system.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder(FilePath):
+    """A newly made folder with a unique name, which goes when the application ends at the latest.
+
+    It is the only kind of path that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/temporary-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

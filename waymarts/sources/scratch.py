@@ -8,13 +8,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from waymarts.sources.files import FilePath
+from waymarts.sources.files import TemporaryFolder
 
-_temporary_folders: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
+_application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,19 +40,29 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def temporary_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder, for data that only this application needs."""
-    if spark not in _temporary_folders:
-        parent = FilePath(spark, f"{shared_folder(spark)}/waymarts")
-        _temporary_folders[spark] = str(parent.new_temporary_folder())
-    return f"{_temporary_folders[spark]}/{uuid.uuid4().hex}"
+    """An unused path in the shared folder, for data that goes when the application ends."""
+    folder = _step_folder.get() or _application_folders.get(spark.sparkContext)
+    if folder is None:
+        folder = _application_folders[spark.sparkContext] = str(_temporary_folder(spark))
+    return f"{folder}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Free the temporary data of a block at its end, as a stream must after every batch."""
+    folder = _temporary_folder(spark)
+    outer = _step_folder.set(str(folder))
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return them as a table in the shared folder.
 
-    This also prepares the small side of a skewed join. Spark sees the table's true size, so it
-    broadcasts it only if it is small, and otherwise splits the hot keys adaptively, which it
-    cannot do when the join reads straight from an aggregate.
+    Spark sees that table's true size, so a join broadcasts it only if it is small.
     """
     path = temporary_path(rows.sparkSession)
     rows.write.parquet(path)
@@ -59,3 +74,7 @@ def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[Dat
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+def _temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, f"{shared_folder(spark)}/waymarts")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from waymarts.sources.files import FilePath
+from waymarts.sources.scratch import short_lived
 from waymarts.sources.sinks import no_rows, publish, read_stored, replace_partitions
 
 logger = logging.getLogger(__name__)
@@ -99,7 +100,8 @@ class Store:
             logger.info("%s already holds update %s", self.root, update_id)
             return False
         update = Update(self, update_id, sorted(applied))
-        change(update)
+        with short_lived(self.spark):
+            change(update)
         (self._journal / f"{update_id}.staged").create(json.dumps(update.staged))
         self._put_in_place(update_id)
         return True

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from waymarts.operators.events import LOG_FIELDS
-from waymarts.sources.events import stream_log
+from waymarts.sources.events import STREAM_SCHEMA, stream_log
 from waymarts.sources.files import FilePath
 from waymarts.sources.schema import require_columns
 from waymarts.sources.scratch import temporary_path
@@ -41,7 +41,7 @@ def replay(log: DataFrame, build: Callable[[DataFrame], StreamJob], batches: int
     after each of them and resumes from its checkpoint for the next.
     """
     require_columns(log, LOG_FIELDS, "the event log")
-    spark = log.sparkSession
+    spark, log = log.sparkSession, log.to(STREAM_SCHEMA)
     waiting, inbox = (FilePath(spark, temporary_path(spark)) for _ in range(2))
     first, last = log.agg(F.min("date"), F.max("date")).first()
     if first is None:

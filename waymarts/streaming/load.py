@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from waymarts.functions.clock import from_instant, to_instant
 from waymarts.operators.events import flatten
 from waymarts.operators.gazetteer import Gazetteer
-from waymarts.sources.scratch import materialize_and_measure
-from waymarts.sources.store import Store, Table
+from waymarts.sources.store import Table
 from waymarts.streaming.job import StreamJob
 from waymarts.streaming.lateness import MAX_DAYS_LATE, on_time
+from waymarts.streaming.sinks import upserts
 
 ZONE_LOAD = Table(
     "zone_load",
@@ -36,18 +36,4 @@ def zone_load(
         .agg(F.count("*").alias("event_count"), F.expr("count_if(event_type = 'message') messages"))
         .select(from_instant("window.start").alias("window_start"), *ZONE_LOAD.schema.names[1:])
     )
-    store = Store(log.sparkSession, root)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed, measured = materialize_and_measure(
-            batch, weeks=F.collect_set(F.expr(ZONE_LOAD.partition_date))
-        )
-        if measured["weeks"]:
-            key = ["window_start", "zone_id"]
-            store.apply(
-                f"batch-{batch_id}",
-                lambda update: update.upsert(ZONE_LOAD, changed, key, measured["weeks"]),
-            )
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(upsert)
-    return StreamJob(writer, root, lambda: store.read(ZONE_LOAD))
+    return upserts(counts, root, ZONE_LOAD, ["window_start", "zone_id"])

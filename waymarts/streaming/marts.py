@@ -14,10 +14,10 @@ from waymarts.operators.events import flatten, located_messages
 from waymarts.operators.gazetteer import Gazetteer
 from waymarts.plans.incremental.friends import FRIEND_MART, update_friend_mart
 from waymarts.plans.incremental.updates import ZONE_MART, update_zone_mart
-from waymarts.sources.scratch import materialize
 from waymarts.sources.sinks import read_stored
-from waymarts.sources.store import Store, Table, Update
+from waymarts.sources.store import Table, Update
 from waymarts.streaming.job import StreamJob
+from waymarts.streaming.sinks import deliveries, upserts
 
 LAST_SIGHTINGS = Table(
     "current_city",
@@ -47,26 +47,15 @@ def current_cities(log: DataFrame, cities: Gazetteer, root: str) -> StreamJob:
         .agg(F.max(recency_order()).alias("last"))
         .select("user_id", "last.lat", "last.lon", "last.datetime")
     )
-    store = Store(log.sparkSession, root)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        # Even a batch that the store already holds must be computed, or its state is not saved.
-        changed = materialize(
-            cities.geocode(batch, "city_timezone").withColumns(
-                {"act_city": F.col("city"), "local_time": local_time("datetime")}
-            )
-        ).select(*LAST_SIGHTINGS.schema.names)
-        store.apply(
-            f"batch-{batch_id}", lambda update: update.upsert(LAST_SIGHTINGS, changed, ["user_id"])
-        )
-
-    writer = sightings.writeStream.outputMode("update").foreachBatch(upsert)
-    return StreamJob(writer, root, lambda: store.read(LAST_SIGHTINGS))
+    labelled = cities.geocode(sightings, "city_timezone").withColumns(
+        {"act_city": F.col("city"), "local_time": local_time("datetime")}
+    )
+    return upserts(labelled, root, LAST_SIGHTINGS, ["user_id"])
 
 
 def zone_mart(log: DataFrame, cities: Gazetteer, root: str) -> StreamJob:
     """Keep the weekly zone counters in ``<root>/zone_mart``."""
-    return _deliveries(
+    return deliveries(
         log, root, ZONE_MART, lambda update, batch: update_zone_mart(update, batch, cities)
     )
 
@@ -82,20 +71,4 @@ def friend_mart(
     def change(update: Update, batch: DataFrame) -> None:
         update_friend_mart(update, batch, cities, as_of or utc_now())
 
-    return _deliveries(log, root, FRIEND_MART, change)
-
-
-def _deliveries(
-    log: DataFrame, root: str, table: Table, change: Callable[[Update, DataFrame], None]
-) -> StreamJob:
-    """Apply each batch to a store as one delivery.
-
-    This serves the tables from which a late copy of a message can retract a row, which a
-    streaming aggregate cannot do.
-    """
-    store = Store(log.sparkSession, root)
-
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        store.apply(f"batch-{batch_id}", lambda update: change(update, batch))
-
-    return StreamJob(log.writeStream.foreachBatch(deliver), root, lambda: store.read(table))
+    return deliveries(log, root, FRIEND_MART, change)
