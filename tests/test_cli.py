@@ -17,7 +17,7 @@ def locations(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("inputs")
     rows = [message(1, 1, "2022-04-30", MELBOURNE), message(1, 2), message(2, 3)]
     write_log(log_of(spark, [*rows, subscription(1, 5), subscription(2, 5)]), f"{folder}/log")
-    (folder / "geo.csv").write_text("id;city;lat;lng\n1;Sydney;-33,9;151,2\n2;Melbourne;-37,8;145\n")
+    (folder / "geo.csv").write_text("id;city;lat;lng\n1;Sydney;-33,9;151,2\n2;Melbourne;-38;145\n")
     return f"--events {folder}/log --cities {folder}/geo.csv --separator ';'"
 
 
@@ -37,13 +37,19 @@ def run(spark, tmp_path):
             "refresh --run-id 1",
             [("friend_mart", 1, 1, 2), ("user_mart", 2, 1, 3), ("zone_mart", 2, 2, 5)],
         ),
-        ("user-mart --last-day 2022-04-30", [(1, "Melbourne", "Melbourne", 1, ["Melbourne"], None)]),
+        (
+            "user-mart --last-day 2022-04-30",
+            [(1, "Melbourne", "Melbourne", 1, ["Melbourne"], None)],
+        ),
         ("current-city --sample 0", []),
         (
             "zone-mart --event-types subscription --allowed-cities Melbourne",
             [(at("2022-04-25"), "Melbourne", 0, 0, 2, 0)],
         ),
-        ("friend-mart --as-of 2022-06-01 --metric planar", [(1, 2, at("2022-06-01"), "Sydney", None)]),
+        (
+            "friend-mart --as-of 2022-06-01 --metric planar",
+            [(1, 2, at("2022-06-01"), "Sydney", None)],
+        ),
         (
             "deliver zone_mart --delivery-id may-1 --first-day 2022-05-01",
             [(at("2022-04-25"), "Sydney", 2, 0, 2, 0)],

@@ -9,13 +9,13 @@ import pytest
 
 from tests.builders import HARD_PLACES, MELBOURNE, PERTH, SYDNEY, distance_km, frame, scatter
 from tests.comparison import assert_same_rows, rows_of
-from waymarts.operators.gazetteer import MAX_BROADCAST_CENTRES, Gazetteer
+from waymarts.operators.gazetteer import MAX_BROADCAST_BYTES, Gazetteer
 from waymarts.plans.zones.geometry import refit_centres
 
 CENTRE = "city_id long, city string, city_lat double, city_lng double"
 POINT = "lat double, lon double"
 
-either_index = pytest.mark.parametrize("limit", [MAX_BROADCAST_CENTRES, 1], ids=["small", "large"])
+either_index = pytest.mark.parametrize("limit", [MAX_BROADCAST_BYTES, 1], ids=["small", "large"])
 
 
 def nearest(centres, point):

@@ -70,7 +70,7 @@ def test_deliveries_add_up_to_a_rebuild(spark, store, deliver, cities, table):
 
 
 @pytest.mark.parametrize("table", [updates.MESSAGES, updates.ZONE_MART], ids=lambda t: t.name)
-def test_a_stop_at_any_point_is_harmless(spark, store, deliver, cities, tmp_path, monkeypatch, table):
+def test_a_stop_anywhere_is_harmless(spark, store, deliver, cities, tmp_path, monkeypatch, table):
     def stop_after_staging(rows):
         def change(update):
             CHANGES[table](update, log_of(spark, rows), cities)
@@ -118,7 +118,8 @@ def test_a_recommendation_comes_and_goes(store, deliver):
 
 
 def test_positions_are_updated_inserted_or_kept(spark, store):
-    stored = frame(spark, [(1, None, None), (2, 999.0, None)], "user_id long, lat double, lon double")
+    rows = [(1, None, None), (2, 999.0, None)]
+    stored = frame(spark, rows, "user_id long, lat double, lon double")
     delivery = log_of(spark, [message(1, 1), message(3, 1, place=PERTH)])
     store.apply("initial", lambda update: updates.load_positions(update, stored))
     for _ in range(2):

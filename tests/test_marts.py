@@ -29,6 +29,7 @@ from waymarts.functions.clock import utc_now
 from waymarts.operators.events import weighted_messages
 from waymarts.plans.marts import jobs
 from waymarts.plans.marts.friends import Closeness
+from waymarts.plans.marts.refresh import Refresh
 from waymarts.plans.marts.users import user_mart
 from waymarts.sources.events import write_log
 
@@ -84,11 +85,15 @@ def test_user_mart_orders_ties_and_undated_messages(spark, cities):
         message(1, 8, "2022-05-03 10:00", ADELAIDE),
         message(2, 2, None, PERTH),
         message(2, 1, None, SYDNEY),
+        message(3, None, None, ADELAIDE),
+        message(3, 2**63 - 1, None, SYDNEY),
+        message(3, -1, None, PERTH),
     ]
     history = ["Melbourne", "Sydney", "Newcastle", "Newcastle", "Perth"]
     assert rows_of(user_mart(weighted_messages(log_of(spark, rows)), cities)) == [
         (1, "Newcastle", "Melbourne", 5, history, None),
         (2, "Perth", "Sydney", 2, ["Sydney", "Perth"], None),
+        (3, "Adelaide", "Perth", 3, ["Perth", "Sydney", "Adelaide"], None),
     ]
 
 
@@ -141,7 +146,8 @@ def test_friend_mart_from_the_callers_positions(spark, inputs, tmp_path):
     rows = [(1, *PERTH), (2, *PERTH), (9, *PERTH), (10, 999.0, 999.0)]
     positions = frame(spark, rows, "user_id int, lat double, lon double")
     stored = jobs.publish_friend_mart(spark, inputs, str(tmp_path), positions=positions)
-    assert rows_of(stored.drop("processed_dttm", "local_time")) == [(1, 9, "Perth"), (2, 9, "Perth")]
+    pairs = stored.select("user_left", "user_right", "zone_id")
+    assert rows_of(pairs) == [(1, 9, "Perth"), (2, 9, "Perth")]
     [(stamp,)] = rows_of(stored.select("processed_dttm").distinct())
     assert timedelta() <= utc_now().replace(tzinfo=None) - stamp < timedelta(minutes=10)
 
@@ -155,30 +161,38 @@ def test_a_job_without_usable_cities_leaves_its_output_alone(spark, inputs, tmp_
 
 def test_a_refresh_replaces_the_marts_even_with_empty_ones(spark, inputs, tmp_path):
     root = str(tmp_path / "marts")
-    assert rows_of(jobs.refresh_marts(spark, inputs, root, AS_OF)) == SUMMARY
+    assert rows_of(Refresh(inputs, root).run(spark)) == SUMMARY
     columns = {mart: spark.read.parquet(f"{root}/{mart}").dtypes for mart, *_ in SUMMARY}
 
-    emptied = jobs.refresh_marts(spark, stored_inputs(tmp_path / "empty", []), root, AS_OF)
+    emptied = Refresh(stored_inputs(tmp_path / "empty", []), root).run(spark)
     assert rows_of(emptied) == [(mart, 0, 0, 0) for mart in columns]
     assert {mart: spark.read.parquet(f"{root}/{mart}").dtypes for mart in columns} == columns
 
 
+def test_histories_can_be_stored_apart_from_the_user_mart(spark, inputs, tmp_path):
+    assert rows_of(Refresh(inputs, str(tmp_path), separate_history=True).run(spark)) == SUMMARY
+    assert "travel_array" not in spark.read.parquet(f"{tmp_path}/user_mart").columns
+    history = spark.read.parquet(f"{tmp_path}/travel_history").where("user_id = 1")
+    assert [row[-1] for row in rows_of(history)] == [["Melbourne"], ["Melbourne"], ["Sydney"]]
+
+
 def test_a_retry_builds_only_what_the_failed_attempt_lacks(spark, inputs, tmp_path):
     def break_friend_mart(mart):
         if mart == "friend_mart":
             raise OSError("no space left")
 
+    monday = Refresh(inputs, str(tmp_path), AS_OF, run_id="monday")
     with pytest.raises(RefreshError) as failure:
-        jobs.refresh_marts(spark, inputs, str(tmp_path), AS_OF, "monday", break_friend_mart)
+        monday.run(spark, break_friend_mart)
     assert failure.value.failed == "friend_mart" and failure.value.stored[0] == "user_mart"
 
     # Made-up remains of a write that was killed.
     (tmp_path / "friend_mart").mkdir()
     (tmp_path / "friend_mart" / "part-0.parquet").write_bytes(b"cut short")
     built = []
-    retried = jobs.refresh_marts(spark, inputs, str(tmp_path), AS_OF, "monday", built.append)
+    retried = monday.run(spark, built.append)
     assert built == ["friend_mart"] and rows_of(retried) == SUMMARY
 
     built.clear()
-    again = jobs.refresh_marts(spark, inputs, str(tmp_path), AS_OF, "tuesday", built.append)
+    again = replace(monday, run_id="tuesday").run(spark, built.append)
     assert built[0] == "user_mart" and len(built) == 3 and rows_of(again) == SUMMARY

@@ -121,9 +121,10 @@ def test_inactivity_risk_separates_and_is_calibrated(spark, folder):
 
 def test_the_forecast_beats_last_weeks_figure(spark, folder):
     senders = partial(facts, folder, "DISTINCT city, date, user_id", "geocode_messages")
-    past, truth = (Counter(row[:2] for row in senders(until=d)) for d in (FORECAST_CUTOFF, date.max))
+    past = Counter(row[:2] for row in senders(until=FORECAST_CUTOFF))
+    truth = Counter(row[:2] for row in senders())
     days = [FORECAST_CUTOFF + timedelta(days=ahead) for ahead in range(7)]
-    expected = {(zone, day, past[zone, day - timedelta(days=7)]) for zone, _ in past for day in days}
+    expected = {(zone, day, past[zone, day - timedelta(7)]) for zone, _ in past for day in days}
 
     found = rows_of(queries.forecast_zone_senders(spark, folder))
     assert sorted(row[:3] for row in found) == sorted(expected)

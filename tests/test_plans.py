@@ -8,7 +8,6 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at
 from waymarts.operators import events, sampling
 from waymarts.operators.skew import lookup
 from waymarts.plans.ingest.geocoding import assign_to_allowed, geocode_events
@@ -16,15 +15,18 @@ from waymarts.plans.marts.friends import friend_mart, recommended_pairs
 from waymarts.plans.marts.users import user_mart
 from waymarts.plans.marts.zones import zone_mart
 from waymarts.plans.mobility.tracks import city_flows
+from waymarts.plans.parameters import AS_OF
 from waymarts.sources.events import read_log, write_log
 from waymarts.sources.tables import Tables
 
 BUILDERS = {
     "user_mart": lambda log, cities: user_mart(events.weighted_messages(log), cities),
     "zone_mart": lambda log, cities: zone_mart(events.counted_events(log), cities),
-    "friend_mart": lambda log, cities: friend_mart(recommended_pairs(log), cities, at("2022-05-24")),
+    "friend_mart": lambda log, cities: friend_mart(recommended_pairs(log), cities, AS_OF),
     "events": lambda log, cities: geocode_events(events.counted_events(log), cities).dropna(),
-    "allowed": lambda log, cities: assign_to_allowed(events.clean_messages(log), cities, ["Sydney"]),
+    "allowed": lambda log, cities: assign_to_allowed(
+        events.clean_messages(log), cities, ["Sydney"]
+    ),
     "flows": lambda log, cities: city_flows(events.track_messages(log), cities),
 }
 

@@ -52,7 +52,7 @@ def test_nearest_neighbours(spark, settings, users):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     expected = []
     for user, place in users.items():
-        others = sorted((distance_km(place, users[other]), other) for other in users if other != user)
+        others = sorted((distance_km(place, users[v]), v) for v in users if v != user)
         expected += [(user, rank, other, km) for rank, (km, other) in enumerate(others[:5], 1)]
     assert_same_rows(nearest_neighbours(positions(spark, users), 5), expected)
 

@@ -72,4 +72,5 @@ def test_last_known_position(spark, track, histories):
         known = [(None,) * 6] + [row for row in histories.get(user, []) if row[1] <= time]
         expected.append((user, time, known[-1][1], known[-1][5]))
     found = last_known(frame(spark, probes, "user_id long, datetime timestamp_ntz"), track, "city")
-    assert_same_rows(found.selectExpr("user_id", "datetime", "seen.datetime t", "seen.city"), expected)
+    flat = found.selectExpr("user_id", "datetime", "seen.datetime AS since", "seen.city")
+    assert_same_rows(flat, expected)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -41,8 +42,8 @@ def folder(data_dir, tmp_path_factory):
     """Sample tables with the awkward rows as their whole log."""
     target = tmp_path_factory.mktemp("tables")
     for name in TABLES:
-        sample = pq.read_table(data_dir / "sf0.001" / f"{name}.parquet")
-        pq.write_table(log_table(ROWS) if name == "geo_events" else sample, target / f"{name}.parquet")
+        shutil.copyfile(data_dir / "sf0.001" / f"{name}.parquet", target / f"{name}.parquet")
+    pq.write_table(log_table(ROWS), target / "geo_events.parquet")
     return target
 
 

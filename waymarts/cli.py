@@ -19,6 +19,7 @@ from waymarts.plans.incremental import updates
 from waymarts.plans.incremental.friends import FRIEND_MART, update_friend_mart
 from waymarts.plans.marts import jobs
 from waymarts.plans.marts.friends import WITHIN_1_KM, Closeness
+from waymarts.plans.marts.refresh import Refresh
 from waymarts.session import session_builder
 from waymarts.sources.events import stream_log
 from waymarts.sources.inputs import Inputs
@@ -77,8 +78,10 @@ def build_parser() -> ArgumentParser:
         sub.add_argument("--show", type=int, metavar="N", help="print N rows of the result")
         return sub
 
-    command("refresh", _refresh, _locations, _selection, _as_of).add_argument(
-        "--run-id", help="lets a retry keep the marts that the failed attempt completed"
+    refresh = command("refresh", _refresh, _locations, _selection, _as_of)
+    refresh.add_argument("--run-id", help="lets a retry keep the marts that are complete")
+    refresh.add_argument(
+        "--separate-history", action="store_true", help="store histories as a table, not as arrays"
     )
     command("user-mart", _user_mart, _locations, _selection)
     command("current-city", _current_city, _locations, _selection)
@@ -129,7 +132,8 @@ def _inputs(options: Namespace) -> Inputs:
 
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild the user, zone and friend marts under one root."""
-    return jobs.refresh_marts(spark, _inputs(options), options.output, options.as_of, options.run_id)
+    settings = options.as_of, options.run_id, options.separate_history
+    return Refresh(_inputs(options), options.output, *settings).run(spark)
 
 
 def _user_mart(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Running independent Spark jobs side by side, so that one fills the cores the other leaves idle."""
+"""Running independent Spark jobs side by side, so that each fills the others' idle cores."""
 
 from __future__ import annotations
 

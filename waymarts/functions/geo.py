@@ -20,8 +20,8 @@ def _columns(*values: Coordinate) -> list[Column]:
 
 def is_valid_position(lat: Coordinate = "lat", lon: Coordinate = "lon") -> Column:
     """True for a point on the globe; never true if a coordinate is null or NaN."""
-    lat, lon = _columns(lat, lon)
-    return lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
+    # A range test would go to Parquet, which decodes whole dictionaries for it and skips nothing.
+    return (F.abs(lat) <= 90) & (F.abs(lon) <= 180)
 
 
 def great_circle_km(

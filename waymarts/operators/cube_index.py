@@ -55,14 +55,20 @@ class CubeIndex:
         )
 
 
-def index_small_list(spark: SparkSession, centres: pa.Table) -> CubeIndex:
-    """Index a list of checked size in memory. The index is broadcast, so points never move."""
+def index_small_list(spark: SparkSession, centres: pa.Table, max_bytes: int) -> CubeIndex | None:
+    """Index a list in memory and broadcast the index, so that points never move.
+
+    Returns None as soon as the index grows beyond ``max_bytes``.
+    """
+    max_entries = max_bytes * centres.num_rows / centres.nbytes
     places = np.column_stack([centres[axis] for axis in AXES])
     # One entry per cube and candidate. The entries of a cube stay together, in the list's order.
     cubes, members = np.zeros((len(places), 3), dtype=np.int64), np.arange(len(places))
     leaf_keys, leaf_members, levels = [], [], []
     for level in range(1, _FINEST + 1):
         cubes, members = _halve(cubes, members, places, level)
+        if len(members) + sum(map(len, leaf_members)) > max_entries:
+            return None
         keys = _key(level, cubes)
         sizes = _run_lengths(keys)
         is_leaf = np.repeat((sizes <= _CANDIDATES_PER_CUBE) | (level == _FINEST), sizes)

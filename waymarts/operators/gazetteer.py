@@ -13,8 +13,9 @@ from waymarts.functions.geo import cartesian_km, great_circle_km
 from waymarts.operators.cube_index import AXES, CubeIndex, index_large_list, index_small_list
 from waymarts.sources.schema import require_columns
 
-# The longest list whose index is built in memory and broadcast.
-MAX_BROADCAST_CENTRES = 20_000
+# The longest list that is indexed in memory, and the largest index that is broadcast.
+MAX_LOCAL_CENTRES = 20_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 # The leading columns of a centre, in the order in which they break ties.
 _TIE_ORDER = ("city_id", "city", "city_lat", "city_lng")
@@ -31,27 +32,19 @@ class Gazetteer:
 
     Args:
         cities: Valid rows of ``city_id, city, city_lat, city_lng`` and any further columns.
-        max_broadcast: The most rows for which the index is broadcast. A longer list is indexed
-            by Spark and joined like any other table.
+        max_broadcast_bytes: The largest index to broadcast. A list that needs more is indexed by
+            Spark, and joined like any other table.
     """
 
-    def __init__(self, cities: DataFrame, max_broadcast: int = MAX_BROADCAST_CENTRES):
+    def __init__(self, cities: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         require_columns(cities, _TIE_ORDER, "the cities")
         cities = cities.select(*_TIE_ORDER, *cities.drop(*_TIE_ORDER).columns)
         self.cities = cities.distinct()
-        cities = _with_axes(cities, "city_lat", "city_lng")
-        head = cities.limit(max_broadcast + 1).toArrow()
-        if head.num_rows == 0:
-            raise NoUsableCity("the city list has no usable city")
-        if head.num_rows <= max_broadcast:
-            index = index_small_list(cities.sparkSession, _first_per_place(head))
-        else:
-            first = cities.groupBy("city_lat", "city_lng").agg(F.min(F.struct("*")).alias("first"))
-            index = index_large_list(first.select("first.*"))
+        index = _index(_with_axes(cities, "city_lat", "city_lng"), max_broadcast_bytes)
         self._index, self._distances = _prepare_distances(index)
 
     def locate(self, points: DataFrame) -> DataFrame:
-        """Add the struct ``nearest``, a row of the list, to rows with a valid ``lat`` and ``lon``."""
+        """Add the struct ``nearest``, a row of the list, to rows with a valid ``lat, lon``."""
         # Exploding the one winner keeps Spark from copying the whole search into later filters.
         nearest = F.expr("explode(slice(candidates, array_position(chords, array_min(chords)), 1))")
         return (
@@ -71,6 +64,18 @@ class Gazetteer:
         return self.locate(points).select(*points.columns, *added)
 
 
+def _index(centres: DataFrame, max_broadcast_bytes: int) -> CubeIndex:
+    head = centres.limit(MAX_LOCAL_CENTRES + 1).toArrow()
+    if head.num_rows == 0:
+        raise NoUsableCity("the city list has no usable city")
+    if head.num_rows <= MAX_LOCAL_CENTRES:
+        index = index_small_list(centres.sparkSession, _first_per_place(head), max_broadcast_bytes)
+        if index is not None:
+            return index
+    first = centres.groupBy("city_lat", "city_lng").agg(F.min(F.struct("*")).alias("first"))
+    return index_large_list(first.select("first.*"))
+
+
 def _first_per_place(centres: pa.Table) -> pa.Table:
     """The centres in tie order, without those that share a place with an earlier one."""
     centres = centres.sort_by([(name, "ascending") for name in _TIE_ORDER])

@@ -48,7 +48,7 @@ class UserSets:
         return self._count_shared(sized, pairs.columns).withColumnRenamed("shared", name)
 
     def pairs_sharing(self, at_least: int) -> DataFrame:
-        """``user_left < user_right`` with ``at_least`` items in common, and how many, ``shared``."""
+        """``user_left < user_right, shared`` for sets with ``at_least`` items in common."""
         if at_least < 1:
             raise ValueError(f"pairs must share at least one item, not {at_least}")
         needed = F.lit(at_least)

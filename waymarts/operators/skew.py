@@ -26,7 +26,8 @@ _TIE_CLASSES = 256
 def task_count(rows: DataFrame) -> int:
     """The number of tasks for a stage whose input size says little about its work."""
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 

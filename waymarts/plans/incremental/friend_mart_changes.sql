@@ -7,7 +7,7 @@ SELECT user_left, user_right,
     END AS change,
     earlier.zone_id AS old_zone_id,
     later.zone_id AS new_zone_id,
-    CASE WHEN change = 'removed' THEN if(contact.user_left IS NULL, 'moved', 'messaged') END AS reason
+    if(change = 'removed', if(contact.user_left IS NULL, 'moved', 'messaged'), NULL) AS reason
 FROM friend_mart earlier
 FULL JOIN friend_mart_of_extended_log later USING (user_left, user_right)
 LEFT JOIN contact_edges_of_extended_log contact USING (user_left, user_right)

@@ -57,14 +57,15 @@ def update_friend_mart(
     place = ["user_id", "lat", "lon"]
     moved = latest.join(update.current(LATEST_MESSAGES), place, "left_anti")
     changed = moved.select("user_id").union(new_members.select("user_id")).distinct()
-    users = latest.select(*place).join(changed.withColumn("changed", F.lit(True)), "user_id", "left")
+    changed = changed.withColumn("changed", F.lit(True))
+    users = latest.select(*place).join(changed, "user_id", "left")
     placed = materialize(lookup(old_members.union(new_members).distinct(), users, ["user_id"]))
 
     # Two changed users find each other twice; a changed and an unchanged one only once.
     seekers = placed.where("changed")
     once = F.expr("user_id_left < user_id_right OR changed_right IS NULL")
-    found = join_within(seekers, placed, closeness.radius_km, once, ["channel_id"], closeness.metric)
-    matches = found.selectExpr(
+    near = join_within(seekers, placed, closeness.radius_km, once, ["channel_id"], closeness.metric)
+    matches = near.selectExpr(
         "least(user_id_left, user_id_right) AS user_left",
         "greatest(user_id_left, user_id_right) AS user_right",
         "IF(user_id_left < user_id_right, lat_left, lat_right) AS lat_left",
@@ -125,7 +126,10 @@ def _positions_before_and_after(log: DataFrame, delivery: DataFrame) -> DataFram
     return (
         known.union(located_messages(delivery).withColumn("known", F.lit(False)))
         .groupBy(*message_identity())
-        .agg(F.min(F.when(F.col("known"), copy_order())).alias("old"), F.min(copy_order()).alias("new"))
+        .agg(
+            F.min(F.when(F.col("known"), copy_order())).alias("old"),
+            F.min(copy_order()).alias("new"),
+        )
         .selectExpr("user_id", "msg_id", "stack(2, false, old, true, new) AS (is_after, kept)")
         .where(F.isnotnull("kept"))
         .select("user_id", "msg_id", "is_after", "kept.*")
@@ -153,4 +157,5 @@ def _update_latest_messages(update: Update, delivery: DataFrame) -> DataFrame:
             .unionByName(history.join(materialize(in_doubt), "user_id", "left_semi"))
         )
     latest = contenders.groupBy("user_id").agg(F.max(recency_order("date")).alias("latest"))
-    return update.replace(LATEST_MESSAGES, latest.select("user_id", "latest.*"))
+    update.replace(LATEST_MESSAGES, latest.select("user_id", "latest.*"))
+    return update.replacement(LATEST_MESSAGES)

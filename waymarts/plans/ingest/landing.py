@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from waymarts.concurrency import concurrently
 from waymarts.operators.events import flatten, is_known_type
-from waymarts.sources.sinks import publish
+from waymarts.sources.sinks import publish, replace_table
 
 
 def publish_flat_events(log: DataFrame, output: str, quarantine: str) -> DataFrame:
@@ -18,6 +18,6 @@ def publish_flat_events(log: DataFrame, output: str, quarantine: str) -> DataFra
     stored, _ = concurrently(
         log.sparkSession,
         lambda: publish(flat, output, partition_by="date"),
-        lambda: publish(log.where(~is_known_type()), quarantine),
+        lambda: replace_table(log.where(~is_known_type()), quarantine),
     )
     return stored

@@ -45,7 +45,7 @@ def quality_report(log: DataFrame) -> DataFrame:
         .agg(
             F.sum(copies).alias("row_count"),
             F.sum(copies - 1).alias("repeated_rows"),
-            *[F.sum(F.when(test, copies).otherwise(0)).alias(name) for name, test in faults.items()],
+            *[F.sum(F.when(has, copies).otherwise(0)).alias(name) for name, has in faults.items()],
         )
     )
 

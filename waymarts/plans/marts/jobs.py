@@ -6,31 +6,21 @@ rows, and returns the rows as stored.
 
 from __future__ import annotations
 
-import hashlib
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymarts.concurrency import concurrently
-from waymarts.errors import RefreshError
 from waymarts.functions.clock import utc_now
-from waymarts.operators.events import EVENT_TYPES, LOG_FIELDS, counted_events, weighted_messages
+from waymarts.operators.events import EVENT_TYPES, counted_events, weighted_messages
 from waymarts.operators.gazetteer import Gazetteer
 from waymarts.plans.marts import friends, users, zones
 from waymarts.sources.events import day_of_folder, read_log_day
-from waymarts.sources.files import FilePath
 from waymarts.sources.inputs import Inputs
 from waymarts.sources.positions import read_positions
-from waymarts.sources.schema import require_columns
-from waymarts.sources.scratch import materialize
 from waymarts.sources.sinks import publish
 
-logger = logging.getLogger(__name__)
-
 
 def publish_user_mart(spark: SparkSession, inputs: Inputs, output: str) -> DataFrame:
     """Store each sender's current city, home city, travel history and local time."""
@@ -79,89 +69,3 @@ def publish_friend_mart(
         positions = read_positions(spark, positions)
     pairs = friends.recommended_pairs(log, positions, closeness)
     return publish(friends.friend_mart(pairs, cities, as_of or utc_now()), output)
-
-
-def refresh_marts(
-    spark: SparkSession,
-    inputs: Inputs,
-    output_root: str,
-    as_of: datetime | None = None,
-    run_id: str | None = None,
-    before_mart: Callable[[str], None] | None = None,
-) -> DataFrame:
-    """Rebuild all three marts under ``output_root`` and return :func:`describe_marts` of it.
-
-    The messages are cleaned once for all three. The user mart is stored first, and then the other
-    two side by side. If any of them fails, the run raises :class:`RefreshError`.
-
-    Args:
-        run_id: Names this refresh. A retry with the same id and parameters keeps the marts that
-            the failed attempt completed. Without an id, every call rebuilds everything.
-        before_mart: Called with each mart's name before it is built. It may raise to stop the
-            run, for example at a deadline.
-    """
-    log, cities = inputs.open(spark)
-    require_columns(log, LOG_FIELDS, "the event log")
-    receipt = "_refresh-" + hashlib.sha256(repr((run_id, inputs, as_of)).encode()).hexdigest()
-    stamp = as_of or utc_now()
-    messages = materialize(weighted_messages(log))
-    builders = {
-        "user_mart": lambda: users.user_mart(messages, cities),
-        "zone_mart": lambda: zones.zone_mart(counted_events(log, messages=messages), cities),
-        "friend_mart": lambda: friends.friend_mart(
-            friends.recommended_pairs(log, users.latest_positions(messages)), cities, stamp
-        ),
-    }
-    stored: list[str] = []
-
-    def store(mart: str) -> None:
-        # The receipt lies inside the mart's folder, so replacing the mart withdraws it.
-        folder = FilePath(spark, f"{output_root}/{mart}")
-        try:
-            if run_id is not None and (folder / receipt).exists():
-                logger.info("keeping %s from an earlier attempt of run %s", mart, run_id)
-            else:
-                if before_mart is not None:
-                    before_mart(mart)
-                publish(builders[mart](), str(folder))
-                if run_id is not None:
-                    (folder / receipt).create()
-        except Exception as error:
-            raise RefreshError(mart, list(stored)) from error
-        stored.append(mart)
-
-    store("user_mart")
-    concurrently(spark, partial(store, "zone_mart"), partial(store, "friend_mart"))
-    return describe_marts(spark, output_root)
-
-
-def describe_marts(spark: SparkSession, output_root: str) -> DataFrame:
-    """``mart, row_count, zone_count, control_total`` of the three marts as they are stored now.
-
-    The control total is the user mart's messages, the zone mart's events, and the number of users
-    in the friend mart's pairs.
-    """
-
-    def stored(mart: str, schema: str) -> DataFrame:
-        return spark.read.schema(schema).parquet(f"{output_root}/{mart}")
-
-    def summary(mart: str, rows: DataFrame, count: str, zone: str, total: str) -> DataFrame:
-        return rows.selectExpr(
-            f"'{mart}' AS mart",
-            f"{count} AS row_count",
-            f"count(DISTINCT {zone}) AS zone_count",
-            f"coalesce({total}, 0) AS control_total",
-        )
-
-    profiles = stored("user_mart", users.USER_MART_SCHEMA)
-    weeks = stored("zone_mart", zones.ZONE_MART_SCHEMA)
-    members = stored("friend_mart", friends.FRIEND_MART_SCHEMA).selectExpr(
-        "zone_id", "explode(array(user_left, user_right)) AS user_id"
-    )
-    events = " + ".join(zones.COUNTERS.values())
-    summaries = [
-        summary("user_mart", profiles, "count(*)", "act_city", "sum(travel_count)"),
-        summary("zone_mart", weeks, "count(*)", "zone_id", f"sum({events})"),
-        summary("friend_mart", members, "count(*) DIV 2", "zone_id", "count(DISTINCT user_id)"),
-    ]
-    return materialize(reduce(DataFrame.union, summaries))

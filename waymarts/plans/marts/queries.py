@@ -11,6 +11,7 @@ from waymarts.errors import RefreshError
 from waymarts.operators.events import weighted_messages
 from waymarts.plans.marts import jobs, users
 from waymarts.plans.marts.friends import Closeness
+from waymarts.plans.marts.refresh import Refresh
 from waymarts.plans.parameters import AS_OF, DAY
 from waymarts.sources.events import write_log
 from waymarts.sources.scratch import new_folder, temporary_path
@@ -54,6 +55,12 @@ def latest_zone(spark: SparkSession, folder: str) -> DataFrame:
     return users.latest_zones(weighted_messages(log), cities)
 
 
+def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The user mart without the travel array, which no amount of traffic from one user breaks."""
+    log, cities = Tables(spark, folder).open(timezones=True)
+    return users.user_profiles(weighted_messages(log), cities)
+
+
 def travel_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's cities in order, one row per hour, for histories too long for one array."""
     log, cities = Tables(spark, folder).open()
@@ -100,23 +107,24 @@ def friend_mart_stored_positions(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the user, zone and friend marts in one run and describe what was stored."""
     inputs = Tables(spark, folder).inputs(timezones=True)
-    return jobs.refresh_marts(spark, inputs, new_folder(spark, "marts"), AS_OF)
+    return Refresh(inputs, new_folder(spark, "marts"), AS_OF).run(spark)
 
 
 def refresh_marts_restart(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: stop the next day's refresh after the user mart, and retry it once."""
     tables, root = Tables(spark, folder), new_folder(spark, "marts")
     inputs = tables.inputs(timezones=True)
-    before = jobs.refresh_marts(spark, inputs, root, AS_OF)
+    before = Refresh(inputs, root, AS_OF).run(spark)
 
     def stop_after_user_mart(mart: str) -> None:
         if mart != "user_mart":
             raise InterruptedError("stopped by the recovery drill")
 
-    next_day = replace(inputs, events=(inputs.events, tables.path("geo_events_delta")))
+    extended = replace(inputs, events=(inputs.events, tables.path("geo_events_delta")))
+    next_day = Refresh(extended, root, AS_OF, run_id="drill")
     try:
-        jobs.refresh_marts(spark, next_day, root, AS_OF, "drill", stop_after_user_mart)
+        next_day.run(spark, before_mart=stop_after_user_mart)
     except RefreshError as failure:
         logger.warning("%s (%s); retrying once", failure, failure.__cause__)
-    after = jobs.refresh_marts(spark, next_day, root, AS_OF, "drill")
+    after = next_day.run(spark)
     return before.selectExpr("mart", "row_count AS previous_row_count").join(after, "mart")

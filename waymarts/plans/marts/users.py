@@ -61,12 +61,32 @@ def travel_history(messages: DataFrame, cities: Gazetteer) -> DataFrame:
     return _hourly_history(messages, cities).drop("latest")
 
 
+def user_profiles(messages: DataFrame, cities: Gazetteer) -> DataFrame:
+    """The user mart without its array. It takes a fixed amount of memory per user."""
+    ends = messages.groupBy("user_id").agg(
+        F.min(history_order()).alias("first"),
+        F.max(recency_order()).alias("latest"),
+        F.sum("weight").alias("travel_count"),
+    )
+    homes = cities.geocode(ends.select("*", "first.lat", "first.lon")).selectExpr(
+        "user_id", "city AS home_city", "travel_count", "latest.*"
+    )
+    return cities.geocode(homes, "city_timezone").select(
+        "user_id",
+        F.col("city").alias("act_city"),
+        "home_city",
+        "travel_count",
+        local_time("datetime").alias("local_time"),
+    )
+
+
 def user_mart(messages: DataFrame, cities: Gazetteer) -> DataFrame:
     """One profile per sender: current city, home city, every message's city, and local time.
 
     A history is sorted hour by hour across the cluster, so the task that assembles a busy user's
     array receives only finished runs of city names. The array itself must fit in one Spark value,
-    which holds 2 GB, or some 80 million messages.
+    which holds 2 GB, or some 80 million messages. Beyond that, use :func:`user_profiles` with
+    :func:`travel_history`.
     """
     hours = F.sort_array(F.collect_list(F.struct(F.isnull("hour"), "hour", "id_block", "cities")))
     profiles = (

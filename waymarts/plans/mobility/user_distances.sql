@@ -1,4 +1,4 @@
--- The distance between the last positions of every two different users, both ways round.
+-- The distance between the last positions of every two different users, in both directions.
 -- uses: current_city
 SELECT a.user_id, b.user_id AS other_id,
     2 * 6371 * asin(sqrt(least(1,

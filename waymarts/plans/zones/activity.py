@@ -21,11 +21,8 @@ from waymarts.sources.scratch import materialize_and_measure
 def period_totals(events: DataFrame, cities: Gazetteer) -> DataFrame:
     """Events by type per day, week and month, for each zone and, with a null zone, for all."""
     counters = [f"{event_type}s" for event_type in EVENT_TYPES]
-    daily = (
-        cities.geocode(events)
-        .groupBy("date", F.col("city").alias("zone_id"))
-        .agg(*[F.expr(f"sum(IF(event_type = '{name}', weight, 0)) {name}s") for name in EVENT_TYPES])
-    )
+    counts = [F.expr(f"sum(IF(event_type = '{name}', weight, 0)) {name}s") for name in EVENT_TYPES]
+    daily = cities.geocode(events).groupBy("date", F.col("city").alias("zone_id")).agg(*counts)
     periods = (
         "stack(3, 'day', date, 'week', trunc(date, 'week'), 'month', trunc(date, 'month'))"
         " AS (grain, period_start)"

@@ -15,7 +15,7 @@ _NO_DIRECTION_KM = 1e-9
 
 
 def zone_coverage(events: DataFrame, cities: Gazetteer, remote_km: float = 100) -> DataFrame:
-    """Per zone, the mean, median, 95th percentile and maximum distance of events from its centre."""
+    """The mean, median, 95th percentile and maximum distance of events from their zone's centre."""
     distances = materialize(
         cities.geocode(events, "distance_km").selectExpr("city AS zone_id", "distance_km", "weight")
     )

@@ -12,7 +12,7 @@ from waymarts.errors import NoUsableCity
 from waymarts.functions.geo import is_valid_position
 from waymarts.functions.parsing import parse_decimal, parse_integer, parse_timezone
 from waymarts.sources.schema import require_columns
-from waymarts.sources.sinks import publish
+from waymarts.sources.sinks import replace_table
 
 logger = logging.getLogger(__name__)
 
@@ -87,7 +87,7 @@ def load_cities(
     """
     city_list = read_city_list(spark, path, separator)
     if rejects is not None:
-        publish(rejected_cities(city_list), rejects)
+        replace_table(rejected_cities(city_list), rejects)
     example = F.min(F.struct(*CITY_LIST_COLUMNS))
     outcomes = _parse(city_list).groupBy("problem").agg(F.count("*"), example).collect()
     for problem, count, row in outcomes:

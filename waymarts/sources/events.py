@@ -15,7 +15,7 @@ from waymarts.errors import InputError
 from waymarts.functions.clock import from_instant
 from waymarts.sources.files import FilePath
 from waymarts.sources.schema import field_type, require_columns
-from waymarts.sources.sinks import no_rows, publish
+from waymarts.sources.sinks import no_rows, replace_table
 
 PAYLOAD_SCHEMA = T.StructType(
     [
@@ -94,14 +94,15 @@ def day_of_folder(folder: str) -> date:
     return day
 
 
-def write_log(log: DataFrame, root: str) -> DataFrame:
+def write_log(log: DataFrame, root: str) -> None:
     """Store a log as one ``date=YYYY-MM-DD`` folder per day."""
-    return publish(log, root, partition_by="date")
+    replace_table(log, root, partition_by="date")
 
 
 def stream_log(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The log as a stream of arriving files. ``path`` may hold wildcards."""
-    reader = spark.readStream.schema(STREAM_SCHEMA)
+    # By default, Spark would skip a file that is moved in a week after it was written.
+    reader = spark.readStream.schema(STREAM_SCHEMA).option("maxFileAge", "3650d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

@@ -23,7 +23,13 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 
 def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the table at ``path`` as a whole, log its row count and return it as stored."""
+    """Replace the table at ``path`` as a whole, and return it as stored."""
+    replace_table(rows, path, partition_by)
+    return read_stored(rows.sparkSession, path, rows.schema)
+
+
+def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Replace the table at ``path`` as a whole, and log the number of rows written."""
     written = Observation()
     layout = [partition_by] if partition_by else []
     # Rebalancing gives a quiet partition one file and spreads a busy one over many tasks.
@@ -34,7 +40,6 @@ def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> Data
         .parquet(path, mode="overwrite", partitionBy=layout)
     )
     logger.info("wrote %d rows to %s", written.get["rows"], path)
-    return read_stored(rows.sparkSession, path, rows.schema)
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable[str]) -> None:

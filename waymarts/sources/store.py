@@ -27,7 +27,7 @@ from pyspark.sql.types import DateType, StructType
 
 from waymarts.sources.files import FilePath
 from waymarts.sources.scratch import short_lived
-from waymarts.sources.sinks import no_rows, publish, read_stored, replace_partitions
+from waymarts.sources.sinks import no_rows, publish, read_stored, replace_partitions, replace_table
 
 logger = logging.getLogger(__name__)
 
@@ -69,7 +69,7 @@ class Table:
         if self.partition_date is not None:
             rows = rows.withColumn(self.partition_by, F.expr(self.partition_date))
         if partitions is None:
-            publish(rows, folder, self.partition_by)
+            replace_table(rows, folder, self.partition_by)
         else:
             replace_partitions(rows, folder, self.partition_by, map(str, partitions))
 
@@ -82,11 +82,19 @@ class Store:
         self.root = root.rstrip("/")
         self._journal = FilePath(spark, f"{self.root}/_journal")
 
+    def folder(self, table: Table) -> str:
+        """Where a table is."""
+        return f"{self.root}/{table.name}"
+
+    def staging_folder(self, table: Table) -> str:
+        """Where a table's new content waits."""
+        return f"{self.root}/_staged/{table.name}"
+
     def read(self, table: Table) -> DataFrame:
         """A table as stored; empty before the first update."""
         if not self._updates(".applied"):
             return no_rows(self.spark, table.schema)
-        return table.read(self.spark, f"{self.root}/{table.name}")
+        return table.read(self.spark, self.folder(table))
 
     def apply(self, update_id: str, change: Callable[[Update], object]) -> bool:
         """Run ``change`` and put its results in place. False if the id was applied before."""
@@ -107,13 +115,14 @@ class Store:
         return True
 
     def _updates(self, suffix: str) -> set[str]:
-        return {name.removesuffix(suffix) for name in self._journal.names() if name.endswith(suffix)}
+        notes = self._journal.names()
+        return {name.removesuffix(suffix) for name in notes if name.endswith(suffix)}
 
     def _put_in_place(self, update_id: str) -> None:
         for entry in json.loads((self._journal / f"{update_id}.staged").read_text()):
             table = Table(**entry["table"])
-            staged = read_stored(self.spark, f"{self.root}/_staged/{table.name}", table.schema)
-            table.write(staged, f"{self.root}/{table.name}", entry["partitions"])
+            staged = read_stored(self.spark, self.staging_folder(table), table.schema)
+            table.write(staged, self.folder(table), entry["partitions"])
         (self._journal / f"{update_id}.applied").create()
 
 
@@ -135,7 +144,7 @@ class Update:
         """A table, or its listed partitions, before this update."""
         if self.is_first:
             return no_rows(self._store.spark, table.schema)
-        return table.read(self._store.spark, f"{self._store.root}/{table.name}", partitions)
+        return table.read(self._store.spark, self._store.folder(table), partitions)
 
     def remember(self, name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Add to a history that every update adds to. Returns the earlier rows, and these."""
@@ -146,16 +155,22 @@ class Update:
         earlier = [f"{folder}/{update_id}" for update_id in self._earlier]
         return self._store.spark.read.schema(added.schema).parquet(*earlier), added
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Partitions = None) -> DataFrame:
-        """Set the new content of a table, or of the listed partitions. Returns it as written."""
-        rows, root = rows.select(*table.schema.names), self._store.root
+    def replace(self, table: Table, rows: DataFrame, partitions: Partitions = None) -> None:
+        """Set the new content of a table, or of the listed partitions."""
+        rows = rows.select(*table.schema.names)
         if self.is_first:
             # Nothing can be lost yet, and a rerun ignores whatever this attempt leaves behind.
-            table.write(rows, f"{root}/{table.name}")
-            return table.read(self._store.spark, f"{root}/{table.name}")
-        listed = None if partitions is None else sorted(map(str, partitions))
-        self.staged.append({"table": asdict(table), "partitions": listed})
-        return publish(rows, f"{root}/_staged/{table.name}")
+            table.write(rows, self._store.folder(table))
+        else:
+            replace_table(rows, self._store.staging_folder(table))
+            listed = None if partitions is None else sorted(map(str, partitions))
+            self.staged.append({"table": asdict(table), "partitions": listed})
+
+    def replacement(self, table: Table) -> DataFrame:
+        """The rows that were given to :meth:`replace`, as written."""
+        if self.is_first:
+            return table.read(self._store.spark, self._store.folder(table))
+        return read_stored(self._store.spark, self._store.staging_folder(table), table.schema)
 
     def upsert(
         self, table: Table, rows: DataFrame, key: Sequence[str], partitions: Partitions = None

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from waymarts.concurrency import concurrently
 from waymarts.errors import InputError
 from waymarts.functions.clock import utc_literal
 from waymarts.sources.files import FilePath
-from waymarts.sources.sinks import no_rows, publish, read_stored, replace_partitions
+from waymarts.sources.sinks import no_rows, read_stored, replace_partitions, replace_table
 from waymarts.streaming.job import StreamJob
 from waymarts.streaming.lateness import earliest_pending, on_time
 
@@ -60,7 +61,7 @@ class SettlingStream(ABC):
             schema = self.results(no_rows(spark, rows.drop("date").schema)).schema
             return read_stored(spark, f"{root}/{self.name}", schema)
 
-        writer = rows.writeStream.foreachBatch(lambda batch, number: self._step(batch, number, root))
+        writer = rows.writeStream.foreachBatch(partial(self._step, root=root))
         return StreamJob(writer, root, read)
 
     def _step(self, batch: DataFrame, batch_id: int, root: str) -> None:
@@ -79,6 +80,6 @@ class SettlingStream(ABC):
         concurrently(
             spark,
             lambda: replace_partitions(results, f"{root}/{self.name}", "part", ["open"]),
-            lambda: publish(self.pending(rows, frontier), str(after)),
+            lambda: replace_table(self.pending(rows, frontier), str(after)),
         )
         (after / _NEWEST_DATE).create(newest.isoformat())

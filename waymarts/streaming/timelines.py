@@ -100,7 +100,8 @@ class MessageSessions(SettlingStream):
         distinct = pieces.distinct().withColumn("first", recency_order())
         slices = merged(distinct, time_slice(self.pause_minutes / 2))
         in_order = Window.partitionBy("user_id").orderBy("group")
-        paused = F.col("first.datetime") > F.lag("until").over(in_order) + minutes(self.pause_minutes)
+        deadline = F.lag("until").over(in_order) + minutes(self.pause_minutes)
+        paused = F.col("first.datetime") > deadline
         sessions = merged(slices.withColumn("paused", paused), F.count_if("paused").over(in_order))
         first = [f"first.{name}" for name in _SIGHTING]
         return sessions.select("user_id", *first, "until", "messages")
