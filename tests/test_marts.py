@@ -30,7 +30,7 @@ from waymarts.operators.events import weighted_messages
 from waymarts.plans.marts import jobs
 from waymarts.plans.marts.friends import Closeness
 from waymarts.plans.marts.refresh import Refresh
-from waymarts.plans.marts.users import user_mart
+from waymarts.plans.marts.users import LONG_HISTORY, user_mart
 from waymarts.sources.events import write_log
 
 # 2022-05-01 is a Sunday. User 10 is 0.92 km east of user 1, which the planar metric calls 1.11 km,
@@ -75,7 +75,8 @@ def test_user_mart(spark, inputs, tmp_path):
     )
 
 
-def test_user_mart_orders_ties_and_undated_messages(spark, cities):
+@pytest.mark.parametrize("long_history", [LONG_HISTORY, 0], ids=["whole", "in pieces"])
+def test_user_mart_orders_ties_and_undated_messages(spark, cities, long_history):
     rows = [
         message(1, 5, None, PERTH),
         message(1, None, "2022-05-01 10:00", NEWCASTLE),
@@ -90,17 +91,20 @@ def test_user_mart_orders_ties_and_undated_messages(spark, cities):
         message(3, -1, None, PERTH),
     ]
     history = ["Melbourne", "Sydney", "Newcastle", "Newcastle", "Perth"]
-    assert rows_of(user_mart(weighted_messages(log_of(spark, rows)), cities)) == [
+    assert rows_of(user_mart(weighted_messages(log_of(spark, rows)), cities, long_history)) == [
         (1, "Newcastle", "Melbourne", 5, history, None),
         (2, "Perth", "Sydney", 2, ["Sydney", "Perth"], None),
         (3, "Adelaide", "Perth", 3, ["Perth", "Sydney", "Adelaide"], None),
     ]
 
 
-def test_user_mart_ignores_input_order(spark, cities):
+def test_user_mart_ignores_input_order_and_where_histories_are_cut(spark, cities):
     rows = awkward_rows(3, 400)
-    logs = log_of(spark, rows), log_of(spark, rows[::-1]).repartition(5, "lat")
-    assert_same_rows(*(user_mart(weighted_messages(log), cities) for log in logs))
+    reordered = log_of(spark, rows[::-1]).repartition(5, "lat")
+    assert_same_rows(
+        user_mart(weighted_messages(reordered), cities, long_history=5),
+        user_mart(weighted_messages(log_of(spark, rows)), cities),
+    )
 
 
 def test_a_days_mart_replaces_only_that_day(spark, cities, tmp_path):

@@ -13,17 +13,19 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymarts.functions.geo import EARTH_RADIUS_KM
+from waymarts.functions.geo import EARTH_RADIUS_KM, cartesian_km
 from waymarts.operators.components import connected_components
-from waymarts.operators.proximity import CUBE, in_own_cube, join_within, pair_distance, suffixed
+from waymarts.operators.proximity import (
+    UNIQUE_CUBE_KM,
+    in_own_cube,
+    is_within,
+    join_within,
+    suffixed,
+)
 from waymarts.operators.sampling import first_rows_per_group
 from waymarts.operators.skew import tiled_join
 from waymarts.sources.scratch import materialize, materialize_and_measure
 
-# A cell's three coordinates share one 64-bit key, which sets a lower limit on its size.
-_CELL_KEY = "shiftleft(shiftleft(cube_x, 21) + cube_y, 21) + cube_z"
-_MIN_RADIUS_KM = 0.011
-
 
 def density_clusters(positions: DataFrame, radius_km: float, min_neighbours: int) -> DataFrame:
     """``user_id, is_core, cluster_id`` for each row of ``user_id, lat, lon``.
@@ -32,12 +34,11 @@ def density_clusters(positions: DataFrame, radius_km: float, min_neighbours: int
     cluster, which is named by its lowest core id. Any other user takes the lowest cluster among
     their core neighbours, or null.
     """
-    if radius_km < _MIN_RADIUS_KM or min_neighbours < 1:
-        raise ValueError(f"clustering needs a radius of {_MIN_RADIUS_KM} km and one neighbour")
+    if radius_km < 2 * UNIQUE_CUBE_KM or min_neighbours < 1:
+        raise ValueError("clustering needs a radius of at least 13 m and at least one neighbour")
     points = materialize(_in_cells(positions, radius_km, scouts_per_cell=min_neighbours))
-    plain = points.drop("x", "y", "z")
     sighted = materialize(
-        join_within(plain.where("scout"), plain, radius_km, F.lit(True))
+        join_within(points.where("scout"), points, radius_km, F.lit(True))
         .groupBy(
             F.col("user_id_left").alias("user_id"),
             F.col("cell_left").alias("own_cell"),
@@ -74,11 +75,11 @@ def density_clusters(positions: DataFrame, radius_km: float, min_neighbours: int
 
 
 def _in_cells(positions: DataFrame, radius_km: float, scouts_per_cell: int) -> DataFrame:
-    """Add ``x, y, z``, the ``cell``, and whether the user is one of its ``scout`` users."""
+    """Add the ``cell``, and whether the user is one of its ``scout`` users."""
     diagonal = 2 * EARTH_RADIUS_KM * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
     side_km = 0.999 * diagonal / math.sqrt(3)
     cubes = in_own_cube(materialize(positions.select("user_id", "lat", "lon")), side_km)
-    points = cubes.withColumn("cell", F.expr(_CELL_KEY)).drop(*CUBE)
+    points = cubes.withColumnRenamed("cube", "cell")
     scouts = first_rows_per_group(points, ["cell"], ["user_id"], scouts_per_cell)
     ranked = points.join(scouts.select("user_id", "place"), "user_id", "left")
     return ranked.withColumn("scout", F.isnotnull("place")).drop("place")
@@ -89,6 +90,7 @@ def _close_gaps(crowds: DataFrame, groups: DataFrame, radius_km: float) -> DataF
 
     Only users within reach of the bounding box of another group's cell are compared.
     """
+    crowds = crowds.withColumns(cartesian_km())
     boxes = materialize(
         crowds.groupBy("cell")
         .agg(
@@ -118,7 +120,7 @@ def _close_gaps(crowds: DataFrame, groups: DataFrame, radius_km: float) -> DataF
         suffixed(fringe.where("cell < faced"), "left", cells),
         suffixed(fringe.toDF("faced", "cell", "lat", "lon"), "right", cells),
         cells,
-        pair_distance() <= radius_km,
+        is_within(radius_km),
     )
     return _cell_groups(groups.union(touching.select(*cells)).distinct())
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from waymarts.functions.geo import EARTH_RADIUS_KM, great_circle_km
 from waymarts.operators.proximity import (
-    CUBE,
     in_own_cube,
     in_reached_cubes,
-    may_be_within,
+    is_within,
     pair_distance,
+    reach_km,
     suffixed,
 )
 from waymarts.operators.sampling import first_rows_per_group
@@ -21,7 +21,6 @@ from waymarts.operators.skew import tiled_join
 from waymarts.sources.scratch import materialize, materialize_and_measure
 
 _CURVE_BITS = 30
-_SMALLEST_CUBE_KM = 1e-5
 # Each grid's cubes are this many times as wide as the previous grid's.
 _GRID_STEP = 3.0
 
@@ -42,7 +41,7 @@ def nearest_neighbours(positions: DataFrame, count: int) -> DataFrame:
         _with_search_radius(eligible, count), grids=F.collect_set("grid")
     )
 
-    keys = ["grid", *CUBE]
+    keys = ["grid", "cube"]
     side_km = F.pow(F.lit(_GRID_STEP), "grid")
     spots = eligible.where("place = 1").select("lat", "lon", "radius_km", "grid")
     grids = F.lit(sorted(measured["grids"])).cast("array<bigint>")
@@ -51,7 +50,7 @@ def nearest_neighbours(positions: DataFrame, count: int) -> DataFrame:
         suffixed(in_reached_cubes(spots, F.col("radius_km"), side_km), "left", keys),
         suffixed(in_own_cube(users, side_km), "right", keys),
         keys,
-        may_be_within(F.col("radius_km_left")),
+        is_within(F.col("radius_km_left")),
     ).select(
         F.col("lat_left").alias("lat"),
         F.col("lon_left").alias("lon"),
@@ -92,8 +91,8 @@ def _with_search_radius(users: DataFrame, count: int) -> DataFrame:
         lambda other: great_circle_km("lat", "lon", other["lat"], other["lon"]),
     )
     whole_globe = F.lit(math.pi * EARTH_RADIUS_KM)
-    radius_km = F.coalesce(F.get(F.sort_array(distances), count - 1), whole_globe)
-    grid = F.ceil(F.log(_GRID_STEP, F.greatest("radius_km", F.lit(_SMALLEST_CUBE_KM))))
+    radius_km = reach_km(F.coalesce(F.get(F.sort_array(distances), count - 1), whole_globe))
+    grid = F.ceil(F.log(_GRID_STEP, 2.01 * reach_km(F.col("radius_km"))))
     return (
         stretches.withColumn("beside", beside)
         .select(*users.columns, radius_km.alias("radius_km"))

@@ -23,14 +23,18 @@ from waymarts.functions.geo import (
 from waymarts.operators.skew import tiled_join
 
 METRICS = {"great_circle": great_circle_km, "planar": planar_km}
-CUBE = ("cube_x", "cube_y", "cube_z")
 PAIR = ["user_left", "user_right"]
 
-# The straight line between two points is never longer than their distance times this, by either
-# metric. The added millimetre covers floating-point error.
+# The arc between two points is never longer than their distance times this, by either metric. The
+# added millimetre covers floating-point error.
 _STRETCH = math.radians(EARTH_RADIUS_KM) / KM_PER_DEGREE
 _MARGIN_KM = 1e-6
 
+# A cube's key holds this many bits of each coordinate. Far-apart cubes share a key only if they are
+# smaller than UNIQUE_CUBE_KM, and in a join that merely adds candidates.
+_AXIS_BITS = 21
+UNIQUE_CUBE_KM = 2.001 * EARTH_RADIUS_KM / 2**_AXIS_BITS
+
 
 def suffixed(rows: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFrame:
     """Rename every column but those in ``keep``, to tell the two sides of a self-join apart."""
@@ -38,21 +42,40 @@ def suffixed(rows: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFram
 
 
 def in_own_cube(points: DataFrame, side_km: Column | float) -> DataFrame:
-    """Add ``x, y, z`` and the :data:`CUBE` columns of the cube that holds each point."""
-    cubes = {f"cube_{axis}": F.floor(F.col(axis) / side_km) for axis in "xyz"}
-    return points.withColumns(cartesian_km()).withColumns(cubes)
+    """Add ``cube``, the key of the cube that holds each point."""
+    numbers = {f"_{axis}": F.floor(km / side_km) for axis, km in cartesian_km().items()}
+    return points.withColumns(numbers).select(*points.columns, _cube_key("_x", "_y", "_z"))
 
 
 def in_reached_cubes(
     points: DataFrame, radius_km: Column | float, side_km: Column | float
 ) -> DataFrame:
-    """Add ``x, y, z``, and repeat each point for every cube that may hold a point in its radius."""
-    reach = radius_km * _STRETCH + _MARGIN_KM
-    visits = points.withColumns(cartesian_km())
-    for axis in "xyz":
-        low, high = (F.floor((F.col(axis) + offset) / side_km) for offset in (-reach, reach))
-        visits = visits.withColumn(f"cube_{axis}", F.explode(F.sequence(low, high)))
-    return visits
+    """Repeat each point for every ``cube`` that may hold a point within its radius.
+
+    The side must be more than twice :func:`reach_km`, so that a point reaches across at most one
+    border per axis. The three bits of ``_step`` say which of those borders a visit crosses.
+    """
+    reach = reach_km(radius_km)
+    numbers = {}
+    for axis, km in cartesian_km().items():
+        numbers[f"_{axis}"] = F.floor((km - reach) / side_km)
+        numbers[f"_last_{axis}"] = F.floor((km + reach) / side_km)
+    borders = "4 * (_last_x - _x) + 2 * (_last_y - _y) + (_last_z - _z) AS _borders"
+    return (
+        points.withColumns(numbers)
+        .selectExpr("*", borders)
+        .selectExpr("*", "explode(array(0, 1, 2, 3, 4, 5, 6, 7)) AS _step")
+        .where("(_step | _borders) = _borders")
+        .select(
+            *points.columns,
+            _cube_key("_x + getbit(_step, 2)", "_y + getbit(_step, 1)", "_z + getbit(_step, 0)"),
+        )
+    )
+
+
+def reach_km(radius_km: Column | float) -> Column | float:
+    """How far to look along any axis to be sure of finding all points within a radius."""
+    return radius_km * _STRETCH + _MARGIN_KM
 
 
 def pair_distance(metric: str = "great_circle") -> Column:
@@ -62,10 +85,10 @@ def pair_distance(metric: str = "great_circle") -> Column:
     return METRICS[metric]("lat_left", "lon_left", "lat_right", "lon_right")
 
 
-def may_be_within(radius_km: Column | float) -> Column:
-    """A test without trigonometry that rejects nearly all pairs beyond the radius, and no other."""
-    straight = F.expr(" + ".join(f"pow({axis}_left - {axis}_right, 2)" for axis in "xyz"))
-    return straight <= (radius_km * _STRETCH + _MARGIN_KM) ** 2
+def is_within(radius_km: Column | float, metric: str = "great_circle") -> Column:
+    """Whether :func:`pair_distance` is at most the radius. A cheap test of latitude comes first."""
+    north_km = F.abs(F.col("lat_left") - F.col("lat_right")) * KM_PER_DEGREE
+    return (north_km <= reach_km(radius_km)) & (pair_distance(metric) <= radius_km)
 
 
 def join_within(
@@ -81,19 +104,17 @@ def join_within(
     The rows must also agree on the columns in ``same`` and meet ``condition``. All other columns
     get the suffix ``_left`` or ``_right``, and ``distance_km`` is added. The inputs are read twice.
     """
-    if radius_km <= 0:
-        raise ValueError(f"the radius must be positive, not {radius_km}")
-    side_km = 3 * radius_km
-    keys = [*same, *CUBE]
-    distance = pair_distance(metric)
+    if radius_km < 0:
+        raise ValueError(f"the radius cannot be negative: {radius_km}")
+    side_km = 3 * reach_km(radius_km)
+    keys = [*same, "cube"]
     pairs = tiled_join(
         suffixed(in_reached_cubes(left, radius_km, side_km), "left", keys),
         suffixed(in_own_cube(right, side_km), "right", keys),
         keys,
-        condition & may_be_within(radius_km) & (distance <= radius_km),
+        condition & is_within(radius_km, metric),
     )
-    helpers = [f"{axis}_{side}" for axis in "xyz" for side in ("left", "right")]
-    return pairs.drop(*CUBE, *helpers).withColumn("distance_km", distance)
+    return pairs.drop("cube").withColumn("distance_km", pair_distance(metric))
 
 
 def user_pairs_within(
@@ -102,3 +123,11 @@ def user_pairs_within(
     """:func:`join_within` of a table with itself, as pairs ``user_left < user_right``."""
     users = positions.withColumnRenamed("user_id", "user")
     return join_within(users, users, radius_km, F.expr("user_left < user_right"), same, metric)
+
+
+def _cube_key(*numbers: str) -> Column:
+    fields = [
+        f"shiftleft(({number}) & {2**_AXIS_BITS - 1}, {place * _AXIS_BITS})"
+        for place, number in enumerate(numbers)
+    ]
+    return F.expr(" | ".join(fields)).alias("cube")

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from waymarts.functions.clock import local_time
 from waymarts.functions.ordering import history_order, recency_order
 from waymarts.operators.gazetteer import Gazetteer
+from waymarts.operators.skew import heaviest
 
 USER_MART_SCHEMA = (
     "user_id bigint, act_city string, home_city string, travel_count bigint,"
     " travel_array array<string>, local_time timestamp_ntz"
 )
 
+LONG_HISTORY = 10_000
+
 _HOUR = "timestampadd(HOUR, hour(datetime), CAST(date(datetime) AS TIMESTAMP_NTZ))"
 # Undated messages are ordered by id, so they are cut into runs of 2^20 ids, with no id last.
 _ID_BLOCK = "IF(datetime IS NULL, coalesce(shiftright(msg_id, 20), shiftleft(1L, 43)), NULL)"
@@ -58,7 +61,7 @@ def travel_history(messages: DataFrame, cities: Gazetteer) -> DataFrame:
     Undated messages have a null hour and come last, in rows by rising ``id_block``. Unlike the user
     mart's single array, this form holds a history of any length.
     """
-    return _hourly_history(messages, cities).drop("latest")
+    return _history_pieces(messages, cities, cut="true").drop("latest")
 
 
 def user_profiles(messages: DataFrame, cities: Gazetteer) -> DataFrame:
@@ -80,19 +83,22 @@ def user_profiles(messages: DataFrame, cities: Gazetteer) -> DataFrame:
     )
 
 
-def user_mart(messages: DataFrame, cities: Gazetteer) -> DataFrame:
+def user_mart(
+    messages: DataFrame, cities: Gazetteer, long_history: int = LONG_HISTORY
+) -> DataFrame:
     """One profile per sender: current city, home city, every message's city, and local time.
 
-    A history is sorted hour by hour across the cluster, so the task that assembles a busy user's
-    array receives only finished runs of city names. The array itself must fit in one Spark value,
-    which holds 2 GB, or some 80 million messages. Beyond that, use :func:`user_profiles` with
-    :func:`travel_history`.
+    A history of more than about ``long_history`` messages is sorted hour by hour across the
+    cluster, so the task that assembles its array receives only finished runs of city names. The
+    array must still fit in one Spark value, which holds 2 GB, or some 80 million messages. Beyond
+    that, use :func:`user_profiles` with :func:`travel_history`.
     """
-    hours = F.sort_array(F.collect_list(F.struct(F.isnull("hour"), "hour", "id_block", "cities")))
+    flagged = messages.join(_busy_users(messages, long_history), "user_id", "left")
+    pieces = F.sort_array(F.collect_list(F.struct(F.isnull("hour"), "hour", "id_block", "cities")))
     profiles = (
-        _hourly_history(messages, cities)
+        _history_pieces(flagged, cities, cut="busy")
         .groupBy("user_id")
-        .agg(F.flatten(hours["cities"]).alias("travel_array"), F.max("latest").alias("latest"))
+        .agg(F.flatten(pieces["cities"]).alias("travel_array"), F.max("latest").alias("latest"))
     )
     return profiles.select(
         "user_id",
@@ -110,19 +116,37 @@ def _picked(messages: DataFrame, pick: Column, *fields: str) -> DataFrame:
     return picked.select("user_id", *[f"picked.{name}" for name in ("lat", "lon", *fields)])
 
 
-def _hourly_history(messages: DataFrame, cities: Gazetteer) -> DataFrame:
+def _busy_users(messages: DataFrame, long_history: int) -> DataFrame:
+    """``user_id, busy``, estimated from a sample. A wrong guess changes no result."""
+    stride = max(long_history // 100, 1)
+    # Sampling by message key lets Spark do it before the messages are de-duplicated.
+    sizes = (
+        messages.where(f"msg_id IS NULL OR xxhash64(msg_id) % {stride} = 0")
+        .groupBy("user_id")
+        .agg(F.expr(f"sum(IF(msg_id IS NULL, 1, {stride})) AS size"))
+    )
+    return heaviest(sizes, F.col("size"), long_history).selectExpr("user_id", "true AS busy")
+
+
+def _history_pieces(messages: DataFrame, cities: Gazetteer, cut: str) -> DataFrame:
+    """Ordered ``cities`` and the ``latest`` message per hour where ``cut`` holds, else per user."""
     piece = ["user_id", "hour", "id_block"]
+    pieces = messages.selectExpr(
+        "*", f"IF({cut}, {_HOUR}, NULL) AS hour", f"IF({cut}, {_ID_BLOCK}, NULL) AS id_block"
+    )
     # Lists do not shrink on the map side, so the rows are shuffled first, while they are narrow.
-    pieces = messages.selectExpr("*", f"{_HOUR} AS hour", f"{_ID_BLOCK} AS id_block")
     located = cities.geocode(pieces.repartition(*piece), "city_timezone")
     visit = history_order("city_timezone", F.expr("array_repeat(city, int(weight)) AS cities"))
     return (
         located.groupBy(*piece)
-        .agg(F.sort_array(F.collect_list(visit)).alias("visits"))
-        .selectExpr(*piece, "flatten(visits.cities) AS cities", "element_at(visits, -1) AS last")
+        .agg(
+            F.sort_array(F.collect_list(visit)).alias("visits"),
+            F.count("datetime").alias("dated"),
+        )
+        .withColumn("last", F.expr("element_at(visits, IF(dated > 0, int(dated), -1))"))
         .selectExpr(
             *piece,
-            "cities",
+            "flatten(visits.cities) AS cities",
             "struct(last.datetime, id_block, last.cities[0] AS city, last.city_timezone) AS latest",
         )
     )

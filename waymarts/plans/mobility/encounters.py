@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from waymarts.functions.clock import minutes
 from waymarts.operators.proximity import (
-    CUBE,
     in_own_cube,
     in_reached_cubes,
-    may_be_within,
-    pair_distance,
+    is_within,
+    reach_km,
     suffixed,
 )
 from waymarts.operators.sequences import time_slice
@@ -22,7 +21,7 @@ from waymarts.sources.scratch import materialize
 # to be copied across it.
 _CUBE_RADII = 8
 _SLICE_WINDOWS = 3
-_CELL = [*CUBE, "slice"]
+_CELL = ["cube", "slice"]
 
 # A user with more messages than about this in a cell is kept from meeting themselves there.
 BUSY_USER_MESSAGES = 200
@@ -41,7 +40,7 @@ def encounters(
     time, with the earlier message visiting every cell in which a later one could be.
     """
     visits = materialize(track.drop("date"))
-    side_km, slice_minutes = _CUBE_RADII * radius_km, _SLICE_WINDOWS * window_minutes
+    side_km, slice_minutes = _CUBE_RADII * reach_km(radius_km), _SLICE_WINDOWS * window_minutes
     reached_slices = F.sequence(time_slice(slice_minutes), time_slice(slice_minutes, "until"))
     earlier = in_reached_cubes(
         visits.withColumn("until", F.col("datetime") + minutes(window_minutes)).withColumn(
@@ -62,7 +61,7 @@ def encounters(
         suffixed(earlier, "left", keys),
         suffixed(later, "right", keys),
         keys,
-        follows & may_be_within(radius_km) & (pair_distance() <= radius_km),
+        follows & is_within(radius_km),
     )
     return met.groupBy(
         F.least("user_id_left", "user_id_right").alias("user_left"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from waymarts.operators.events import flatten, track_messages
 from waymarts.operators.gazetteer import Gazetteer
 from waymarts.operators.sequences import last_known
+from waymarts.operators.skew import count_up
 from waymarts.plans.marts.users import latest_positions
 from waymarts.sources.positions import valid_positions
 
@@ -31,11 +32,11 @@ def fill_missing_positions(log: DataFrame, cities: Gazetteer) -> DataFrame:
 
     An event that precedes all of its user's located messages stays, with nulls.
     """
-    unplaced = (
-        flatten(log)
-        .where("user_id IS NOT NULL AND datetime IS NOT NULL AND lat IS NULL")
-        .select("event_type", "user_id", "datetime", "date")
-    )
-    return last_known(unplaced, cities.geocode(track_messages(log)), "city").selectExpr(
-        *unplaced.columns, "seen.lat", "seen.lon", "seen.city", "seen.datetime AS donor_datetime"
+    event = ["event_type", "user_id", "datetime", "date"]
+    unplaced = flatten(log).where("user_id IS NOT NULL AND datetime IS NOT NULL AND lat IS NULL")
+    # Repeats of an event are placed once and repeated again afterwards.
+    distinct = unplaced.groupBy(*event).count()
+    placed = last_known(distinct, cities.geocode(track_messages(log)), "city")
+    return count_up(placed, F.col("count"), "repeat").selectExpr(
+        *event, "seen.lat", "seen.lon", "seen.city", "seen.datetime AS donor_datetime"
     )

@@ -29,7 +29,7 @@ class CityChanges(SettlingStream):
         return located_messages(log)
 
     def results(self, rows: DataFrame) -> DataFrame:
-        return moves(rows, self.cities).selectExpr(
+        return moves(rows.distinct(), self.cities).selectExpr(
             "user_id",
             "previous.city AS from_city",
             "city AS to_city",
