@@ -24,7 +24,7 @@ from tests.builders import (
     subscription,
 )
 from tests.comparison import assert_same_rows, rows_of
-from waymarts.errors import NoUsableCity, RefreshError
+from waymarts.errors import InputError, NoUsableCity, RefreshError
 from waymarts.functions.clock import utc_now
 from waymarts.operators.events import weighted_messages
 from waymarts.plans.marts import jobs
@@ -163,6 +163,16 @@ def test_a_job_without_usable_cities_leaves_its_output_alone(spark, inputs, tmp_
     assert (tmp_path / "earlier").exists()
 
 
+@pytest.mark.parametrize("output", ["", "geo_events.parquet/", "x/../geo_cities.parquet/part"])
+def test_an_output_may_not_overlap_an_input(spark, tmp_path, output):
+    own = stored_inputs(tmp_path, EXAMPLE)
+    with pytest.raises(InputError, match="overlaps"):
+        jobs.publish_zone_mart(spark, own, f"file://{tmp_path}/{output}")
+    with pytest.raises(InputError, match="overlaps"):
+        Refresh(own, f"{tmp_path}/{output}").run(spark)
+    assert own.log(spark).count() == len(EXAMPLE)
+
+
 def test_a_refresh_replaces_the_marts_even_with_empty_ones(spark, inputs, tmp_path):
     root = str(tmp_path / "marts")
     assert rows_of(Refresh(inputs, root).run(spark)) == SUMMARY

@@ -22,6 +22,7 @@ from waymarts.plans.marts.friends import WITHIN_1_KM, Closeness
 from waymarts.plans.marts.refresh import Refresh
 from waymarts.session import session_builder
 from waymarts.sources.events import stream_log
+from waymarts.sources.files import require_apart
 from waymarts.sources.inputs import Inputs
 from waymarts.sources.sinks import publish
 from waymarts.sources.store import Store
@@ -162,7 +163,7 @@ def _friend_mart(spark: SparkSession, options: Namespace) -> DataFrame:
 def _deliver(spark: SparkSession, options: Namespace) -> DataFrame:
     """Apply a delivery of log rows to the table under a root of its own."""
     table, change = _DELIVERED_TABLES[options.table]
-    delivery, cities = _inputs(options).open(spark)
+    delivery, cities = _inputs(options).open(spark, options.output)
     store = Store(spark, options.output)
     store.apply(options.delivery_id, lambda update: change(update, delivery, cities))
     return store.read(table)
@@ -170,6 +171,7 @@ def _deliver(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep the table under a root of its own current as log files arrive."""
+    require_apart(spark, options.output, _inputs(options).locations)
     logs = [stream_log(spark, path, options.files_per_batch) for path in options.events]
     log, cities = reduce(DataFrame.unionByName, logs), _inputs(options).gazetteer(spark)
     job = _STREAMED_TABLES[options.table](log, cities, options.output)
@@ -182,4 +184,5 @@ def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Store the result of a ready-made query over a folder of tables."""
+    require_apart(spark, options.output, [options.tables])
     return publish(all_queries()[options.name](spark, options.tables), options.output)

@@ -2,7 +2,7 @@
 
 
 class InputError(ValueError):
-    """An input cannot be used: it lacks columns, has no usable rows or breaks a stated order."""
+    """An input cannot be used, for example because it lacks columns or is also the output."""
 
 
 class NoUsableCity(InputError):

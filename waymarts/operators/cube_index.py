@@ -5,7 +5,7 @@ side of the plane halfway between it and the centre nearest to the cube's middle
 candidates are cut again. Every point of the globe then lies in exactly one uncut cube, whose
 candidates include its nearest centre and all that tie with it.
 
-An index is a table of ``cube, candidates``. It depends only on the centres, so the points are
+An index is a table of ``_cube, _candidates``. It depends only on the centres, so the points are
 looked up with one equi-join. Centres and points both carry their position as ``_x, _y, _z``.
 """
 
@@ -44,14 +44,17 @@ class CubeIndex:
     widest: int
 
     def lookup(self, points: DataFrame) -> DataFrame:
-        """Join each point with the row of the one uncut cube that holds it."""
+        """Join each point with the row of the one uncut cube that holds it.
+
+        The names of all added columns start with an underscore.
+        """
         side = _side_km(_FINEST)
         finest = [f"floor(({axis} + {_ROOT_KM / 2}D) / {side}D) AS {axis}_no" for axis in AXES]
-        numbers = [f"shiftright({axis}_no, {_FINEST} - level)" for axis in AXES]
+        numbers = [f"shiftright({axis}_no, {_FINEST} - _level)" for axis in AXES]
         return (
             points.selectExpr("*", *finest)
-            .selectExpr("*", f"explode(array({', '.join(map(str, self.levels))})) AS level")
-            .join(self.cubes, F.expr(f"cube = {_key_sql('level', *numbers)}"))
+            .selectExpr("*", f"explode(array({', '.join(map(str, self.levels))})) AS _level")
+            .join(self.cubes, F.expr(f"_cube = {_key_sql('_level', *numbers)}"))
         )
 
 
@@ -85,7 +88,7 @@ def index_small_list(spark: SparkSession, centres: pa.Table, max_bytes: int) ->
     starts = np.r_[0, sizes.cumsum()]
     rows = centres.to_struct_array().combine_chunks().take(np.concatenate(leaf_members))
     lists = pa.ListArray.from_arrays(starts, rows)
-    table = spark.createDataFrame(pa.table({"cube": keys[starts[:-1]], "candidates": lists}))
+    table = spark.createDataFrame(pa.table({"_cube": keys[starts[:-1]], "_candidates": lists}))
     if len(sizes) > _MAX_CUBES_IN_PLAN:
         table = materialize(table)
     return CubeIndex(F.broadcast(table), tuple(levels), int(sizes.max()))
@@ -118,19 +121,19 @@ def index_large_list(centres: DataFrame) -> CubeIndex:
     leaves, levels = [], []
     for level in range(1, _FINEST + 1, 2):
         candidates = materialize(_cut(crowded, level, parts_per_side=4 if levels else 2))
-        sizes = materialize(candidates.groupBy("cube").count())
-        candidates = candidates.join(sizes, "cube")
+        sizes = materialize(candidates.groupBy("_cube").count())
+        candidates = candidates.join(sizes, "_cube")
         is_leaf = (F.col("count") <= _CANDIDATES_PER_CUBE) | F.lit(level == _FINEST)
         leaves.append(candidates.where(is_leaf))
         levels.append(level)
         if sizes.where(~is_leaf).isEmpty():
             break
-        crowded = candidates.where(~is_leaf).drop("cube", "count")
+        crowded = candidates.where(~is_leaf).drop("_cube", "count")
     cubes, measured = materialize_and_measure(
         reduce(DataFrame.unionByName, leaves)
-        .groupBy("cube")
-        .agg(F.sort_array(F.collect_list("centre")).alias("candidates")),
-        widest=F.max(F.size("candidates")),
+        .groupBy("_cube")
+        .agg(F.sort_array(F.collect_list("centre")).alias("_candidates")),
+        widest=F.max(F.size("_candidates")),
     )
     return CubeIndex(cubes, tuple(levels), measured["widest"])
 
@@ -152,14 +155,14 @@ def _cut(crowded: DataFrame, level: int, parts_per_side: int) -> DataFrame:
     outer = over_axes("pow(abs({middle}) + {half}, 2)") + _SLACK
     parts = parts.where(F.lit(EARTH_RADIUS_KM**2).between(inner, outer)).withColumns(
         {
-            "cube": F.expr(_key_sql(str(level), *AXES)),
+            "_cube": F.expr(_key_sql(str(level), *AXES)),
             "closeness": over_axes("{middle} * centre.{axis}"),
         }
     )
-    best = parts.groupBy("cube").agg(F.max(F.struct("closeness", "centre")).alias("best"))
+    best = parts.groupBy("_cube").agg(F.max(F.struct("closeness", "centre")).alias("best"))
     leeway = over_axes("{half} * abs(best.centre.{axis} - centre.{axis})")
     return (
-        parts.join(materialize(best), "cube")
+        parts.join(materialize(best), "_cube")
         .where(F.col("best.closeness") - F.col("closeness") <= leeway + _SLACK)
         .drop("best", "closeness")
     )

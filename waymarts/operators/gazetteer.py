@@ -46,11 +46,11 @@ class Gazetteer:
     def locate(self, points: DataFrame) -> DataFrame:
         """Add the struct ``nearest``, a row of the list, to rows with a valid ``lat, lon``."""
         # Exploding the one winner keeps Spark from copying the whole search into later filters.
-        nearest = F.expr("explode(slice(candidates, array_position(chords, array_min(chords)), 1))")
+        winner = "slice(_candidates, array_position(_chords, array_min(_chords)), 1)"
         return (
             self._index.lookup(_with_axes(points, "lat", "lon"))
-            .withColumn("chords", F.expr(self._distances))
-            .select(*points.columns, nearest.alias("nearest"))
+            .withColumn("_chords", F.expr(self._distances))
+            .select(*points.columns, F.expr(f"explode({winner}) AS nearest"))
         )
 
     def geocode(self, points: DataFrame, *columns: str) -> DataFrame:
@@ -102,14 +102,14 @@ def _prepare_distances(index: CubeIndex) -> tuple[CubeIndex, str]:
         return f"sqrt({squares}) + {slot} * {_TIE_KM}D"
 
     if index.widest > _MAX_UNROLLED_CANDIDATES:
-        return index, f"transform(candidates, (centre, slot) -> {chord('centre.', 'slot')})"
+        return index, f"transform(_candidates, (centre, slot) -> {chord('centre.', 'slot')})"
     # Spark interprets lambdas but compiles arithmetic on plain columns. The code must also stay
     # short, because the JVM does not optimise a generated method of more than 8,000 bytes.
     slots = range(index.widest)
     columns = [
-        f"coalesce(get(candidates, {slot}).{axis}, double('inf')) AS slot{slot}{axis}"
+        f"coalesce(get(_candidates, {slot}).{axis}, double('inf')) AS _slot{slot}{axis}"
         for slot in slots
         for axis in AXES
     ]
-    chords = ", ".join(chord(f"slot{slot}", str(slot)) for slot in slots)
+    chords = ", ".join(chord(f"_slot{slot}", str(slot)) for slot in slots)
     return replace(index, cubes=index.cubes.selectExpr("*", *columns)), f"array({chords})"

@@ -18,6 +18,7 @@ from waymarts.sources.scratch import materialize
 
 # Items of equal popularity are spread over this many ranks.
 _TIE_RANKS = 16
+_ITEM_BIT = "shiftleft(1L, pmod(hash(item), 64))"
 
 
 class UserSets:
@@ -34,18 +35,15 @@ class UserSets:
     @cached_property
     def _summaries(self) -> DataFrame:
         """Each set's size, and a 64-bit mask with one bit set for each of its items."""
-        bit = F.expr("shiftleft(1L, pmod(hash(item), 64))")
-        return materialize(
-            self.rows.groupBy("user").agg(F.count("*").alias("size"), F.bit_or(bit).alias("mask"))
-        )
+        mask = F.expr(f"bit_or({_ITEM_BIT}) AS mask")
+        return materialize(self.rows.groupBy("user").agg(F.count("*").alias("size"), mask))
 
     def with_shared_count(self, pairs: DataFrame, name: str) -> DataFrame:
         """Add to distinct pairs of users the number of items that both hold, 0 if none."""
-        sizes = self._summaries.drop("mask")
-        sized = pairs.join(suffixed(sizes, "left"), "user_left", "left").join(
-            suffixed(sizes, "right"), "user_right", "left"
-        )
-        return self._count_shared(sized, pairs.columns).withColumnRenamed("shared", name)
+        summarised = pairs
+        for side in ("left", "right"):
+            summarised = summarised.join(suffixed(self._summaries, side), f"user_{side}", "left")
+        return self._count_shared(summarised, pairs.columns).withColumnRenamed("shared", name)
 
     def pairs_sharing(self, at_least: int) -> DataFrame:
         """``user_left < user_right, shared`` for sets with ``at_least`` items in common."""
@@ -87,7 +85,7 @@ class UserSets:
             ["item"],
             F.expr("user_left < user_right") & enough(most_shared),
         )
-        counted = self._count_shared(candidates.select(*columns).distinct(), columns)
+        counted = self._count_shared(candidates.drop("item").distinct(), columns)
         return counted.where(enough(F.col("shared")))
 
     def _rare_items(self, needed: Column) -> DataFrame:
@@ -109,17 +107,22 @@ class UserSets:
         rare = ranked.join(materialize(cuts), "user").where("rank <= cut")
         return materialize(rare.select("item", "user", "size", "mask"))
 
-    def _count_shared(self, sized_pairs: DataFrame, columns: list[str]) -> DataFrame:
-        """Look up each item of the smaller set in the larger, so a huge set is never expanded."""
+    def _count_shared(self, summarised_pairs: DataFrame, columns: list[str]) -> DataFrame:
+        """Look up the smaller set's items in the larger, so that a huge set is never expanded.
+
+        An item whose bit is not in the larger set's mask needs no lookup.
+        """
         left_is_smaller = "coalesce(size_left, 0) <= coalesce(size_right, 0)"
-        oriented = sized_pairs.selectExpr(
+        oriented = summarised_pairs.selectExpr(
             *columns,
             f"IF({left_is_smaller}, user_left, user_right) AS smaller",
             f"IF({left_is_smaller}, user_right, user_left) AS larger",
+            "mask_left & mask_right AS common_bits",
         )
+        maybe_shared = F.expr(f"user = smaller AND (common_bits & {_ITEM_BIT}) <> 0")
         held = self.rows.selectExpr("user AS larger", "item", "true AS held")
         return (
-            oriented.join(self.rows.withColumnRenamed("user", "smaller"), "smaller", "left")
+            oriented.join(self.rows, maybe_shared, "left")
             .join(held, ["larger", "item"], "left")
             .groupBy(*columns)
             .agg(F.count("held").alias("shared"))

@@ -102,7 +102,7 @@ def load_positions(update: Update, positions: DataFrame) -> None:
 def upsert_positions(update: Update, delivery: DataFrame) -> None:
     """Move each sender to their latest position in the delivery, noting the ``action`` taken."""
     stored = update.current(POSITIONS).selectExpr("user_id", "struct(lat, lon) AS old")
-    newest = latest_positions(clean_messages(delivery))
+    newest = latest_positions(weighted_messages(delivery))
     merged = stored.join(newest.selectExpr("user_id", "struct(lat, lon) AS new"), "user_id", "full")
     action = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("updated")
     chosen = merged.withColumn("position", F.coalesce("new", "old"))

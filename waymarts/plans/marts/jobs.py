@@ -16,7 +16,8 @@ from waymarts.functions.clock import utc_now
 from waymarts.operators.events import EVENT_TYPES, counted_events, weighted_messages
 from waymarts.operators.gazetteer import Gazetteer
 from waymarts.plans.marts import friends, users, zones
-from waymarts.sources.events import day_of_folder, read_log_day
+from waymarts.sources.events import day_of_folder, read_log
+from waymarts.sources.files import require_apart
 from waymarts.sources.inputs import Inputs
 from waymarts.sources.positions import read_positions
 from waymarts.sources.sinks import publish
@@ -24,7 +25,7 @@ from waymarts.sources.sinks import publish
 
 def publish_user_mart(spark: SparkSession, inputs: Inputs, output: str) -> DataFrame:
     """Store each sender's current city, home city, travel history and local time."""
-    log, cities = inputs.open(spark)
+    log, cities = inputs.open(spark, output)
     return publish(users.user_mart(weighted_messages(log), cities), output)
 
 
@@ -32,14 +33,15 @@ def publish_user_mart_for_day(
     spark: SparkSession, day_folder: str, cities: Gazetteer, output_root: str
 ) -> DataFrame:
     """Store the user mart of one ``date=`` folder of the log under the same date of the output."""
+    require_apart(spark, output_root, [day_folder])
     day = day_of_folder(day_folder)
-    mart = users.user_mart(weighted_messages(read_log_day(spark, day_folder)), cities)
+    mart = users.user_mart(weighted_messages(read_log(spark, day_folder)), cities)
     return publish(mart, f"{output_root}/date={day}").withColumn("date", F.lit(day))
 
 
 def publish_current_cities(spark: SparkSession, inputs: Inputs, output: str) -> DataFrame:
     """Store each user's latest position, in a form that the friend mart accepts as positions."""
-    log, cities = inputs.open(spark)
+    log, cities = inputs.open(spark, output)
     return publish(users.current_cities(weighted_messages(log), cities), output)
 
 
@@ -47,7 +49,7 @@ def publish_zone_mart(
     spark: SparkSession, inputs: Inputs, output: str, event_types: Sequence[str] = EVENT_TYPES
 ) -> DataFrame:
     """Store the weekly counters per zone. The counters of types that are not listed are 0."""
-    log, cities = inputs.open(spark)
+    log, cities = inputs.open(spark, output)
     return publish(zones.zone_mart(counted_events(log, event_types), cities), output)
 
 
@@ -64,8 +66,9 @@ def publish_friend_mart(
     ``positions`` is a stored table or a DataFrame with one ``user_id, lat, lon`` per user. Without
     it, users are where they sent their latest message.
     """
-    log, cities = inputs.open(spark)
-    if positions is not None:
+    log, cities = inputs.open(spark, output)
+    if isinstance(positions, str):
+        require_apart(spark, output, [positions])
         positions = read_positions(spark, positions)
     pairs = friends.recommended_pairs(log, positions, closeness)
     return publish(friends.friend_mart(pairs, cities, as_of or utc_now()), output)

@@ -77,7 +77,7 @@ class Refresh:
 
     def _builders(self, spark: SparkSession) -> dict[str, Callable[[], DataFrame]]:
         """How to build each mart, the user mart first. The messages are cleaned once for all."""
-        log, cities = self.inputs.open(spark)
+        log, cities = self.inputs.open(spark, self.output_root)
         require_columns(log, LOG_FIELDS, "the event log")
         messages = materialize(weighted_messages(log))
 

@@ -31,11 +31,10 @@ Timezones = DataFrame | Mapping[str, str] | None
 
 
 def read_city_csv(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
-    """A city file as text. Reading fails on another header, which a wrong separator also gives."""
-    schema = ", ".join(f"{name} string" for name in CITY_LIST_COLUMNS)
-    return spark.read.csv(
-        path, schema, sep=separator, multiLine=True, enforceSchema=False, **_CSV_OPTIONS
-    )
+    """The four text columns of a city file."""
+    rows = spark.read.csv(path, sep=separator, inferSchema=False, multiLine=True, **_CSV_OPTIONS)
+    require_columns(rows, CITY_LIST_COLUMNS, f"the header of {path} when split at {separator!r}")
+    return rows.select(*CITY_LIST_COLUMNS)
 
 
 def write_city_csv(city_list: DataFrame, path: str, separator: str = ",") -> None:

@@ -52,8 +52,9 @@ def read_log(
 ) -> DataFrame:
     """Read one or more locations as one log, optionally only the days in a range, ends included.
 
-    The range prunes date folders, so other days' files stay closed. ``time_field`` names the
-    payload field to use as ``event.datetime``, for logs that only fill ``message_ts``.
+    A location is a table, or one ``date=YYYY-MM-DD`` folder of a table. Either way, other days'
+    folders are not even listed, and a day that the log does not have is empty. ``time_field`` names
+    the payload field to use as ``event.datetime``, for logs that only fill ``message_ts``.
     """
     locations = [paths] if isinstance(paths, str) else paths
     scans = [_scan(spark, path, first_day, last_day) for path in locations]
@@ -75,20 +76,9 @@ def before(log: DataFrame, day: date) -> DataFrame:
     return log.where(F.col("date") < day)
 
 
-def read_log_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Read one ``date=YYYY-MM-DD`` folder with its date, without listing the rest of the log.
-
-    A day that the log does not have is empty. A log that does not exist is an error.
-    """
-    root = folder.rstrip("/").removesuffix(f"date={day_of_folder(folder)}") or "."
-    if FilePath(spark, root).exists() and not FilePath(spark, folder).exists():
-        return no_rows(spark, LOG_SCHEMA)
-    return conform(spark.read.option("basePath", root).parquet(folder))
-
-
 def day_of_folder(folder: str) -> date:
     """The day that a ``date=YYYY-MM-DD`` folder holds."""
-    day = _day_of(folder.rstrip("/").rpartition("/")[2])
+    day = _day_of(folder)
     if day is None:
         raise InputError(f"not a date folder: {folder}")
     return day
@@ -134,18 +124,22 @@ def _converted(log: DataFrame, path: str, wanted: T.DataType) -> Column | None:
 
 
 def _scan(
-    spark: SparkSession, root: str, first: date | None, last: date | None
+    spark: SparkSession, location: str, first: date | None, last: date | None
 ) -> DataFrame | None:
-    """Scan a location. If it is made of date folders, list only those in the range, if any."""
+    """Scan the date folders of a location that are in the range; None if it has no such folder."""
+    root, day = location, _day_of(location)
+    if day is not None:
+        root, first, last = location.rstrip("/").rpartition("/")[0] or ".", day, day
     if (first, last) == (None, None) or not FilePath(spark, root).exists():
         return spark.read.parquet(root)
     days = [_day_of(name) for name in FilePath(spark, root).names() if name != "_SUCCESS"]
     if None in days:
-        return spark.read.parquet(root)
+        table = spark.read.parquet(root)
+        return table if day is None else table.where(F.col("date") == day)
     folders = [f"{root}/date={day}" for day in days if (first or day) <= day <= (last or day)]
     return spark.read.option("basePath", root).parquet(*folders) if folders else None
 
 
-def _day_of(folder_name: str) -> date | None:
-    match = re.fullmatch(r"date=(\d{4}-\d\d-\d\d)", folder_name)
+def _day_of(folder: str) -> date | None:
+    match = re.search(r"(?:^|/)date=(\d{4}-\d\d-\d\d)/*$", folder)
     return date.fromisoformat(match[1]) if match else None

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
+from waymarts.errors import InputError
+
 
 class FilePath:
     """A path on one of the session's Hadoop file systems."""
@@ -25,6 +28,11 @@ class FilePath:
         """Whether a file or folder is there."""
         return self._system.exists(self._path)
 
+    def overlaps(self, other: FilePath) -> bool:
+        """Whether the two are the same, or one lies inside the other."""
+        a, b = (f"{path._system.makeQualified(path._path)}".rstrip("/") for path in (self, other))
+        return f"{a}/".startswith(f"{b}/") or f"{b}/".startswith(f"{a}/")
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if there is no such folder."""
         if not self.exists():
@@ -71,3 +79,10 @@ class TemporaryFolder(FilePath):
         """Remove the folder now."""
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
+
+
+def require_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
+    """Refuse an output that would replace an input, or add its files to one."""
+    for path in inputs:
+        if FilePath(spark, output).overlaps(FilePath(spark, path)):
+            raise InputError(f"the output {output} overlaps the input {path}")

@@ -14,6 +14,7 @@ from waymarts.operators.gazetteer import Gazetteer
 from waymarts.operators.sampling import sample_log
 from waymarts.sources.cities import read_city_list, usable_cities
 from waymarts.sources.events import read_log
+from waymarts.sources.files import require_apart
 
 
 @dataclass(frozen=True)
@@ -42,8 +43,16 @@ class Inputs:
     separator: str = ","
     time_field: str = "datetime"
 
-    def open(self, spark: SparkSession) -> tuple[DataFrame, Gazetteer]:
-        """The log and the cities. The cities are indexed while the log's files are listed."""
+    @property
+    def locations(self) -> list[str]:
+        """Every path that is read."""
+        events = [self.events] if isinstance(self.events, str) else self.events
+        return [path for path in (*events, self.cities, self.timezones) if isinstance(path, str)]
+
+    def open(self, spark: SparkSession, output: str | None = None) -> tuple[DataFrame, Gazetteer]:
+        """The log and the cities. Fails if writing to ``output`` would damage an input."""
+        if output is not None:
+            require_apart(spark, output, self.locations)
         log, cities = concurrently(spark, lambda: self.log(spark), lambda: self.gazetteer(spark))
         return log, cities
 
