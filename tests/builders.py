@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from waymarts.plans.inputs import Inputs
 from waymarts.sources.events import LOG_SCHEMA
-from waymarts.sources.inputs import Inputs
 
 Point = tuple[float | None, float | None]
 

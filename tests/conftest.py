@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,9 @@ from tests.builders import TIMEZONES, city_list
 from waymarts.operators.gazetteer import Gazetteer
 from waymarts.sources.cities import usable_cities
 
+# Tiny inputs never repay the JVM's optimising compiler.
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -22,7 +26,9 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
@@ -44,6 +50,14 @@ def cities(spark) -> Gazetteer:
     return Gazetteer(usable_cities(spark.createDataFrame(city_list()), TIMEZONES))
 
 
+@pytest.fixture(scope="module")
+def background() -> Iterator[ThreadPoolExecutor]:
+    """Threads for a module's slow cases. Small Spark jobs mostly wait, so they overlap well."""
+    pool = ThreadPoolExecutor(4)
+    yield pool
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def settings(spark) -> Iterator:
     """A function that changes session settings for the length of one test."""

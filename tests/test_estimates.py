@@ -16,8 +16,8 @@ from waymarts.operators.events import clean_messages
 from waymarts.plans.ingest import queries as ingest
 from waymarts.plans.mobility.queries import approx_distance_quantiles
 from waymarts.plans.social.queries import approx_co_subscriber_reach
+from waymarts.plans.tables import Tables
 from waymarts.plans.zones.queries import approx_heavy_senders, approx_zone_audience
-from waymarts.sources.tables import Tables
 
 
 @pytest.fixture(scope="module")

@@ -19,8 +19,8 @@ from waymarts.catalog import plain_sql
 from waymarts.concurrency import concurrently
 from waymarts.plans.models import queries, vectors
 from waymarts.plans.parameters import BEHAVIOUR_CUTOFF, CONTACT_CUTOFF, FORECAST_CUTOFF
+from waymarts.plans.tables import Tables
 from waymarts.sources.events import before
-from waymarts.sources.tables import Tables
 
 CUTOFFS = {
     queries.predict_new_contacts: CONTACT_CUTOFF,
@@ -36,6 +36,15 @@ def folder(data_dir):
     return str(data_dir / "sf0.1")
 
 
+@pytest.fixture(scope="module")
+def results(spark, folder, background):
+    def run(query):
+        return query(spark, folder).toArrow()
+
+    models = [*CUTOFFS, queries.segment_users_by_travel]
+    return {query: background.submit(run, query) for query in models}
+
+
 def facts(folder, columns, name, first=date.min, until=date.max):
     """Some columns of a plain SQL statement over the log's dates from ``first`` up to ``until``."""
     days = f"date >= '{first}' AND date < '{until}'"
@@ -58,8 +67,8 @@ def by_user(rows):
     return lists
 
 
-def test_contact_scores_rank_future_contacts_higher(spark, folder):
-    found = rows_of(queries.predict_new_contacts(spark, folder))
+def test_contact_scores_rank_future_contacts_higher(results, folder):
+    found = rows_of(results[queries.predict_new_contacts].result())
     pairs, scores = [row[:2] for row in found], [row[2] for row in found]
     nearby, known = (
         set(facts(folder, "user_left, user_right", name, until=CONTACT_CUTOFF))
@@ -71,14 +80,14 @@ def test_contact_scores_rank_future_contacts_higher(spark, folder):
     assert area_under_curve(scores, [pair in later for pair in pairs]) >= 0.6
 
 
-def test_channel_suggestions_beat_popularity(spark, folder):
+def test_channel_suggestions_beat_popularity(results, folder):
     edges = partial(facts, folder, "user_id, channel_id", "subscription_edges")
     past = {edge for edge in edges(until=BEHAVIOUR_CUTOFF) if edge[1] is not None}
     later = set(edges(first=BEHAVIOUR_CUTOFF))
     sizes = Counter(channel for _, channel in past)
     popular = sorted(sizes, key=lambda channel: (-sizes[channel], channel))[:200]
 
-    suggested = by_user(rows_of(queries.recommend_channels(spark, folder)))
+    suggested = by_user(rows_of(results[queries.recommend_channels].result()))
     assert suggested.keys() == {user for user, _ in past}
     hits = baseline = 0
     for user, channels in suggested.items():
@@ -90,13 +99,13 @@ def test_channel_suggestions_beat_popularity(spark, folder):
     assert hits >= 3 * baseline > 0
 
 
-def test_next_cities_beat_popularity(spark, folder):
+def test_next_cities_beat_popularity(results, folder):
     stays = partial(facts, folder, "user_id, stay_no, city", "city_stays")
     past, later = by_user(stays(until=BEHAVIOUR_CUTOFF)), by_user(stays(first=BEHAVIOUR_CUTOFF))
     visits = Counter(city for history in past.values() for city in history)
     popular = sorted(visits, key=lambda city: (-visits[city], city))
 
-    found = rows_of(queries.predict_next_city(spark, folder))
+    found = rows_of(results[queries.predict_next_city].result())
     assert {(row[0], row[2]) for row in found} == {(user, past[user][-1]) for user in past}
     hits = baseline = 0
     for user, guesses in by_user(found).items():
@@ -108,8 +117,8 @@ def test_next_cities_beat_popularity(spark, folder):
     assert hits >= 1.5 * baseline > 0
 
 
-def test_inactivity_risk_separates_and_is_calibrated(spark, folder):
-    found = queries.predict_inactive_users(spark, folder).toArrow()
+def test_inactivity_risk_separates_and_is_calibrated(results, folder):
+    found = results[queries.predict_inactive_users].result()
     current = facts(folder, "user_id, act_city", "current_city", until=BEHAVIOUR_CUTOFF)
     assert_same_rows(found.select(["user_id", "act_city"]), current)
     active = set(facts(folder, "DISTINCT user_id", "clean_messages", first=BEHAVIOUR_CUTOFF))
@@ -119,24 +128,24 @@ def test_inactivity_risk_separates_and_is_calibrated(spark, folder):
     assert np.mean((risks - silent) ** 2) < 0.8 * silent.var()
 
 
-def test_the_forecast_beats_last_weeks_figure(spark, folder):
+def test_the_forecast_beats_last_weeks_figure(results, folder):
     senders = partial(facts, folder, "DISTINCT city, date, user_id", "geocode_messages")
     past = Counter(row[:2] for row in senders(until=FORECAST_CUTOFF))
     truth = Counter(row[:2] for row in senders())
     days = [FORECAST_CUTOFF + timedelta(days=ahead) for ahead in range(7)]
     expected = {(zone, day, past[zone, day - timedelta(7)]) for zone, _ in past for day in days}
 
-    found = rows_of(queries.forecast_zone_senders(spark, folder))
+    found = rows_of(results[queries.forecast_zone_senders].result())
     assert sorted(row[:3] for row in found) == sorted(expected)
     baseline, forecast = (sum(abs(row[n] - truth[row[:2]]) for row in found) for n in (2, 3))
     assert forecast < baseline
 
 
-def test_segments_explain_most_of_the_variance(spark, folder):
+def test_segments_explain_most_of_the_variance(results, folder):
     travel = run_sql(folder, plain_sql("user_travel_distance")).to_pandas().set_index("user_id")
     logs = np.log1p(travel)
     scaled = (logs - logs.mean()) / logs.std(ddof=0)
-    found = queries.segment_users_by_travel(spark, folder).toArrow().to_pandas()
+    found = results[queries.segment_users_by_travel].result().to_pandas()
     segments = found.set_index("user_id")["segment"]
     assert sorted(segments.index) == sorted(travel.index) and set(segments) == set(range(5))
     assert (found.groupby("segment")["user_id"].transform("size") == found["segment_size"]).all()
@@ -192,7 +201,7 @@ def test_models_cope_with_next_to_no_data(spark, tmp_path, is_empty):
         queries.segment_users_by_travel: 2,
         queries.learn_user_vectors: 2,
     }
-    results = concurrently(spark, *[partial(query, spark, str(tmp_path)) for query in row_counts])
-    for result, count in zip(results, row_counts.values()):
+    outputs = concurrently(spark, *[partial(query, spark, str(tmp_path)) for query in row_counts])
+    for result, count in zip(outputs, row_counts.values()):
         table = result.toArrow().to_pandas()
         assert len(table) == (0 if is_empty else count) and not table.isna().any(axis=None)

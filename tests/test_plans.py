@@ -16,8 +16,8 @@ from waymarts.plans.marts.users import user_mart
 from waymarts.plans.marts.zones import zone_mart
 from waymarts.plans.mobility.tracks import city_flows
 from waymarts.plans.parameters import AS_OF
+from waymarts.plans.tables import Tables
 from waymarts.sources.events import read_log, write_log
-from waymarts.sources.tables import Tables
 
 BUILDERS = {
     "user_mart": lambda log, cities: user_mart(events.weighted_messages(log), cities),

@@ -14,7 +14,8 @@ from tests.builders import HARD_PLACES, PERTH, SYDNEY, at, distance_km, frame, s
 from tests.comparison import assert_same_rows
 from waymarts.operators.density import density_clusters
 from waymarts.operators.neighbours import nearest_neighbours
-from waymarts.operators.proximity import PAIR, user_pairs_within
+from waymarts.operators.pairs import PAIR
+from waymarts.operators.proximity import user_pairs_within
 from waymarts.plans.mobility.encounters import encounters
 
 

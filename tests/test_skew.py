@@ -13,6 +13,7 @@ from tests.builders import frame
 from tests.comparison import assert_same_rows, rows_of
 from waymarts.operators import skew
 from waymarts.operators.quantiles import BINS, exact_percentiles
+from waymarts.operators.ranking import rank_by_count
 
 
 @pytest.mark.parametrize("max_hot_keys", [100, 1])
@@ -44,7 +45,7 @@ def test_ranks_have_no_gaps_and_follow_the_counts(spark):
     chance = random.Random(1)
     rows = [(item % 3 == 0, item, chance.choice([1, 1, 1, 2, 9])) for item in range(3000)]
     table = frame(spark, rows, "kind boolean, item long, n long")
-    found = rows_of(skew.rank_by_count(table, "kind", "n", "item", "rank"))
+    found = rows_of(rank_by_count(table, "kind", "n", "item", "rank"))
     for kind, size in [(True, 1000), (False, 2000)]:
         ranks, counts = zip(*sorted((row[3], row[2]) for row in found if row[0] == kind))
         assert ranks == tuple(range(1, size + 1))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import shutil
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,8 +17,8 @@ from tests.builders import MELBOURNE, PERTH, at, log_table, message
 from tests.comparison import TABLES, assert_matches_sql, rows_of
 from waymarts.catalog import plain_sql
 from waymarts.plans.parameters import AS_OF
+from waymarts.plans.tables import Tables
 from waymarts.sources.events import stream_log
-from waymarts.sources.tables import Tables
 from waymarts.streaming import marts
 from waymarts.streaming.load import zone_load
 from waymarts.streaming.timelines import CityChanges, MessageReplies, MessageSessions
@@ -64,24 +65,23 @@ def feed(spark, tmp_path):
     return Feed(spark, tmp_path)
 
 
-@pytest.fixture
-def crashes(monkeypatch):
-    """Batch ids at which the stream fails once, after its sink has done all of its work."""
-    pending = set()
+def with_crashes(build, crashes: set[int]):
+    """Build a job that fails once at each of some batches, after its sink has done its work."""
     foreach_batch = DataStreamWriter.foreachBatch
 
-    def with_crashes(writer, sink):
+    def wrap(writer, sink):
         def crashing(batch, batch_id):
             sink(batch, batch_id)
-            if batch_id in pending:
-                pending.remove(batch_id)
+            if batch_id in crashes:
+                crashes.remove(batch_id)
                 raise RuntimeError("crashed before the commit")
 
-        pending.update({0, 2})
+        crashes.update({0, 2})
         return foreach_batch(writer, crashing)
 
-    monkeypatch.setattr(DataStreamWriter, "foreachBatch", with_crashes)
-    return pending
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataStreamWriter, "foreachBatch", wrap)
+        return build()
 
 
 def batches(in_date_order: bool) -> list[list[dict]]:
@@ -95,19 +95,33 @@ def batches(in_date_order: bool) -> list[list[dict]]:
     return [rows[start:end] for start, end in zip(cuts, cuts[1:])]
 
 
-@pytest.mark.parametrize("name", ANY_ORDER | DATE_ORDER)
-def test_batches_and_crashes_do_not_matter(spark, folder, feed, crashes, name):
+@pytest.fixture(scope="module")
+def runs(spark, folder, background, tmp_path_factory):
+    """Each job's table after all batches, with a restart after every batch and every crash."""
     cities = Tables(spark, str(folder)).cities(timezones=True)
-    job = (ANY_ORDER | DATE_ORDER)[name](feed.log, cities, feed.root)
-    for rows in batches(name in DATE_ORDER):
-        feed.add(rows)
-        try:
-            job.catch_up()
-        except StreamingQueryException as failure:
-            assert "crashed before the commit" in str(failure)
-            job.catch_up()
-    assert not crashes
-    assert_matches_sql(job.read(), folder, plain_sql(name))
+
+    def run(name, job, feed, crashes):
+        for rows in batches(name in DATE_ORDER):
+            feed.add(rows)
+            try:
+                job.catch_up()
+            except StreamingQueryException as failure:
+                assert "crashed before the commit" in str(failure)
+                job.catch_up()
+        assert not crashes
+        return job.read()
+
+    started = {}
+    for name, build in (ANY_ORDER | DATE_ORDER).items():
+        feed, crashes = Feed(spark, tmp_path_factory.mktemp(name)), set()
+        job = with_crashes(partial(build, feed.log, cities, feed.root), crashes)
+        started[name] = background.submit(run, name, job, feed, crashes)
+    return started
+
+
+@pytest.mark.parametrize("name", ANY_ORDER | DATE_ORDER)
+def test_batches_and_crashes_do_not_matter(runs, folder, name):
+    assert_matches_sql(runs[name].result(), folder, plain_sql(name))
 
 
 def test_a_notice_is_appended_once_it_is_final(spark, cities, feed):

@@ -17,13 +17,13 @@ from waymarts.operators.events import EVENT_TYPES
 from waymarts.operators.proximity import METRICS
 from waymarts.plans.incremental import updates
 from waymarts.plans.incremental.friends import FRIEND_MART, update_friend_mart
+from waymarts.plans.inputs import Inputs
 from waymarts.plans.marts import jobs
 from waymarts.plans.marts.friends import WITHIN_1_KM, Closeness
 from waymarts.plans.marts.refresh import Refresh
 from waymarts.session import session_builder
 from waymarts.sources.events import stream_log
 from waymarts.sources.files import require_apart
-from waymarts.sources.inputs import Inputs
 from waymarts.sources.sinks import publish
 from waymarts.sources.store import Store
 from waymarts.streaming import marts as live_marts

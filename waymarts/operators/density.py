@@ -15,14 +15,9 @@ from pyspark.sql import functions as F
 
 from waymarts.functions.geo import EARTH_RADIUS_KM, cartesian_km
 from waymarts.operators.components import connected_components
-from waymarts.operators.proximity import (
-    UNIQUE_CUBE_KM,
-    in_own_cube,
-    is_within,
-    join_within,
-    suffixed,
-)
-from waymarts.operators.sampling import first_rows_per_group
+from waymarts.operators.pairs import suffixed
+from waymarts.operators.proximity import UNIQUE_CUBE_KM, in_own_cube, is_within, join_within
+from waymarts.operators.ranking import first_rows_per_group
 from waymarts.operators.skew import tiled_join
 from waymarts.sources.scratch import materialize, materialize_and_measure
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from waymarts.functions.geo import is_valid_position
 from waymarts.functions.ordering import copy_order
+from waymarts.operators.pairs import as_pair
 from waymarts.sources.schema import require_columns
 
 # The known values of event_type. Case and white space matter.
@@ -148,14 +149,7 @@ def direct_messages(log: DataFrame, *columns: str) -> DataFrame:
 
 def contact_edges(log: DataFrame) -> DataFrame:
     """The distinct pairs ``user_left < user_right`` with a message in either direction."""
-    return (
-        direct_messages(log)
-        .select(
-            F.least("sender_id", "recipient_id").alias("user_left"),
-            F.greatest("sender_id", "recipient_id").alias("user_right"),
-        )
-        .distinct()
-    )
+    return direct_messages(log).select(*as_pair("sender_id", "recipient_id")).distinct()
 
 
 def subscription_edges(log: DataFrame) -> DataFrame:

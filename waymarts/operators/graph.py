@@ -13,22 +13,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymarts.operators.proximity import PAIR
+from waymarts.operators.pairs import PAIR, both_ways
 from waymarts.sources.scratch import materialize, materialize_and_measure
 
 
-def both_ways(pairs: DataFrame, other: str = "other_id") -> DataFrame:
-    """Each pair once from each member's side, as ``user_id, <other>`` and its further columns."""
-    sides = f"stack(2, user_left, user_right, user_right, user_left) AS (user_id, {other})"
-    return pairs.selectExpr(sides, *pairs.drop(*PAIR).columns)
-
-
-def with_edge_flag(pairs: DataFrame, edges: DataFrame, name: str) -> DataFrame:
-    """Add a boolean that tells whether each pair is one of ``edges``."""
-    marked = pairs.join(edges.select(*PAIR, F.lit(True).alias(name)), PAIR, "left")
-    return marked.fillna({name: False})
-
-
 def page_rank(arcs: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``user_id, score, in_degree`` for distinct directed arcs, given as two id columns.
 

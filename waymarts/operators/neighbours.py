@@ -8,15 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymarts.functions.geo import EARTH_RADIUS_KM, great_circle_km
+from waymarts.operators.pairs import suffixed
 from waymarts.operators.proximity import (
     in_own_cube,
     in_reached_cubes,
     is_within,
     pair_distance,
     reach_km,
-    suffixed,
 )
-from waymarts.operators.sampling import first_rows_per_group
+from waymarts.operators.ranking import first_rows_per_group
 from waymarts.operators.skew import tiled_join
 from waymarts.sources.scratch import materialize, materialize_and_measure
 

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymarts.operators.proximity import PAIR, suffixed
+from waymarts.operators.pairs import PAIR, suffixed
 from waymarts.operators.skew import tiled_join
 from waymarts.sources.scratch import materialize
 

@@ -20,10 +20,10 @@ from waymarts.functions.geo import (
     great_circle_km,
     planar_km,
 )
+from waymarts.operators.pairs import suffixed
 from waymarts.operators.skew import tiled_join
 
 METRICS = {"great_circle": great_circle_km, "planar": planar_km}
-PAIR = ["user_left", "user_right"]
 
 # The arc between two points is never longer than their distance times this, by either metric. The
 # added millimetre covers floating-point error.
@@ -36,11 +36,6 @@ _AXIS_BITS = 21
 UNIQUE_CUBE_KM = 2.001 * EARTH_RADIUS_KM / 2**_AXIS_BITS
 
 
-def suffixed(rows: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Rename every column but those in ``keep``, to tell the two sides of a self-join apart."""
-    return rows.toDF(*[name if name in keep else f"{name}_{suffix}" for name in rows.columns])
-
-
 def in_own_cube(points: DataFrame, side_km: Column | float) -> DataFrame:
     """Add ``cube``, the key of the cube that holds each point."""
     numbers = {f"_{axis}": F.floor(km / side_km) for axis, km in cartesian_km().items()}

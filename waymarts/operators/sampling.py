@@ -1,10 +1,10 @@
-"""Repeatable samples and row caps. They depend on the rows' values, never on their order."""
+"""Repeatable samples. They depend on the rows' values, never on their order."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymarts.operators.skew import count_up
@@ -45,20 +45,3 @@ def sample_messages(messages: DataFrame, fraction: float, seed: int = DEFAULT_SE
     alike = messages.where(F.isnull("msg_id")).groupBy(*messages.columns).count()
     share = F.floor(F.col("count") * fraction + uniform(messages.columns, seed))
     return chosen.unionByName(count_up(alike, share, "_copy").select(*messages.columns))
-
-
-def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first ``count`` rows in ``order``, with their ``place`` from 1."""
-    head = rows.orderBy(*order).limit(count)
-    return head.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
-
-
-def first_rows_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
-) -> DataFrame:
-    """The first ``count`` rows of each group, with their ``place`` from 1.
-
-    Spark applies the limit before the shuffle too, so a hot group is never gathered whole.
-    """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)

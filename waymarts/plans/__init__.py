@@ -1,6 +1,6 @@
 """The tables and reports that the library builds, one package per subject.
 
 In each package, ordinary modules turn DataFrames into DataFrames, and ``queries`` runs them over
-a folder of tables (see :class:`waymarts.sources.tables.Tables`). The ``.sql`` files state the same
+a folder of tables (see :class:`waymarts.plans.tables.Tables`). The ``.sql`` files state the same
 results in plain DuckDB SQL, without any of the shortcuts; the tests compare the two.
 """

@@ -19,8 +19,8 @@ from waymarts.operators.events import (
     weighted_messages,
 )
 from waymarts.operators.gazetteer import Gazetteer
-from waymarts.operators.graph import with_edge_flag
-from waymarts.operators.proximity import PAIR, join_within, user_pairs_within
+from waymarts.operators.pairs import PAIR, as_pair, with_edge_flag
+from waymarts.operators.proximity import join_within, user_pairs_within
 from waymarts.operators.skew import lookup
 from waymarts.plans.incremental.updates import known_copies
 from waymarts.plans.marts.friends import (
@@ -65,11 +65,10 @@ def update_friend_mart(
     seekers = placed.where("changed")
     once = F.expr("user_id_left < user_id_right OR changed_right IS NULL")
     near = join_within(seekers, placed, closeness.radius_km, once, ["channel_id"], closeness.metric)
-    matches = near.selectExpr(
-        "least(user_id_left, user_id_right) AS user_left",
-        "greatest(user_id_left, user_id_right) AS user_right",
-        "IF(user_id_left < user_id_right, lat_left, lat_right) AS lat_left",
-        "IF(user_id_left < user_id_right, lon_left, lon_right) AS lon_left",
+    matches = near.select(
+        *as_pair("user_id_left", "user_id_right"),
+        F.expr("IF(user_id_left < user_id_right, lat_left, lat_right) AS lat_left"),
+        F.expr("IF(user_id_left < user_id_right, lon_left, lon_right) AS lon_left"),
         "distance_km",
     )
     fresh = one_row_per_pair(matches).join(old_contacts.union(new_contacts), PAIR, "left_anti")

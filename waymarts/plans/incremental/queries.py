@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waymarts.operators.gazetteer import Gazetteer
 from waymarts.plans.incremental import friends, updates
+from waymarts.plans.tables import Tables
 from waymarts.sources.scratch import new_folder
 from waymarts.sources.store import Store, Table, Update
-from waymarts.sources.tables import Tables
 
 
 def merge_delivery(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from waymarts.errors import NoUsableCity
 from waymarts.functions.clock import local_time
 from waymarts.operators.gazetteer import Gazetteer
-from waymarts.operators.sampling import first_rows
+from waymarts.operators.ranking import first_rows
 
 
 def geocode_messages(messages: DataFrame, cities: Gazetteer) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from waymarts.operators import events, sampling
 from waymarts.plans.ingest import geocoding, landing, quality
 from waymarts.plans.parameters import DAY
+from waymarts.plans.tables import Tables
 from waymarts.sources import cities as city_files
 from waymarts.sources.events import read_log, write_log
 from waymarts.sources.scratch import new_folder
-from waymarts.sources.tables import Tables
 
 ALLOWED_CITIES = ("Sydney", "Marrowgate", "Port Ellory")
 

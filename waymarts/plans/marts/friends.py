@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from waymarts.functions.clock import local_time, utc_literal
 from waymarts.operators.events import channel_members, contact_edges, weighted_messages
 from waymarts.operators.gazetteer import Gazetteer
-from waymarts.operators.proximity import PAIR, user_pairs_within
+from waymarts.operators.pairs import PAIR
+from waymarts.operators.proximity import user_pairs_within
 from waymarts.operators.skew import lookup
 from waymarts.plans.marts.users import latest_positions
 from waymarts.sources.positions import valid_positions

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from waymarts.functions.clock import utc_now
 from waymarts.operators.events import EVENT_TYPES, counted_events, weighted_messages
 from waymarts.operators.gazetteer import Gazetteer
+from waymarts.plans.inputs import Inputs
 from waymarts.plans.marts import friends, users, zones
 from waymarts.sources.events import day_of_folder, read_log
 from waymarts.sources.files import require_apart
-from waymarts.sources.inputs import Inputs
 from waymarts.sources.positions import read_positions
 from waymarts.sources.sinks import publish
 

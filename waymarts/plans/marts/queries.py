@@ -13,9 +13,9 @@ from waymarts.plans.marts import jobs, users
 from waymarts.plans.marts.friends import Closeness
 from waymarts.plans.marts.refresh import Refresh
 from waymarts.plans.parameters import AS_OF, DAY
+from waymarts.plans.tables import Tables
 from waymarts.sources.events import write_log
 from waymarts.sources.scratch import new_folder, temporary_path
-from waymarts.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 

@@ -15,9 +15,9 @@ from waymarts.concurrency import concurrently
 from waymarts.errors import RefreshError
 from waymarts.functions.clock import utc_now
 from waymarts.operators.events import LOG_FIELDS, counted_events, weighted_messages
+from waymarts.plans.inputs import Inputs
 from waymarts.plans.marts import friends, users, zones
 from waymarts.sources.files import FilePath
-from waymarts.sources.inputs import Inputs
 from waymarts.sources.schema import require_columns
 from waymarts.sources.scratch import materialize, short_lived
 from waymarts.sources.sinks import replace_table

@@ -6,13 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymarts.functions.clock import minutes
-from waymarts.operators.proximity import (
-    in_own_cube,
-    in_reached_cubes,
-    is_within,
-    reach_km,
-    suffixed,
-)
+from waymarts.operators.pairs import as_pair, suffixed
+from waymarts.operators.proximity import in_own_cube, in_reached_cubes, is_within, reach_km
 from waymarts.operators.sequences import time_slice
 from waymarts.operators.skew import every_nth, heaviest, tiled_join
 from waymarts.sources.scratch import materialize
@@ -63,10 +58,7 @@ def encounters(
         keys,
         follows & is_within(radius_km),
     )
-    return met.groupBy(
-        F.least("user_id_left", "user_id_right").alias("user_left"),
-        F.greatest("user_id_left", "user_id_right").alias("user_right"),
-    ).agg(
+    return met.groupBy(*as_pair("user_id_left", "user_id_right")).agg(
         F.expr("sum(weight_left * weight_right) AS encounters"),
         F.min("datetime_right").alias("first_met"),
         F.max("datetime_right").alias("last_met"),

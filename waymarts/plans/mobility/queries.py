@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waymarts.operators.density import density_clusters
 from waymarts.operators.events import contact_edges, track_messages, weighted_messages
-from waymarts.operators.graph import with_edge_flag
 from waymarts.operators.neighbours import nearest_neighbours
-from waymarts.operators.proximity import PAIR, user_pairs_within
+from waymarts.operators.pairs import PAIR, with_edge_flag
+from waymarts.operators.proximity import user_pairs_within
 from waymarts.plans.marts.users import latest_positions
 from waymarts.plans.mobility import positions, tracks
 from waymarts.plans.mobility.encounters import encounters
+from waymarts.plans.tables import Tables
 from waymarts.sources.scratch import materialize
-from waymarts.sources.tables import Tables
 
 
 def resolve_positions(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymarts.operators.sampling import first_rows_per_group
-from waymarts.operators.skew import count_up, lookup, rank_by_count
+from waymarts.operators.ranking import first_rows_per_group, rank_by_count
+from waymarts.operators.skew import count_up, lookup
 from waymarts.sources.scratch import materialize, materialize_and_measure
 
 # A channel's evidence for a group is discounted as if it had this many undecided members more.

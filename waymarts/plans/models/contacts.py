@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from waymarts.concurrency import concurrently
 from waymarts.functions.ordering import recency_order
 from waymarts.operators.events import contact_edges, weighted_messages
-from waymarts.operators.graph import both_ways, with_edge_flag
-from waymarts.operators.proximity import PAIR, suffixed, user_pairs_within
+from waymarts.operators.pairs import PAIR, both_ways, suffixed, with_edge_flag
+from waymarts.operators.proximity import user_pairs_within
 from waymarts.plans.models.classifier import fit_probability
 from waymarts.plans.social.suggestions import contact_sets
 from waymarts.sources.events import before

@@ -8,8 +8,8 @@ from waymarts.operators.events import channel_members, track_messages
 from waymarts.plans.mobility.tracks import travel_distances
 from waymarts.plans.models import channels, contacts, forecast, inactivity, travel, vectors
 from waymarts.plans.parameters import BEHAVIOUR_CUTOFF, CONTACT_CUTOFF, FORECAST_CUTOFF
+from waymarts.plans.tables import Tables
 from waymarts.sources.events import before
-from waymarts.sources.tables import Tables
 
 
 def predict_new_contacts(spark: SparkSession, folder: str) -> DataFrame:

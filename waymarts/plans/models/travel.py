@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waymarts.functions.ordering import recency_order
 from waymarts.operators.gazetteer import Gazetteer
-from waymarts.operators.sampling import first_rows_per_group
+from waymarts.operators.ranking import first_rows_per_group
 from waymarts.operators.sequences import with_previous
 from waymarts.sources.scratch import materialize, materialize_and_measure
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from waymarts.operators.events import channel_members, contact_edges, weighted_messages
 from waymarts.operators.gazetteer import Gazetteer
-from waymarts.operators.graph import both_ways
+from waymarts.operators.pairs import both_ways
 from waymarts.operators.skew import lookup
 from waymarts.sources.scratch import materialize
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymarts.operators.gazetteer import Gazetteer
-from waymarts.operators.proximity import suffixed
-from waymarts.operators.sampling import first_rows_per_group
+from waymarts.operators.pairs import suffixed
+from waymarts.operators.ranking import first_rows_per_group
 from waymarts.operators.skew import lookup, tiled_join
 from waymarts.sources.scratch import materialize
 

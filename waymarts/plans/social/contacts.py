@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from waymarts.operators import graph
 from waymarts.operators.components import connected_components
 from waymarts.operators.events import direct_messages
-from waymarts.operators.proximity import PAIR, pair_distance, suffixed
+from waymarts.operators.pairs import PAIR, as_pair, suffixed
+from waymarts.operators.proximity import pair_distance
 from waymarts.operators.skew import lookup
 from waymarts.sources.positions import valid_positions
 
@@ -32,10 +33,7 @@ def conversations(log: DataFrame) -> DataFrame:
     """The pairs ``user_left < user_right`` who have each written to the other."""
     return (
         direct_messages(log)
-        .groupBy(
-            F.least("sender_id", "recipient_id").alias("user_left"),
-            F.greatest("sender_id", "recipient_id").alias("user_right"),
-        )
+        .groupBy(*as_pair("sender_id", "recipient_id"))
         .agg(F.expr("min(sender_id) < max(sender_id) AS both_wrote"))
         .where("both_wrote")
         .select(*PAIR)

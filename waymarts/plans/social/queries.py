@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waymarts.operators import events
 from waymarts.operators.graph import shortest_hops
-from waymarts.operators.proximity import PAIR
+from waymarts.operators.pairs import PAIR
 from waymarts.plans.marts.friends import recommended_pairs
 from waymarts.plans.marts.users import home_cities, latest_positions
 from waymarts.plans.parameters import CONTACT_CUTOFF
 from waymarts.plans.social import channels, contacts, suggestions
-from waymarts.sources.tables import Tables
+from waymarts.plans.tables import Tables
 
 
 def subscription_edges(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from waymarts.concurrency import concurrently
 from waymarts.operators.events import channel_members, contact_edges, weighted_messages
 from waymarts.operators.gazetteer import Gazetteer
-from waymarts.operators.graph import both_ways, with_edge_flag
 from waymarts.operators.overlap import UserSets
-from waymarts.operators.proximity import PAIR, user_pairs_within
-from waymarts.operators.sampling import first_rows_per_group
+from waymarts.operators.pairs import PAIR, both_ways, with_edge_flag
+from waymarts.operators.proximity import user_pairs_within
+from waymarts.operators.ranking import first_rows_per_group
 from waymarts.plans.marts.friends import (
     WITHIN_1_KM,
     Closeness,

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from waymarts.operators.gazetteer import Gazetteer
+from waymarts.plans.inputs import Inputs
 from waymarts.sources.cities import usable_cities
 from waymarts.sources.events import read_log
-from waymarts.sources.inputs import Inputs
 from waymarts.sources.positions import read_positions
 
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waymarts.operators.events import counted_events, located_messages, weighted_messages
+from waymarts.plans.tables import Tables
 from waymarts.plans.zones import activity, audience, geometry
 from waymarts.sources.cities import usable_cities
 from waymarts.sources.scratch import new_folder
 from waymarts.sources.sinks import publish
-from waymarts.sources.tables import Tables
 
 
 def zone_period_totals(spark: SparkSession, folder: str) -> DataFrame:

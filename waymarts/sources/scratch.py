@@ -11,14 +11,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from weakref import WeakKeyDictionary
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from waymarts.sources.files import TemporaryFolder
 
-_application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_application_folders: dict[str, str] = {}
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
@@ -41,9 +39,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def temporary_path(spark: SparkSession) -> str:
     """An unused path in the shared folder, for data that goes when the application ends."""
-    folder = _step_folder.get() or _application_folders.get(spark.sparkContext)
+    shared = shared_folder(spark)
+    folder = _step_folder.get() or _application_folders.get(shared)
     if folder is None:
-        folder = _application_folders[spark.sparkContext] = str(_temporary_folder(spark))
+        folder = _application_folders[shared] = str(_temporary_folder(spark))
     return f"{folder}/{uuid.uuid4().hex}"
 
 

@@ -27,7 +27,7 @@ class StreamJob:
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
         writer = self.writer.option("checkpointLocation", f"{self.root}/_checkpoint")
-        return writer.trigger(**trigger).start()
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Resume, process the files that have arrived, and stop."""

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waymarts.plans.parameters import AS_OF
+from waymarts.plans.tables import Tables
 from waymarts.sources.scratch import new_folder
-from waymarts.sources.tables import Tables
 from waymarts.streaming import marts
 from waymarts.streaming.job import replay
 from waymarts.streaming.load import zone_load
