@@ -50,13 +50,13 @@ def test_a_message_sample_is_even_and_repeatable(spark, folder, messages):
         for value, total in Counter(row[column] for row in messages).most_common(groups):
             assert_about(kept[value], total, 0.01)
 
-    reshuffled = clean_messages(Tables(spark, folder).log().repartition(3, "lon"))
+    reshuffled = Tables(spark, folder).log().repartition(3, "lon")
     assert rows_of(sampling.sample_messages(reshuffled, 0.01)) == sample
     assert rows_of(sampling.sample_messages(reshuffled, 0.01, seed=1)) != sample
 
 
 def test_identical_messages_are_not_sampled_all_or_nothing(spark):
-    copies = clean_messages(log_of(spark, [message(1, None)] * 5000))
+    copies = log_of(spark, [message(1, None)] * 5000)
     assert_about(sampling.sample_messages(copies, 0.1).count(), 5000, 0.1)
 
 

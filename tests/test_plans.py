@@ -52,7 +52,10 @@ def test_plans_use_equi_joins_and_code_that_the_jvm_optimises(sample, explain, s
     settings({"spark.sql.adaptive.enabled": False})
     rows = BUILDERS[name](*sample)
     forbidden = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow|SinglePartition"
-    assert not re.search(f"{forbidden}|message:string", explain(rows))
+    plan = explain(rows)
+    assert not re.search(forbidden, plan)
+    assert "message:string" not in plan, "message bodies are read"
+    assert not re.search(r"DataFilters: \[[^]]*COS", plan), "a grid key is computed twice"
     method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen"))
     assert 0 < max(map(int, method_sizes)) < 8000
 

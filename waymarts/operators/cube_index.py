@@ -51,10 +51,12 @@ class CubeIndex:
         side = _side_km(_FINEST)
         finest = [f"floor(({axis} + {_ROOT_KM / 2}D) / {side}D) AS {axis}_no" for axis in AXES]
         numbers = [f"shiftright({axis}_no, {_FINEST} - _level)" for axis in AXES]
+        # Spark would compute a key that can be null twice, once just to test it.
+        key = f"coalesce({_key_sql('_level', *numbers)}, -1)"
         return (
             points.selectExpr("*", *finest)
             .selectExpr("*", f"explode(array({', '.join(map(str, self.levels))})) AS _level")
-            .join(self.cubes, F.expr(f"_cube = {_key_sql('_level', *numbers)}"))
+            .join(self.cubes, F.expr(f"_cube = {key}"))
         )
 
 

@@ -27,6 +27,9 @@ class UserSets:
     Args:
         rows: Distinct, non-null ``user_id`` and item.
         item: The name of the item column.
+
+    Attributes:
+        rows: The sets as a stored table of ``user, item``.
     """
 
     def __init__(self, rows: DataFrame, item: str):

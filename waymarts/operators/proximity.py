@@ -60,7 +60,7 @@ def in_reached_cubes(
         points.withColumns(numbers)
         .selectExpr("*", borders)
         .selectExpr("*", "explode(array(0, 1, 2, 3, 4, 5, 6, 7)) AS _step")
-        .where("(_step | _borders) = _borders")
+        .where("(_step | _borders) <=> _borders")
         .select(
             *points.columns,
             _cube_key("_x + getbit(_step, 2)", "_y + getbit(_step, 1)", "_z + getbit(_step, 0)"),
@@ -125,4 +125,5 @@ def _cube_key(*numbers: str) -> Column:
         f"shiftleft(({number}) & {2**_AXIS_BITS - 1}, {place * _AXIS_BITS})"
         for place, number in enumerate(numbers)
     ]
-    return F.expr(" | ".join(fields)).alias("cube")
+    # Spark would compute a key that can be null twice, once just to test it.
+    return F.expr(f"coalesce({' | '.join(fields)}, -1) AS cube")

@@ -7,23 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waymarts.operators.events import MESSAGE_COLUMNS, MESSAGE_KEY, first_copies, located_messages
 from waymarts.operators.skew import count_up
 
 DEFAULT_SEED = 42
 
 
-def uniform(columns: Sequence[Column | str], seed: int) -> Column:
-    """A number from 0 up to 1 that looks random but is fixed by ``columns`` and ``seed``."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53)
-
-
 def sample_by_key(
     rows: DataFrame, keys: Sequence[Column | str], fraction: float, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Keep all rows of about ``fraction`` of the keys. A smaller fraction keeps a subset."""
-    if not 0 <= fraction <= 1:
-        raise ValueError(f"a fraction must be from 0 to 1, not {fraction}")
-    return rows.where(uniform(keys, seed) < fraction)
+    return rows.where(_is_chosen(keys, fraction, seed))
 
 
 def sample_log(log: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -33,15 +27,26 @@ def sample_log(log: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> Dat
     return sample_by_key(log, [owner], fraction, seed)
 
 
-def sample_messages(messages: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Keep each clean message with probability ``fraction``.
+def sample_messages(log: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Keep each of a log's clean messages with probability ``fraction``.
 
-    Messages with an id are chosen by their key, so Spark samples them before it de-duplicates.
-    Identical messages without an id cannot be told apart; of ``n`` such rows, ``n * fraction``
-    are kept, with the fractional part decided by chance.
+    Messages with an id are chosen by their key, before their copies are compared. Identical
+    messages without an id cannot be told apart; of ``n`` such rows, ``n * fraction`` are kept, with
+    the fractional part decided by chance.
     """
-    identified = messages.where(F.isnotnull("msg_id"))
-    chosen = sample_by_key(identified, ["user_id", "msg_id"], fraction, seed)
-    alike = messages.where(F.isnull("msg_id")).groupBy(*messages.columns).count()
-    share = F.floor(F.col("count") * fraction + uniform(messages.columns, seed))
-    return chosen.unionByName(count_up(alike, share, "_copy").select(*messages.columns))
+    has_no_id = F.isnull("msg_id")
+    copies = located_messages(log).where(has_no_id | _is_chosen(MESSAGE_KEY, fraction, seed))
+    share = F.floor(F.col("weight") * fraction + _uniform(MESSAGE_COLUMNS, seed))
+    kept = count_up(first_copies(copies), F.when(has_no_id, share).otherwise(1), "repeat")
+    return kept.select(*MESSAGE_COLUMNS)
+
+
+def _is_chosen(keys: Sequence[Column | str], fraction: float, seed: int) -> Column:
+    if not 0 <= fraction <= 1:
+        raise ValueError(f"a fraction must be from 0 to 1, not {fraction}")
+    return _uniform(keys, seed) < fraction
+
+
+def _uniform(columns: Sequence[Column | str], seed: int) -> Column:
+    """A number from 0 up to 1 that looks random but is fixed by ``columns`` and ``seed``."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53)

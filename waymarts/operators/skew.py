@@ -30,9 +30,13 @@ def task_count(rows: DataFrame) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def every_nth(rows: DataFrame, stride: int) -> DataFrame:
-    """A repeatable sample for spotting hot keys. It decides where work runs, never a result."""
-    return rows.where(F.xxhash64(*rows.columns) % stride == 0)
+def key_sample(rows: DataFrame, keys: Sequence[str], stride: int) -> DataFrame:
+    """About one row in ``stride``, to spot hot keys. It decides where work runs, never a result.
+
+    Rows are chosen by their other columns, so Spark works out the keys only for the chosen ones.
+    """
+    others = [name for name in rows.columns if name not in keys]
+    return rows.where(F.xxhash64(*others) % stride == 0)
 
 
 def heaviest(counts: DataFrame, weight: Column, above: float) -> DataFrame:
@@ -69,8 +73,8 @@ def tiled_join(
     _require_same_key_types(left, right, keys)
     tasks = task_count(left)
     stride = max(tile_side // _SAMPLES_PER_STRIP, 1)
-    lefts = every_nth(left, stride).selectExpr(*keys, "true AS _left")
-    sample = lefts.union(every_nth(right, stride).selectExpr(*keys, "false"))
+    lefts = key_sample(left, keys, stride).selectExpr(*keys, "true AS _left")
+    sample = lefts.union(key_sample(right, keys, stride).selectExpr(*keys, "false"))
     counts = sample.groupBy(*keys).agg(
         F.expr(f"1 + {stride} * count_if(_left) AS _lefts"),
         F.expr(f"1 + {stride} * count_if(NOT _left) AS _rights"),

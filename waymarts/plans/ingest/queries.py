@@ -91,7 +91,7 @@ def newest_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_messages(spark: SparkSession, folder: str) -> DataFrame:
     """A seeded 1% sample of the clean messages, for cheap trial runs."""
-    return sampling.sample_messages(clean_messages(spark, folder), fraction=0.01)
+    return sampling.sample_messages(Tables(spark, folder).log(), fraction=0.01)
 
 
 def sample_user_histories(spark: SparkSession, folder: str) -> DataFrame:

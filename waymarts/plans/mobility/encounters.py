@@ -9,7 +9,7 @@ from waymarts.functions.clock import minutes
 from waymarts.operators.pairs import as_pair, suffixed
 from waymarts.operators.proximity import in_own_cube, in_reached_cubes, is_within, reach_km
 from waymarts.operators.sequences import time_slice
-from waymarts.operators.skew import every_nth, heaviest, tiled_join
+from waymarts.operators.skew import heaviest, key_sample, tiled_join
 from waymarts.sources.scratch import materialize
 
 # Messages are many and rarely meet, so cells are large: few messages lie near enough to a border
@@ -72,7 +72,7 @@ def _with_lanes(earlier: DataFrame, later: DataFrame, busy: int) -> tuple[DataFr
     quadratically often, to no result. Its later messages wait in lane 1, where only others look.
     """
     stride = max(busy // 10, 1)
-    sampled = every_nth(later, stride).groupBy(*_CELL, "user_id")
+    sampled = key_sample(later, _CELL, stride).groupBy(*_CELL, "user_id")
     counts = sampled.agg((stride * F.count("*")).alias("count")).where(F.col("count") > busy)
     busiest = counts.groupBy(*_CELL).agg(
         F.max_by("user_id", F.struct("count", "user_id")).alias("busiest"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymarts.concurrency import concurrently
@@ -13,7 +13,7 @@ from waymarts.operators.events import contact_edges, weighted_messages
 from waymarts.operators.pairs import PAIR, both_ways, suffixed, with_edge_flag
 from waymarts.operators.proximity import user_pairs_within
 from waymarts.plans.models.classifier import fit_probability
-from waymarts.plans.social.suggestions import contact_sets
+from waymarts.plans.social.suggestions import contact_sets, strangers_among
 from waymarts.sources.events import before
 from waymarts.sources.scratch import materialize
 
@@ -35,7 +35,7 @@ def contact_scores(
     strangers of that many days earlier, and from which of them have made contact since.
     """
 
-    def learn():
+    def learn() -> Column:
         earlier = _nearby_strangers(log, cutoff - timedelta(days=horizon_days), radius_km)
         examples = with_edge_flag(earlier, contact_edges(before(log, cutoff)), "label")
         return fit_probability(examples, list(_FEATURES), penalty=0.01)
@@ -69,10 +69,9 @@ def _nearby_strangers(log: DataFrame, day: date, radius_km: float) -> DataFrame:
     profiles = materialize(
         crowds.join(users, "user_id").drop("lat", "lon").withColumnRenamed("user_id", "user")
     )
-    strangers = nearby.join(contact_edges(past), PAIR, "left_anti")
+    contacts = contact_sets(past)
     return (
-        contact_sets(past)
-        .with_shared_count(strangers, "mutual")
+        contacts.with_shared_count(strangers_among(nearby, contacts), "mutual")
         .join(suffixed(profiles, "left"), "user_left")
         .join(suffixed(profiles, "right"), "user_right")
         .selectExpr(*PAIR, *[f"{value} AS {name}" for name, value in _FEATURES.items()])

@@ -34,12 +34,20 @@ def channel_sets(log: DataFrame) -> UserSets:
     return UserSets(channel_members(log), "channel_id")
 
 
+def strangers_among(pairs: DataFrame, contacts: UserSets) -> DataFrame:
+    """The pairs who are not in each other's :func:`contact_sets`."""
+    return pairs.join(contacts.rows.where("user < item").toDF(*PAIR), PAIR, "left_anti")
+
+
 def ranked_suggestions(log: DataFrame, count: int = 10) -> DataFrame:
     """Each user's best recommendations: by mutual contacts, shared channels, then distance."""
-    pairs, contacts = concurrently(
-        log.sparkSession, lambda: recommended_pairs(log), lambda: contact_sets(log)
+    positions = latest_positions(weighted_messages(log))
+    close, contacts = concurrently(
+        log.sparkSession,
+        lambda: close_co_subscribers(positions, channel_members(log)).drop("lat", "lon"),
+        lambda: contact_sets(log),
     )
-    evidence = contacts.with_shared_count(pairs.drop("lat", "lon"), "mutual_contacts")
+    evidence = contacts.with_shared_count(strangers_among(close, contacts), "mutual_contacts")
     order = [F.desc("mutual_contacts"), F.desc("shared_channels"), "distance_km", "suggested_id"]
     best = first_rows_per_group(both_ways(evidence, "suggested_id"), ["user_id"], order, count)
     return best.select(
@@ -49,13 +57,11 @@ def ranked_suggestions(log: DataFrame, count: int = 10) -> DataFrame:
 
 def contacts_of_contacts(log: DataFrame, min_mutual: int = 2) -> DataFrame:
     """Strangers with at least ``min_mutual`` contacts in common, and if they share a channel."""
-    acquainted, channels = concurrently(
-        log.sparkSession,
-        lambda: contact_sets(log).pairs_sharing(min_mutual),
-        lambda: channel_sets(log),
+    contacts, channels = concurrently(
+        log.sparkSession, lambda: contact_sets(log), lambda: channel_sets(log)
     )
-    strangers = acquainted.toDF(*PAIR, "mutual_contacts").join(contact_edges(log), PAIR, "anti")
-    return channels.with_shared_count(strangers, "channels").selectExpr(
+    acquainted = contacts.pairs_sharing(min_mutual).toDF(*PAIR, "mutual_contacts")
+    return channels.with_shared_count(strangers_among(acquainted, contacts), "channels").selectExpr(
         *PAIR, "mutual_contacts", "channels > 0 AS shares_channel"
     )
 

@@ -47,8 +47,8 @@ def replay(log: DataFrame, build: Callable[[DataFrame], StreamJob], batches: int
     if first is None:
         log.write.parquet(f"{waiting}/delivery=0")
     else:
-        number = F.floor(F.datediff("date", F.lit(first)) * batches / ((last - first).days + 1))
-        log.withColumn("delivery", number).write.parquet(str(waiting), partitionBy="delivery")
+        turn = F.floor(F.datediff("date", F.lit(first)) * batches / ((last - first).days + 1))
+        log.withColumn("delivery", turn).write.parquet(str(waiting), partitionBy="delivery")
 
     job = None
     for number in range(batches):

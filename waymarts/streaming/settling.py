@@ -14,7 +14,7 @@ Batches write the two pending folders in turn, so a repeated batch finds its inp
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -26,10 +26,10 @@ from waymarts.functions.clock import utc_literal
 from waymarts.sources.files import FilePath
 from waymarts.sources.sinks import no_rows, read_stored, replace_partitions, replace_table
 from waymarts.streaming.job import StreamJob
-from waymarts.streaming.lateness import earliest_pending, on_time
+from waymarts.streaming.lateness import MAX_DAYS_LATE, earliest_pending, on_time
 
 _NEWEST_DATE = "_newest_date"
-_BEFORE_ANY_LOG = date(1600, 1, 1)
+_BEFORE_ANY_LOG = date.min + timedelta(days=MAX_DAYS_LATE)
 
 
 class SettlingStream(ABC):
