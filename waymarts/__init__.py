@@ -1 +1,8 @@
 """User, zone and friend marts from a log of geolocated events, built on PySpark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the code that they use with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

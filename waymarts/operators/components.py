@@ -58,6 +58,17 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_
     return lookup(roots, components, ["parent"]).select("node", "component", "size")
 
 
+def lowest_reachable(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For edges that one task holds, the lowest node that each of ``0 .. nodes - 1`` reaches."""
+    hub = np.arange(nodes)
+    while (apart := hub[left] != hub[right]).any():
+        left, right = hub[left[apart]], hub[right[apart]]
+        np.minimum.at(hub, np.maximum(left, right), np.minimum(left, right))
+        while (hub != hub[hub]).any():
+            hub = hub[hub]
+    return hub
+
+
 def _priority(node: str, step: int) -> Column:
     return F.xxhash64(F.lit(step), node)
 
@@ -68,19 +79,13 @@ def _local_stars(edges: DataFrame, step: int, batches_per_chunk: int) -> DataFra
     Connections inside a chunk cost no shuffle, so this saves whole steps.
     """
 
-    # Nested so that it is pickled by value and executors need not have this package installed.
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(itertools.islice(batches, batches_per_chunk)):
             a, b, *priorities = (column.to_numpy() for column in pa.Table.from_batches(chunk))
             nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
             by_priority = np.concatenate(priorities)[first].argsort()
             left, right = by_priority.argsort()[ends].reshape(2, -1)
-            nodes, hub = nodes[by_priority], np.arange(len(nodes))
-            while (apart := hub[left] != hub[right]).any():
-                left, right = hub[left[apart]], hub[right[apart]]
-                np.minimum.at(hub, np.maximum(left, right), np.minimum(left, right))
-                while (hub != hub[hub]).any():
-                    hub = hub[hub]
+            nodes, hub = nodes[by_priority], lowest_reachable(len(nodes), left, right)
             yield pa.record_batch({"node": nodes, "hub": nodes[hub]})
 
     ranked = edges.select("a", "b", _priority("a", step), _priority("b", step))

@@ -24,6 +24,10 @@ class FilePath:
     def __truediv__(self, name: str) -> FilePath:
         return FilePath(self._spark, f"{self}/{name}")
 
+    def uri(self) -> str:
+        """The absolute form with a scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self._system.exists(self._path)
