@@ -2,8 +2,8 @@
 
 The mix is a row of equal blocks of words, cut into shards. Each block goes to the source with the
 highest quotient ``target / (2 * blocks so far + 1)``, which gives every shard a whole number of
-blocks per source and keeps any run of shards close to the target weights. A source fills its blocks
-from its documents in a seeded order, and starts over when it runs out.
+blocks per source and keeps any run of shards close to the target weights. A source fills its
+blocks from its documents in a seeded order, and starts over when it runs out.
 
 Only built-in functions are used. The texts are read once and not shuffled, and a large source is
 summed in slices. Only the table of sources, with one row each, passes through single tasks.
@@ -48,7 +48,7 @@ class Mixture:
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if not weights or min(weights) < 0 or self.share < 0:
-            raise ValueError("a mixture needs weights, and neither they nor its share may be negative")
+            raise ValueError("weights are needed, and neither they nor the share may be negative")
         if min(self.max_epochs, self.block_words, self.shards) < 1:
             raise ValueError("max_epochs, block_words and shards must be at least 1")
 
@@ -158,8 +158,9 @@ def sainte_lague(votes: DataFrame, houses: Sequence[int], parties: int, total: f
     share = F.col("votes") / (total or 1)
     sure = F.floor(F.greatest(F.col("size") - parties / 2, F.lit(0)) * share)
     beyond_reach = F.ceil((F.col("size") + parties / 2) * share) + 1
+    sizes = constant(list(houses), "array<long>")
     contested = (
-        votes.select("*", F.posexplode(constant(list(houses), "array<long>")).alias("house", "size"))
+        votes.select("*", F.posexplode(sizes).alias("house", "size"))
         .withColumn("sure", sure)
         .withColumn("seat", F.explode(F.sequence(F.col("sure") + 1, beyond_reach)))
     )

@@ -5,14 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymarts.llm import secret_scan, sharding, spans
+from waymarts.llm import secret_scan, sharding, spans, token_files, warc
 from waymarts.llm.mixing import Mixture
+from waymarts.llm.packing import pack_documents
 from waymarts.llm.quality import QualityRules
+from waymarts.llm.simhash import SimHash
+from waymarts.llm.tokens import tokenizer_file
 from waymarts.plans.tables import Tables
+from waymarts.sources.scratch import temporary_path
 
 # Sources weigh 5, 2 and 1 in turn. The mix is as large as the corpus, with three epochs at most.
 MIXTURE = Mixture(weights=(5, 2, 1))
 SHARDS = 8
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+STORAGE_TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the smallest id in its group of near duplicates."""
+    groups = SimHash().components(Tables(spark, folder).read("documents"))
+    fingerprint = F.format_string("%016x", "fingerprint").alias("fingerprint")
+    return groups.select("doc_id", fingerprint, "component_id")
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,9 +42,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     so there is no ``grown_shard`` to tell in advance.
     """
     placed = sharding.assign_shards(Tables(spark, folder).read("documents"), shards=SHARDS)
-    return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,3 +58,29 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the standard mixture takes from each document."""
     plan = MIXTURE.plan(Tables(spark, folder).read("documents"))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 ids, with its checksum."""
+    documents = Tables(spark, folder).read("documents")
+    pieces = pack_documents(documents, tokenizer_file(PACKING_TOKENIZER), END_ID)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "score"
+    )
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all documents as compressed token ids, and report what is read back for each."""
+    documents, output = Tables(spark, folder).read("documents"), temporary_path(spark)
+    token_files.write_token_files(documents, output, tokenizer_file(STORAGE_TOKENIZER), END_ID)
+    stored = token_files.read_token_files(spark, output)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all pages as WARC bundles, and report the record that is read back for each."""
+    output = temporary_path(spark)
+    warc.write_archive(Tables(spark, folder).read("pages"), output)
+    records = warc.read_archive(spark, output)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
