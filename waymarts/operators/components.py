@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymarts.operators.skew import lookup
-from waymarts.sources.scratch import materialize, materialize_and_measure
+from waymarts.sources.scratch import Rolling, materialize, materialize_and_measure
 
 # How many Arrow batches of edges a task holds and merges at once.
 BATCHES_PER_CHUNK = 200
@@ -26,9 +26,9 @@ BATCHES_PER_CHUNK = 200
 def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_CHUNK) -> DataFrame:
     """``node, component, size`` for a table of two id columns. A component is its lowest id."""
     edges = edges.toDF("a", "b")
-    merges = []
+    merges, contracted = [], Rolling(edges.sparkSession)
     for step in itertools.count():
-        stars = materialize(_local_stars(edges, step, batches_per_chunk))
+        stars = contracted.store(_local_stars(edges, step, batches_per_chunk))
         parents, measured = materialize_and_measure(
             stars.groupBy("node").agg(
                 F.min_by("hub", _priority("hub", step)).alias("parent"),

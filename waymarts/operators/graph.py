@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymarts.operators.pairs import PAIR, both_ways
-from waymarts.sources.scratch import materialize, materialize_and_measure
+from waymarts.sources.scratch import Rolling, materialize, materialize_and_measure
 
 
 def page_rank(arcs: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -38,13 +38,15 @@ def page_rank(arcs: DataFrame, iterations: int, damping: float) -> DataFrame:
     user_count = max(measured["users"], 1)
     score = F.lit(1 / user_count)
     received = users.select("user_id").limit(0)
+    scores = Rolling(arcs.sparkSession)
     for _ in range(iterations):
-        received, measured = materialize_and_measure(
-            arcs.join(received.withColumnRenamed("user_id", "source"), "source", "left")
-            .groupBy(F.col("target").alias("user_id"))
-            .agg((damping * F.sum(score / F.col("out_degree"))).alias("received")),
-            total=F.coalesce(F.sum("received"), F.lit(0.0)),
-        )
+        with scores.step():
+            received, measured = materialize_and_measure(
+                arcs.join(received.withColumnRenamed("user_id", "source"), "source", "left")
+                .groupBy(F.col("target").alias("user_id"))
+                .agg((damping * F.sum(score / F.col("out_degree"))).alias("received")),
+                total=F.coalesce(F.sum("received"), F.lit(0.0)),
+            )
         score = (1 - measured["total"]) / user_count + F.coalesce("received", F.lit(0.0))
     scored = users.join(received, "user_id", "left")
     return scored.select("user_id", score.alias("score"), "in_degree")
@@ -61,12 +63,13 @@ def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
     arcs = materialize(both_ways(edges))
     # All labels differ at the start, so the first vote is a tie that the highest id wins.
     highest = F.max(F.greatest("user_id", "other_id"))
-    labels = materialize(arcs.groupBy("user_id").agg(highest.alias("label")))
+    versions = Rolling(arcs.sparkSession)
+    labels = versions.store(arcs.groupBy("user_id").agg(highest.alias("label")))
     for _ in range(iterations - 1):
         heard = arcs.join(labels.toDF("other_id", "label"), "other_id").select("user_id", "label")
         votes = heard.union(labels).groupBy("user_id", "label").count()
         winner = F.max(F.struct("count", "label"))["label"]
-        labels = materialize(votes.groupBy("user_id").agg(winner.alias("label")))
+        labels = versions.store(votes.groupBy("user_id").agg(winner.alias("label")))
     return labels
 
 
@@ -78,10 +81,10 @@ def spread_labels(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     have nulls. Each step looks only at the arcs of users who are still waiting.
     """
     frontier = materialize(seeds.toDF("user_id", "label"))
-    waiting = both_ways(edges)
+    waiting, versions = both_ways(edges), Rolling(edges.sparkSession)
     labelled = []
     for step in itertools.count(1):
-        waiting = materialize(waiting.join(frontier, "user_id", "left_anti"))
+        waiting = versions.store(waiting.join(frontier, "user_id", "left_anti"))
         heard = waiting.join(frontier.toDF("other_id", "label"), "other_id")
         winner = F.min(F.struct(-F.col("count"), "label"))["label"]
         frontier, measured = materialize_and_measure(

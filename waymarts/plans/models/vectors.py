@@ -13,7 +13,7 @@ from waymarts.operators.events import channel_members, contact_edges, weighted_m
 from waymarts.operators.gazetteer import Gazetteer
 from waymarts.operators.pairs import both_ways
 from waymarts.operators.skew import lookup
-from waymarts.sources.scratch import materialize
+from waymarts.sources.scratch import Rolling, materialize
 
 # Neighbourhoods are map cells of about 3 km.
 _CELLS_PER_DEGREE = 32
@@ -63,10 +63,11 @@ def user_vectors(traits: DataFrame, dimensions: int = 32, iterations: int = 3) -
         )
     matrix = materialize(matrix)
     axes = [f"axis_{number}" for number in range(dimensions)]
+    products = Rolling(traits.sparkSession)
 
     def summed(terms: DataFrame, side: str) -> DataFrame:
         sums = [F.expr(f"float(sum(weight * {axis})) AS {axis}") for axis in axes]
-        return materialize(terms.groupBy(side).agg(*sums))
+        return products.store(terms.groupBy(side).agg(*sums))
 
     noise = [f"xxhash64(trait, '{axis}') / 9e18 AS {axis}" for axis in axes]
     users = summed(matrix.selectExpr("*", *noise), "user_id")

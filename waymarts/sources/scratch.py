@@ -6,30 +6,35 @@ cut the lineage of iterative jobs.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from tempfile import gettempdir
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from waymarts.sources.files import TemporaryFolder
 
+_LOCAL = ""
 _application_folders: dict[str, str] = {}
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may do without the setting."""
+    """The folder that all executors can reach.
+
+    Only a local session may do without the setting. It gets a folder that goes when it ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="waymarts-"))
-    return context.getCheckpointDir()
+    if _LOCAL not in _application_folders:
+        _application_folders[_LOCAL] = str(TemporaryFolder(spark, f"{gettempdir()}/waymarts"))
+    return _application_folders[_LOCAL]
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -50,11 +55,10 @@ def temporary_path(spark: SparkSession) -> str:
 def short_lived(spark: SparkSession) -> Iterator[None]:
     """Free the temporary data of a block at its end, as a stream must after every batch."""
     folder = _temporary_folder(spark)
-    outer = _step_folder.set(str(folder))
     try:
-        yield
+        with _working_in(folder):
+            yield
     finally:
-        _step_folder.reset(outer)
         folder.remove()
 
 
@@ -75,5 +79,37 @@ def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[Dat
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+class Rolling:
+    """A table that each step of a loop computes from its last version, which is then freed."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder: TemporaryFolder | None = None
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """What this block stores is kept until the next step has succeeded."""
+        folder = TemporaryFolder(self._spark, temporary_path(self._spark))
+        with _working_in(folder):
+            yield
+        if self._folder is not None:
+            self._folder.remove()
+        self._folder = folder
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """:func:`materialize` as a step of its own."""
+        with self.step():
+            return materialize(rows)
+
+
+@contextmanager
+def _working_in(folder: TemporaryFolder) -> Iterator[None]:
+    outer = _step_folder.set(str(folder))
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+
+
 def _temporary_folder(spark: SparkSession) -> TemporaryFolder:
     return TemporaryFolder(spark, f"{shared_folder(spark)}/waymarts")
