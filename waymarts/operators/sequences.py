@@ -24,17 +24,19 @@ def time_slice(length_minutes: float = SLICE_MINUTES, time: str = "datetime") ->
     return F.floor(epoch_seconds(time) / (60 * length_minutes))
 
 
-def track_order() -> list[Column]:
-    """The order of a user's messages."""
-    return [F.asc("datetime"), F.asc_nulls_last("msg_id"), F.asc("lat"), F.asc("lon")]
+def track_order(track: DataFrame) -> list[Column]:
+    """The order of a user's messages. Equal ones go by the ``date`` of receipt, if they have it."""
+    keys = ("datetime", "msg_id", "lat", "lon", "date")
+    return [F.asc_nulls_last(name) for name in keys if name in track.columns]
 
 
 def with_previous(track: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the struct ``previous``: ``columns`` of the user's preceding message, null at first."""
     row = F.struct(*columns)
-    in_slice = Window.partitionBy("user_id", "_slice").orderBy(*track_order())
+    in_slice = Window.partitionBy("user_id", "_slice").orderBy(*track_order(track))
     # The first and last rows of all slices have no _inside, so they meet in one window per user.
-    at_seams = Window.partitionBy("user_id", "_inside").orderBy(*track_order())
+    # They are ordered by their roles, since a second sort might swap two rows that tie.
+    at_seams = Window.partitionBy("user_id", "_inside").orderBy("_slice", F.isnotnull("previous"))
     return (
         track.withColumn("_slice", time_slice())
         .withColumns(
@@ -52,7 +54,7 @@ def runs(track: DataFrame, column: str) -> DataFrame:
     numbered from 1, and ``next_seen`` is the start of the following run.
     """
     value = F.col(column)
-    in_slice = Window.partitionBy("user_id", "slice").orderBy(*track_order())
+    in_slice = Window.partitionBy("user_id", "slice").orderBy(*track_order(track))
     pieces = (
         track.withColumn("slice", time_slice())
         .withColumns(
