@@ -13,11 +13,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import copy_with_awkward_rows
-from tests.builders import PERTH, message, stored_inputs, subscription
+from tests.builders import PERTH, log_of, message, stored_inputs, subscription
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from waymarts.catalog import plain_sql
 from waymarts.concurrency import concurrently
 from waymarts.plans.models import queries, vectors
+from waymarts.plans.models.forecast import forecast_senders
 from waymarts.plans.parameters import BEHAVIOUR_CUTOFF, CONTACT_CUTOFF, FORECAST_CUTOFF
 from waymarts.plans.tables import Tables
 from waymarts.sources.events import before
@@ -141,6 +142,29 @@ def test_the_forecast_beats_last_weeks_figure(results, folder):
     assert forecast < baseline
 
 
+def forecast_of(spark, cities, daily_senders: list[int]) -> list[float]:
+    rows = [
+        message(user, back, None, day=FORECAST_CUTOFF - timedelta(back))
+        for back, senders in enumerate(reversed(daily_senders), 1)
+        for user in range(senders)
+    ]
+    found = forecast_senders(log_of(spark, rows), cities, FORECAST_CUTOFF)
+    return [row[3] for row in rows_of(found)]
+
+
+def test_old_days_affect_the_forecast_a_little(spark, cities):
+    recent = [20 + day * day % 11 for day in range(56)]
+    alone = forecast_of(spark, cities, recent)
+    after_busier_months = forecast_of(spark, cities, [60] * 84 + recent)
+    assert after_busier_months != pytest.approx(alone, rel=0.001)
+    assert after_busier_months == pytest.approx(alone, rel=0.1)
+
+
+def test_the_forecast_follows_a_new_level_but_not_a_festive_day(spark, cities):
+    senders = [60] * 112 + [20] * 26 + [200, 20]
+    assert forecast_of(spark, cities, senders) == pytest.approx([20] * 7, rel=0.05)
+
+
 def test_segments_explain_most_of_the_variance(results, folder):
     travel = run_sql(folder, plain_sql("user_travel_distance")).to_pandas().set_index("user_id")
     logs = np.log1p(travel)

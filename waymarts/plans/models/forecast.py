@@ -10,39 +10,39 @@ from pyspark.sql import functions as F
 from waymarts.operators.events import weighted_messages
 from waymarts.operators.gazetteer import Gazetteer
 from waymarts.sources.events import before
-from waymarts.sources.scratch import materialize_and_measure
+from waymarts.sources.scratch import materialize, materialize_and_measure
 
-_TREND_WEEKS = 8
-_SHARE_HALF_LIFE_DAYS = 7
+# The trend and the weekly pattern change slowly; the level and the zones' shares may change fast.
+_SLOW_HALF_LIFE_DAYS = 28
+_FAST_HALF_LIFE_DAYS = 7
 
 
 def forecast_senders(log: DataFrame, cities: Gazetteer, cutoff: date) -> DataFrame:
     """``zone_id, date, baseline, forecast`` for the seven days from ``cutoff``, from earlier rows.
 
     A small zone's counts are too noisy to show a trend or a weekly pattern. So those are fitted to
-    the total over all zones, with medians so that one festive day cannot bend them, and each zone
-    gets its recent share of that total. The baseline is the count of seven days earlier.
+    the total over all zones, and each zone gets its recent share of that total. The fit uses every
+    past day, with a weight that halves at a steady rate, and ignores extremes so that one festive
+    day cannot bend it. The baseline is the count of seven days earlier.
     """
     daily, history = materialize_and_measure(
         cities.geocode(weighted_messages(before(log, cutoff)))
         .groupBy(F.col("city").alias("zone_id"), F.datediff("date", F.lit(cutoff)).alias("day"))
         .agg(F.count_distinct("user_id").alias("senders"))
-        .withColumn("recent", F.col("senders") * F.pow(2, F.col("day") / _SHARE_HALF_LIFE_DAYS)),
+        .withColumn("recent", F.col("senders") * F.pow(2, F.col("day") / _FAST_HALF_LIFE_DAYS)),
         first_day=F.coalesce(F.min("day"), F.lit(0)),
         recent=F.coalesce(F.sum("recent"), F.lit(0.0)),
     )
-    days = log.sparkSession.range(max(history["first_day"], -7 * _TREND_WEEKS), 0, 1, 1).toDF("day")
+    days = log.sparkSession.range(history["first_day"], 0, 1, 1).toDF("day")
     same_weekday = Window.partitionBy("weekday").orderBy("day")
-    totals, trend = materialize_and_measure(
+    totals = materialize(
         days.join(daily, "day", "left")
         .groupBy("day")
         .agg(F.expr("ln(1 + coalesce(sum(senders), 0)) AS level"))
         .withColumn("weekday", F.expr("int(pmod(day, 7))"))
-        .withColumn("rise", F.col("level") - F.lag("level").over(same_weekday)),
-        weekly_rise=F.coalesce(F.median("rise"), F.lit(0.0)),
+        .withColumn("rise", F.col("level") - F.lag("level").over(same_weekday))
     )
-    carried_forward = F.col("level") + trend["weekly_rise"] * F.expr("(weekday - day) / 7")
-    coming = totals.groupBy("weekday").agg(F.expm1(F.median(carried_forward)).alias("total"))
+    coming = _coming_week(totals)
 
     zones = (
         daily.groupBy("zone_id")
@@ -60,3 +60,32 @@ def forecast_senders(log: DataFrame, cities: Gazetteer, cutoff: date) -> DataFra
             F.expr("round(greatest(share * total, 0D), 4) AS forecast"),
         )
     )
+
+
+def _coming_week(totals: DataFrame) -> DataFrame:
+    """``weekday, total``, as the sum of a level, a trend and a weekday's effect in logarithms."""
+
+    def overall(days: DataFrame, value: str, half_life: int) -> float:
+        return _typical(days, value, half_life).first()["typical"] or 0.0
+
+    daily_rise = overall(totals, "rise", _SLOW_HALF_LIFE_DAYS) / 7
+    its_week = F.median("level").over(Window.partitionBy(F.floor(F.col("day") / 7)))
+    level = totals.withColumn("level", F.col("level") - daily_rise * F.col("day"))
+    effects = level.withColumn("effect", F.col("level") - its_week)
+    effects = _typical(effects, "effect", _SLOW_HALF_LIFE_DAYS, "weekday")
+    adjusted = level.join(effects, "weekday").selectExpr("day", "level - typical AS level")
+    ahead = overall(adjusted, "level", _FAST_HALF_LIFE_DAYS) + daily_rise * F.col("weekday")
+    return effects.select("weekday", F.expm1(ahead + F.col("typical")).alias("total"))
+
+
+def _typical(days: DataFrame, value: str, half_life: int, *groups: str) -> DataFrame:
+    """``<groups>, typical``: the mean of the values that make up the middle third of the weight.
+
+    There is one row per calendar day, so the windows are small.
+    """
+    group = Window.partitionBy(*groups)
+    weight = F.pow(2, F.col("day") / half_life)
+    whole, through = F.sum(weight).over(group), F.sum(weight).over(group.orderBy(value, "day"))
+    inside = F.least(through, 2 * whole / 3) - F.greatest(through - weight, whole / 3)
+    middle = days.where(F.isnotnull(value)).withColumn("inside", inside).where("inside > 0")
+    return middle.groupBy(*groups).agg(F.expr(f"sum(inside * {value}) / sum(inside) AS typical"))
