@@ -24,10 +24,10 @@ from tests.builders import (
     subscription,
 )
 from tests.comparison import assert_same_rows, rows_of
-from waymarts.errors import InputError, NoUsableCity, RefreshError
+from waymarts.errors import HistoryTooLong, InputError, NoUsableCity, RefreshError
 from waymarts.functions.clock import utc_now
 from waymarts.operators.events import weighted_messages
-from waymarts.plans.marts import jobs
+from waymarts.plans.marts import jobs, users
 from waymarts.plans.marts.friends import Closeness
 from waymarts.plans.marts.refresh import Refresh
 from waymarts.plans.marts.users import LONG_HISTORY, user_mart
@@ -187,7 +187,15 @@ def test_histories_can_be_stored_apart_from_the_user_mart(spark, inputs, tmp_pat
     assert rows_of(Refresh(inputs, str(tmp_path), separate_history=True).run(spark)) == SUMMARY
     assert "travel_array" not in spark.read.parquet(f"{tmp_path}/user_mart").columns
     history = spark.read.parquet(f"{tmp_path}/travel_history").where("user_id = 1")
-    assert [row[-1] for row in rows_of(history)] == [["Melbourne"], ["Melbourne"], ["Sydney"]]
+    visits = [row[-2:] for row in rows_of(history)]
+    assert visits == [("Melbourne", 1), ("Melbourne", 1), ("Sydney", 1)]
+
+
+def test_a_history_too_long_for_an_array_fails_before_writing(spark, inputs, tmp_path, monkeypatch):
+    monkeypatch.setattr(users, "MAX_ARRAY_MESSAGES", 2)
+    with pytest.raises(HistoryTooLong, match="user 1 has 3 messages.*--separate-history"):
+        jobs.publish_user_mart(spark, inputs, f"{tmp_path}/mart")
+    assert not (tmp_path / "mart").exists()
 
 
 def test_a_retry_builds_only_what_the_failed_attempt_lacks(spark, inputs, tmp_path):

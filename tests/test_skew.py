@@ -16,9 +16,9 @@ from waymarts.operators.quantiles import BINS, exact_percentiles
 from waymarts.operators.ranking import rank_by_count
 
 
-@pytest.mark.parametrize("max_hot_keys", [100, 1])
-def test_a_tiled_join_is_whole_and_balanced(spark, monkeypatch, max_hot_keys):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)
+@pytest.mark.parametrize("broadcast_bytes", ["10m", -1])
+def test_a_tiled_join_is_whole_and_balanced(spark, settings, broadcast_bytes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
     rows = [("hot", n) for n in range(300)] + [("warm", n) for n in range(30)] + [("cold", 1)]
     left = frame(spark, [*rows, ("left only", 1), (None, 1)], "key string, a int")
     right = frame(spark, [*rows, (None, 1)], "key string, b int")
@@ -30,6 +30,14 @@ def test_a_tiled_join_is_whole_and_balanced(spark, monkeypatch, max_hot_keys):
     assert max(Counter(row[3] for row in found).values()) < len(found) / 3
 
 
+def test_every_hot_key_is_tiled_however_many_there_are(spark):
+    rows = spark.range(25_000 * 8).selectExpr("id DIV 8 AS key", "id")
+    joined = skew.tiled_join(rows, rows.toDF("key", "other"), ["key"], F.lit(True), tile_side=1)
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key")
+    spread = tasks.agg(F.count("*").alias("pairs"), F.expr("min(task) < max(task) AS spread"))
+    assert spread.where("pairs = 64 AND spread").count() > 24_900
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="different types"):
         skew.lookup(frame(spark, [(1,)], "key int"), frame(spark, [(1,)], "key long"), ["key"])

@@ -9,6 +9,16 @@ class NoUsableCity(InputError):
     """A list of centres is empty once its unreadable rows are set aside."""
 
 
+class HistoryTooLong(InputError):
+    """One user has sent more messages than the user mart's travel array can hold."""
+
+    def __init__(self, user_id: int, messages: int):
+        super().__init__(
+            f"user {user_id} has {messages:,} messages, which is too many for one travel_array;"
+            " run refresh with --separate-history to store the histories as a table of their own"
+        )
+
+
 class RefreshError(RuntimeError):
     """A refresh stopped before all of its marts were stored."""
 

@@ -12,11 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waymarts.sources.scratch import materialize
+
 # A key is cut into tiles of about this many rows from each side.
 TILE_SIDE = 1_000
-# Only this many of the heaviest keys are tiled, which bounds their broadcast. Every other key
-# is joined whole, and has less than this fraction of the work.
-MAX_HOT_KEYS = 20_000
 
 _SAMPLES_PER_STRIP = 25
 _NUMBERS_PER_BLOCK = 10_000
@@ -39,12 +38,6 @@ def key_sample(rows: DataFrame, keys: Sequence[str], stride: int) -> DataFrame:
     return rows.where(F.xxhash64(*others) % stride == 0)
 
 
-def heaviest(counts: DataFrame, weight: Column, above: float) -> DataFrame:
-    """Up to :data:`MAX_HOT_KEYS` of the rows that weigh more than ``above``, for broadcasting."""
-    ranked = counts.where(weight > above).orderBy(weight.desc(), *counts.columns)
-    return F.broadcast(ranked.limit(MAX_HOT_KEYS))
-
-
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` that has few rows per key.
 
@@ -79,13 +72,13 @@ def tiled_join(
         F.expr(f"1 + {stride} * count_if(_left) AS _lefts"),
         F.expr(f"1 + {stride} * count_if(NOT _left) AS _rights"),
     )
-    hot = heaviest(counts, F.expr("double(_lefts) * _rights"), tile_side**2)
+    hot = materialize(counts.where(f"double(_lefts) * _rights > {tile_side**2}"))
 
     def strips(side: str) -> str:
         return f"int(least(ceil(coalesce({side}, 1) / {tile_side}), {tasks}))"
 
     def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        salted = rows.join(hot, list(keys), "left").select(
+        salted = lookup(rows, hot, keys, "left").select(
             *rows.columns,
             F.pmod(F.hash(*rows.columns), F.expr(strips(own))).alias(own),
             F.expr(f"explode(sequence(0, {strips(other)} - 1)) AS {other}"),

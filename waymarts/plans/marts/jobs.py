@@ -20,13 +20,14 @@ from waymarts.plans.marts import friends, users, zones
 from waymarts.sources.events import day_of_folder, read_log
 from waymarts.sources.files import require_apart
 from waymarts.sources.positions import read_positions
+from waymarts.sources.scratch import materialize
 from waymarts.sources.sinks import publish
 
 
 def publish_user_mart(spark: SparkSession, inputs: Inputs, output: str) -> DataFrame:
     """Store each sender's current city, home city, travel history and local time."""
     log, cities = inputs.open(spark, output)
-    return publish(users.user_mart(weighted_messages(log), cities), output)
+    return publish(users.user_mart(materialize(weighted_messages(log)), cities), output)
 
 
 def publish_user_mart_for_day(
@@ -35,7 +36,7 @@ def publish_user_mart_for_day(
     """Store the user mart of one ``date=`` folder of the log under the same date of the output."""
     require_apart(spark, output_root, [day_folder])
     day = day_of_folder(day_folder)
-    mart = users.user_mart(weighted_messages(read_log(spark, day_folder)), cities)
+    mart = users.user_mart(materialize(weighted_messages(read_log(spark, day_folder))), cities)
     return publish(mart, f"{output_root}/date={day}").withColumn("date", F.lit(day))
 
 

@@ -62,7 +62,7 @@ def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def travel_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's cities in order, one row per hour, for histories too long for one array."""
+    """The city of every message, as rows, for histories that are too long for one array."""
     log, cities = Tables(spark, folder).open()
     return users.travel_history(weighted_messages(log), cities)
 

@@ -1,6 +1,4 @@
 -- uses: geocode_messages
-SELECT user_id, date_trunc('hour', datetime) AS hour,
-    CASE WHEN datetime IS NULL THEN coalesce(msg_id >> 20, 1::BIGINT << 43) END AS id_block,
-    list(city ORDER BY datetime, msg_id NULLS LAST, lat, lon) AS cities
+SELECT user_id, datetime, msg_id, lat, lon, date, city, count(*) AS messages
 FROM geocode_messages
 GROUP BY ALL

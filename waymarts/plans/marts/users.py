@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waymarts.errors import HistoryTooLong
 from waymarts.functions.clock import local_time
 from waymarts.functions.ordering import history_order, recency_order
 from waymarts.operators.gazetteer import Gazetteer
-from waymarts.operators.skew import heaviest
+from waymarts.operators.skew import lookup
+from waymarts.sources.scratch import materialize_and_measure
 
 USER_MART_SCHEMA = (
     "user_id bigint, act_city string, home_city string, travel_count bigint,"
@@ -16,6 +18,8 @@ USER_MART_SCHEMA = (
 )
 
 LONG_HISTORY = 10_000
+# One Spark value holds 2 GB, and a city name in an array takes some 25 bytes.
+MAX_ARRAY_MESSAGES = 80_000_000
 
 _HOUR = "timestampadd(HOUR, hour(datetime), CAST(date(datetime) AS TIMESTAMP_NTZ))"
 # Undated messages are ordered by id, so they are cut into runs of 2^20 ids, with no id last.
@@ -56,12 +60,14 @@ def latest_zones(messages: DataFrame, cities: Gazetteer) -> DataFrame:
 
 
 def travel_history(messages: DataFrame, cities: Gazetteer) -> DataFrame:
-    """``user_id, hour, id_block, cities``: the city of every message in order, a row per UTC hour.
+    """``user_id, datetime, msg_id, lat, lon, date, city, messages``: where each message was sent.
 
-    Undated messages have a null hour and come last, in rows by rising ``id_block``. Unlike the user
-    mart's single array, this form holds a history of any length.
+    Sorted by these columns with nulls last, and with each city repeated ``messages`` times, a
+    user's rows give their travel array. No row grows with the history, so it may have any length.
     """
-    return _history_pieces(messages, cities, cut="true").drop("latest")
+    return cities.geocode(messages).selectExpr(
+        "user_id", "datetime", "msg_id", "lat", "lon", "date", "city", "weight AS messages"
+    )
 
 
 def user_profiles(messages: DataFrame, cities: Gazetteer) -> DataFrame:
@@ -88,15 +94,15 @@ def user_mart(
 ) -> DataFrame:
     """One profile per sender: current city, home city, every message's city, and local time.
 
-    A history of more than about ``long_history`` messages is sorted hour by hour across the
+    A history of more than ``long_history`` messages is sorted hour by hour across the
     cluster, so the task that assembles its array receives only finished runs of city names. The
-    array must still fit in one Spark value, which holds 2 GB, or some 80 million messages. Beyond
-    that, use :func:`user_profiles` with :func:`travel_history`.
+    array must still fit in one Spark value, and :class:`HistoryTooLong` is raised at once if it
+    cannot. ``messages`` is read twice, so it should be a stored table.
     """
-    flagged = messages.join(_busy_users(messages, long_history), "user_id", "left")
+    flagged = _with_busy_flag(messages, long_history)
     pieces = F.sort_array(F.collect_list(F.struct(F.isnull("hour"), "hour", "id_block", "cities")))
     profiles = (
-        _history_pieces(flagged, cities, cut="busy")
+        _history_pieces(flagged, cities)
         .groupBy("user_id")
         .agg(F.flatten(pieces["cities"]).alias("travel_array"), F.max("latest").alias("latest"))
     )
@@ -116,23 +122,26 @@ def _picked(messages: DataFrame, pick: Column, *fields: str) -> DataFrame:
     return picked.select("user_id", *[f"picked.{name}" for name in ("lat", "lon", *fields)])
 
 
-def _busy_users(messages: DataFrame, long_history: int) -> DataFrame:
-    """``user_id, busy``, estimated from a sample. A wrong guess changes no result."""
-    stride = max(long_history // 100, 1)
-    # Sampling by message key lets Spark do it before the messages are de-duplicated.
-    sizes = (
-        messages.where(f"msg_id IS NULL OR xxhash64(msg_id) % {stride} = 0")
-        .groupBy("user_id")
-        .agg(F.expr(f"sum(IF(msg_id IS NULL, 1, {stride})) AS size"))
+def _with_busy_flag(messages: DataFrame, long_history: int) -> DataFrame:
+    """Add ``busy``, which is true for the users with more than ``long_history`` messages."""
+    sizes = messages.groupBy("user_id").agg(F.sum("weight").alias("size"))
+    busy, longest = materialize_and_measure(
+        sizes.where(F.col("size") > min(long_history, MAX_ARRAY_MESSAGES)),
+        size=F.coalesce(F.max("size"), F.lit(0)),
+        user_id=F.max_by("user_id", "size"),
     )
-    return heaviest(sizes, F.col("size"), long_history).selectExpr("user_id", "true AS busy")
+    if longest["size"] > MAX_ARRAY_MESSAGES:
+        raise HistoryTooLong(longest["user_id"], longest["size"])
+    if not longest["size"]:
+        return messages.withColumn("busy", F.lit(False))
+    return lookup(messages, busy.selectExpr("user_id", "true AS busy"), ["user_id"], "left")
 
 
-def _history_pieces(messages: DataFrame, cities: Gazetteer, cut: str) -> DataFrame:
-    """Ordered ``cities`` and the ``latest`` message per hour where ``cut`` holds, else per user."""
+def _history_pieces(messages: DataFrame, cities: Gazetteer) -> DataFrame:
+    """Ordered ``cities`` and the ``latest`` message per user, or per hour for a ``busy`` one."""
     piece = ["user_id", "hour", "id_block"]
     pieces = messages.selectExpr(
-        "*", f"IF({cut}, {_HOUR}, NULL) AS hour", f"IF({cut}, {_ID_BLOCK}, NULL) AS id_block"
+        "*", f"IF(busy, {_HOUR}, NULL) AS hour", f"IF(busy, {_ID_BLOCK}, NULL) AS id_block"
     )
     # Lists do not shrink on the map side, so the rows are shuffled first, while they are narrow.
     located = cities.geocode(pieces.repartition(*piece), "city_timezone")

@@ -9,7 +9,7 @@ from waymarts.functions.clock import minutes
 from waymarts.operators.pairs import as_pair, suffixed
 from waymarts.operators.proximity import in_own_cube, in_reached_cubes, is_within, reach_km
 from waymarts.operators.sequences import time_slice
-from waymarts.operators.skew import heaviest, key_sample, tiled_join
+from waymarts.operators.skew import key_sample, lookup, tiled_join
 from waymarts.sources.scratch import materialize
 
 # Messages are many and rarely meet, so cells are large: few messages lie near enough to a border
@@ -74,14 +74,11 @@ def _with_lanes(earlier: DataFrame, later: DataFrame, busy: int) -> tuple[DataFr
     stride = max(busy // 10, 1)
     sampled = key_sample(later, _CELL, stride).groupBy(*_CELL, "user_id")
     counts = sampled.agg((stride * F.count("*")).alias("count")).where(F.col("count") > busy)
-    busiest = counts.groupBy(*_CELL).agg(
-        F.max_by("user_id", F.struct("count", "user_id")).alias("busiest"),
-        F.max("count").alias("messages"),
-    )
-    owners = heaviest(busiest, F.col("messages"), busy)
+    busiest = F.max_by("user_id", F.struct("count", "user_id")).alias("busiest")
+    owners = materialize(counts.groupBy(*_CELL).agg(busiest))
     looked_in = F.expr("explode(IF(user_id <> busiest, array(0, 1), array(0))) AS lane")
     waits_in = F.expr("IF(user_id = busiest, 1, 0) AS lane")
     return (
-        earlier.join(owners, _CELL, "left").select(*earlier.columns, looked_in),
-        later.join(owners, _CELL, "left").select(*later.columns, waits_in),
+        lookup(earlier, owners, _CELL, "left").select(*earlier.columns, looked_in),
+        lookup(later, owners, _CELL, "left").select(*later.columns, waits_in),
     )
