@@ -9,7 +9,9 @@ import pytest
 
 from tests.builders import frame
 from tests.comparison import assert_same_rows
+from waymarts.operators import overlap
 from waymarts.operators.overlap import UserSets
+from waymarts.operators.skew import tiled_join
 
 
 @pytest.fixture(scope="module")
@@ -37,13 +39,30 @@ def test_pairs_sharing(user_sets, sets, at_least):
     assert_same_rows(user_sets.pairs_sharing(at_least), expected)
 
 
-def test_similar_pairs(user_sets, sets):
-    large = [user for user, items in sets.items() if len(items) >= 4]
+@pytest.mark.parametrize(("least", "min_size"), [(0.5, 4), (0.3, 1), (0.75, 3)])
+def test_similar_pairs(user_sets, sets, least, min_size):
+    large = [user for user, items in sets.items() if len(items) >= min_size]
     scored = [
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in combinations(large, 2)
     ]
-    assert_same_rows(user_sets.similar_pairs(0.5, 4), [row for row in scored if row[3] >= 0.5])
+    similar = [row for row in scored if row[3] >= least]
+    assert_same_rows(user_sets.similar_pairs(least, min_size), similar)
+
+
+def test_two_huge_channels_do_not_make_all_their_members_candidates(spark, monkeypatch):
+    compared = []
+
+    def counting_join(left, right, keys, condition):
+        compared.append(left.join(right, keys).count())
+        return tiled_join(left, right, keys, condition)
+
+    monkeypatch.setattr(overlap, "tiled_join", counting_join)
+    rows = spark.range(2_000).selectExpr(
+        "id AS user_id", "explode(array(-1, -2, 2 * id, 2 * id + 1)) AS channel"
+    )
+    assert UserSets(rows, "channel").similar_pairs(0.5, 4).isEmpty()
+    assert compared == [2 * 2_000]
 
 
 def test_shared_counts_of_given_pairs(spark, user_sets, sets):

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymarts.operators.pairs import PAIR, suffixed
+from waymarts.operators.pairs import PAIR, as_pair, suffixed
 from waymarts.operators.skew import tiled_join
 from waymarts.sources.scratch import materialize
 
@@ -53,7 +53,8 @@ class UserSets:
         if at_least < 1:
             raise ValueError(f"pairs must share at least one item, not {at_least}")
         needed = F.lit(at_least)
-        return self._matching_pairs(needed, lambda shared: shared >= needed).select(*PAIR, "shared")
+        pairs = self._matching_pairs(needed, needed, lambda shared: shared >= needed)
+        return pairs.select(*PAIR, "shared")
 
     def similar_pairs(self, min_jaccard: float, min_size: int = 1) -> DataFrame:
         """``user_left < user_right, shared, jaccard`` for sets that are at least so similar."""
@@ -63,52 +64,70 @@ class UserSets:
         def jaccard(shared: Column) -> Column:
             return shared / (F.col("size_left") + F.col("size_right") - shared)
 
-        size = F.col("size")
-        needed = F.when(size >= min_size, F.ceil(size * min_jaccard - 1e-9))
-        pairs = self._matching_pairs(needed, lambda shared: jaccard(shared) >= min_jaccard)
+        def needed(partner_size: Column) -> Column:
+            shared = (F.col("size") + partner_size) * min_jaccard / (1 + min_jaccard)
+            return F.when(F.col("size") >= min_size, F.ceil(shared - 1e-9))
+
+        smallest_partner = F.greatest(F.col("size") * min_jaccard, F.lit(min_size))
+        pairs = self._matching_pairs(
+            needed(F.col("size")), needed(smallest_partner), lambda n: jaccard(n) >= min_jaccard
+        )
         return pairs.select(*PAIR, "shared", jaccard(F.col("shared")).alias("jaccard"))
 
-    def _matching_pairs(self, needed: Column, enough: Callable[[Column], Column]) -> DataFrame:
-        """The pairs whose overlap is ``enough``, given that a user must share ``needed`` items.
+    def _matching_pairs(
+        self, as_smaller: Column, as_larger: Column, enough: Callable[[Column], Column]
+    ) -> DataFrame:
+        """The pairs whose overlap is ``enough``, given how many items a user must share for that.
+
+        That number may be higher ``as_smaller`` set of a pair than ``as_larger`` (Xiao, Wang, Lin
+        and Yu, "Efficient similarity joins for near duplicate detection", WWW 2008).
 
         Two filters cut the candidates, and neither loses a pair. If two users share ``n`` items,
         the rarest of these is not among the ``n - 1`` most popular of either, so those items stay
         out of the join (prefix filtering). And each bit in which two masks differ stands for an
         item that only one of the users holds, which caps their overlap.
         """
-        rare = self._rare_items(needed)
+        rare = self._rare_items(as_smaller, as_larger)
         most_shared = F.expr(
             "least(size_left, size_right,"
             " (size_left + size_right - bit_count(mask_left ^ mask_right)) DIV 2)"
         )
-        columns = [*PAIR, "size_left", "size_right"]
         candidates = tiled_join(
-            suffixed(rare, "left", ["item"]),
-            suffixed(rare, "right", ["item"]),
+            suffixed(rare.where("in_short_prefix").drop("in_short_prefix"), "left", ["item"]),
+            suffixed(rare.drop("in_short_prefix"), "right", ["item"]),
             ["item"],
-            F.expr("user_left < user_right") & enough(most_shared),
+            F.expr("(size_left, user_left) < (size_right, user_right)") & enough(most_shared),
         )
-        counted = self._count_shared(candidates.drop("item").distinct(), columns)
-        return counted.where(enough(F.col("shared")))
+        sizes = ["size_left", "size_right"]
+        counted = self._count_shared(candidates.drop("item").distinct(), [*PAIR, *sizes])
+        return counted.where(enough(F.col("shared"))).select(*as_pair(*PAIR), *sizes, "shared")
 
-    def _rare_items(self, needed: Column) -> DataFrame:
-        """Each user's items without up to ``needed - 1`` of their most popular ones."""
+    def _rare_items(self, as_smaller: Column, as_larger: Column) -> DataFrame:
+        """Each user's items without up to ``as_larger - 1`` of their most popular ones.
+
+        ``in_short_prefix`` marks those that are left without ``as_smaller - 1``.
+        """
         rank = F.count("*") * _TIE_RANKS + F.pmod(F.hash("item"), F.lit(_TIE_RANKS))
         ranks = materialize(self.rows.groupBy("item").agg(rank.alias("rank")))
         ranked = self.rows.join(ranks, "item")
         # The window runs over a user's distinct ranks, which are few even for a huge set.
         this_popular = F.sum("count").over(Window.partitionBy("user").orderBy(F.desc("rank")))
+        is_short = F.col("this_popular") >= as_smaller
         cuts = (
             ranked.groupBy("user", "rank")
             .count()
             .withColumn("this_popular", this_popular)
             .join(self._summaries, "user")
-            .where(F.col("this_popular") >= needed)
+            .where(F.col("this_popular") >= as_larger)
             .groupBy("user", "size", "mask")
-            .agg(F.max("rank").alias("cut"))
+            .agg(
+                F.max("rank").alias("cut"),
+                F.max(F.when(is_short, F.col("rank"))).alias("short_cut"),
+            )
         )
         rare = ranked.join(materialize(cuts), "user").where("rank <= cut")
-        return materialize(rare.select("item", "user", "size", "mask"))
+        in_short_prefix = F.expr("rank <= short_cut AS in_short_prefix")
+        return materialize(rare.select("item", "user", "size", "mask", in_short_prefix))
 
     def _count_shared(self, summarised_pairs: DataFrame, columns: list[str]) -> DataFrame:
         """Look up the smaller set's items in the larger, so that a huge set is never expanded.

@@ -14,6 +14,8 @@ from waymarts.sources.scratch import materialize
 # 2^13 registers give a standard error of 1.1%. All members of a huge channel share that channel's
 # error, so it has to be small by itself and not just on average.
 _SKETCH_BITS = 13
+# Channels that together have at most this share of a user's largest audience are not merged.
+_NEGLIGIBLE = 0.02
 
 
 def top_channels(
@@ -57,18 +59,42 @@ def channel_overlap(members: DataFrame) -> DataFrame:
 def co_subscriber_reach(members: DataFrame) -> DataFrame:
     """Each user's number of ``channels``, and an estimate of the other users who share any.
 
-    The estimate merges one HyperLogLog sketch per channel, so no two users are ever paired. It is
-    kept between two exact bounds, the largest of the audiences and their sum.
+    The estimate merges HyperLogLog sketches of the channels, so no two users are ever paired. Only
+    a user's major channels are merged, and only once for all users who have the same ones. A single
+    major channel needs no sketch. Half of the negligible audiences are taken to be new people.
     """
     members = materialize(members)
-    audiences = members.groupBy("channel_id").agg(
-        (F.count("*") - 1).alias("others"),
-        F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("sketch"),
+    sizes = members.groupBy("channel_id").agg((F.count("*") - 1).alias("others"))
+    sized = materialize(lookup(members, sizes, ["channel_id"]))
+    floor = (_NEGLIGIBLE * F.max("others") / F.count("*")).alias("floor")
+    floors = sized.groupBy("user_id").agg(floor)
+    ranked = materialize(
+        lookup(sized, floors, ["user_id"]).withColumn("major", F.expr("others > floor"))
     )
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")) - 1
-    reach = F.least(F.greatest(estimate, F.max("others")), F.sum("others"))
-    return (
-        lookup(members, audiences, ["channel_id"])
-        .groupBy("user_id")
-        .agg(F.count("*").alias("channels"), reach.alias("approx_reach"))
+    users = materialize(
+        ranked.groupBy("user_id").agg(
+            F.count("*").alias("channels"),
+            F.max("others").alias("largest"),
+            F.expr("sum(IF(major, 0, others)) AS negligible"),
+            F.struct(
+                F.expr("sum(IF(major, others, 0)) AS others"),
+                F.expr("bit_xor(IF(major, xxhash64(channel_id), 0)) AS digest"),
+            ).alias("majors"),
+        )
+    )
+    with_several = users.where("majors.others > largest")
+    merged = _merged_audiences(members, ranked.where("major"), with_several)
+    within_bounds = "least(greatest(estimate, largest), majors.others)"
+    return lookup(users, merged, ["majors"], "left").selectExpr(
+        "user_id", "channels", f"{within_bounds} + (negligible + 1) DIV 2 AS approx_reach"
     )
+
+
+def _merged_audiences(members: DataFrame, major: DataFrame, users: DataFrame) -> DataFrame:
+    """``majors, estimate``: the others in each distinct set of channels, merged for one user."""
+    delegates = users.groupBy("majors").agg(F.min("user_id").alias("user_id"))
+    wanted = lookup(major, delegates, ["user_id"]).select("majors", "channel_id")
+    sketch = F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("sketch")
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")) - 1
+    sketched = lookup(wanted, members.groupBy("channel_id").agg(sketch), ["channel_id"])
+    return sketched.groupBy("majors").agg(estimate.alias("estimate"))
