@@ -115,10 +115,11 @@ def hop_quantiles(
 ) -> DataFrame:
     """Percentiles of the hops that end in each zone, off by at most ``1 / accuracy`` in rank."""
     shares = [percent / 100 for percent in percents]
-    repeats = count_up(cities.geocode(track.where("weight > 1")), F.col("weight") - 1, "repeat")
+    lengths = materialize(hops(track, cities).select("city", "distance_km", "weight"))
+    repeated = lengths.groupBy("city").agg(F.sum(F.col("weight") - 1).alias("repeats"))
+    repeats = count_up(repeated, F.col("repeats"), "repeat")
     return (
-        hops(track, cities)
-        .where(F.isnotnull("previous"))
+        lengths.where(F.isnotnull("distance_km"))
         .select("city", "distance_km")
         .union(repeats.select("city", F.lit(0.0)))
         .groupBy(F.col("city").alias("zone_id"))
