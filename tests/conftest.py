@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from tests.builders import TIMEZONES, city_list
 from waymarts.operators.gazetteer import Gazetteer
+from waymarts.session import session_builder
 from waymarts.sources.cities import usable_cities
 
 # Tiny inputs never repay the JVM's optimising compiler.
@@ -20,14 +21,14 @@ _QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A local session. Its time zone has summer time, so results that depend on it fail."""
+    """A local session with the shipped settings, in a time zone that no result may depend on."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -40,7 +41,9 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
-    """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    """The folder that holds sf0.001, sf0.01 and sf0.1. Without it, its tests are skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -9,7 +9,7 @@ _INTEGER = r"^\s*[+-]?\d+\s*$"
 _DECIMAL = r"^\s*[+-]?(\d+[.,]?\d*|[.,]\d+)([eE][+-]?\d+)?\s*$"
 
 # Ids that Java accepts as zones although they are not IANA names, and the reverse.
-_JAVA_ONLY_ZONES = r"^([+-]|(UTC?|GMT)[+-](?!0$)|UT$|Z$|SystemV/)"
+_JAVA_ONLY_ZONES = r"^([+-]|UTC?[+-]|GMT[+-](?!0$)|UT$|Z$|SystemV/)"
 _IANA_ONLY_ZONES = ("EST", "HST", "MST")
 
 

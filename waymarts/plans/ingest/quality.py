@@ -10,18 +10,18 @@ from waymarts.functions.ordering import copy_order
 from waymarts.operators.events import MESSAGE_KEY, is_known_type, located_messages
 from waymarts.operators.gazetteer import Gazetteer
 from waymarts.operators.skew import lookup
-from waymarts.sources.schema import field_type, require_columns
+from waymarts.sources.events import PAYLOAD_SCHEMA
+from waymarts.sources.schema import require_columns
 from waymarts.sources.scratch import materialize
 
 
 def quality_report(log: DataFrame) -> DataFrame:
     """Per log date, the number of rows and how many of them have each kind of fault."""
-    payload = ["event.message_from", "event.subscription_user", "event.datetime"]
+    payload = [f"event.{name}" for name in PAYLOAD_SCHEMA.names]
     require_columns(log, ["event_type", "lat", "lon", "date", *payload], "the event log")
-    if field_type(log.schema, "event.message") is not None:
-        # Finding repeats shuffles every row, so a digest travels in place of the message body.
-        digest = F.unhex(F.sha2("event.message", 256))
-        log = log.withColumn("event", F.col("event").withField("message", digest))
+    # Finding repeats shuffles every row, so a digest travels in place of the message body.
+    digest = F.unhex(F.sha2("event.message", 256))
+    log = log.withColumn("event", F.col("event").withField("message", digest))
 
     no_position = F.isnull("lat") | F.isnull("lon")
     faults = {

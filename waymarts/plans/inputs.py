@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from waymarts.concurrency import concurrently
 from waymarts.operators.gazetteer import Gazetteer
 from waymarts.operators.sampling import sample_log
-from waymarts.sources.cities import read_city_list, usable_cities
+from waymarts.sources.cities import log_rejected_cities, read_city_list, usable_cities
 from waymarts.sources.events import read_log
 from waymarts.sources.files import require_apart
 
@@ -62,11 +62,15 @@ class Inputs:
         return log if self.sample is None else sample_log(log, self.sample)
 
     def gazetteer(self, spark: SparkSession) -> Gazetteer:
-        """The usable cities, ready for geocoding. Fails if there are none."""
+        """The usable cities, ready for geocoding. Warns of the others, and fails if none is."""
         timezones = self.timezones
         if isinstance(timezones, str):
             timezones = spark.read.parquet(timezones)
-        cities = usable_cities(read_city_list(spark, self.cities, self.separator), timezones)
+        city_list = read_city_list(spark, self.cities, self.separator)
+        cities = usable_cities(city_list, timezones)
         if self.allowed_cities is not None:
             cities = cities.where(F.col("city").isin(list(self.allowed_cities)))
-        return Gazetteer(cities)
+        gazetteer, _ = concurrently(
+            spark, lambda: Gazetteer(cities), lambda: log_rejected_cities(city_list, self.cities)
+        )
+        return gazetteer

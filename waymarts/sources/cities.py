@@ -87,16 +87,20 @@ def load_cities(
     city_list = read_city_list(spark, path, separator)
     if rejects is not None:
         replace_table(rejected_cities(city_list), rejects)
-    example = F.min(F.struct(*CITY_LIST_COLUMNS))
-    outcomes = _parse(city_list).groupBy("problem").agg(F.count("*"), example).collect()
-    for problem, count, row in outcomes:
-        if problem is not None:
-            logger.warning("%s: rejected %d rows for %s, such as %s", path, count, problem, row)
-    if all(outcome.problem is not None for outcome in outcomes):
+    log_rejected_cities(city_list, path)
+    if usable_cities(city_list).isEmpty():
         raise NoUsableCity(f"no usable city in {path}")
     return usable_cities(city_list, timezones).distinct()
 
 
+def log_rejected_cities(city_list: DataFrame, path: str) -> None:
+    """Warn of each kind of unusable row, since a rejected city's events go to other zones."""
+    example = F.min(F.struct(*CITY_LIST_COLUMNS))
+    problems = rejected_cities(city_list).groupBy("problem").agg(F.count("*"), example)
+    for problem, count, row in problems.collect():
+        logger.warning("%s: rejected %d rows for %s, such as %s", path, count, problem, row)
+
+
 def _parse(city_list: DataFrame) -> DataFrame:
     require_columns(city_list, CITY_LIST_COLUMNS, "the city list")
     text = city_list.selectExpr(*[f"string({name}) AS {name}" for name in CITY_LIST_COLUMNS])

@@ -130,10 +130,14 @@ def _scan(
     root, day = location, _day_of(location)
     if day is not None:
         root, first, last = location.rstrip("/").rpartition("/")[0] or ".", day, day
+    if first is not None and first == last and FilePath(spark, f"{root}/date={first}").exists():
+        return spark.read.option("basePath", root).parquet(f"{root}/date={first}")
     if (first, last) == (None, None) or not FilePath(spark, root).exists():
         return spark.read.parquet(root)
-    days = [_day_of(name) for name in FilePath(spark, root).names() if name != "_SUCCESS"]
-    if None in days:
+    # Like Spark, pass over hidden names, such as those of a writer's temporary files.
+    names = [name for name in FilePath(spark, root).names() if not name.startswith(("_", "."))]
+    days = [found for found in map(_day_of, names) if found is not None]
+    if names and not days:
         table = spark.read.parquet(root)
         return table if day is None else table.where(F.col("date") == day)
     folders = [f"{root}/date={day}" for day in days if (first or day) <= day <= (last or day)]

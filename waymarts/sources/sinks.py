@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waymarts.sources.files import FilePath
+from waymarts.sources.scratch import materialize, short_lived
+
 logger = logging.getLogger(__name__)
 
 
@@ -29,7 +32,20 @@ def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> Data
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Replace the table at ``path`` as a whole, and log the number of rows written."""
+    """Replace the table at ``path`` as a whole. If computing ``rows`` fails, it stays as it was.
+
+    Spark clears a folder before it computes what goes there. So where there is something to lose,
+    the rows are first stored in the working space, and only a finished table is copied over.
+    """
+    if not FilePath(rows.sparkSession, path).exists():
+        overwrite_table(rows, path, partition_by)
+        return
+    with short_lived(rows.sparkSession):
+        overwrite_table(materialize(rows), path, partition_by)
+
+
+def overwrite_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write straight over a table that may be lost, and log the number of rows written."""
     written = Observation()
     layout = [partition_by] if partition_by else []
     # Rebalancing gives a quiet partition one file and spreads a busy one over many tasks.
