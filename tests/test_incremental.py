@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from tests.awkward import awkward_rows
 from tests.builders import MELBOURNE, PERTH, SYDNEY, at, event, frame, log_of, message, subscription
 from tests.comparison import assert_same_rows, rows_of
+from waymarts.errors import InputError
 from waymarts.operators.events import clean_messages, counted_events, weighted_messages
-from waymarts.plans.incremental import updates
+from waymarts.operators.proximity import join_within
+from waymarts.plans.incremental import friends, updates
 from waymarts.plans.incremental.friends import FRIEND_MART, update_friend_mart
 from waymarts.plans.marts.friends import friend_mart, recommended_pairs
 from waymarts.plans.marts.users import user_mart
 from waymarts.plans.marts.zones import zone_mart
-from waymarts.sources.store import Store, Table
+from waymarts.sources.store import Store, Table, Update, rows_for
 
 AS_OF = at("2022-05-24")
 
@@ -101,6 +105,93 @@ def test_a_stop_anywhere_is_harmless(spark, store, deliver, cities, tmp_path, mo
     assert unaffected and all(file.exists() for file in unaffected)
 
 
+# Forty pairs of neighbours, each with a channel of its own.
+COUPLES = [row for user in range(80) for row in (message(user, 1), subscription(user, user // 2))]
+
+
+@pytest.fixture
+def searched(monkeypatch):
+    """For each radius search, the users that it starts from and the users that it looks among."""
+    searches = []
+
+    def recording(seekers, others, *options):
+        searches.append([{row.user_id for row in side.collect()} for side in (seekers, others)])
+        return join_within(seekers, others, *options)
+
+    monkeypatch.setattr(friends, "join_within", recording)
+    return searches
+
+
+@pytest.mark.parametrize("table", [updates.USER_MART, FRIEND_MART], ids=lambda table: table.name)
+def test_one_users_delivery_rewrites_one_bucket(spark, store, deliver, cities, tmp_path, table):
+    move = [message(7, 2, "2022-05-02", PERTH)]
+    deliver(table, "log", COUPLES)
+    before = set(tmp_path.glob("[a-z]*/bucket=*/*.parquet"))
+    deliver(table, "move", move)
+    touched = {file.parent for file in before ^ set(tmp_path.glob("[a-z]*/bucket=*/*.parquet"))}
+    assert len(before) >= 8 and 0 < len(touched) == len({folder.parent for folder in touched})
+    assert_same_rows(store.read(table), REBUILDS[table](log_of(spark, COUPLES + move), cities))
+
+
+def test_a_move_is_followed_up_only_in_the_movers_channels(deliver, searched):
+    deliver(FRIEND_MART, "log", COUPLES)
+    deliver(FRIEND_MART, "move", [message(7, 2, "2022-05-02", PERTH), message(9, 2, "2022-05-02")])
+    assert searched[-1] == [{7}, {6, 7}]
+
+
+def test_changes_are_sought_only_around_changed_users(spark, cities, searched):
+    delivery = [
+        message(1, 2, "2022-05-02", to=0),
+        message(3, 2, "2022-05-02", PERTH),
+        *(message(user, 2, "2022-05-02", MELBOURNE) for user in (4, 5)),
+        subscription(6, 4),
+    ]
+    changes = friends.friend_mart_changes(log_of(spark, COUPLES), log_of(spark, delivery), cities)
+    assert rows_of(changes) == [
+        (0, 1, "removed", "Sydney", None, "messaged"),
+        (2, 3, "removed", "Sydney", None, "moved"),
+        (4, 5, "rezoned", "Sydney", "Melbourne", None),
+        (6, 8, "added", None, "Sydney", None),
+        (6, 9, "added", None, "Sydney", None),
+    ]
+    assert [seekers for seekers, _ in searched] == [{3, 4, 5, 6}]
+
+
+def test_fifty_updates_leave_few_history_folders_and_lose_nothing(spark, store, tmp_path):
+    def add(update, number, stop=False):
+        earlier, _ = update.remember("numbers", spark.range(number, number + 1, 1, 1), "id")
+        if stop:
+            raise InterruptedError
+        assert sorted(row.id for row in earlier.collect()) == list(range(number))
+        if number == 49:
+            assert rows_of(rows_for(earlier, spark.range(3, 60, 40), "id")) == [(3,), (43,)]
+
+    for number in range(50):
+        if number % 16 == 0:
+            with pytest.raises(InterruptedError):
+                store.apply("stopped", partial(add, number=-1, stop=True))
+        assert store.apply(f"u{number}", partial(add, number=number))
+    assert not store.apply("u20", partial(add, number=20))
+    assert len(list((tmp_path / "_history" / "numbers").iterdir())) == 7
+
+
+def test_a_store_keeps_its_first_number_of_buckets(spark, tmp_path):
+    table = Table("numbers", "id bigint, n int", bucket_by="id")
+    for n, buckets in enumerate([3, 50]):
+        store = Store(spark, str(tmp_path), buckets)
+        rows = spark.range(20).selectExpr("id", f"{n} AS n")
+        store.apply(f"u{n}", partial(Update.upsert, table=table, rows=rows, key=["id"]))
+    assert_same_rows(store.read(table), [(number, 1) for number in range(20)])
+    assert len(list(tmp_path.glob("numbers/bucket=*"))) == 3
+
+
+def test_a_store_with_an_older_journal_is_refused(spark, tmp_path):
+    (tmp_path / "_journal").mkdir()
+    (tmp_path / "_journal" / "log.applied").touch()
+    with pytest.raises(InputError, match="older layout"):
+        Store(spark, str(tmp_path))
+
+
 def test_a_recommendation_comes_and_goes(store, deliver):
     steps = [
         ([message(1, 1), message(2, 1), subscription(1, 5)], []),

@@ -19,10 +19,9 @@ from waymarts.operators.events import (
     weighted_messages,
 )
 from waymarts.operators.gazetteer import Gazetteer
-from waymarts.operators.pairs import PAIR, as_pair, with_edge_flag
-from waymarts.operators.proximity import join_within, user_pairs_within
+from waymarts.operators.pairs import PAIR, as_pair, suffixed, with_edge_flag
+from waymarts.operators.proximity import is_within, join_within
 from waymarts.operators.skew import lookup
-from waymarts.plans.incremental.updates import known_copies
 from waymarts.plans.marts.friends import (
     FRIEND_MART_SCHEMA,
     WITHIN_1_KM,
@@ -31,14 +30,17 @@ from waymarts.plans.marts.friends import (
     one_row_per_pair,
 )
 from waymarts.sources.scratch import materialize
-from waymarts.sources.store import Table, Update
+from waymarts.sources.store import Table, Update, rows_for
 
-FRIEND_MART = Table("friend_mart", FRIEND_MART_SCHEMA)
+FRIEND_MART = Table("friend_mart", FRIEND_MART_SCHEMA, bucket_by="user_left")
 LATEST_MESSAGES = Table(
     "latest_messages",
     "user_id bigint, msg_id bigint, datetime timestamp_ntz, date date, lat double, lon double",
+    bucket_by="user_id",
 )
 
+_PLACE = ["user_id", "lat", "lon"]
+
 
 def update_friend_mart(
     update: Update,
@@ -47,36 +49,43 @@ def update_friend_mart(
     as_of: datetime,
     closeness: Closeness = WITHIN_1_KM,
 ) -> None:
-    """Search again around the users who moved or subscribed, and withdraw pairs who messaged."""
-    latest, (old_members, new_members), (old_contacts, new_contacts) = concurrently(
+    """Search again around the users who moved or subscribed, and withdraw pairs who messaged.
+
+    Only those users' channels are looked at.
+    """
+    members = channel_members(delivery)
+    (latest, moved), (by_user, joined), (by_channel, _), (contacts, new_contacts) = concurrently(
         delivery.sparkSession,
         lambda: _update_latest_messages(update, delivery),
-        lambda: update.remember("channel_members", channel_members(delivery)),
-        lambda: update.remember("contacts", contact_edges(delivery)),
+        lambda: update.remember("channels_by_user", members, "user_id", "channel_id"),
+        lambda: update.remember("users_by_channel", members, "channel_id", "user_id"),
+        lambda: update.remember("contacts", contact_edges(delivery), *PAIR),
     )
-    place = ["user_id", "lat", "lon"]
-    moved = latest.join(update.current(LATEST_MESSAGES), place, "left_anti")
-    changed = moved.select("user_id").union(new_members.select("user_id")).distinct()
-    changed = changed.withColumn("changed", F.lit(True))
-    users = latest.select(*place).join(changed, "user_id", "left")
-    placed = materialize(lookup(old_members.union(new_members).distinct(), users, ["user_id"]))
-
-    # Two changed users find each other twice; a changed and an unchanged one only once.
-    seekers = placed.where("changed")
-    once = F.expr("user_id_left < user_id_right OR changed_right IS NULL")
-    near = join_within(seekers, placed, closeness.radius_km, once, ["channel_id"], closeness.metric)
-    matches = near.select(
-        *as_pair("user_id_left", "user_id_right"),
-        F.expr("IF(user_id_left < user_id_right, lat_left, lat_right) AS lat_left"),
-        F.expr("IF(user_id_left < user_id_right, lon_left, lon_right) AS lon_left"),
-        "distance_km",
-    )
-    fresh = one_row_per_pair(matches).join(old_contacts.union(new_contacts), PAIR, "left_anti")
-
-    kept = update.current(FRIEND_MART).join(new_contacts, PAIR, "left_anti")
+    changed = materialize(moved.union(joined.select("user_id")).distinct())
+    neighbours, positions = joined, latest
+    if not update.is_first:
+        channels = rows_for(by_user, changed, "user_id").union(joined)
+        neighbours = rows_for(by_channel, channels, "channel_id").union(joined)
+        neighbours = materialize(neighbours.distinct())
+        stored = update.store.matching(LATEST_MESSAGES, neighbours)
+        positions = stored.join(latest, "user_id", "left_anti").select(*_PLACE).union(latest)
+
+    users = positions.join(changed.withColumn("changed", F.lit(True)), "user_id", "left")
+    placed = materialize(lookup(neighbours, users, ["user_id"]))
+    close = one_row_per_pair(_matches_of_changed(placed, closeness))
+    fresh = close.join(new_contacts, PAIR, "left_anti")
+    if update.is_first:
+        update.replace(FRIEND_MART, friend_mart(fresh, cities, as_of))
+        return
+
+    fresh = materialize(fresh)
+    strangers = fresh.join(rows_for(contacts, fresh, *PAIR), PAIR, "left_anti")
+    lefts = new_contacts.select("user_left").union(neighbours.select("user_id"))
+    listed = update.store.matching(FRIEND_MART, lefts).select(*PAIR)
+    stale = listed.join(new_contacts, PAIR, "left_semi")
     for member in PAIR:
-        kept = kept.join(seekers.select(F.col("user_id").alias(member)), member, "left_anti")
-    update.replace(FRIEND_MART, kept.unionByName(friend_mart(fresh, cities, as_of)))
+        stale = stale.unionByName(listed.join(changed.toDF(member), member, "left_semi"))
+    update.upsert(FRIEND_MART, friend_mart(strangers, cities, as_of), PAIR, removed=stale)
 
 
 def friend_mart_changes(
@@ -84,29 +93,38 @@ def friend_mart_changes(
 ) -> DataFrame:
     """The recommended pairs that a delivery adds, removes or moves to another zone.
 
-    A removal's ``reason`` is 'messaged' if the two are now in contact, and 'moved' otherwise. The
-    states before and after go through one plan, told apart by the column ``is_after``.
+    A removal's ``reason`` is 'messaged' if the two are now in contact, and 'moved' otherwise. Pairs
+    are sought only around the users who moved or subscribed, and among those who exchanged a
+    message. The states before and after go through one plan, told apart by ``is_after``.
     """
+    joined, new_contacts = channel_members(delivery), materialize(contact_edges(delivery))
     members = (
         channel_members(log)
         .withColumn("is_after", F.expr("explode(array(false, true))"))
-        .union(channel_members(delivery).withColumn("is_after", F.lit(True)))
+        .union(joined.withColumn("is_after", F.lit(True)))
         .distinct()
     )
-    positions = cities.geocode(_positions_before_and_after(log, delivery))
-    placed = materialize(lookup(members, positions, ["user_id", "is_after"]))
+    positions = materialize(_positions_before_and_after(log, delivery))
+    moved = positions.groupBy(*_PLACE).count().where("count = 1")
+    changed = moved.select("user_id").union(joined.select("user_id")).distinct()
+    users = positions.join(changed.withColumn("changed", F.lit(True)), "user_id", "left")
+    placed = materialize(lookup(members, users, ["user_id", "is_after"]))
+
+    columns = [*PAIR, "is_after", "lat_left AS lat", "lon_left AS lon"]
+    matches = _matches_of_changed(placed, closeness, "is_after").selectExpr(*columns)
+    matches = matches.union(_matches_among(new_contacts, placed, closeness).selectExpr(*columns))
     close = (
-        user_pairs_within(placed, closeness.radius_km, ["channel_id", "is_after"], closeness.metric)
+        cities.geocode(matches)
         .groupBy(*PAIR)
         .agg(
-            F.expr("max(city_left) FILTER (WHERE NOT is_after) AS old_zone_id"),
-            F.expr("max(city_left) FILTER (WHERE is_after) AS new_zone_id"),
+            F.expr("max(city) FILTER (WHERE NOT is_after) AS old_zone_id"),
+            F.expr("max(city) FILTER (WHERE is_after) AS new_zone_id"),
         )
     )
     strangers = close.join(contact_edges(log), PAIR, "left_anti")
     added, removed = F.isnull("old_zone_id"), F.isnull("new_zone_id")
     return (
-        with_edge_flag(strangers, contact_edges(delivery), "messaged")
+        with_edge_flag(strangers, new_contacts, "messaged")
         .withColumn("new_zone_id", F.expr("IF(messaged, NULL, new_zone_id)"))
         .where("old_zone_id IS DISTINCT FROM new_zone_id")
         .select(
@@ -119,6 +137,29 @@ def friend_mart_changes(
     )
 
 
+def _matches_of_changed(placed: DataFrame, closeness: Closeness, *same: str) -> DataFrame:
+    """A row per shared channel for the close pairs of which at least one member has ``changed``."""
+    # Two changed users find each other twice; a changed and an unchanged one only once.
+    once = F.expr("user_id_left < user_id_right OR changed_right IS NULL")
+    seekers, keys = placed.where("changed"), ["channel_id", *same]
+    return join_within(seekers, placed, closeness.radius_km, once, keys, closeness.metric).select(
+        *as_pair("user_id_left", "user_id_right"),
+        F.expr("IF(user_id_left < user_id_right, lat_left, lat_right) AS lat_left"),
+        F.expr("IF(user_id_left < user_id_right, lon_left, lon_right) AS lon_left"),
+        "distance_km",
+        *same,
+    )
+
+
+def _matches_among(pairs: DataFrame, placed: DataFrame, closeness: Closeness) -> DataFrame:
+    """A row per shared channel for those of ``pairs`` who were close before the delivery."""
+    shared = ["channel_id", "is_after"]
+    earlier = placed.where("NOT is_after").withColumnRenamed("user_id", "user")
+    left, right = (suffixed(earlier, side, shared) for side in ("left", "right"))
+    both = pairs.join(left, "user_left").join(right, ["user_right", *shared])
+    return both.where(is_within(closeness.radius_km, closeness.metric))
+
+
 def _positions_before_and_after(log: DataFrame, delivery: DataFrame) -> DataFrame:
     """``user_id, is_after, lat, lon`` from a single de-duplication of both inputs."""
     known = located_messages(log).withColumn("known", F.lit(True))
@@ -138,23 +179,26 @@ def _positions_before_and_after(log: DataFrame, delivery: DataFrame) -> DataFram
     )
 
 
-def _update_latest_messages(update: Update, delivery: DataFrame) -> DataFrame:
-    """Store each user's latest clean message.
+def _update_latest_messages(update: Update, delivery: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store each sender's latest clean message. Returns their places, and who has moved.
 
     It is the stored one or a delivered one, unless the stored one was sent again with an earlier
     time. Only then is the user's whole history looked through.
     """
     messages = weighted_messages(delivery).drop("weight")
-    history, delivered = update.remember("friend_mart_messages", messages)
-    contenders = delivered
+    history, delivered = update.remember(
+        "friend_mart_messages", messages, "user_id", "msg_id", "datetime"
+    )
+    stored, contenders = update.store.read(LATEST_MESSAGES), delivered
     if not update.is_first:
-        stored = update.current(LATEST_MESSAGES)
+        stored = materialize(update.store.matching(LATEST_MESSAGES, delivered))
         in_doubt = stored.join(delivered, MESSAGE_KEY, "left_semi")
         contenders = first_copies(
             delivered.unionByName(stored)
-            .unionByName(known_copies(delivered, history))
-            .unionByName(history.join(materialize(in_doubt), "user_id", "left_semi"))
+            .unionByName(rows_for(history, delivered, "user_id", "msg_id"))
+            .unionByName(rows_for(history, in_doubt, "user_id"))
         )
     latest = contenders.groupBy("user_id").agg(F.max(recency_order("date")).alias("latest"))
-    update.replace(LATEST_MESSAGES, latest.select("user_id", "latest.*"))
-    return update.replacement(LATEST_MESSAGES)
+    latest = materialize(latest.select("user_id", "latest.*"))
+    update.upsert(LATEST_MESSAGES, latest, ["user_id"])
+    return latest.select(*_PLACE), latest.join(stored, _PLACE, "left_anti").select("user_id")

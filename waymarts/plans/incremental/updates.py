@@ -23,7 +23,7 @@ from waymarts.operators.gazetteer import Gazetteer
 from waymarts.plans.marts.users import USER_MART_SCHEMA, latest_positions, user_mart
 from waymarts.plans.marts.zones import COUNTERS, ZONE_MART_SCHEMA, zone_mart
 from waymarts.sources.scratch import materialize, materialize_and_measure
-from waymarts.sources.store import Table, Update
+from waymarts.sources.store import Table, Update, rows_for
 
 MESSAGES = Table(
     "messages",
@@ -31,9 +31,11 @@ MESSAGES = Table(
     " city string",
     partition_by="date",
 )
-USER_MART = Table("user_mart", USER_MART_SCHEMA)
+USER_MART = Table("user_mart", USER_MART_SCHEMA, bucket_by="user_id")
 ZONE_MART = Table("zone_mart", ZONE_MART_SCHEMA, "week_of", partition_date="date(week)")
-POSITIONS = Table("positions", "user_id bigint, lat double, lon double, action string")
+POSITIONS = Table(
+    "positions", "user_id bigint, lat double, lon double, action string", bucket_by="user_id"
+)
 
 
 def merge_messages(update: Update, delivery: DataFrame, cities: Gazetteer) -> None:
@@ -42,12 +44,12 @@ def merge_messages(update: Update, delivery: DataFrame, cities: Gazetteer) -> No
         update.replace(MESSAGES, cities.geocode(clean_messages(delivery)))
         return
     accepted, dates = materialize_and_measure(
-        _accepted_copies(materialize(clean_messages(delivery)), update.current(MESSAGES)),
+        _accepted_copies(materialize(clean_messages(delivery)), update.store.read(MESSAGES)),
         gaining=F.collect_set("date"),
         losing=F.collect_set("replaced.date"),
     )
     affected = {*dates["gaining"], *dates["losing"]}
-    kept = update.current(MESSAGES, affected).join(
+    kept = update.store.read(MESSAGES, affected).join(
         accepted.where(F.isnotnull("replaced")), MESSAGE_KEY, "left_anti"
     )
     added = cities.geocode(accepted.drop("replaced"))
@@ -56,14 +58,14 @@ def merge_messages(update: Update, delivery: DataFrame, cities: Gazetteer) -> No
 
 def update_user_mart(update: Update, delivery: DataFrame, cities: Gazetteer) -> None:
     """Rebuild the profiles of the users who sent a message in the delivery, and keep the rest."""
-    history, delivered = update.remember("user_mart_messages", weighted_messages(delivery))
+    history, delivered = update.remember(
+        "user_mart_messages", weighted_messages(delivery), "user_id", "datetime"
+    )
     if update.is_first:
         update.replace(USER_MART, user_mart(delivered, cities))
         return
-    senders = materialize(delivered.select("user_id").distinct())
-    messages = first_copies(history.join(senders, "user_id", "left_semi").unionByName(delivered))
-    others = update.current(USER_MART).join(senders, "user_id", "left_anti")
-    update.replace(USER_MART, others.unionByName(user_mart(messages, cities)))
+    messages = first_copies(rows_for(history, delivered, "user_id").unionByName(delivered))
+    update.upsert(USER_MART, user_mart(materialize(messages), cities), ["user_id"])
 
 
 def update_zone_mart(update: Update, delivery: DataFrame, cities: Gazetteer) -> None:
@@ -71,7 +73,9 @@ def update_zone_mart(update: Update, delivery: DataFrame, cities: Gazetteer) ->
 
     A copy that replaces a counted message also takes that message out of its old week and zone.
     """
-    history, delivered = update.remember("zone_mart_messages", weighted_messages(delivery))
+    history, delivered = update.remember(
+        "zone_mart_messages", weighted_messages(delivery), *MESSAGE_KEY, "datetime"
+    )
     if update.is_first:
         update.replace(ZONE_MART, zone_mart(counted_events(delivery, messages=delivered), cities))
         return
@@ -86,7 +90,7 @@ def update_zone_mart(update: Update, delivery: DataFrame, cities: Gazetteer) ->
         weeks=F.collect_set(F.expr(ZONE_MART.partition_date)),
     )
     totals = (
-        update.current(ZONE_MART, measured["weeks"])
+        update.store.read(ZONE_MART, measured["weeks"])
         .unionByName(changes)
         .groupBy("week", "zone_id")
         .agg(*[F.sum(counter).alias(counter) for counter in COUNTERS.values()])
@@ -100,30 +104,20 @@ def load_positions(update: Update, positions: DataFrame) -> None:
 
 
 def upsert_positions(update: Update, delivery: DataFrame) -> None:
-    """Move each sender to their latest position in the delivery, noting the ``action`` taken."""
-    stored = update.current(POSITIONS).selectExpr("user_id", "struct(lat, lon) AS old")
-    newest = latest_positions(weighted_messages(delivery))
-    merged = stored.join(newest.selectExpr("user_id", "struct(lat, lon) AS new"), "user_id", "full")
-    action = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("updated")
-    chosen = merged.withColumn("position", F.coalesce("new", "old"))
-    update.replace(POSITIONS, chosen.select("user_id", "position.*", action.alias("action")))
-
-
-def known_copies(delivered: DataFrame, history: DataFrame) -> DataFrame:
-    """The rows of a message history that are copies of delivered messages.
+    """Move each sender to their latest position in the delivery.
 
-    Where ids rise with time, the delivery's id range lets Parquet skip most of the history. When
-    the delivery is small, Spark filters the rest in place.
+    A row's ``action`` is what the last upsert that named its user did, and 'kept' if none has.
     """
-    lowest, highest = delivered.agg(F.min("msg_id"), F.max("msg_id")).first()
-    in_range = history.where(F.col("msg_id").between(lowest, highest))
-    return in_range.join(delivered, MESSAGE_KEY, "left_semi")
+    newest = materialize(latest_positions(weighted_messages(delivery)))
+    known = update.store.matching(POSITIONS, newest).selectExpr("user_id", "'updated' AS action")
+    labelled = newest.join(known, "user_id", "left").fillna({"action": "inserted"})
+    update.upsert(POSITIONS, labelled, ["user_id"])
 
 
 def _accepted_copies(delivered: DataFrame, known: DataFrame) -> DataFrame:
     """The delivered messages that are new, or that precede the known copy, ``replaced``."""
     rivals = (
-        known_copies(delivered, known)
+        rows_for(known, delivered, *MESSAGE_KEY)
         .groupBy(*MESSAGE_KEY)
         .agg(F.min(copy_order()).alias("replaced"))
     )

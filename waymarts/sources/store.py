@@ -1,37 +1,43 @@
 """Plain Parquet tables that deliveries and micro-batches change exactly once.
 
-Parquet has no transactions, so an update first stages the new content of everything it replaces,
-then notes that in a journal, and only then overwrites the tables. After a stop, an update without
-a note is computed again from the untouched tables, and one with a note is copied into place
+Every table is cut into partitions, by date or by a hash of its key, and an update reads and writes
+only those that it touches. Parquet has no transactions, so an update first stages their new
+content, then notes that in a journal, and only then overwrites them. After a stop, an update
+without a note is computed again from the untouched tables, and one with a note is copied into place
 again. A store takes one writer at a time. Its layout is::
 
     <table>/                    a table, readable by any Parquet reader
-    _history/<name>/<update>/   rows that later updates need to look back at
+    _history/<name>/<level>/    sorted rows that later updates need to look back at
     _staged/<table>/            the new content from the most recent update
-    _journal/<update>.staged    what that update replaces
-    _journal/<update>.applied   present once it has been replaced
+    _journal/notes/<number>     what the update with that number replaces
+    _journal/applied/<id>       present once it has been replaced
 """
 
 from __future__ import annotations
 
+import bisect
 import json
 import logging
 import re
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
+from waymarts.errors import InputError
 from waymarts.sources.files import FilePath
-from waymarts.sources.scratch import short_lived
-from waymarts.sources.sinks import no_rows, publish, read_stored, replace_partitions, replace_table
+from waymarts.sources.scratch import materialize, materialize_and_measure, short_lived
+from waymarts.sources.sinks import no_rows, overwrite_table, read_stored, replace_partitions
 
 logger = logging.getLogger(__name__)
 
-Partitions = Collection[date | str] | None
+Partitions = Collection[date | int | str] | None
+
+# Up to this many wanted ids are named to the Parquet reader. Of more, it is told only the range.
+MAX_NAMED_IDS = 1_000
 
 
 @dataclass(frozen=True)
@@ -41,46 +47,62 @@ class Table:
     Attributes:
         name: Its folder.
         columns: Its columns, as DDL.
-        partition_by: The date that it has one folder for, if any.
+        partition_by: What it has one folder for: a bucket, or else a date.
         partition_date: The SQL that derives that date, if it is not one of the columns.
+        bucket_by: The id whose hash decides a row's bucket.
+        buckets: The number of buckets, which the store fills in.
     """
 
     name: str
     columns: str
-    partition_by: str | None = None
+    partition_by: str = "bucket"
     partition_date: str | None = None
+    bucket_by: str | None = None
+    buckets: int = 1
 
     @property
     def schema(self) -> StructType:
         """The parsed columns."""
         return StructType.fromDDL(self.columns)
 
+    def partition(self) -> Column:
+        """The partition that a row belongs in."""
+        if self.bucket_by is None:
+            return F.expr(self.partition_date or self.partition_by)
+        return F.expr(f"int(pmod(xxhash64(bigint({self.bucket_by})), {self.buckets}))")
+
     def read(self, spark: SparkSession, folder: str, partitions: Partitions = None) -> DataFrame:
         """The rows in ``folder``, or only those of the listed partitions."""
-        derived = self.partition_date is not None
-        stored = self.schema.add(self.partition_by, DateType()) if derived else self.schema
+        stored, names = self.schema, self.schema.names
+        if self.partition_by not in names:
+            stored.add(self.partition_by, "integer" if self.bucket_by else "date")
         rows = read_stored(spark, folder, stored)
         if partitions is not None:
             rows = rows.where(F.col(self.partition_by).isin(list(partitions)))
-        return rows.drop(self.partition_by) if derived else rows
+        return rows.select(*names)
 
     def write(self, rows: DataFrame, folder: str, partitions: Partitions = None) -> None:
         """Replace the rows in ``folder``, or only those of the listed partitions."""
-        if self.partition_date is not None:
-            rows = rows.withColumn(self.partition_by, F.expr(self.partition_date))
+        rows = rows.withColumn(self.partition_by, self.partition())
         if partitions is None:
-            replace_table(rows, folder, self.partition_by)
+            overwrite_table(rows, folder, self.partition_by)
         else:
             replace_partitions(rows, folder, self.partition_by, map(str, partitions))
 
 
 class Store:
-    """The tables under one root folder."""
+    """The tables under one root folder.
+
+    The first update fixes the number of ``buckets``, by default that of the shuffle partitions.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self._journal = FilePath(spark, f"{self.root}/_journal")
+        if set(self._journal.names()) - {"notes", "applied"}:
+            raise InputError(f"the store {root} has an older layout; build it anew elsewhere")
+        self._first_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def folder(self, table: Table) -> str:
         """Where a table is."""
@@ -90,91 +112,146 @@ class Store:
         """Where a table's new content waits."""
         return f"{self.root}/_staged/{table.name}"
 
-    def read(self, table: Table) -> DataFrame:
-        """A table as stored; empty before the first update."""
-        if not self._updates(".applied"):
+    def laid_out(self, table: Table) -> Table:
+        """The table with this store's number of buckets."""
+        buckets = self._read_note(0)["buckets"] if self._note(0).exists() else self._first_buckets
+        return replace(table, buckets=buckets)
+
+    def read(self, table: Table, partitions: Partitions = None) -> DataFrame:
+        """A table as stored, or its listed partitions; empty before the first update."""
+        if not self._note(0).exists():
             return no_rows(self.spark, table.schema)
-        return table.read(self.spark, self.folder(table))
+        return table.read(self.spark, self.folder(table), partitions)
+
+    def matching(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The rows whose ``bucket_by`` occurs in ``wanted``. Only their buckets are read."""
+        ids, found = materialize_and_measure(
+            wanted.select(table.bucket_by).distinct(),
+            buckets=F.collect_set(self.laid_out(table).partition()),
+        )
+        return self.read(table, found["buckets"]).join(ids, table.bucket_by, "left_semi")
 
     def apply(self, update_id: str, change: Callable[[Update], object]) -> bool:
         """Run ``change`` and put its results in place. False if the id was applied before."""
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", update_id):
             raise ValueError(f"an update id must be usable as a folder name: {update_id!r}")
-        applied = self._updates(".applied")
-        for interrupted in self._updates(".staged") - applied:
-            self._put_in_place(interrupted)
-            applied.add(interrupted)
-        if update_id in applied:
+        number = self._note_count()
+        if number:
+            self._put_in_place(number - 1)
+        if self._receipt(update_id).exists():
             logger.info("%s already holds update %s", self.root, update_id)
             return False
-        update = Update(self, update_id, sorted(applied))
+        update = Update(self, number)
         with short_lived(self.spark):
             change(update)
-        (self._journal / f"{update_id}.staged").create(json.dumps(update.staged))
-        self._put_in_place(update_id)
+        note = {"id": update_id, "buckets": self._first_buckets, "staged": update.staged}
+        self._note(number).create(json.dumps(note))
+        self._put_in_place(number)
         return True
 
-    def _updates(self, suffix: str) -> set[str]:
-        notes = self._journal.names()
-        return {name.removesuffix(suffix) for name in notes if name.endswith(suffix)}
+    def _note(self, number: int) -> FilePath:
+        return self._journal / f"notes/{number}"
+
+    def _read_note(self, number: int) -> dict:
+        return json.loads(self._note(number).read_text())
+
+    def _receipt(self, update_id: str) -> FilePath:
+        return self._journal / f"applied/{update_id}"
 
-    def _put_in_place(self, update_id: str) -> None:
-        for entry in json.loads((self._journal / f"{update_id}.staged").read_text()):
+    def _note_count(self) -> int:
+        """Notes are numbered without gaps, so a long journal can be bisected instead of listed."""
+        bound = 1
+        while self._note(bound - 1).exists():
+            bound *= 2
+        return bisect.bisect(range(bound), False, key=lambda n: not self._note(n).exists())
+
+    def _put_in_place(self, number: int) -> None:
+        note = self._read_note(number)
+        if self._receipt(note["id"]).exists():
+            return
+        for entry in note["staged"]:
             table = Table(**entry["table"])
             staged = read_stored(self.spark, self.staging_folder(table), table.schema)
             table.write(staged, self.folder(table), entry["partitions"])
-        (self._journal / f"{update_id}.applied").create()
+        self._receipt(note["id"]).create()
 
 
 class Update:
-    """One change to a :class:`Store`. It reads the store as the earlier updates left it."""
+    """One change to a ``store``, which reads as the earlier updates left it until this one ends."""
 
-    def __init__(self, store: Store, update_id: str, earlier: list[str]):
-        self._store = store
-        self._id = update_id
-        self._earlier = earlier
+    def __init__(self, store: Store, number: int):
+        self.store = store
+        self._number = number
         self.staged: list[dict] = []
 
     @property
     def is_first(self) -> bool:
         """Whether the store is still empty."""
-        return not self._earlier
+        return self._number == 0
 
-    def current(self, table: Table, partitions: Partitions = None) -> DataFrame:
-        """A table, or its listed partitions, before this update."""
-        if self.is_first:
-            return no_rows(self._store.spark, table.schema)
-        return table.read(self._store.spark, self._store.folder(table), partitions)
+    def remember(self, name: str, rows: DataFrame, *order: str) -> tuple[DataFrame, DataFrame]:
+        """Add to a history that every update adds to. Returns the earlier rows, and these.
 
-    def remember(self, name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Add to a history that every update adds to. Returns the earlier rows, and these."""
-        folder = f"{self._store.root}/_history/{name}"
-        added = publish(rows, f"{folder}/{self._id}")
+        The history is stored in ``order``, for :func:`rows_for`. The rows of the first update stay
+        where they are. Later ones are merged like the digits of a binary counter, so ``n`` updates
+        leave ``log2(n)`` levels, and the level being written is never one that is in use.
+        """
+        spark, folder = self.store.spark, f"{self.store.root}/_history/{name}"
+        reader = spark.read.schema(rows.schema)
         if self.is_first:
-            return added.limit(0), added
-        earlier = [f"{folder}/{update_id}" for update_id in self._earlier]
-        return self._store.spark.read.schema(added.schema).parquet(*earlier), added
+            overwrite_table(rows.sort(*order), f"{folder}/first")
+            return no_rows(spark, rows.schema), reader.parquet(f"{folder}/first")
+        later = self._number - 1
+        in_use = [f"{folder}/{level}" for level in range(later.bit_length()) if later >> level & 1]
+        target = (self._number ^ later).bit_length() - 1
+        added = materialize(rows)
+        merged = added.union(reader.parquet(*in_use[:target])) if target else added
+        overwrite_table(merged.sort(*order), f"{folder}/{target}")
+        return reader.parquet(f"{folder}/first", *in_use), added
 
     def replace(self, table: Table, rows: DataFrame, partitions: Partitions = None) -> None:
         """Set the new content of a table, or of the listed partitions."""
-        rows = rows.select(*table.schema.names)
+        table, rows = self.store.laid_out(table), rows.select(*table.schema.names)
         if self.is_first:
             # Nothing can be lost yet, and a rerun ignores whatever this attempt leaves behind.
-            table.write(rows, self._store.folder(table))
-        else:
-            replace_table(rows, self._store.staging_folder(table))
+            table.write(rows, self.store.folder(table))
+        elif partitions is None or partitions:
+            overwrite_table(rows, self.store.staging_folder(table))
             listed = None if partitions is None else sorted(map(str, partitions))
             self.staged.append({"table": asdict(table), "partitions": listed})
 
-    def replacement(self, table: Table) -> DataFrame:
-        """The rows that were given to :meth:`replace`, as written."""
-        if self.is_first:
-            return table.read(self._store.spark, self._store.folder(table))
-        return read_stored(self._store.spark, self._store.staging_folder(table), table.schema)
-
     def upsert(
-        self, table: Table, rows: DataFrame, key: Sequence[str], partitions: Partitions = None
+        self, table: Table, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None
     ) -> None:
-        """Put ``rows``, which lie in the listed partitions, in place of those with their key."""
-        others = self.current(table, partitions).join(rows, list(key), "left_anti")
-        self.replace(table, others.unionByName(rows), partitions)
+        """Take out the rows with a key in ``removed`` or ``rows``, and put ``rows`` in.
+
+        The key must decide the partition. Partitions without such a key are not touched.
+        """
+        if self.is_first:
+            self.replace(table, rows)
+            return
+        changes = rows.select(*table.schema.names, F.lit(True).alias("stays"))
+        if removed is not None:
+            changes = changes.unionByName(removed.select(*key), allowMissingColumns=True)
+        partition = self.store.laid_out(table).partition()
+        changes, found = materialize_and_measure(changes, touched=F.collect_set(partition))
+        others = self.store.read(table, found["touched"]).join(changes, list(key), "left_anti")
+        content = others.unionByName(changes.where("stays").drop("stays"))
+        self.replace(table, content, found["touched"])
+
+
+def rows_for(history: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+    """The rows of a sorted history whose ``key`` occurs in ``wanted``.
+
+    The key's first column, an id, also reaches the scan as a filter, so Parquet skips most pages.
+    """
+    keys, found = materialize_and_measure(
+        wanted.select(*key).dropna().distinct(),
+        count=F.count("*"),
+        lowest=F.min(key[0]),
+        highest=F.max(key[0]),
+    )
+    may_match = F.col(key[0]).between(found["lowest"], found["highest"])
+    if 0 < found["count"] <= MAX_NAMED_IDS:
+        may_match = F.expr(f"{key[0]} IN ({', '.join(str(row[0]) for row in keys.collect())})")
+    return history.where(may_match).join(keys, list(key), "left_semi").select(*history.columns)

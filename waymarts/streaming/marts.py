@@ -22,6 +22,7 @@ LAST_SIGHTINGS = Table(
     "current_city",
     "user_id bigint, act_city string, lat double, lon double, datetime timestamp_ntz,"
     " local_time timestamp_ntz",
+    bucket_by="user_id",
 )
 
 

@@ -7,6 +7,7 @@ the skew-safe batch operators over them and its own rows, and then stores::
     <name>/part=<batch id>/   the results that no on-time event can change any more; append-only
     <name>/part=open/         the others as they stand; replaced by every batch
     _pending/<0 or 1>/        the rows that later batches still need
+    _dormant/                 a store for pending rows that only a user's next event can wake
 
 Batches write the two pending folders in turn, so a repeated batch finds its input intact.
 """
@@ -24,7 +25,8 @@ from waymarts.concurrency import concurrently
 from waymarts.errors import InputError
 from waymarts.functions.clock import utc_literal
 from waymarts.sources.files import FilePath
-from waymarts.sources.sinks import no_rows, read_stored, replace_partitions, replace_table
+from waymarts.sources.sinks import no_rows, overwrite_table, read_stored, replace_partitions
+from waymarts.sources.store import Store
 from waymarts.streaming.job import StreamJob
 from waymarts.streaming.lateness import MAX_DAYS_LATE, earliest_pending, on_time
 
@@ -53,6 +55,12 @@ class SettlingStream(ABC):
     def pending(self, rows: DataFrame, frontier: Column) -> DataFrame:
         """Working rows that give all the results open at ``frontier``, and none of the others."""
 
+    def resume(
+        self, arrived: DataFrame, pending: DataFrame, frontier: Column, dormant: Store, batch: str
+    ) -> DataFrame:
+        """The working rows of a ``batch``, given those left :meth:`pending` at ``frontier``."""
+        return arrived.unionByName(pending)
+
     def job(self, log: DataFrame, root: str) -> StreamJob:
         """The job that keeps the results of a date-ordered streaming log in ``<root>/<name>``."""
         spark, rows = log.sparkSession, self.rows(on_time(log))
@@ -68,8 +76,14 @@ class SettlingStream(ABC):
         spark, rows, reached = batch.sparkSession, batch.drop("date"), _BEFORE_ANY_LOG
         before, after = (FilePath(spark, f"{root}/_pending/{(batch_id - n) % 2}") for n in (1, 0))
         if batch_id > 0:
-            rows = rows.unionByName(read_stored(spark, str(before), rows.schema))
             reached = date.fromisoformat((before / _NEWEST_DATE).read_text())
+            rows = self.resume(
+                rows,
+                read_stored(spark, str(before), rows.schema),
+                utc_literal(earliest_pending(reached)),
+                Store(spark, f"{root}/_dormant"),
+                f"batch-{batch_id}",
+            )
         oldest, newest = (day or reached for day in batch.agg(F.min("date"), F.max("date")).first())
         if oldest < reached:
             raise InputError(f"the log is out of date order: {oldest} arrived after {reached}")
@@ -80,6 +94,6 @@ class SettlingStream(ABC):
         concurrently(
             spark,
             lambda: replace_partitions(results, f"{root}/{self.name}", "part", ["open"]),
-            lambda: replace_table(self.pending(rows, frontier), str(after)),
+            lambda: overwrite_table(self.pending(rows, frontier), str(after)),
         )
         (after / _NEWEST_DATE).create(newest.isoformat())

@@ -15,19 +15,13 @@ from waymarts.streaming.job import StreamJob
 def upserts(aggregate: DataFrame, root: str, table: Table, key: Sequence[str]) -> StreamJob:
     """Keep a streaming aggregate in a table, rewriting only the partitions that a batch changes."""
     store = Store(aggregate.sparkSession, root)
-    measures = {"rows": F.count("*")}
-    if table.partition_by is not None:
-        measures["partitions"] = F.collect_set(F.expr(table.partition_date or table.partition_by))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         with short_lived(store.spark):
             # Even a batch that the store already holds must be computed, to save its state.
-            changed, found = materialize_and_measure(batch.select(*table.schema.names), **measures)
-            if found["rows"]:
-                store.apply(
-                    f"batch-{batch_id}",
-                    lambda update: update.upsert(table, changed, key, found.get("partitions")),
-                )
+            rows, found = materialize_and_measure(batch.select(*table.schema.names), n=F.count("*"))
+            if found["n"]:
+                store.apply(f"batch-{batch_id}", lambda update: update.upsert(table, rows, key))
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(upsert)
     return StreamJob(writer, root, lambda: store.read(table))

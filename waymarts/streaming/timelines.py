@@ -13,9 +13,15 @@ from waymarts.operators.events import direct_messages, located_messages
 from waymarts.operators.gazetteer import Gazetteer
 from waymarts.operators.sequences import time_slice
 from waymarts.plans.mobility.tracks import moves
+from waymarts.sources.store import Store, Table
 from waymarts.streaming.settling import SettlingStream
 
 _SIGHTING = ("msg_id", "datetime", "lat", "lon")
+_SETTLED_SIGHTINGS = Table(
+    "sightings",
+    "user_id bigint, msg_id bigint, datetime timestamp_ntz, lat double, lon double",
+    bucket_by="user_id",
+)
 
 
 @dataclass(frozen=True)
@@ -47,6 +53,15 @@ class CityChanges(SettlingStream):
         last = last.select("user_id", *[f"last.{name}" for name in _SIGHTING])
         return rows.where(is_recent).unionByName(last)
 
+    def resume(
+        self, arrived: DataFrame, pending: DataFrame, frontier: Column, dormant: Store, batch: str
+    ) -> DataFrame:
+        """Put the settled sightings away, and fetch only those of users who were seen since."""
+        is_recent = F.col("datetime") >= frontier
+        settled, active = pending.where(~is_recent), arrived.unionByName(pending.where(is_recent))
+        dormant.apply(batch, lambda update: update.upsert(_SETTLED_SIGHTINGS, settled, ["user_id"]))
+        return active.unionByName(dormant.matching(_SETTLED_SIGHTINGS, active))
+
 
 @dataclass(frozen=True)
 class MessageSessions(SettlingStream):
