@@ -44,6 +44,22 @@ def is_known_type() -> Column:
     return F.coalesce(F.col("event_type").isin(*EVENT_TYPES), F.lit(False))
 
 
+def log_fields(log: DataFrame) -> DataFrame:
+    """Every row as it is, with the payload's ids and time as columns and without its body."""
+    return log.select(
+        "date",
+        "event_type",
+        "event.message_from",
+        "event.message_to",
+        "event.message_id",
+        "event.datetime",
+        "event.subscription_channel",
+        "event.subscription_user",
+        "lat",
+        "lon",
+    )
+
+
 def flatten(log: DataFrame) -> DataFrame:
     """One flat row per event of a known type. Repeats stay; an invalid position becomes null."""
     require_columns(log, LOG_FIELDS, "the event log")
@@ -147,6 +163,12 @@ def direct_messages(log: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def reactions(log: DataFrame) -> DataFrame:
+    """``msg_id, lat, lon`` of every received reaction that names a message."""
+    fields = {"msg_id": "event.message_id", "lat": "lat", "lon": "lon"}
+    return _of_type(log, "reaction", fields).where(F.isnotnull("msg_id"))
+
+
 def contact_edges(log: DataFrame) -> DataFrame:
     """The distinct pairs ``user_left < user_right`` with a message in either direction."""
     return direct_messages(log).select(*as_pair("sender_id", "recipient_id")).distinct()

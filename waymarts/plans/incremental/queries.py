@@ -1,4 +1,4 @@
-"""Each query stores a table built from the folder's log, and then applies the folder's delivery."""
+"""Each query stores tables built from the folder's log, and then applies a delivery or an edit."""
 
 from __future__ import annotations
 
@@ -6,12 +6,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waymarts.operators.events import log_fields
 from waymarts.operators.gazetteer import Gazetteer
-from waymarts.plans.incremental import friends, updates
+from waymarts.plans.incremental import erasure, friends, restatement, updates
+from waymarts.plans.parameters import RETENTION_CUTOFF
 from waymarts.plans.tables import Tables
 from waymarts.sources.scratch import new_folder
 from waymarts.sources.store import Store, Table, Update
 
+CITY_EDITS = restatement.CityEdits(
+    removed=["Tarnhollow"],
+    moved={"Ondavale": (-27.8, 153.0)},
+    added=[(41, "Ashenvoy", -33.95, 150.9)],
+)
+
 
 def merge_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Merge a delivery of late, repeated and corrected messages into the geocoded messages."""
@@ -44,6 +52,25 @@ def friend_mart_changes(spark: SparkSession, folder: str) -> DataFrame:
     return friends.friend_mart_changes(log, tables.delivery(), cities)
 
 
+def erase_dormant_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase users who have been silent for four weeks from copies of the log and the positions."""
+    tables, store = Tables(spark, folder), Store(spark, new_folder(spark, "retained"))
+    log, positions = tables.log(), tables.positions()
+    store.apply("initial", lambda update: erasure.load_log_and_positions(update, log, positions))
+    store.apply("erasure", lambda update: erasure.erase_dormant_users(update, RETENTION_CUTOFF))
+    return log_fields(store.read(erasure.LOG))
+
+
+def apply_city_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Restate the stored events and zone mart for edited cities, and tell how zones changed."""
+    tables, store = Tables(spark, folder), Store(spark, new_folder(spark, "restated"))
+    log, cities = tables.open(timezones=True)
+    edited = CITY_EDITS.apply(cities.cities, tables.read("city_timezones"))
+    store.apply("initial", lambda update: restatement.load_geocoded_events(update, log, cities))
+    store.apply("edits", lambda update: restatement.restate(update, edited))
+    return store.read(restatement.ZONE_CHANGES)
+
+
 def _load_and_update(
     tables: Tables,
     table: Table,

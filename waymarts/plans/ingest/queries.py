@@ -31,18 +31,7 @@ def scan_events_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Store the log by date, then read one day from its root without opening the others."""
     root = temporary_path(spark)
     write_log(Tables(spark, folder).log(), root)
-    return read_log(spark, root, first_day=DAY, last_day=DAY).select(
-        "date",
-        "event_type",
-        "event.message_from",
-        "event.message_to",
-        "event.message_id",
-        "event.datetime",
-        "event.subscription_channel",
-        "event.subscription_user",
-        "lat",
-        "lon",
-    )
+    return events.log_fields(read_log(spark, root, first_day=DAY, last_day=DAY))
 
 
 def load_cities_csv(spark: SparkSession, folder: str) -> DataFrame:

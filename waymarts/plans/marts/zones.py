@@ -25,12 +25,13 @@ def zone_mart(events: DataFrame, cities: Gazetteer) -> DataFrame:
 
     An event counts as much as its ``weight`` says, which is negative for a retraction.
     """
+    return weekly_counters(cities.geocode(events))
+
+
+def weekly_counters(events: DataFrame) -> DataFrame:
+    """:func:`zone_mart` of events that have their ``city`` already."""
     counters = [
         F.expr(f"sum(IF(event_type = '{event_type}', weight, 0)) AS {counter}")
         for event_type, counter in COUNTERS.items()
     ]
-    return (
-        cities.geocode(events)
-        .groupBy(week_start().alias("week"), F.col("city").alias("zone_id"))
-        .agg(*counters)
-    )
+    return events.groupBy(week_start().alias("week"), F.col("city").alias("zone_id")).agg(*counters)

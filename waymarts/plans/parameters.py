@@ -12,3 +12,6 @@ DAY = date(2022, 5, 1)
 CONTACT_CUTOFF = date(2022, 4, 25)
 BEHAVIOUR_CUTOFF = date(2022, 5, 8)
 FORECAST_CUTOFF = date(2022, 5, 15)
+
+# Users who have not acted since this day, four weeks before the log ends, are erased.
+RETENTION_CUTOFF = date(2022, 4, 24)

@@ -10,7 +10,7 @@ from waymarts.operators.pairs import PAIR
 from waymarts.plans.marts.friends import recommended_pairs
 from waymarts.plans.marts.users import home_cities, latest_positions
 from waymarts.plans.parameters import CONTACT_CUTOFF
-from waymarts.plans.social import channels, contacts, suggestions
+from waymarts.plans.social import channels, contacts, reactions, suggestions
 from waymarts.plans.tables import Tables
 
 
@@ -109,3 +109,8 @@ def channel_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def approx_co_subscriber_reach(spark: SparkSession, folder: str) -> DataFrame:
     """For each user, about how many others share a channel with them."""
     return channels.co_subscriber_reach(events.channel_members(Tables(spark, folder).log()))
+
+
+def message_reactions(spark: SparkSession, folder: str) -> DataFrame:
+    """How much response each author gets per zone, and how much of it comes from elsewhere."""
+    return reactions.reactions_by_author(*Tables(spark, folder).open())
