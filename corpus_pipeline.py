@@ -17,7 +17,7 @@ from waymarts.llm.secret_scan import SecretScanner
 from waymarts.llm.simhash import SimHash
 from waymarts.llm.tokens import tokenizer_file
 from waymarts.plans.tables import Tables
-from waymarts.sources.scratch import materialize
+from waymarts.sources.scratch import Rolling, materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +56,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = Tables(spark, sf_dir).read("documents")
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    A stage's files are freed once the next has finished. The last result lasts as long as the
+    session, so write it to where it should stay.
+    """
+    docs, results = Tables(spark, sf_dir).read("documents"), Rolling(spark)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with results.step():
+            docs = materialize(stage(spark, docs, sf_dir))
     return docs
