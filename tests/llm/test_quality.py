@@ -71,18 +71,28 @@ def test_the_same_text_is_junk_in_one_source_and_usual_in_another(spark):
         Document(-3, markup(0), "en", "tiny source"),
         Document(-4, markup(0), "de", "tiny source"),
         Document(-5, prose(0).upper(), None, "news"),
-        Document(-6, "\n".join([prose(0, 30), *(f"Menu\n{w}" for w in "ab" * 2), *"x" * 4])),
-        Document(-7, prose(0).replace(" ", "_" * 20, 100), "en", "news"),
+        Document(-6, " ".join(f"{word} {word}" for word in prose(0, 8).split())),
+        Document(-7, prose(0, 1_500).replace(" ", "_" * 20), "en", "news"),
     ]
     judged = QualityRules().judge(table(spark, documents))
     assert {row.doc_id: row.outliers for row in judged.where("NOT kept").collect()} == {
         -1: ["symbols"],
         -3: ["symbols"],
         -5: ["capitals"],
+        -6: ["doubled_words"],
         -7: ["word_length", "non_letters"],
     }
 
 
+def test_a_short_text_is_allowed_more_noise_than_a_long_one(spark):
+    def two_symbols_a_line(lines: int) -> str:
+        return prose(0, 12 * lines).replace(".", " & #")
+
+    documents = [*ordinary(90), *(Document(-n, two_symbols_a_line(n)) for n in (1, 20))]
+    rejected = QualityRules().judge(table(spark, documents)).where("NOT kept")
+    assert bag(rejected.select("doc_id")) == bag([(-20,)])
+
+
 def test_filtering_keeps_whole_rows_however_odd_their_ids(spark):
     junk = [Document(None, markup(1)), Document(1012, markup(2)), Document(5, "Too short.")]
     sound = [*ordinary(90), *(d for d in AWKWARD if len(words_of(d.text)) > 100)]

@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 
 from waymarts.llm import quantile_sketch
 from waymarts.llm.documents import WORD, keyed, row_key, whole_text
-from waymarts.llm.expressions import let
+from waymarts.llm.expressions import constant, let
 from waymarts.operators.skew import lookup
 from waymarts.sources.scratch import materialize
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 PHRASE_WORDS = 5
+# A ratio over fewer words than this is noisy, so the fences widen as its standard error does.
+STEADY_WORDS = 100
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,7 @@ SIGNALS = (
     Signal("word_length", "word_chars / n_words", 0.5, two_sided=True),
     Signal("symbols", "n_symbols / n_words", 0.02),
     Signal("duplicate_lines", "n_dup_lines / n_lines", 0.1),
+    Signal("doubled_words", "n_doubled_words / n_words", 0.025),
     Signal("capitals", "n_capitals / word_chars", 0.03),
     Signal("non_letters", "n_non_letters / word_chars", 0.06),
 )
@@ -71,11 +74,15 @@ class QualityRules:
         measures = materialize(measure(documents))
         fences = materialize(self.fences(self.sketches(measures)))
         fenced = lookup(measures, fences, ["group"], "left")
+        noise = F.sqrt(STEADY_WORDS / F.least("n_words", F.lit(STEADY_WORDS)))
 
         def name_if_outside(signal: Signal) -> Column:
             fence = F.col("fences")[signal.name]
-            inside = F.expr(signal.formula).between(fence["low"], fence["high"])
-            return F.when(~F.col("base_failed") & ~inside, signal.name)
+            value, margin = F.expr(signal.formula), fence["margin"] * noise
+            outside = value > fence["upper"] + margin
+            if signal.two_sided:
+                outside |= value < fence["lower"] - margin
+            return F.when(~F.col("base_failed") & outside, signal.name)
 
         outliers = F.array_compact(F.array(*map(name_if_outside, self.signals)))
         judged = fenced.select("key.doc_id", *measures.columns, outliers.alias("outliers"))
@@ -99,7 +106,7 @@ class QualityRules:
         return quantile_sketch.sketch(signals, ["group", "signal"], "value")
 
     def fences(self, sketches: DataFrame) -> DataFrame:
-        """``group, fences``: a map from each signal to its ``low`` and ``high`` threshold."""
+        """``group, fences``: each signal's ``lower`` and ``upper`` quartile, and a ``margin``."""
         sketches = materialize(sketches.withColumn("language", F.struct("group.lang")))
 
         def quartiles(name: str, *groups: str) -> DataFrame:
@@ -111,15 +118,9 @@ class QualityRules:
         for name, keys in (("of_language", ["language", "signal"]), ("of_corpus", ["signal"])):
             levels = lookup(levels, quartiles(name, *keys), keys)
         usual = levels.withColumn("usual", F.coalesce("own", "of_language", "of_corpus"))
-        lower, upper = F.col("usual.lower"), F.col("usual.upper")
-
-        def fence_if_named(signal: Signal) -> Column:
-            margin = self.tolerance * F.greatest(upper - lower, F.lit(signal.min_spread))
-            low = lower - margin if signal.two_sided else F.lit(0.0)
-            fence = F.struct(low.alias("low"), (upper + margin).alias("high"))
-            return F.when(F.col("signal") == signal.name, fence)
-
-        entry = F.struct("signal", F.coalesce(*map(fence_if_named, self.signals)))
+        floors = constant({s.name: s.min_spread for s in self.signals}, "map<string, double>")
+        spread = F.greatest(F.col("usual.upper") - F.col("usual.lower"), floors[F.col("signal")])
+        entry = F.struct("signal", F.col("usual").withField("margin", self.tolerance * spread))
         return usual.groupBy("group").agg(F.map_from_entries(F.collect_list(entry)).alias("fences"))
 
 
@@ -132,6 +133,7 @@ def measure(documents: DataFrame) -> DataFrame:
     - ``n_symbols`` (one of ``#*$%&|<>``), ``n_capitals`` and ``n_non_letters`` among those;
     - ``n_lines`` that have a word, and ``n_dup_lines``: those that equal an earlier line;
     - ``n_repeat_words``: the words in any five-word phrase that occurs more than once;
+    - ``n_doubled_words``: those that equal the word before them;
     - ``base_failed``.
     """
     group = F.struct(*(F.col(name).cast("string").alias(name) for name in ("lang", "source")))
@@ -149,6 +151,7 @@ def measure(documents: DataFrame) -> DataFrame:
         "n_non_letters": F.regexp_count("text", F.lit(r"[^\p{L}\x20\x09-\x0D\p{M}]")),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+        "n_doubled_words": F.size(F.filter("words", lambda word, i: word == F.get("words", i - 1))),
         "n_repeat_words": _words_in_repeated_phrases(F.col("words")),
     }
     counted = split.select("key", "group", *(n.cast("long").alias(k) for k, n in counts.items()))
