@@ -21,7 +21,7 @@ def by_shard(assignment) -> dict[int, list]:
     return shards
 
 
-@pytest.mark.parametrize("count", [1, 5, 8])
+@pytest.mark.parametrize("count", [1, 8, 150])
 def test_bytes_are_even_although_a_third_of_the_rows_are_one_row(spark, count):
     documents = [*ordinary(800), *[Document(5, prose(5))] * 400]
     shards = by_shard(assign_shards(table(spark, documents), shards=count))

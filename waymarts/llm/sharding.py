@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType, NumericType, TimestampNTZType, Timestamp
 from waymarts.llm.documents import row_key, whole_text, with_rows
 from waymarts.llm.expressions import constant
 from waymarts.llm.offsets import offsets_by_lot, sum_before, with_lots
-from waymarts.sources.scratch import materialize, materialize_and_measure
+from waymarts.sources.scratch import Rolling, materialize_and_measure
 
 DIMENSIONS = ("lang", "source", "n_chars")
 TARGET_BYTES = 1 << 30
@@ -62,17 +62,17 @@ def assign_shards(
         highs=F.array(*map(F.max, values)),
     )
     point = F.array(*map(_coordinate, values, extent["lows"], extent["highs"]))
-    points = stored.withColumns({"point": point, "shard": F.lit(0)})
+    points = stored.withColumns({"point": point, "shard": F.lit(0)}).drop("values")
+    levels = Rolling(documents.sparkSession)
 
     # A node is known by its first shard, and ``leaves`` has the number of shards below it.
     leaves = {0: shards or math.ceil(extent["bytes"] / target_bytes)}
     while leaves := {node: count for node, count in leaves.items() if count > 1}:
-        points = _split(points, leaves, len(dimensions))
+        points = levels.store(_split(points, leaves, len(dimensions)))
         lefts = {node: count // 2 for node, count in leaves.items()}
         leaves = lefts | {node + left: leaves[node] - left for node, left in lefts.items()}
 
-    placed = materialize(points.select("key", "size", "text_crc32", "shard", "lot"))
-    numbered = offsets_by_lot(placed, "shard", F.lit(1), "slot")
+    numbered = offsets_by_lot(points, "shard", F.lit(1), "slot")
     return numbered.select("key", "key.doc_id", "size", "text_crc32", "shard", "slot")
 
 
