@@ -10,15 +10,16 @@ import pytest
 
 from tests.builders import at, frame
 from tests.comparison import assert_same_rows
-from waymarts.operators.sequences import last_known, runs, with_previous
+from waymarts.operators.sequences import SLICE_SECONDS, last_known, runs, with_previous
 
 TRACK = "user_id long, datetime timestamp_ntz, msg_id long, lat double, lon double, city string"
 
 
 def moment(chance: random.Random):
     """A time around the epoch or a clock change, often shared and often on a slice's border."""
-    start = at(chance.choice(["1969-12-31 22:00", "2022-03-13 01:00"]))
-    return start + timedelta(minutes=2.5 * chance.randrange(100), seconds=chance.choice([0, -0.5]))
+    middle = at(chance.choice(["1970-01-01 00:00", "2022-03-13 02:00", "2022-03-13 03:00"]))
+    seconds = SLICE_SECONDS / 4 * chance.randrange(-33, 33) + chance.choice([0, -0.5])
+    return middle + timedelta(seconds=seconds)
 
 
 @pytest.fixture(scope="module")

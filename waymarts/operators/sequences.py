@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from waymarts.functions.clock import epoch_seconds
 
-SLICE_MINUTES = 10
+# This balances the two windows: a user who sends 250,000 messages a second for a year puts a few
+# million rows into each.
+SLICE_SECONDS = 10
 
 
-def time_slice(length_minutes: float = SLICE_MINUTES, time: str = "datetime") -> Column:
+def time_slice(length_minutes: float = SLICE_SECONDS / 60, time: str = "datetime") -> Column:
     """The number of the slice that a time falls in. It never falls as the time rises."""
     return F.floor(epoch_seconds(time) / (60 * length_minutes))
 
