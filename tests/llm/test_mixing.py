@@ -114,6 +114,17 @@ def test_the_mix_repeats_whole_rows_by_named_weights(spark):
     assert words == pytest.approx({None: 360, "books": 0.75 * rest, "copies": rest / 4}, abs=150)
 
 
+def test_every_document_may_be_a_source_of_its_own(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    documents = [Document(i, "word " * (i * i % 97), source=f"site {i:04}") for i in range(2_000)]
+    sizes = {document.source: len(words_of(document.text)) for document in documents}
+    expected = plain_targets(sizes, dict(zip(sizes, itertools.cycle((5, 2, 1)))))
+    plan = Mixture((5, 2, 1), block_words=1).plan(table(spark, documents)).collect()
+    assert {row.source: row.target for row in plan} == pytest.approx(expected)
+    assert sum(row.taken for row in plan) == sum(sizes.values())
+    assert all(abs(row.taken - row.target) < 1 for row in plan)
+
+
 def test_nothing_is_taken_from_no_words(spark):
     assert Mixture((1,)).apply(table(spark, [])).count() == 0
     plan = Mixture((1,)).plan(table(spark, [Document(1, None), Document(2, "")]))

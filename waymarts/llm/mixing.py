@@ -5,8 +5,8 @@ highest quotient ``target / (2 * blocks so far + 1)``, which gives every shard a
 blocks per source and keeps any run of shards close to the target weights. A source fills its
 blocks from its documents in a seeded order, and starts over when it runs out.
 
-Only built-in functions are used. The texts are read once and not shuffled, and a large source is
-summed in slices. Only the table of sources, with one row each, passes through single tasks.
+Only built-in functions are used. A plan reads the texts once and does not shuffle them. A large
+source is summed in slices, and the sources are never gathered, so there may be any number of them.
 """
 
 from __future__ import annotations
@@ -14,12 +14,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymarts.llm.documents import WORD, row_key, whole_text, with_rows
 from waymarts.llm.expressions import constant, count_at_most
-from waymarts.llm.offsets import offsets_by_lot, sum_before, with_lots
+from waymarts.llm.offsets import numbered, offsets_by_lot, with_lots
 from waymarts.operators.skew import lookup
 from waymarts.sources.scratch import materialize, materialize_and_measure
 
@@ -34,8 +34,9 @@ class Mixture:
 
     Every row is a document of its own, even if it or its id is repeated or the id is null. A null
     source is one more source. A null or empty text has size 0 and is never taken. Equal quotients
-    go to the source that comes first. An empty table gives an empty result. The result depends on
-    ``seed``, but not on the order or partitioning of the rows.
+    go to the source that comes first. A long text spans many blocks. An empty table gives an empty
+    result. Which rows are taken depends on ``seed`` and on a hash of all their columns, but not on
+    their order or partitioning.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -84,7 +85,8 @@ class Mixture:
         targets, totals = materialize_and_measure(
             self._targets(sources), words=F.sum("target"), sources=F.count("*")
         )
-        blocks = round((totals["words"] or 0) / self.block_words)
+        # Whole words first, so that the order of a floating-point sum cannot tip the rounding.
+        blocks = round(round(totals["words"] or 0) / self.block_words)
         houses = [blocks * (shard + 1) // self.shards for shard in range(self.shards)]
         votes = targets.selectExpr("place AS party", "target AS votes")
         seats = sainte_lague(votes, houses, totals["sources"], totals["words"] or 0)
@@ -93,28 +95,28 @@ class Mixture:
         return materialize(targets.join(quotas, "place"))
 
     def _targets(self, sources: DataFrame) -> DataFrame:
-        """Raise the words per unit of weight until the budget is met; a full source stops rising.
-
-        Supposing the first ``k`` sources to be full gives a level for the rest. A wrong ``k`` can
-        only lower that level, so the true one is the highest.
-        """
-        in_order = Window.orderBy(F.col("origin.source").asc_nulls_last())
-        weighted = sources.withColumn("place", F.row_number().over(in_order) - 1).withColumns(
-            {"weight": self._weight(), "supply": self.max_epochs * F.col("source_size")}
+        """Share the budget by weight, and again without the full sources, until no more fill up."""
+        placed = numbered(materialize(sources), [F.col("origin.source").asc_nulls_last()], "place")
+        weighted, corpus = materialize_and_measure(
+            placed.withColumn("weight", self._weight()), words=F.sum("source_size")
         )
-        filling = [F.try_divide("supply", "weight").asc_nulls_last(), "place"]
-        everything = Window.partitionBy()
-        rest = Window.orderBy(*filling).rowsBetween(0, Window.unboundedFollowing)
-        budget = self.share * F.sum("source_size").over(everything)
-        left = budget - sum_before(F.col("supply"), [], filling)
-        levels = weighted.withColumn("level", F.try_divide(left, F.sum("weight").over(rest)))
-        level = F.coalesce(F.max("level").over(everything), F.lit(0.0))
-        target = F.least(F.col("supply").cast("double"), level * F.col("weight"))
-        return levels.select("origin", "place", "source_size", target.alias("target"))
+        supply = self.max_epochs * F.col("source_size")
+        level = 0.0
+        while True:
+            is_full = (F.col("weight") > 0) & (supply <= level * F.col("weight"))
+            supplied, open_weight = weighted.agg(
+                F.sum(F.when(is_full, supply).otherwise(0)),
+                F.sum(F.when(~is_full, F.col("weight"))),
+            ).first()
+            raised = (self.share * corpus["words"] - supplied) / open_weight if open_weight else 0.0
+            if raised <= level:
+                return weighted.withColumn("target", F.least(supply, level * F.col("weight")))
+            level = raised
 
     def _weight(self) -> Column:
         if not isinstance(self.weights, Mapping):
-            return constant(list(self.weights), "array<double>")[F.col("place") % len(self.weights)]
+            turn = (F.col("place") % len(self.weights)).cast("int")
+            return constant(list(self.weights), "array<double>")[turn]
         named = {name: weight for name, weight in self.weights.items() if name is not None}
         source = F.col("origin.source")
         listed = F.try_element_at(constant(named, "map<string, double>"), source)
@@ -164,9 +166,9 @@ def sainte_lague(votes: DataFrame, houses: Sequence[int], parties: int, total: f
         .withColumn("sure", sure)
         .withColumn("seat", F.explode(F.sequence(F.col("sure") + 1, beyond_reach)))
     )
-    house = Window.partitionBy("house")
     quotient = F.col("votes") / (2 * F.col("seat") - 1)
-    vacant = F.col("size") - F.sum(F.expr("IF(seat = sure + 1, sure, 0)")).over(house)
-    won = F.row_number().over(house.orderBy(quotient.desc(), "party", "seat")) <= vacant
-    by_party = contested.withColumn("won", won).groupBy("house", "party")
-    return by_party.agg(F.expr("min(sure) + count_if(won) AS seats"))
+    ranked = numbered(contested, ["house", quotient.desc(), "party", "seat"], "rank")
+    first_loser = F.expr("min(rank) + min(size) - sum(IF(seat = sure + 1, sure, 0)) AS first_loser")
+    judged = lookup(ranked, ranked.groupBy("house").agg(first_loser), ["house"])
+    seats = F.expr("min(sure) + count_if(rank < first_loser) AS seats")
+    return judged.groupBy("house", "party").agg(seats)

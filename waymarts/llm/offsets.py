@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymarts.operators.skew import count_up, task_count
+from waymarts.sources.scratch import materialize
 
 _SLICES_PER_TASK = 4
 
@@ -24,6 +25,16 @@ def sum_before(weight: Column, groups: Sequence[str], order: Sequence[str | Colu
     return F.coalesce(F.sum(weight).over(earlier), F.lit(0))
 
 
+def numbered(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+    """Add ``name``: each row's place from 0 in an ``order`` without ties, by a distributed sort."""
+    serials = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    stored = materialize(rows.sort(*order).withColumns(serials))
+    parts = stored.groupBy("part").agg(F.count("*").alias("rows"), F.min("serial").alias("first"))
+    shift = (sum_before(F.col("rows"), [], ["part"]) - F.col("first")).alias("shift")
+    shifted = stored.join(parts.select("part", shift), "part")
+    return shifted.select(*rows.columns, (F.col("serial") + F.col("shift")).alias(name))
+
+
 def offsets_by_lot(rows: DataFrame, group: str, weight: Column, name: str) -> DataFrame:
     """Add ``name``: the ``weight`` of the rows of the same ``group`` that have a lower ``lot``.
 
