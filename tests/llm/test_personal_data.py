@@ -111,6 +111,10 @@ def test_redaction_changes_only_personal_data(spark, model):
     assert not re.search("Exchange|Python|UDF", plan_of(redacted))
 
 
+def test_a_model_can_be_stored(model):
+    assert PersonalDataModel.from_json(model.to_json()) == model
+
+
 def test_thresholds_minimise_the_cost_of_each_kind(spark):
     rows = [("a", True, 4.0), ("a", False, 3.0), ("a", True, 2.0), ("a", False, 1.0)]
     rows += [("never", False, 5.0), ("always", True, -1.0)]

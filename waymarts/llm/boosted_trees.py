@@ -53,6 +53,18 @@ class BoostedTrees:
         outlines = [iter(tree.toDebugString.splitlines()[1:]) for tree in model.trees]
         return cls(tuple(map(_read_tree, outlines, model.treeWeights)))
 
+    @classmethod
+    def from_dict(cls, stored: dict) -> BoostedTrees:
+        """The inverse of ``dataclasses.asdict``."""
+
+        def node(fields: dict | float) -> Split | float:
+            if not isinstance(fields, dict):
+                return float(fields)
+            test = int(fields["feature"]), float(fields["threshold"])
+            return Split(*test, node(fields["at_most"]), node(fields["above"]))
+
+        return cls(tuple(map(node, stored["trees"])))
+
     def sql(self, features: str) -> str:
         """The score as a SQL expression over the array that ``features`` names."""
 

@@ -40,7 +40,8 @@ def compare_versions(
     of them. That field holds the version's ``text``, its ``fingerprint`` and its :func:`changes`.
 
     Every row gets its own result, whether or not it or its id is repeated or the id is null, and
-    an empty table gives none. A null text counts as empty. Other columns are ignored.
+    an empty table gives none. A null text counts as empty, and two empty texts are fully alike.
+    A long text has a fingerprint of the usual size. Other columns are ignored.
     """
 
     def compared(version: str) -> Column:

@@ -11,8 +11,9 @@ Detection is built-in expressions over single rows, trees included, so there is
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -176,6 +177,16 @@ class PersonalDataModel:
         )
         return cls(fitted, calibrate(scored, miss_cost))
 
+    @classmethod
+    def from_json(cls, text: str) -> PersonalDataModel:
+        """A model that :meth:`to_json` has stored."""
+        stored = json.loads(text)
+        return cls(BoostedTrees.from_dict(stored["trees"]), stored["thresholds"])
+
+    def to_json(self) -> str:
+        """The trees and thresholds as text, so that one fit can serve many jobs."""
+        return json.dumps(asdict(self))
+
     def find(self, documents: DataFrame) -> DataFrame:
         """``doc_id, base_spans, spans``: those of the strict rules, and those plus the selected.
 

@@ -62,7 +62,8 @@ class QualityRules:
 
     Every row gets its own verdict, whether or not its id is null or repeated, and repeated rows all
     count in the sketches. A null language or source is one more group. A null or empty text has no
-    words and fails. A value exactly on a fence passes. An empty table gives an empty result.
+    words and fails, and a long one is measured in full. A value exactly on a fence passes. An empty
+    table gives an empty result. Other columns play no part in a verdict.
     """
 
     signals: Sequence[Signal] = SIGNALS

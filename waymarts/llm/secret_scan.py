@@ -91,7 +91,8 @@ class SecretScanner:
     """The format rules, plus an entropy scan of ``classes`` that ``allow_list`` can suppress.
 
     Every row is scanned by itself and in full, so null and repeated ids and repeated rows each get
-    their own result, and an empty table gives none. A null or empty text has no spans.
+    their own result, and an empty table gives none. A null or empty text has no spans. An entropy
+    that equals its threshold counts, and spans with one start are ordered as in :data:`KINDS`.
     """
 
     classes: Sequence[CharacterClass] = (HEXADECIMAL, BASE32, BASE64)

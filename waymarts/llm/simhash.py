@@ -41,9 +41,10 @@ class SimHash:
 
     ``max_bucket`` bounds the work and memory of a task and has no effect on the result.
 
-    A null or empty text has the fingerprint zero, which links like any other, and so does a bit
-    whose votes tie. Every row is a document of its own, even if it or its id is repeated or the id
-    is null. An empty table gives an empty result. Other columns play no part in the links.
+    Every shingle of a text votes, however long it is, and a bit whose votes tie is 0. A null or
+    empty text has the fingerprint zero, which links like any other. Every row is a document of its
+    own, even if it or its id is repeated or the id is null. An empty table gives an empty result.
+    Other columns play no part in the links.
     """
 
     shingle_words: int = 3
