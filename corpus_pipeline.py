@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``: the session, all that the stage before it kept, and the
-folder of input tables. All but the last return the columns that they were given. What each does
-with nulls, repeats and other odd rows is stated by the operator that it calls.
+folder of input tables. All but the last return the columns that they were given, whatever their
+names. Every stage reads texts of any length in full, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -21,27 +21,46 @@ from waymarts.sources.scratch import Rolling, materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the base rules and the fences of their language and source."""
+    """Keep the documents that pass the base rules and the fences of their language and source.
+
+    Null and empty texts go. A null language or source is a group of its own, a value on a fence
+    stays, and repeated rows and null ids are judged like any other.
+    """
     return QualityRules().filter(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null and empty texts form one group, and so do repeated rows. A null id loses to any other, and
+    equal ids go by a hash of the row.
+    """
     return SimHash(shingle_words=3, max_distance=2).deduplicate(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a marker in place of each credential."""
+    """Keep every document, with a marker in place of each credential and ``n_chars`` to match.
+
+    Overlapping findings get one marker. Nulls, empty texts and repeated rows pass unchanged.
+    """
     return SecretScanner().redact(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents so that each source has its share of the words."""
+    """Repeat or leave out whole documents so that each source has its share of the words.
+
+    Null and empty texts go. A null source comes last, and equal quotients go to the earlier source.
+    Repeated rows and null ids are documents of their own. A repeat keeps its document's id.
+    """
     return MIXTURE.apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of sequences of 2,048 ids, in which every repeat of a document is packed."""
+    """The pieces of sequences of 2,048 ids, in which every repeat of a document is packed.
+
+    ``occurrence`` tells repeats and null ids apart. A null or empty text is just the end id, equal
+    scores go by the shard's order, and other columns are dropped.
+    """
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
