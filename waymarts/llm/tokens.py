@@ -8,18 +8,18 @@ from __future__ import annotations
 
 import os
 import string
-from array import array
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# A task forgets the pieces that it knows once they take about this much memory.
-MAX_MEMO_BYTES = 192 << 20
+# A task starts its memo of encoded pieces afresh once that takes this much memory.
+MAX_MEMO_BYTES = 64 << 20
 
-_MEMO_ENTRY_BYTES = 130
+_MEMO_SLOTS = 1 << 22
 _PIECES_ENCODED_AT_ONCE = 512
 
 _UNSAFE, _SPACE, _OTHER, _LETTER, _PUNCTUATION = range(5)
@@ -46,8 +46,7 @@ class Encoder:
         narrow = max(self._tokenizer.get_vocab_size() - 1, end_id) < 2**16
         self.dtype = np.dtype("<u2" if narrow else "<u4")
         self._end = np.array([end_id], self.dtype)
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._memo = _Memo(self.dtype)
         self._classes = self._byte_classes()
         whole = self._tokenizer.encode(_TRIAL_TEXT, add_special_tokens=False).ids
         if self.encode([_TRIAL_TEXT.encode()])[0].tolist() != [*whole, end_id]:
@@ -62,10 +61,9 @@ class Encoder:
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         pieces = pieces.dictionary_encode()
 
-        encoded = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False))
-        _, offsets, data = pa.array(encoded, pa.large_binary()).take(pieces.indices).buffers()
-        ids = np.frombuffer(data, self.dtype)
-        bounds = np.frombuffer(offsets, np.int64)[cuts.searchsorted(text_bounds)] // ids.itemsize
+        encoded = self._memo.ids_of(pieces.dictionary, self._tokenize).take(pieces.indices)
+        ids = encoded.values.to_numpy()
+        bounds = encoded.offsets.to_numpy()[cuts.searchsorted(text_bounds)]
         return [np.concatenate([ids[a:b], self._end]) for a, b in zip(bounds, bounds[1:])]
 
     def _cuts(self, joined: bytes, text_bounds: np.ndarray) -> np.ndarray:
@@ -79,20 +77,15 @@ class Encoder:
         cut[text_bounds] = True
         return np.flatnonzero(cut)
 
-    def _ids_of(self, pieces: Sequence[bytes]) -> list[bytes]:
-        if self._memo_bytes > MAX_MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        known = list(map(self._memo.get, pieces))
-        missing = [i for i, ids in enumerate(known) if ids is None]
-        for start in range(0, len(missing), _PIECES_ENCODED_AT_ONCE):
-            some = missing[start : start + _PIECES_ENCODED_AT_ONCE]
-            encodings = self._tokenizer.encode_batch_fast(
-                [pieces[i].decode(errors="replace") for i in some], add_special_tokens=False
-            )
-            for i, encoding in zip(some, encodings):
-                known[i] = self._memo[pieces[i]] = array(self.dtype.char, encoding.ids).tobytes()
-                self._memo_bytes += _MEMO_ENTRY_BYTES + len(pieces[i]) + len(known[i])
-        return known
+    def _tokenize(self, pieces: Sequence[bytes]) -> pa.LargeListArray:
+        ids, bounds = [], [0]
+        for start in range(0, len(pieces), _PIECES_ENCODED_AT_ONCE):
+            some = pieces[start : start + _PIECES_ENCODED_AT_ONCE]
+            texts = [piece.decode(errors="replace") for piece in some]
+            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+                ids += encoding.ids
+                bounds.append(len(ids))
+        return pa.LargeListArray.from_arrays(bounds, np.array(ids, self.dtype))
 
     def _byte_classes(self) -> bytes:
         """Special tokens are matched before the text is split, so no cut may touch one."""
@@ -109,3 +102,31 @@ class Encoder:
             for byte in members:
                 classes[byte] = kind
         return bytes(classes)
+
+
+class _Memo:
+    """The ids of the pieces seen so far. In Arrow arrays they take a fourth of a dict's memory.
+
+    A piece's hash picks a slot, which names the one row that may hold the piece.
+    """
+
+    def __init__(self, dtype: np.dtype):
+        self._ids_type = pa.large_list(pa.from_numpy_dtype(dtype))
+        self._forget()
+
+    def ids_of(self, pieces: pa.Array, tokenize: Callable[[Sequence[bytes]], pa.Array]) -> pa.Array:
+        """The ids of each piece. Those that are not known yet are encoded and remembered."""
+        if self._pieces.nbytes + self._ids.nbytes > MAX_MEMO_BYTES:
+            self._forget()
+        values = pieces.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(hash, values), np.int64) % _MEMO_SLOTS
+        rows = self._rows[slots]
+        new = pc.indices_nonzero(pc.not_equal(self._pieces.take(rows), pieces)).to_numpy()
+        rows[new] = self._rows[slots[new]] = len(self._pieces) + np.arange(len(new))
+        self._pieces = pa.concat_arrays([self._pieces, pieces.take(new)])
+        self._ids = pa.concat_arrays([self._ids, tokenize(values[new])])
+        return self._ids.take(rows)
+
+    def _forget(self) -> None:
+        self._rows = np.zeros(_MEMO_SLOTS, np.int32)
+        self._pieces, self._ids = pa.array([b""], pa.large_binary()), pa.array([[]], self._ids_type)
