@@ -12,8 +12,10 @@ from waymarts.llm import tokens
 from waymarts.llm.tokens import Encoder, tokenizer_file
 
 PARTS = [
-    *"   \n\n\t\r\x0b\x1c\x85\xa0   　",
-    *"abZ07.,!<|>=_'éΣİ😀日̸́—",
+    *"   \n\n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000",
+    *"abZ07.,!<|>=_'éΣİ😀日—",
+    # Characters that Unicode normalisation joins, splits or reorders.
+    *"\u0301\u0338\u0323\u0344\u0958\u1100\u1161\u212b",
     *["'s", "'re", "the", "<|endoftext|>", "<|startoftext|>", "\n\n", "..."],
 ]
 

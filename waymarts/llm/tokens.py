@@ -6,6 +6,8 @@ task. The ids are those that the tokenizer gives for the whole text.
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import os
 import string
 from collections.abc import Callable, Sequence
@@ -20,7 +22,7 @@ from tokenizers import Tokenizer
 MAX_MEMO_BYTES = 64 << 20
 
 _MEMO_SLOTS = 1 << 22
-_PIECES_ENCODED_AT_ONCE = 512
+_PIECES_ENCODED_AT_ONCE = 128
 
 _UNSAFE, _SPACE, _OTHER, _LETTER, _PUNCTUATION = range(5)
 # The first UTF-8 bytes of the white space characters beyond ASCII.
@@ -78,15 +80,28 @@ class Encoder:
         return np.flatnonzero(cut)
 
     def _tokenize(self, pieces: Sequence[bytes]) -> pa.LargeListArray:
+        """A call costs more than a word, so pieces are encoded in runs and parted by offset."""
         ids, bounds = [], [0]
-        for start in range(0, len(pieces), _PIECES_ENCODED_AT_ONCE):
-            some = pieces[start : start + _PIECES_ENCODED_AT_ONCE]
-            texts = [piece.decode(errors="replace") for piece in some]
-            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                ids += encoding.ids
-                bounds.append(len(ids))
+        for run in self._runs(pieces):
+            encoding = self._tokenizer.encode("".join(run), add_special_tokens=False)
+            offsets = encoding.offsets if len(run) > 1 else []
+            for end in itertools.accumulate(map(len, run[:-1])):
+                bounds.append(len(ids) + bisect.bisect_left(offsets, (end,)))
+            ids += encoding.ids
+            bounds.append(len(ids))
         return pa.LargeListArray.from_arrays(bounds, np.array(ids, self.dtype))
 
+    def _runs(self, pieces: Sequence[bytes]) -> list[list[str]]:
+        """A piece may follow another if a text would be cut there whatever came before."""
+        runs: list[list[str]] = []
+        for piece in pieces:
+            opening = piece[:2].translate(self._classes)
+            may_follow = len(opening) == 2 and opening[0] == _SPACE and opening[1] >= _OTHER
+            if not (may_follow and runs and len(runs[-1]) < _PIECES_ENCODED_AT_ONCE):
+                runs.append([])
+            runs[-1].append(piece.decode(errors="replace"))
+        return runs
+
     def _byte_classes(self) -> bytes:
         """Special tokens are matched before the text is split, so no cut may touch one."""
         special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
