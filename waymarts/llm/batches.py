@@ -6,14 +6,25 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 # A task works on about this much text at a time, which bounds its memory.
 CHUNK_BYTES = 4 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_CONVERTED_AT_ONCE = 256
 _ROW_OVERHEAD_BYTES = 256
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send a chunk at a time to Python, unless the session has its own limit.
+
+    Each task holds several copies of a batch outside the heap, and by default one may have 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """The rows as dictionaries, converted a few at a time."""
     for batch in batches:

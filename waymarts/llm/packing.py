@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from waymarts.llm.batches import CHUNK_BYTES, batch_of, text_chunks
+from waymarts.llm.batches import CHUNK_BYTES, batch_of, text_chunks, use_small_batches
 from waymarts.llm.bm25 import CorpusStatistics, InvertedIndex, TermCounts
 from waymarts.llm.documents import doc_id, whole_text
 from waymarts.llm.tokens import Encoder
@@ -59,6 +59,7 @@ def pack_documents(
     """
     if min(window, shard_bytes, task_bytes) < 1:
         raise ValueError("window, shard_bytes and task_bytes must be positive")
+    use_small_batches(documents.sparkSession)
     context = documents.sparkSession.sparkContext
     texts = documents.select(doc_id(), whole_text().cast("binary").alias("text"))
     corpus = context.broadcast(CorpusStatistics.gather(texts))

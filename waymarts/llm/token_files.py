@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from waymarts.llm import storage
-from waymarts.llm.batches import CHUNK_BYTES, batch_of, rows_of, text_chunks
+from waymarts.llm.batches import CHUNK_BYTES, batch_of, rows_of, text_chunks, use_small_batches
 from waymarts.llm.documents import doc_id, whole_text
 from waymarts.llm.offsets import sum_before
 from waymarts.llm.tokens import Encoder
@@ -73,6 +73,7 @@ def write_token_files(
     """
     spark = documents.sparkSession
     root = storage.unused_folder(spark, folder)
+    use_small_batches(spark)
     texts = documents.select(doc_id(), whole_text().cast("binary").alias("text"))
     is_short = F.length("text") <= SHORT_TEXT_BYTES
     size, short = texts.agg(F.sum(F.length("text")), F.count_if(is_short)).first()

@@ -140,6 +140,8 @@ class _Memo:
         rows[new] = self._rows[slots[new]] = len(self._pieces) + np.arange(len(new))
         self._pieces = pa.concat_arrays([self._pieces, pieces.take(new)])
         self._ids = pa.concat_arrays([self._ids, tokenize(values[new])])
+        # The allocator would otherwise keep every outgrown copy of the memo.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(rows)
 
     def _forget(self) -> None:
