@@ -6,8 +6,10 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from waymarts.catalog import all_queries
 from waymarts.operators import events, sampling
 from waymarts.operators.skew import lookup
 from waymarts.plans.ingest.geocoding import assign_to_allowed, geocode_events
@@ -18,6 +20,7 @@ from waymarts.plans.mobility.tracks import city_flows
 from waymarts.plans.parameters import AS_OF
 from waymarts.plans.tables import Tables
 from waymarts.sources.events import read_log, write_log
+from waymarts.sources.scratch import materialize
 
 BUILDERS = {
     "user_mart": lambda log, cities: user_mart(events.weighted_messages(log), cities),
@@ -30,6 +33,24 @@ BUILDERS = {
     "flows": lambda log, cities: city_flows(events.track_messages(log), cities),
 }
 
+# Each scan reads only its own event type and fields. Messages without an id have their own scan
+# where they must stay separate rows, since they then need no shuffle.
+LOG_SCANS = {
+    "user_mart": 1,
+    "current_city": 1,
+    "zone_mart": 2,
+    "friend_mart": 3,
+    "friend_mart_stored_positions": 2,
+    "refresh_marts": 4,
+    "clean_messages": 2,
+    "geocode_events": 3,
+    "subscription_edges": 1,
+    "contact_edges": 1,
+    "nearby_users": 1,
+    "co_subscribers": 2,
+    "approx_distance_quantiles": 1,
+}
+
 
 @pytest.fixture(scope="module")
 def sample(spark, data_dir):
@@ -60,6 +81,20 @@ def test_plans_use_equi_joins_and_code_that_the_jvm_optimises(sample, explain, s
     assert 0 < max(map(int, method_sizes)) < 8000
 
 
+@pytest.mark.parametrize("name", LOG_SCANS)
+def test_how_often_a_query_scans_the_log(spark, data_dir, settings, monkeypatch, name):
+    settings({"spark.sql.maxMetadataStringLength": 2000})
+    computed, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        computed.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    materialize(all_queries()[name](spark, str(data_dir / "sf0.001")))
+    assert "".join(computed).count("geo_events.parquet") == LOG_SCANS[name]
+
+
 def test_geocoding_does_not_shuffle(sample, explain):
     log, cities = sample
     assert "hashpartitioning" not in explain(cities.geocode(events.located_messages(log)))
