@@ -10,9 +10,11 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waymarts.llm.expressions import scan
+
 # The ratio between the centres of neighbouring buckets.
 GROWTH = 1.01
 # Values are measured from this far below zero, which gives zero a bucket like any other value.
@@ -32,11 +34,12 @@ def merge(sketches: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, groups: Sequence[str], ranks: Mapping[str, float]) -> DataFrame:
     """``<groups>, count`` and one column for each of the named ``ranks``, which run from 0 to 1."""
-    group = Window.partitionBy(*groups)
-    share = F.sum("count").over(group.orderBy("bucket")) / F.sum("count").over(group)
-    centre = ORIGIN * F.expm1(F.col("bucket") * math.log(GROWTH))
-    reached = [
-        F.min(F.when(F.col("share") >= rank, centre)).alias(name) for name, rank in ranks.items()
-    ]
-    ranked = merge(sketches, groups).withColumn("share", share)
-    return ranked.groupBy(*groups).agg(F.sum("count").alias("count"), *reached)
+    in_order = F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("buckets")
+    whole = merge(sketches, groups).groupBy(*groups).agg(F.sum("count").alias("count"), in_order)
+
+    def quantile(rank: float) -> Column:
+        passed = F.size(F.filter("running", lambda so_far: so_far / F.col("count") < rank))
+        return ORIGIN * F.expm1(F.col("buckets")[passed]["bucket"] * math.log(GROWTH))
+
+    summed = whole.withColumn("running", scan(F.col("buckets.count"), lambda a, b: a + b))
+    return summed.select(*groups, "count", *(quantile(r).alias(name) for name, r in ranks.items()))
