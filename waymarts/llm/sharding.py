@@ -16,7 +16,7 @@ from pyspark.sql.types import DateType, NumericType, TimestampNTZType, Timestamp
 
 from waymarts.llm.documents import row_key, whole_text, with_rows
 from waymarts.llm.expressions import constant
-from waymarts.llm.offsets import offsets_by_lot, sum_before, with_lots
+from waymarts.llm.offsets import offsets_by_lot, with_lots
 from waymarts.sources.scratch import Rolling, materialize_and_measure
 
 DIMENSIONS = ("lang", "source", "n_chars")
@@ -137,10 +137,10 @@ def _weighted_cuts(points: DataFrame, searches: dict[int, tuple[int, int, int]])
             .groupBy("shard", F.expr(f"(along - low) DIV ((high - low) DIV {_HISTOGRAM_BINS} + 1)"))
             .agg(*map(F.expr, ("min(along) AS low", "max(along) AS high", "sum(size) AS size")))
         )
-        within = (wanted - sum_before(F.col("size"), ["shard"], ["low"])).alias("within")
-        bins = histogram.select("shard", "low", "high", "size", within)
+        bins = F.sort_array(F.collect_list(F.struct("low", "high", "size")))
+        reached = histogram.groupBy("shard").agg(_bin_of_byte(bins, wanted).alias("bin"))
         searches = {}
-        for found in bins.where("within >= 0 AND within < size").collect():
+        for found in reached.select("shard", "bin.*").collect():
             if found.low < found.high:
                 searches[found.shard] = (found.low, found.high, found.within)
             else:
@@ -148,6 +148,17 @@ def _weighted_cuts(points: DataFrame, searches: dict[int, tuple[int, int, int]])
     return cuts
 
 
+def _bin_of_byte(bins: Column, wanted: Column) -> Column:
+    """The one of the sorted ``bins`` that holds a byte, with that byte's place ``within`` it."""
+
+    def advance(last: Column, following: Column) -> Column:
+        beyond = last["within"] - last["size"]
+        return F.when(beyond >= 0, following.withField("within", beyond)).otherwise(last)
+
+    before_all = F.expr("struct(0L AS low, 0L AS high, 0L AS size)").withField("within", wanted)
+    return F.aggregate(bins, before_all, advance)
+
+
 def _of_node(values: dict[int, int]) -> Column:
     """The value for each row's node, or null. The table has at most one entry per shard."""
     table = [values.get(node) for node in range(max(values, default=0) + 1)]
