@@ -99,5 +99,6 @@ def test_a_huge_group_of_copies_is_dealt_out_to_many_tasks(spark):
     assert len(per_task) >= 4 and max(per_task.values()) < 1.3 * min(per_task.values())
 
 
-def test_an_empty_table_has_no_pieces(spark):
-    assert pack_documents(table(spark, []), TOKENIZER, end_id=1).count() == 0
+@pytest.mark.parametrize("texts", [[], [None, "", "..."]], ids=["no rows", "no words"])
+def test_nothing_to_index(spark, texts):
+    assert pack_documents(texts_table(spark, texts), TOKENIZER, end_id=1).count() == len(texts)

@@ -88,7 +88,7 @@ def test_nearly_all_random_keys_are_found(spark, characters):
 
 
 def test_a_window_finds_a_key_that_padding_would_hide(spark):
-    padded = "A" * 300 + RANDOM_KEY + "0" * 300
+    padded = "A" * 100_000 + RANDOM_KEY + "0" * 300
     assert scanned(spark, [padded, "Aa1" * 200]) == [[padded], []]
 
 

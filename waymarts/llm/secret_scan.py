@@ -143,25 +143,26 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
         F.lit(None).cast("double").alias("least_mass"),
     )
 
+    def recounted(counts: Column, symbol: Column, change: int) -> Column:
+        before, after = F.slice(counts, 1, symbol), F.slice(counts, symbol + 2, len(alphabet))
+        return F.concat(before, F.array(counts[symbol] + change), after)
+
     def least_mass(symbols: Column) -> Column:
         def slide(state: Column, position: Column) -> Column:
             entering, leaving = symbols[position], F.get(symbols, position - window)
-            counts = state["counts"]
-
-            def without_leaving(count: Column, symbol: Column) -> Column:
-                return count - symbol.eqNullSafe(leaving).cast("int")
-
-            def recount(count: Column, symbol: Column) -> Column:
-                return without_leaving(count, symbol) + (symbol == entering).cast("int")
-
-            lost = F.coalesce(gains[counts[leaving] - 1], F.lit(0.0))
-            mass = state["mass"] - lost + gains[without_leaving(counts[entering], entering)]
-            least = F.when(position >= window - 1, F.least(state["least_mass"], mass))
-            return F.struct(
-                F.transform(counts, recount).alias("counts"),
-                mass.alias("mass"),
-                least.alias("least_mass"),
-            )
+
+            def enter(counts: Column) -> Column:
+                lost = F.coalesce(gains[counts[leaving]], F.lit(0.0))
+                mass = state["mass"] - lost + gains[counts[entering]]
+                least = F.when(position >= window - 1, F.least(state["least_mass"], mass))
+                return F.struct(
+                    recounted(counts, entering, 1).alias("counts"),
+                    mass.alias("mass"),
+                    least.alias("least_mass"),
+                )
+
+            after_leaving = F.when(position >= window, recounted(state["counts"], leaving, -1))
+            return let(after_leaving.otherwise(state["counts"]), enter)
 
         positions = F.transform(symbols, lambda _, position: position)
         return F.aggregate(positions, empty, slide)["least_mass"]
