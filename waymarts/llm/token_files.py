@@ -23,7 +23,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -71,15 +71,15 @@ def write_token_files(
     Every row is stored, also a repeated one. Null ids come first, and rows with the same id are
     ordered by a hash of their text. Other columns are ignored. No rows give an empty dataset.
     """
+    if min(training_documents, file_text_bytes) < 1:
+        raise ValueError("training_documents and file_text_bytes must be positive")
     spark = documents.sparkSession
     root = storage.unused_folder(spark, folder)
     use_small_batches(spark)
     texts = documents.select(doc_id(), whole_text().cast("binary").alias("text"))
-    is_short = F.length("text") <= SHORT_TEXT_BYTES
-    size, short = texts.agg(F.sum(F.length("text")), F.count_if(is_short)).first()
+    sample, size = _sample_and_size(texts, training_documents)
 
     definition = Path(tokenizer).read_text(encoding="utf-8")
-    sample = _sample(texts.where(is_short), short, training_documents)
     dictionary = _train(Encoder(definition, end_id).encode(sample), level)
     with storage.create(f"{root}/dictionary.zdict") as file:
         file.write(dictionary)
@@ -89,8 +89,8 @@ def write_token_files(
         definition, dictionary = shared.value
         return _write_file(batches, root, Encoder(definition, end_id), dictionary, level)
 
-    busy_cores = min(spark.sparkContext.defaultParallelism, (size or 0) // CHUNK_BYTES)
-    files = max(math.ceil((size or 0) / file_text_bytes), busy_cores, 1)
+    busy_cores = min(spark.sparkContext.defaultParallelism, size // CHUNK_BYTES)
+    files = max(math.ceil(size / file_text_bytes), busy_cores, 1)
     order = [F.col("doc_id"), F.xxhash64("text")]
     in_order = texts.repartitionByRange(files, *order).sortWithinPartitions(*order)
     entries = materialize(in_order.mapInArrow(write, from_arrow_schema(_ENTRIES)))
@@ -116,9 +116,14 @@ def read_token_files(spark: SparkSession, folder: str, where: Column | str = "tr
     return wanted.mapInArrow(read, from_arrow_schema(_DOCUMENTS))
 
 
-def _sample(texts: DataFrame, available: int, wanted: int) -> list[bytes]:
-    lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(available, 1)))
-    return [row.text for row in texts.where(lot < wanted).sort(lot, "text").take(wanted)]
+def _sample_and_size(texts: DataFrame, wanted: int) -> tuple[list[bytes], int]:
+    """The short ones of about ``wanted`` texts, and the bytes of all texts, from one scan."""
+    lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(texts.count(), 1)))
+    scan = Observation()
+    observed = texts.observe(scan, F.sum(F.length("text")).alias("size"))
+    chosen = observed.where((lot < wanted) & (F.length("text") <= SHORT_TEXT_BYTES))
+    sample = [row.text for row in chosen.sort(lot, "text").take(wanted)]
+    return sample, scan.get["size"] or 0
 
 
 def _train(documents: list[np.ndarray], level: int) -> bytes:
