@@ -92,11 +92,14 @@ class UserSets:
             "least(size_left, size_right,"
             " (size_left + size_right - bit_count(mask_left ^ mask_right)) DIV 2)"
         )
+        smaller_first = F.expr(
+            "size_left < size_right OR size_left = size_right AND user_left < user_right"
+        )
         candidates = tiled_join(
             suffixed(rare.where("in_short_prefix").drop("in_short_prefix"), "left", ["item"]),
             suffixed(rare.drop("in_short_prefix"), "right", ["item"]),
             ["item"],
-            F.expr("(size_left, user_left) < (size_right, user_right)") & enough(most_shared),
+            smaller_first & enough(most_shared),
         )
         sizes = ["size_left", "size_right"]
         counted = self._count_shared(candidates.drop("item").distinct(), [*PAIR, *sizes])

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymarts.sources.scratch import materialize
+from waymarts.sources.scratch import materialize_and_measure
 
 # A key is cut into tiles of about this many rows from each side.
 TILE_SIDE = 1_000
@@ -72,7 +72,12 @@ def tiled_join(
         F.expr(f"1 + {stride} * count_if(_left) AS _lefts"),
         F.expr(f"1 + {stride} * count_if(NOT _left) AS _rights"),
     )
-    hot = materialize(counts.where(f"double(_lefts) * _rights > {tile_side**2}"))
+    hot, found = materialize_and_measure(
+        counts.where(f"double(_lefts) * _rights > {tile_side**2}"), keys=F.count("*")
+    )
+    if not found["keys"]:
+        left, right = (side.repartition(tasks, *keys) for side in (left, right))
+        return left.join(right.hint("merge"), list(keys)).where(condition)
 
     def strips(side: str) -> str:
         return f"int(least(ceil(coalesce({side}, 1) / {tile_side}), {tasks}))"
