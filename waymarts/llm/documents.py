@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+KEY_TYPE = "struct<doc_id long, digest long>"
 
 
 def doc_id() -> Column:
@@ -29,7 +30,8 @@ def row_key() -> Column:
     Only rows that are equal in every column share a key.
     """
     other_columns = F.to_json(F.struct("*").dropFields("text"))
-    return F.struct(doc_id(), F.xxhash64("text", other_columns).alias("digest")).alias("key")
+    # This is the type that a stored key comes back with. A cast in a join would cost a shuffle.
+    return F.struct(doc_id(), F.xxhash64("text", other_columns)).cast(KEY_TYPE).alias("key")
 
 
 def keyed(documents: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymarts.llm.batches import concatenated_ranges
-from waymarts.llm.documents import row_key, whole_text, with_rows
+from waymarts.llm.documents import KEY_TYPE, row_key, whole_text, with_rows
 from waymarts.llm.expressions import constant
 from waymarts.operators.components import connected_components, lowest_reachable
 from waymarts.operators.skew import lookup
@@ -79,7 +79,7 @@ class SimHash:
         texts = documents.select(row_key(), whole_text().cast("binary").alias("text"))
         return texts.mapInArrow(
             partial(_fingerprint_batches, shingle_words=self.shingle_words),
-            "key struct<doc_id long, digest long>, fingerprint long",
+            f"key {KEY_TYPE}, fingerprint long",
         )
 
     def links(self, distinct: DataFrame) -> DataFrame:
