@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,12 +82,13 @@ class CorpusStatistics:
         partial = texts.select("text").mapInArrow(_count_terms, schema)
         summed = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in _TOTALS))
         table = summed.toArrow()
-        totals = np.zeros((len(_TOTALS), TERMS), np.int64)
-        totals[:, table["term"].to_numpy()] = [table[name].to_numpy() for name in _TOTALS]
-        frequency, documents, words, sizes = totals
-        idf = np.log1p((documents.sum() - frequency + 0.5) / (frequency + 0.5))
-        mean_length = max(words.sum(), 1) / max(documents.sum(), 1)
-        return cls(idf.astype(np.float32), mean_length, np.append(0, sizes.cumsum()))
+        documents, words = (pc.sum(table[name]).as_py() or 1 for name in ("documents", "words"))
+        idf, sizes = np.zeros(TERMS, np.float32), np.zeros(TERMS + 1, np.int64)
+        for batch in table.to_batches():
+            terms, frequency = batch["term"].to_numpy(), batch["frequency"].to_numpy()
+            idf[terms] = np.log1p((documents - frequency + 0.5) / (frequency + 0.5))
+            sizes[terms + 1] = batch["bytes"]
+        return cls(idf, words / documents, sizes.cumsum(out=sizes))
 
 
 class InvertedIndex:
