@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 import random
 from collections import Counter, defaultdict
 
@@ -99,6 +100,18 @@ def test_a_huge_group_of_copies_is_dealt_out_to_many_tasks(spark):
     assert len(per_task) >= 4 and max(per_task.values()) < 1.3 * min(per_task.values())
 
 
+def test_broadcasts_can_be_read_where_the_library_is_not_installed(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+
+    def recording(value):
+        sent.append(pickle.dumps(value))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", recording)
+    pack_documents(texts_table(spark, ["Some words"]), TOKENIZER, end_id=1)
+    assert sent and not any(b"waymarts" in value for value in sent)
+
+
 @pytest.mark.parametrize("texts", [[], [None, "", "..."]], ids=["no rows", "no words"])
 def test_nothing_to_index(spark, texts):
     assert pack_documents(texts_table(spark, texts), TOKENIZER, end_id=1).count() == len(texts)

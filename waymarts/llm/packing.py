@@ -62,14 +62,16 @@ def pack_documents(
     use_small_batches(documents.sparkSession)
     context = documents.sparkSession.sparkContext
     texts = documents.select(doc_id(), whole_text().cast("binary").alias("text"))
-    corpus = context.broadcast(CorpusStatistics.gather(texts))
+    # A broadcast carries no code, so it holds the fields and not the class.
+    corpus = context.broadcast(vars(CorpusStatistics.gather(texts)))
     definition = context.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
-    size = int(corpus.value.bytes_before[-1])
+    size = int(corpus.value["bytes_before"][-1])
     busy_cores = min(context.defaultParallelism, size // shard_bytes)
     tasks = max(math.ceil(size / task_bytes), busy_cores, 1)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = _Packer(Encoder(definition.value, end_id), corpus.value, window)
+        encoder = Encoder(definition.value, end_id)
+        packer = _Packer(encoder, CorpusStatistics(**corpus.value), window)
         return map(packer.pack, text_chunks(batches, shard_bytes))
 
     return (
@@ -85,13 +87,13 @@ def pack_documents(
 
 
 def _route(
-    batches: Iterable[pa.RecordBatch], corpus: Broadcast[CorpusStatistics], tasks: int
+    batches: Iterable[pa.RecordBatch], corpus: Broadcast[dict], tasks: int
 ) -> Iterator[pa.RecordBatch]:
     """Documents with the same lowest term share a stretch of the line, as long as they are large.
 
     Lots spread them over it, so a huge group of copies is dealt out to as many tasks as it fills.
     """
-    before = corpus.value.bytes_before
+    before = corpus.value["bytes_before"]
     for chunk in text_chunks(batches):
         ids, texts, lots = ([row[name] for row in chunk] for name in ("doc_id", "text", "lot"))
         terms = TermCounts(texts)
