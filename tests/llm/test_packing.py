@@ -100,6 +100,17 @@ def test_a_huge_group_of_copies_is_dealt_out_to_many_tasks(spark):
     assert len(per_task) >= 4 and max(per_task.values()) < 1.3 * min(per_task.values())
 
 
+@pytest.mark.parametrize("text", [prose(0, 30), None], ids=["words", "null"])
+def test_a_flood_of_one_row_is_dealt_out_to_many_tasks(spark, text):
+    documents = table(spark, [*ordinary(20), *[Document(None, text)] * 4_000])
+    packed = pack_documents(documents, TOKENIZER, end_id=1, task_bytes=200_000)
+    pieces = packed.where("start = 0").collect()
+    assert Counter(piece.doc_id for piece in pieces) == Counter([*range(20), *[None] * 4_000])
+    per_task = Counter(piece.occurrence >> 32 for piece in pieces)
+    assert len(per_task) >= 4 and max(per_task.values()) < 1.3 * min(per_task.values())
+    assert bag(packed.where("start = 0")) == bag(pieces)
+
+
 def test_broadcasts_can_be_read_where_the_library_is_not_installed(spark, monkeypatch):
     sent, broadcast = [], spark.sparkContext.broadcast
 

@@ -10,10 +10,11 @@ from pyspark.sql import SparkSession
 
 # A task works on about this much text at a time, which bounds its memory.
 CHUNK_BYTES = 4 << 20
+# What a document weighs apart from its text.
+ROW_OVERHEAD_BYTES = 256
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_CONVERTED_AT_ONCE = 256
-_ROW_OVERHEAD_BYTES = 256
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -40,7 +41,7 @@ def batch_of(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 def row_bytes(text: bytes) -> int:
     """What a document weighs in a chunk. Empty ones weigh something too."""
-    return len(text) + _ROW_OVERHEAD_BYTES
+    return len(text) + ROW_OVERHEAD_BYTES
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[list[dict]]:

@@ -11,18 +11,26 @@ last sequence of each task needs padding.
 from __future__ import annotations
 
 import math
+import struct
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import xxhash
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from waymarts.llm.batches import CHUNK_BYTES, batch_of, text_chunks, use_small_batches
+from waymarts.llm.batches import (
+    CHUNK_BYTES,
+    ROW_OVERHEAD_BYTES,
+    batch_of,
+    text_chunks,
+    use_small_batches,
+)
 from waymarts.llm.bm25 import CorpusStatistics, InvertedIndex, TermCounts
 from waymarts.llm.documents import doc_id, whole_text
 from waymarts.llm.tokens import Encoder
@@ -56,6 +64,9 @@ def pack_documents(
     row is packed, even if it or its id is repeated or the id is null, and ``occurrence`` tells such
     rows apart. Equal scores go by the shard's order, and equal texts share a window only if their
     shard has nothing else left. Other columns are ignored. An empty table gives no pieces.
+
+    The result does not depend on how ``documents`` is partitioned, unless the repeats of one row
+    fill half of ``task_bytes``. Each partition then deals its own repeats out to the tasks.
     """
     if min(window, shard_bytes, task_bytes) < 1:
         raise ValueError("window, shard_bytes and task_bytes must be positive")
@@ -74,10 +85,10 @@ def pack_documents(
         packer = _Packer(encoder, CorpusStatistics(**corpus.value), window)
         return map(packer.pack, text_chunks(batches, shard_bytes))
 
+    drawn = texts.withColumn("lot", F.xxhash64("doc_id", "text"))
     return (
-        texts.withColumn("lot", F.xxhash64("doc_id", "text"))
-        .mapInArrow(
-            partial(_route, corpus=corpus, tasks=tasks),
+        drawn.mapInArrow(
+            partial(_route, corpus=corpus, tasks=tasks, floods=_floods(drawn, task_bytes // 2)),
             "doc_id long, text binary, lot long, signature long, task int",
         )
         .repartitionById(tasks, "task")
@@ -86,16 +97,37 @@ def pack_documents(
     )
 
 
+def _floods(drawn: DataFrame, min_bytes: int) -> list[int]:
+    """The lots of the rows whose repeats weigh over ``min_bytes``: at most one per that weight."""
+    weight = F.sum(F.length("text").cast("long") + ROW_OVERHEAD_BYTES)
+    totals = drawn.groupBy("lot").agg(((F.count("*") > 1) & (weight > min_bytes)).alias("floods"))
+    return [row.lot for row in totals.where("floods").collect()]
+
+
+def _redrawn(lot: int, repeats_seen: dict[int, int]) -> int:
+    """A lot of its own for each repeat in a flood. Other lots stay as they are.
+
+    Repeats are interchangeable, so a task that is run again sends the same rows to the same places
+    in whatever order they reach it.
+    """
+    if lot not in repeats_seen:
+        return lot
+    repeats_seen[lot] += 1
+    repeat = struct.pack("<3q", lot, TaskContext.get().partitionId(), repeats_seen[lot])
+    return int.from_bytes(xxhash.xxh64_digest(repeat), "big", signed=True)
+
+
 def _route(
-    batches: Iterable[pa.RecordBatch], corpus: Broadcast[dict], tasks: int
+    batches: Iterable[pa.RecordBatch], corpus: Broadcast[dict], tasks: int, floods: Sequence[int]
 ) -> Iterator[pa.RecordBatch]:
     """Documents with the same lowest term share a stretch of the line, as long as they are large.
 
     Lots spread them over it, so a huge group of copies is dealt out to as many tasks as it fills.
     """
-    before = corpus.value["bytes_before"]
+    before, repeats_seen = corpus.value["bytes_before"], dict.fromkeys(floods, 0)
     for chunk in text_chunks(batches):
-        ids, texts, lots = ([row[name] for row in chunk] for name in ("doc_id", "text", "lot"))
+        ids, texts = ([row[name] for row in chunk] for name in ("doc_id", "text"))
+        lots = [_redrawn(row["lot"], repeats_seen) for row in chunk]
         terms = TermCounts(texts)
         lowest = terms.lowest()
         stretch = before[lowest + 1] - before[lowest]
