@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import shutil
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -82,6 +83,15 @@ def test_too_few_documents_to_train_on_and_ids_beyond_16_bits(spark, tmp_path, d
     assert bag(stored) == bag(plain_ids(documents, 70_000))
 
 
+def test_a_flood_of_one_row_is_cut_into_several_files(spark, tmp_path):
+    flood = spark.range(0, 4_000, 1, 16).selectExpr("7 AS doc_id", "repeat('word ', 20) AS text")
+    write_token_files(flood, str(tmp_path), TOKENIZER, end_id=1, file_text_bytes=100_000)
+    per_file = Counter(pq.read_table(tmp_path / "index")["file"].to_pylist())
+    assert len(per_file) == 4 and max(per_file.values()) <= 1_500
+    starts = read_token_files(spark, str(tmp_path)).select("start")
+    assert bag(starts) == bag((21 * i,) for i in range(4_000))
+
+
 def test_a_used_folder_is_refused(spark, dataset):
     with pytest.raises(InputError, match="not empty"):
         write_token_files(table(spark, []), str(dataset), TOKENIZER, end_id=1)

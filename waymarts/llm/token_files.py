@@ -23,7 +23,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -91,8 +91,10 @@ def write_token_files(
 
     busy_cores = min(spark.sparkContext.defaultParallelism, size // CHUNK_BYTES)
     files = max(math.ceil(size / file_text_bytes), busy_cores, 1)
-    order = [F.col("doc_id"), F.xxhash64("text")]
-    in_order = texts.repartitionByRange(files, *order).sortWithinPartitions(*order)
+    # The partition that a row comes from lets a flood of equal rows be cut into several files.
+    order = [F.col("doc_id"), F.xxhash64("text"), F.col("origin")]
+    salted = texts.withColumn("origin", F.spark_partition_id())
+    in_order = salted.repartitionByRange(files, *order).sortWithinPartitions(*order)
     entries = materialize(in_order.mapInArrow(write, from_arrow_schema(_ENTRIES)))
     _index(entries).write.parquet(f"{folder}/index")
 
@@ -117,13 +119,16 @@ def read_token_files(spark: SparkSession, folder: str, where: Column | str = "tr
 
 
 def _sample_and_size(texts: DataFrame, wanted: int) -> tuple[list[bytes], int]:
-    """The short ones of about ``wanted`` texts, and the bytes of all texts, from one scan."""
+    """The distinct short ones of about ``wanted`` texts, and about the bytes of all, in one scan.
+
+    The texts that are not chosen are summed as one group, and copies cannot crowd the sample.
+    """
     lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(texts.count(), 1)))
-    scan = Observation()
-    observed = texts.observe(scan, F.sum(F.length("text")).alias("size"))
-    chosen = observed.where((lot < wanted) & (F.length("text") <= SHORT_TEXT_BYTES))
-    sample = [row.text for row in chosen.sort(lot, "text").take(wanted)]
-    return sample, scan.get["size"] or 0
+    chosen = F.when((lot < wanted) & (F.length("text") <= SHORT_TEXT_BYTES), F.col("text"))
+    groups = texts.groupBy(chosen.alias("chosen")).agg(F.sum(F.length("text")).alias("size"))
+    rows = groups.sort(F.isnotnull("chosen"), F.xxhash64("chosen")).take(wanted + 1)
+    sample = [row.chosen for row in rows if row.chosen is not None]
+    return sample[:wanted], sum(row.size for row in rows)
 
 
 def _train(documents: list[np.ndarray], level: int) -> bytes:
