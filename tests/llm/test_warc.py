@@ -18,7 +18,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING_NAMES, bag, prose
-from waymarts.llm.warc import read_archive, write_archive
+from waymarts.llm.warc import read_archive, restore_pages, write_archive
 
 SCHEMA = "page_id long, url string, html string"
 NOON = datetime(2024, 5, 1, 12, tzinfo=timezone.utc)
@@ -74,6 +74,19 @@ def test_every_page_comes_back_and_revisits_point_at_their_response(spark, archi
     assert urls[300] == "about:blank" and urls[302].endswith("%C3%A9%20x%0D%0AWARC-Type:%20revisit")
 
 
+def test_restored_pages_have_their_html_again(spark, archive):
+    restored = restore_pages(spark, str(archive))
+    assert restored.columns == ["page_id", "url", "html"]
+    assert bag(restored.select("page_id", "html")) == bag((i, html or "") for i, _, html in PAGES)
+
+
+def test_a_search_for_an_unknown_id_reads_no_row_of_the_index(spark, archive):
+    search = spark.read.parquet(f"{archive}/index").where("record_id = 'urn:uuid:8'")
+    assert not search.collect()
+    scan = search._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 0
+
+
 def test_small_payloads_can_be_exempt_and_the_join_need_not_broadcast(spark, settings, tmp_path):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     write(spark, tmp_path, min_revisit_bytes=17)
@@ -131,4 +144,4 @@ def test_a_damaged_frame_is_noticed(spark, archive, tmp_path):
 
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     write_archive(spark.createDataFrame([], SCHEMA), str(tmp_path))
-    assert not records_of(spark, tmp_path)
+    assert not records_of(spark, tmp_path) and restore_pages(spark, str(tmp_path)).isEmpty()

@@ -7,7 +7,8 @@ An archive is a folder with:
 - ``index``: a Parquet table of ``record_id, page_id, bundle, frame, offset, length``, where the
   offset is relative to the frame's content. It is written last, so an archive with one is complete.
 
-Fetching a record costs the seek table and one frame.
+Fetching a record costs the seek table and one frame. Record ids have no useful order, so the index
+carries Bloom filters, by which a search for an id skips the rows of all other bundles.
 """
 
 from __future__ import annotations
@@ -40,6 +41,10 @@ UNKNOWN_URL = "about:blank"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
+_INDEX_OPTIONS = {
+    "parquet.bloom.filter.enabled#record_id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
 _INDEX = pa.schema(
     {"record_id": "string", "page_id": "int64", "bundle": "string"}
     | dict.fromkeys(["frame", "offset", "length"], "int64")
@@ -102,7 +107,8 @@ def write_archive(
     in_order = _with_originals(pages, min_revisit_bytes).sortWithinPartitions(
         "page_id", "url", "content"
     )
-    in_order.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/index")
+    index = in_order.mapInArrow(write, from_arrow_schema(_INDEX))
+    index.write.options(**_INDEX_OPTIONS).parquet(f"{folder}/index")
 
 
 def read_archive(spark: SparkSession, folder: str, where: Column | str = "true") -> DataFrame:
@@ -128,6 +134,23 @@ def read_archive(spark: SparkSession, folder: str, where: Column | str = "true")
     return wanted.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
+def restore_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """``page_id, url, html`` of every record, in which a revisit has the html of its response.
+
+    Urls come back as they were stored, and an html that was null as empty.
+    """
+    records = materialize(read_archive(spark, folder))
+    responses = records.where("record_type = 'response'").selectExpr(
+        "record_id", "page_id", "url", "string(payload) AS html"
+    )
+    revisits = records.where("record_type = 'revisit'").selectExpr(
+        "refers_to_record AS record_id", "page_id", "url"
+    )
+    revisited = lookup(responses, revisits.select("record_id").distinct(), ["record_id"])
+    originals = revisited.select("record_id", "html").dropDuplicates(["record_id"])
+    return responses.unionByName(lookup(revisits, originals, ["record_id"])).drop("record_id")
+
+
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """``page_id, url, payload, content, original``; only a revisit has an ``original`` page.
 
