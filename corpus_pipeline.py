@@ -3,10 +3,16 @@
 Each stage takes ``(spark, docs, sf_dir)``: the session, all that the stage before it kept, and the
 folder of input tables. All but the last return the columns that they were given, whatever their
 names. Every stage reads texts of any length in full, and turns an empty table into an empty one.
+
+As a command, it keeps every stage's result in ``--output``, and repeating the command after a
+failure goes on with the first unfinished stage.
 """
 
 from __future__ import annotations
 
+import logging
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +21,10 @@ from waymarts.llm.quality import QualityRules
 from waymarts.llm.queries import END_ID, MIXTURE, PACKING_TOKENIZER
 from waymarts.llm.secret_scan import SecretScanner
 from waymarts.llm.simhash import SimHash
+from waymarts.llm.stages import resume_stages
 from waymarts.llm.tokens import tokenizer_file
 from waymarts.plans.tables import Tables
+from waymarts.session import session_builder
 from waymarts.sources.scratch import Rolling, materialize
 
 
@@ -85,3 +93,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with results.step():
             docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the unfinished stages in a session of their own."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--tables", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the result of each stage")
+    options = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("waymarts").setLevel(logging.INFO)
+    with session_builder("corpus pipeline").getOrCreate() as spark:
+        resume_stages(spark, STAGES, options.tables, options.output)
+
+
+if __name__ == "__main__":
+    main()
