@@ -124,33 +124,39 @@ def shortest_hops(pairs: DataFrame, edges: DataFrame, max_hops: int) -> DataFram
     """Add ``hops`` to distinct pairs: the length of their shortest path, null beyond ``max_hops``.
 
     A search steps away from whichever end has fewer edges, so it walks up to a hub but not out of
-    it. Searches that come to the same two ends are merged.
+    it. Searches that come to the same two ends are merged, and one that has found a common
+    neighbour of its ends goes no further.
     """
+    if max_hops < 1:
+        raise ValueError(f"a path has at least one hop, not {max_hops}")
     pairs, edges = materialize(pairs), materialize(edges)
     arcs = both_ways(edges).toDF("low", "next")
     degrees = materialize(arcs.groupBy("low").count())
     next_pair = ["next_left", "next_right"]
 
-    def search(open_pairs: DataFrame, budget: int) -> DataFrame:
-        adjacent = open_pairs.join(edges, PAIR, "left_semi").withColumn("hops", F.lit(1))
-        if budget == 1:
-            return adjacent
+    def search(apart: DataFrame, budget: int) -> DataFrame:
+        """The hops, from 2 to ``budget``, of pairs that have no edge."""
         steps = (
-            _less_connected_first(open_pairs.join(edges, PAIR, "left_anti"), degrees)
+            _less_connected_first(apart, degrees)
             .join(arcs, "low")
             .select(*PAIR, F.least("next", "high"), F.greatest("next", "high"))
             .toDF(*PAIR, *next_pair)
         )
+        steps = materialize(steps) if budget > 2 else steps
+        closing = steps.join(edges.toDF(*next_pair), next_pair, "left_semi")
+        solved = closing.select(*PAIR).distinct().withColumn("hops", F.lit(2))
         if budget == 2:
-            onward = edges.withColumn("hops", F.lit(1))
-        else:
-            steps = materialize(steps)
-            remaining = steps.select(*next_pair).distinct().toDF(*PAIR)
-            onward = materialize(search(remaining, budget - 1))
+            return solved
+        solved = materialize(solved)
+        steps = steps.join(solved, PAIR, "left_anti")
+        onward = materialize(search(steps.select(*next_pair).distinct().toDF(*PAIR), budget - 1))
         further = steps.join(onward.toDF(*next_pair, "hops"), next_pair).groupBy(*PAIR)
-        return adjacent.union(further.agg(F.min("hops") + 1))
+        return solved.union(further.agg(F.min("hops") + 1))
 
-    return pairs.join(search(pairs.select(*PAIR), max_hops), PAIR, "left")
+    found = pairs.select(*PAIR).join(edges, PAIR, "left_semi").withColumn("hops", F.lit(1))
+    if max_hops > 1:
+        found = found.union(search(pairs.select(*PAIR).join(edges, PAIR, "left_anti"), max_hops))
+    return pairs.join(found, PAIR, "left")
 
 
 def _less_connected_first(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
