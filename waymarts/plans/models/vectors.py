@@ -13,6 +13,7 @@ from waymarts.operators.events import channel_members, contact_edges, weighted_m
 from waymarts.operators.gazetteer import Gazetteer
 from waymarts.operators.pairs import both_ways
 from waymarts.operators.skew import lookup
+from waymarts.plans.models.trait_matrix import BLOCK_ENTRIES, TraitMatrix
 from waymarts.sources.scratch import Rolling, materialize
 
 # Neighbourhoods are map cells of about 3 km.
@@ -47,13 +48,28 @@ def user_traits(log: DataFrame, cities: Gazetteer) -> DataFrame:
     return places.union(channels).union(circles)
 
 
-def user_vectors(traits: DataFrame, dimensions: int = 32, iterations: int = 3) -> DataFrame:
+def user_vectors(
+    traits: DataFrame, dimensions: int = 32, iterations: int = 3, block_entries: int = BLOCK_ENTRIES
+) -> DataFrame:
     """``user_id, vector``: unit vectors whose dot product tells how alike two users' traits are.
 
     They approximate the leading singular vectors of the degree-normalised user-trait matrix, found
-    by randomised subspace iteration (Halko, Martinsson and Tropp, 2011). Each matrix product is a
-    join and a map-side sum, so popular traits and busy users need no special care.
+    by randomised subspace iteration (Halko, Martinsson and Tropp, 2011). The matrix is multiplied
+    in blocks of about ``block_entries`` entries at most, however popular a trait or busy a user is.
     """
+    matrix = TraitMatrix(_degree_normalised(traits), dimensions, block_entries)
+    axes = [f"axis_{number}" for number in range(dimensions)]
+    products = Rolling(traits.sparkSession)
+    noise = F.array(*[F.expr(f"xxhash64(trait, '{axis}') / 9e18") for axis in axes])
+    users = products.store(matrix.project(noise))
+    for _ in range(iterations):
+        users = products.store(matrix.to_users(matrix.to_traits(users)))
+    columns = [f"vector[{number}] AS {axis}" for number, axis in enumerate(axes)]
+    return _orthonormal_unit_vectors(users.selectExpr("user_id", *columns), axes)
+
+
+def _degree_normalised(traits: DataFrame) -> DataFrame:
+    """Divide each weight by the roots of its user's and its trait's total weight."""
     traits = materialize(traits)
     matrix = traits
     for side in ("user_id", "trait"):
@@ -61,20 +77,7 @@ def user_vectors(traits: DataFrame, dimensions: int = 32, iterations: int = 3) -
         matrix = lookup(matrix, masses, [side]).selectExpr(
             "user_id", "trait", "weight / sqrt(mass) AS weight"
         )
-    matrix = materialize(matrix)
-    axes = [f"axis_{number}" for number in range(dimensions)]
-    products = Rolling(traits.sparkSession)
-
-    def summed(terms: DataFrame, side: str) -> DataFrame:
-        sums = [F.expr(f"float(sum(weight * {axis})) AS {axis}") for axis in axes]
-        return products.store(terms.groupBy(side).agg(*sums))
-
-    noise = [f"xxhash64(trait, '{axis}') / 9e18 AS {axis}" for axis in axes]
-    users = summed(matrix.selectExpr("*", *noise), "user_id")
-    for _ in range(iterations):
-        trait_vectors = summed(matrix.join(users, "user_id"), "trait")
-        users = summed(matrix.join(trait_vectors, "trait"), "user_id")
-    return _orthonormal_unit_vectors(users, axes)
+    return matrix
 
 
 def _orthonormal_unit_vectors(users: DataFrame, axes: list[str]) -> DataFrame:
