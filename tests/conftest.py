@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.builders import TIMEZONES, city_list
 from waymarts.operators.gazetteer import Gazetteer
@@ -74,3 +74,17 @@ def settings(spark) -> Iterator:
     yield change
     for name, value in original.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def writes(settings, monkeypatch) -> list[tuple[str, str]]:
+    """The path and the physical plan of every Parquet table that is written during a test."""
+    settings({"spark.sql.maxMetadataStringLength": 2000})
+    recorded, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path, *arguments, **options):
+        recorded.append((path, writer._df._jdf.queryExecution().executedPlan().toString()))
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return recorded

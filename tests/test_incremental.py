@@ -5,12 +5,19 @@ from __future__ import annotations
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_rows
 from tests.builders import MELBOURNE, PERTH, SYDNEY, at, event, frame, log_of, message, subscription
 from tests.comparison import assert_same_rows, rows_of
 from waymarts.errors import InputError
-from waymarts.operators.events import clean_messages, counted_events, weighted_messages
+from waymarts.functions.ordering import recency_order
+from waymarts.operators.events import (
+    clean_messages,
+    counted_events,
+    first_copies,
+    weighted_messages,
+)
 from waymarts.operators.proximity import join_within
 from waymarts.plans.incremental import friends, updates
 from waymarts.plans.incremental.friends import FRIEND_MART, update_friend_mart
@@ -139,6 +146,56 @@ def test_a_move_is_followed_up_only_in_the_movers_channels(deliver, searched):
     assert searched[-1] == [{7}, {6, 7}]
 
 
+def test_a_friend_update_scans_a_delivery_once_per_subject(spark, store, cities, tmp_path, writes):
+    log_of(spark, COUPLES).write.parquet(f"{tmp_path}/arrivals")
+    delivery = spark.read.parquet(f"{tmp_path}/arrivals")
+    for number in range(3):
+        writes.clear()
+        store.apply(f"d{number}", partial(CHANGES[FRIEND_MART], log=delivery, cities=cities))
+        # Messages, contacts and subscriptions.
+        assert sum(plan.count(f"{tmp_path}/arrivals") for _, plan in writes) == 3
+
+
+def test_copies_are_compared_only_where_the_latest_message_is_in_doubt(deliver, monkeypatch):
+    compared = set()
+
+    def recording(copies):
+        compared.update(rows_of(copies.select("user_id", "msg_id")))
+        return first_copies(copies)
+
+    def sent(user, *days):
+        return [message(user, day, f"2022-05-0{day}") for day in days]
+
+    monkeypatch.setattr(friends, "first_copies", recording)
+    deliver(FRIEND_MART, "log", [row for user in (1, 2, 3) for row in sent(user, 1, 2, 3)])
+    deliver(FRIEND_MART, "more", [*sent(1, 4, 5, 6), *sent(2, 1, 2), message(3, 3, "2022-04-01")])
+    assert compared == {(1, 3), (1, 6), (2, 2), (2, 3), (3, 1), (3, 2), (3, 3)}
+
+
+def test_latest_messages_survive_copies_and_missing_values(spark, store, deliver):
+    log = [message(user, day, f"2022-05-0{day}") for user in range(1, 6) for day in (1, 2)]
+    log += [message(6, 1, None), message(7, None), message(None, 1)]
+    delivery = [
+        # The newest row is only a late copy, which hides a new message of user 1.
+        *(message(user, 1, "2022-05-09", PERTH) for user in (1, 2)),
+        message(1, 3, "2022-05-03", MELBOURNE),
+        message(3, 2, "2022-04-01", PERTH),
+        message(4, 2, "2022-05-02"),
+        message(5, 2, None, PERTH),
+        message(6, 1, "2022-05-04", PERTH),
+        message(7, None, place=PERTH),
+        message(8, None, None),
+        message(9, 1, place=(None, None)),
+    ]
+    deliveries = [log, delivery * 2, [], [message(1, 3, "2022-04-02"), *log]]
+    for number, rows in enumerate(deliveries):
+        deliver(FRIEND_MART, f"d{number}", rows)
+        messages = weighted_messages(log_of(spark, sum(deliveries[: number + 1], [])))
+        latest = messages.groupBy("user_id").agg(F.max(recency_order("date")).alias("latest"))
+        stored = store.read(friends.LATEST_MESSAGES)
+        assert_same_rows(stored, latest.select("user_id", "latest.*").select(*stored.columns))
+
+
 def test_changes_are_sought_only_around_changed_users(spark, cities, searched):
     delivery = [
         message(1, 2, "2022-05-02", to=0),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from waymarts.concurrency import concurrently
 from waymarts.functions.ordering import copy_order, recency_order
 from waymarts.operators.events import (
+    MESSAGE_COLUMNS,
     MESSAGE_KEY,
     channel_members,
     contact_edges,
@@ -53,38 +54,35 @@ def update_friend_mart(
 
     Only those users' channels are looked at.
     """
-    members = channel_members(delivery)
-    (latest, moved), (by_user, joined), (by_channel, _), (contacts, new_contacts) = concurrently(
+    (latest, moved), (by_user, by_channel, joined), (contacts, new_contacts) = concurrently(
         delivery.sparkSession,
         lambda: _update_latest_messages(update, delivery),
-        lambda: update.remember("channels_by_user", members, "user_id", "channel_id"),
-        lambda: update.remember("users_by_channel", members, "channel_id", "user_id"),
+        lambda: _remember_members(update, channel_members(delivery)),
         lambda: update.remember("contacts", contact_edges(delivery), *PAIR),
     )
-    changed = materialize(moved.union(joined.select("user_id")).distinct())
-    neighbours, positions = joined, latest
-    if not update.is_first:
-        channels = rows_for(by_user, changed, "user_id").union(joined)
-        neighbours = rows_for(by_channel, channels, "channel_id").union(joined)
-        neighbours = materialize(neighbours.distinct())
-        stored = update.store.matching(LATEST_MESSAGES, neighbours)
-        positions = stored.join(latest, "user_id", "left_anti").select(*_PLACE).union(latest)
 
-    users = positions.join(changed.withColumn("changed", F.lit(True)), "user_id", "left")
-    placed = materialize(lookup(neighbours, users, ["user_id"]))
-    close = one_row_per_pair(_matches_of_changed(placed, closeness))
-    fresh = close.join(new_contacts, PAIR, "left_anti")
+    def close_pairs(members: DataFrame, users: DataFrame) -> DataFrame:
+        placed = materialize(lookup(members, users, ["user_id"]))
+        close = one_row_per_pair(_matches_of_changed(placed, closeness))
+        return close.join(new_contacts, PAIR, "left_anti")
+
     if update.is_first:
+        fresh = close_pairs(joined, latest.withColumn("changed", F.lit(True)))
         update.replace(FRIEND_MART, friend_mart(fresh, cities, as_of))
         return
 
-    fresh = materialize(fresh)
+    changed = materialize(moved.union(joined.select("user_id")).distinct())
+    channels = rows_for(by_user, changed, "user_id").union(joined)
+    neighbours = materialize(rows_for(by_channel, channels, "channel_id").union(joined).distinct())
+    silent = neighbours.select("user_id").distinct().join(latest, "user_id", "left_anti")
+    positions = update.store.matching(LATEST_MESSAGES, silent).select(*_PLACE).union(latest)
+    users = positions.join(changed.withColumn("changed", F.lit(True)), "user_id", "left")
+
+    fresh = materialize(close_pairs(neighbours, users))
     strangers = fresh.join(rows_for(contacts, fresh, *PAIR), PAIR, "left_anti")
     lefts = new_contacts.select("user_left").union(neighbours.select("user_id"))
     listed = update.store.matching(FRIEND_MART, lefts).select(*PAIR)
-    stale = listed.join(new_contacts, PAIR, "left_semi")
-    for member in PAIR:
-        stale = stale.unionByName(listed.join(changed.toDF(member), member, "left_semi"))
+    stale = _outdated(listed, changed, new_contacts)
     update.upsert(FRIEND_MART, friend_mart(strangers, cities, as_of), PAIR, removed=stale)
 
 
@@ -179,26 +177,57 @@ def _positions_before_and_after(log: DataFrame, delivery: DataFrame) -> DataFram
     )
 
 
+def _outdated(pairs: DataFrame, changed: DataFrame, new_contacts: DataFrame) -> DataFrame:
+    """Those of ``pairs`` who have a member among the ``changed`` users, or have now messaged."""
+    for member in PAIR:
+        flags = changed.selectExpr(f"user_id AS {member}", f"true AS {member}_changed")
+        pairs = pairs.join(flags, member, "left")
+    flagged = with_edge_flag(pairs, new_contacts, "messaged")
+    return flagged.where("user_left_changed OR user_right_changed OR messaged").select(*PAIR)
+
+
+def _remember_members(update: Update, members: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Returns the earlier memberships sorted by user, the same by channel, and the new ones."""
+    by_user, joined = update.remember("channels_by_user", members, "user_id", "channel_id")
+    by_channel, _ = update.remember(
+        "users_by_channel", joined, "channel_id", "user_id", is_stored=True
+    )
+    return by_user, by_channel, joined
+
+
 def _update_latest_messages(update: Update, delivery: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Store each sender's latest clean message. Returns their places, and who has moved.
 
-    It is the stored one or a delivered one, unless the stored one was sent again with an earlier
-    time. Only then is the user's whole history looked through.
+    It is the stored one or the newest delivered one, unless another copy may take the place of
+    either. Only then are the user's other messages looked through.
     """
     messages = weighted_messages(delivery).drop("weight")
     history, delivered = update.remember(
         "friend_mart_messages", messages, "user_id", "msg_id", "datetime"
     )
-    stored, contenders = update.store.read(LATEST_MESSAGES), delivered
+    stored, latest = update.store.read(LATEST_MESSAGES), materialize(_latest_per_user(delivered))
     if not update.is_first:
-        stored = materialize(update.store.matching(LATEST_MESSAGES, delivered))
-        in_doubt = stored.join(delivered, MESSAGE_KEY, "left_semi")
-        contenders = first_copies(
-            delivered.unionByName(stored)
-            .unionByName(rows_for(history, delivered, "user_id", "msg_id"))
-            .unionByName(rows_for(history, in_doubt, "user_id"))
-        )
-    latest = contenders.groupBy("user_id").agg(F.max(recency_order("date")).alias("latest"))
-    latest = materialize(latest.select("user_id", "latest.*"))
+        stored = materialize(update.store.matching(LATEST_MESSAGES, latest))
+        sent_again = stored.join(delivered, MESSAGE_KEY, "left_semi")
+        sent_before = rows_for(history, _later_than(latest, stored), "user_id", "msg_id")
+        in_doubt = sent_again.unionByName(sent_before)
+        others = rows_for(history.unionByName(delivered), in_doubt, "user_id")
+        contenders = first_copies(latest.unionByName(stored).unionByName(others))
+        latest = materialize(_latest_per_user(contenders))
     update.upsert(LATEST_MESSAGES, latest, ["user_id"])
     return latest.select(*_PLACE), latest.join(stored, _PLACE, "left_anti").select("user_id")
+
+
+def _latest_per_user(messages: DataFrame, *carried: str) -> DataFrame:
+    """Each user's latest message. The ``carried`` columns decide between equal ones."""
+    order = recency_order("date", *carried)
+    latest = messages.groupBy("user_id").agg(F.max(order).alias("latest"))
+    return latest.select("user_id", "latest.*").select(*MESSAGE_COLUMNS, *carried)
+
+
+def _later_than(newest: DataFrame, stored: DataFrame) -> DataFrame:
+    """Those of the users' ``newest`` messages that come after their ``stored`` one."""
+    both = newest.withColumn("known", F.lit(False)).unionByName(
+        stored.withColumn("known", F.lit(True))
+    )
+    return _latest_per_user(both, "known").where("NOT known")

@@ -189,12 +189,15 @@ class Update:
         """Whether the store is still empty."""
         return self._number == 0
 
-    def remember(self, name: str, rows: DataFrame, *order: str) -> tuple[DataFrame, DataFrame]:
+    def remember(
+        self, name: str, rows: DataFrame, *order: str, is_stored: bool = False
+    ) -> tuple[DataFrame, DataFrame]:
         """Add to a history that every update adds to. Returns the earlier rows, and these.
 
         The history is stored in ``order``, for :func:`rows_for`. The rows of the first update stay
         where they are. Later ones are merged like the digits of a binary counter, so ``n`` updates
         leave ``log2(n)`` levels, and the level being written is never one that is in use.
+        ``is_stored`` says that ``rows`` is a stored table, of which a merge needs no working copy.
         """
         spark, folder = self.store.spark, f"{self.store.root}/_history/{name}"
         reader = spark.read.schema(rows.schema)
@@ -204,10 +207,14 @@ class Update:
         later = self._number - 1
         in_use = [f"{folder}/{level}" for level in range(later.bit_length()) if later >> level & 1]
         target = (self._number ^ later).bit_length() - 1
-        added = materialize(rows)
-        merged = added.union(reader.parquet(*in_use[:target])) if target else added
-        overwrite_table(merged.sort(*order), f"{folder}/{target}")
-        return reader.parquet(f"{folder}/first", *in_use), added
+        earlier, level = reader.parquet(f"{folder}/first", *in_use), f"{folder}/{target}"
+        if not target:
+            # With nothing to merge, the new level holds just these rows.
+            overwrite_table(rows.sort(*order), level)
+            return earlier, reader.parquet(level)
+        added = rows if is_stored else materialize(rows)
+        overwrite_table(added.union(reader.parquet(*in_use[:target])).sort(*order), level)
+        return earlier, added
 
     def replace(self, table: Table, rows: DataFrame, partitions: Partitions = None) -> None:
         """Set the new content of a table, or of the listed partitions."""
