@@ -9,7 +9,19 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import MELBOURNE, PERTH, SYDNEY, at, event, frame, log_of, message, subscription
+from tests.builders import (
+    MELBOURNE,
+    NEWCASTLE,
+    PERTH,
+    SYDNEY,
+    at,
+    distance_km,
+    event,
+    frame,
+    log_of,
+    message,
+    subscription,
+)
 from tests.comparison import assert_same_rows, rows_of
 from waymarts.errors import InputError, NoUsableCity
 from waymarts.plans.incremental import erasure, restatement
@@ -93,6 +105,51 @@ def test_restated_tables_equal_a_fresh_build(spark, cities, tmp_path, monkeypatc
     assert len(far_away) == 2 and all(file.exists() for file in far_away)
 
 
+def test_loading_and_restating_make_no_working_copy_of_the_events(spark, cities, tmp_path, writes):
+    log = log_of(spark, [message(1, 1), message(1, 2, place=PERTH)])
+    edited = CityEdits(removed=["Sydney"]).apply(cities.cities)
+    store = Store(spark, str(tmp_path))
+    store.apply("load", partial(restatement.load_geocoded_events, log=log, cities=cities))
+    store.apply("edits", partial(restatement.restate, cities=edited))
+    staged = store.staging_folder(restatement.EVENTS)
+    geocoded_into = [path for path, plan in writes if "BroadcastHashJoin" in plan]
+    assert geocoded_into == [store.folder(restatement.EVENTS), staged]
+    # Once for both summaries, and once to put the changed dates in place.
+    scans = [line for _, plan in writes for line in plan.splitlines() if staged in line]
+    assert len(scans) == 2 and "EqualTo(date,2022-05-01)" in scans[1]
+
+
+ODD_ROWS = [
+    *[message(1, 1), message(1, None), event("reaction", None)] * 2,
+    message(None, 2),
+    message(1, 3, place=(None, None)),
+    event(None),
+    subscription(None, None, place=NEWCASTLE),
+    message(2, 4, place=PERTH) | {"date": None},
+]
+ODD_CHANGES = {
+    (at("2022-04-25"), "Sydney", "Newcastle", 5): distance_km(SYDNEY, NEWCASTLE),
+    (at("2022-04-25"), "Newcastle", "Newcastle", 1): 0.0,
+    (None, "Perth", "Perth", 1): 0.0,
+}
+
+
+@pytest.mark.parametrize(("rows", "changes"), [(ODD_ROWS, ODD_CHANGES), ([], {})])
+def test_restating_repeated_incomplete_or_no_rows(spark, cities, tmp_path, rows, changes):
+    load = partial(restatement.load_geocoded_events, log=log_of(spark, rows))
+    edited = CityEdits(removed=["Sydney"]).apply(cities.cities)
+    store, fresh = Store(spark, f"{tmp_path}/old"), Store(spark, f"{tmp_path}/fresh")
+    store.apply("early", partial(restatement.restate, cities=cities))
+    assert store.read(restatement.EVENTS).isEmpty()
+    store.apply("load", partial(load, cities=cities))
+    store.apply("edits", partial(restatement.restate, cities=edited))
+    found = {row[:-1]: row.mean_km for row in store.read(restatement.ZONE_CHANGES).collect()}
+    assert found == pytest.approx(changes)
+    fresh.apply("load", partial(load, cities=edited))
+    for table in (restatement.EVENTS, ZONE_MART):
+        assert_same_rows(store.read(table), fresh.read(table))
+
+
 def test_edits_must_leave_a_city_on_the_globe(cities):
     with pytest.raises(NoUsableCity):
         CityEdits(removed=[row.city for row in cities.cities.collect()]).apply(cities.cities)

Stop copying the events to scratch in apply_city_edits

Symptom: apply_city_edits read 21.1M rows and wrote 9.9M to store and restate 2.0M events.
Evidence: Loading and restating each wrote a full working copy of the events only to copy it into the store, and the zone mart and the zone changes each scanned that copy again.
Fix: Geocode straight into the table or its staging folder and read back from there; derive both summaries from one table of weekly totals. Only changed dates are replaced, as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 713 -> 595 s, shuffle 2.66 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 3.76 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2499 -> 1754 s, shuffle 16.05 -> 16.05 GB, spill 0.00 -> 0.00 GB, read 33.81 -> 22.76 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 693 -> 800 s, shuffle 2.66 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 3.76 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymarts.errors import InputError
@@ -16,7 +16,7 @@ from waymarts.plans.incremental.updates import ZONE_MART
 from waymarts.plans.ingest.geocoding import geocode_events
 from waymarts.plans.marts.zones import weekly_counters
 from waymarts.sources.cities import CITY_LIST_COLUMNS, Timezones, usable_cities
-from waymarts.sources.scratch import materialize, materialize_and_measure
+from waymarts.sources.scratch import materialize_and_measure
 from waymarts.sources.store import Table, Update
 
 EVENTS = Table(
@@ -70,9 +70,9 @@ class CityEdits:
 
 def load_geocoded_events(update: Update, log: DataFrame, cities: Gazetteer) -> None:
     """Start a store with a log's geocoded events and its zone mart."""
-    events = materialize(geocode_events(counted_events(log, messages=clean_messages(log)), cities))
+    events = geocode_events(counted_events(log, messages=clean_messages(log)), cities)
     update.replace(EVENTS, events)
-    update.replace(ZONE_MART, _zone_mart(events))
+    update.replace(ZONE_MART, _zone_mart(update.written(EVENTS), F.lit(1)))
 
 
 def restate(update: Update, cities: Gazetteer) -> None:
@@ -81,19 +81,28 @@ def restate(update: Update, cities: Gazetteer) -> None:
     The table ``zone_changes`` then counts all events by week and by their zone before and after.
     """
     stored = update.store.read(EVENTS).withColumn("old", F.struct(*_FROM_CITY)).drop(*_FROM_CITY)
-    differs, rezoned = F.struct(*_FROM_CITY) != F.col("old"), F.col("city") != F.col("old.city")
-    week = week_start().cast("date")
-    events, changed = materialize_and_measure(
-        geocode_events(stored, cities),
-        dates=F.collect_set(F.when(differs, F.col("date"))),
-        weeks=F.collect_set(F.when(rezoned, week)),
+    restated = geocode_events(stored, cities).select(
+        *EVENTS.schema.names,
+        F.col("old.city").alias("old_city"),
+        (F.struct(*_FROM_CITY) != F.col("old")).alias("differs"),
     )
-    update.replace(EVENTS, events.where(F.col("date").isin(changed["dates"])), changed["dates"])
-    recounted = _zone_mart(events.where(week.isin(changed["weeks"])))
+    events = update.replace_changed(EVENTS, restated, F.col("differs"))
+
+    # Both summaries are sums of these weekly totals, so the events are counted only once.
+    monday = week_start().cast("date").alias("date")
+    totals, changed = materialize_and_measure(
+        events.groupBy(monday, "event_type", "old_city", "city").agg(
+            F.count("*").alias("events"), F.sum("distance_km").alias("km")
+        ),
+        weeks=F.collect_set(F.when(F.col("city") != F.col("old_city"), F.col("date"))),
+    )
+    recounted = _zone_mart(totals.where(F.col("date").isin(changed["weeks"])), F.col("events"))
     update.replace(ZONE_MART, recounted, changed["weeks"])
-    moves = events.groupBy(week_start(), "old.city", "city").agg(F.count("*"), F.avg("distance_km"))
+    moves = totals.groupBy(week_start(), "old_city", "city").agg(
+        F.sum("events"), F.sum("km") / F.sum("events")
+    )
     update.replace(ZONE_CHANGES, moves.toDF(*ZONE_CHANGES.schema.names))
 
 
-def _zone_mart(events: DataFrame) -> DataFrame:
-    return weekly_counters(events.withColumn("weight", F.lit(1)))
+def _zone_mart(events: DataFrame, weight: Column) -> DataFrame:
+    return weekly_counters(events.withColumn("weight", weight))

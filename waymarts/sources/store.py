@@ -23,7 +23,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -172,6 +172,8 @@ class Store:
         for entry in note["staged"]:
             table = Table(**entry["table"])
             staged = read_stored(self.spark, self.staging_folder(table), table.schema)
+            if entry.get("has_unchanged"):
+                staged = staged.where(table.partition().isin(entry["partitions"]))
             table.write(staged, self.folder(table), entry["partitions"])
         self._receipt(note["id"]).create()
 
@@ -227,6 +229,28 @@ class Update:
             listed = None if partitions is None else sorted(map(str, partitions))
             self.staged.append({"table": asdict(table), "partitions": listed})
 
+    def written(self, table: Table) -> DataFrame:
+        """The rows that :meth:`replace` has stored for a table, without computing them again."""
+        if self.is_first:
+            return table.read(self.store.spark, self.store.folder(table))
+        return read_stored(self.store.spark, self.store.staging_folder(table), table.schema)
+
+    def replace_changed(self, table: Table, rows: DataFrame, changed: Column) -> DataFrame:
+        """Given all of a table's new ``rows``, replace the partitions that have a ``changed`` one.
+
+        Returns the rows as staged, with any further columns, so they need no working copy.
+        """
+        table, folder = self.store.laid_out(table), self.store.staging_folder(table)
+        found, touched = Observation(), F.collect_set(F.when(changed, table.partition()))
+        overwrite_table(rows.observe(found, touched.alias("touched")), folder)
+        staged = read_stored(self.store.spark, folder, rows.schema)
+        if self.is_first:
+            self.replace(table, staged)
+        elif listed := sorted(map(str, found.get["touched"])):
+            entry = {"table": asdict(table), "partitions": listed, "has_unchanged": True}
+            self.staged.append(entry)
+        return staged
+
     def upsert(
         self, table: Table, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None
     ) -> None:
