@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -156,6 +157,48 @@ def test_a_friend_update_scans_a_delivery_once_per_subject(spark, store, cities,
         assert sum(plan.count(f"{tmp_path}/arrivals") for _, plan in writes) == 3
 
 
+def test_remembered_rows_are_computed_once(spark, store, writes):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(number):
+        computed.add(1)
+        return number
+
+    rows = spark.range(100).select(counted("id").alias("id"))
+    for number in range(3):
+        store.apply(f"u{number}", lambda update: update.remember("numbers", rows, "id"))
+    assert computed.value == 300
+    assert not any("rangepartitioning" in plan for _, plan in writes), "a merge samples its rows"
+
+
+def test_a_history_keeps_null_and_repeated_ids_across_empty_updates(spark, store):
+    odd = [(None, 1), (None, None), (7, None), (7, 1), (7, 1), (-2, 3)]
+    batches = [[], odd, [], odd, odd]
+
+    def add(update, number):
+        rows = frame(spark, batches[number], "id long, n long")
+        earlier, added = update.remember("numbers", rows, "id", "n")
+        known = sum(batches[:number], [])
+        assert_same_rows(added, rows)
+        assert_same_rows(earlier, known)
+        found = rows_for(earlier, spark.range(7, 9), "id")
+        assert_same_rows(found, [row for row in known if row[0] == 7])
+
+    for number in range(len(batches)):
+        store.apply(f"u{number}", partial(add, number=number))
+
+
+def test_history_files_are_sorted_and_share_a_hot_id(spark, store, tmp_path, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"})
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("IF(id % 3 = 0, id, 0) AS id", "-id AS n")
+    store.apply("first", lambda update: update.remember("numbers", rows, "id", "n"))
+    files = [pq.read_table(file) for file in tmp_path.glob("_history/numbers/first/*.parquet")]
+    assert sum(map(len, files)) == 40_000
+    assert all(file == file.sort_by([("id", "ascending"), ("n", "ascending")]) for file in files)
+    assert max(map(len, files)) < 10_000
+
+
 def test_copies_are_compared_only_where_the_latest_message_is_in_doubt(deliver, monkeypatch):
     compared = set()
 

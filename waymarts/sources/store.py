@@ -7,7 +7,7 @@ without a note is computed again from the untouched tables, and one with a note
 again. A store takes one writer at a time. Its layout is::
 
     <table>/                    a table, readable by any Parquet reader
-    _history/<name>/<level>/    sorted rows that later updates need to look back at
+    _history/<name>/<level>/    sorted files that later updates need to look back at
     _staged/<table>/            the new content from the most recent update
     _journal/notes/<number>     what the update with that number replaces
     _journal/applied/<id>       present once it has been replaced
@@ -196,7 +196,7 @@ class Update:
     ) -> tuple[DataFrame, DataFrame]:
         """Add to a history that every update adds to. Returns the earlier rows, and these.
 
-        The history is stored in ``order``, for :func:`rows_for`. The rows of the first update stay
+        Each file is stored in ``order``, for :func:`rows_for`. The rows of the first update stay
         where they are. Later ones are merged like the digits of a binary counter, so ``n`` updates
         leave ``log2(n)`` levels, and the level being written is never one that is in use.
         ``is_stored`` says that ``rows`` is a stored table, of which a merge needs no working copy.
@@ -204,7 +204,7 @@ class Update:
         spark, folder = self.store.spark, f"{self.store.root}/_history/{name}"
         reader = spark.read.schema(rows.schema)
         if self.is_first:
-            overwrite_table(rows.sort(*order), f"{folder}/first")
+            _write_sorted(rows, order, f"{folder}/first")
             return no_rows(spark, rows.schema), reader.parquet(f"{folder}/first")
         later = self._number - 1
         in_use = [f"{folder}/{level}" for level in range(later.bit_length()) if later >> level & 1]
@@ -212,10 +212,10 @@ class Update:
         earlier, level = reader.parquet(f"{folder}/first", *in_use), f"{folder}/{target}"
         if not target:
             # With nothing to merge, the new level holds just these rows.
-            overwrite_table(rows.sort(*order), level)
+            _write_sorted(rows, order, level)
             return earlier, reader.parquet(level)
         added = rows if is_stored else materialize(rows)
-        overwrite_table(added.union(reader.parquet(*in_use[:target])).sort(*order), level)
+        _write_sorted(added.union(reader.parquet(*in_use[:target])), order, level)
         return earlier, added
 
     def replace(self, table: Table, rows: DataFrame, partitions: Partitions = None) -> None:
@@ -286,3 +286,12 @@ def rows_for(history: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     if 0 < found["count"] <= MAX_NAMED_IDS:
         may_match = F.expr(f"{key[0]} IN ({', '.join(str(row[0]) for row in keys.collect())})")
     return history.where(may_match).join(keys, list(key), "left_semi").select(*history.columns)
+
+
+def _write_sorted(rows: DataFrame, order: Sequence[str], folder: str) -> None:
+    """Deal rows out to files by the id that leads ``order``, and sort each file.
+
+    A sort across files would compute the rows twice, once just to sample them. Rebalancing spreads
+    a hot id over several files.
+    """
+    overwrite_table(rows.hint("rebalance", order[0]).sortWithinPartitions(*order), folder)
