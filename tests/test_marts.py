@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -218,3 +219,25 @@ def test_a_retry_builds_only_what_the_failed_attempt_lacks(spark, inputs, tmp_pa
     built.clear()
     again = replace(monday, run_id="tuesday").run(spark, built.append)
     assert built[0] == "user_mart" and len(built) == 3 and rows_of(again) == SUMMARY
+
+
+@pytest.mark.parametrize("rows", [[*EXAMPLE, *awkward_rows(1, 100)] * 2, []], ids=["odd", "empty"])
+def test_prepared_attempts_clean_the_messages_once(spark, tmp_path, writes, rows):
+    def stop_after_user_mart(mart):
+        if mart != "user_mart":
+            raise InterruptedError
+
+    refresh = Refresh(stored_inputs(tmp_path / "in", rows), f"{tmp_path}/retried", AS_OF, "monday")
+    built = []
+    with refresh.prepare(spark) as prepared:
+        with pytest.raises(RefreshError):
+            refresh.run(spark, stop_after_user_mart, prepared)
+        retried = refresh.run(spark, built.append, prepared)
+        [cleaned] = [Path(path) for path, plan in writes if "message_id:bigint" in plan]
+        assert cleaned.exists()
+    assert sorted(built) == ["friend_mart", "zone_mart"] and not cleaned.exists()
+
+    assert_same_rows(retried, replace(refresh, output_root=f"{tmp_path}/whole").run(spark))
+    for mart, *_ in SUMMARY:
+        stored = [spark.read.parquet(f"{tmp_path}/{root}/{mart}") for root in ("retried", "whole")]
+        assert_same_rows(*stored)

@@ -42,6 +42,7 @@ LOG_SCANS = {
     "friend_mart": 3,
     "friend_mart_stored_positions": 2,
     "refresh_marts": 4,
+    "refresh_marts_restart": 8,
     "clean_messages": 2,
     "geocode_events": 3,
     "subscription_edges": 1,

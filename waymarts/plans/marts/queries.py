@@ -122,9 +122,10 @@ def refresh_marts_restart(spark: SparkSession, folder: str) -> DataFrame:
 
     extended = replace(inputs, events=(inputs.events, tables.path("geo_events_delta")))
     next_day = Refresh(extended, root, AS_OF, run_id="drill")
-    try:
-        next_day.run(spark, before_mart=stop_after_user_mart)
-    except RefreshError as failure:
-        logger.warning("%s (%s); retrying once", failure, failure.__cause__)
-    after = next_day.run(spark)
+    with next_day.prepare(spark) as prepared:
+        try:
+            next_day.run(spark, before_mart=stop_after_user_mart, prepared=prepared)
+        except RefreshError as failure:
+            logger.warning("%s (%s); retrying once", failure, failure.__cause__)
+        after = next_day.run(spark, prepared=prepared)
     return before.selectExpr("mart", "row_count AS previous_row_count").join(after, "mart")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
@@ -19,11 +20,13 @@ from waymarts.plans.inputs import Inputs
 from waymarts.plans.marts import friends, users, zones
 from waymarts.sources.files import FilePath
 from waymarts.sources.schema import require_columns
-from waymarts.sources.scratch import materialize, short_lived
+from waymarts.sources.scratch import kept_for_block, materialize, short_lived
 from waymarts.sources.sinks import replace_table
 
 logger = logging.getLogger(__name__)
 
+Builders = dict[str, Callable[[], DataFrame]]
+
 
 @dataclass(frozen=True)
 class Refresh:
@@ -46,12 +49,16 @@ class Refresh:
     separate_history: bool = False
 
     def run(
-        self, spark: SparkSession, before_mart: Callable[[str], None] = lambda mart: None
+        self,
+        spark: SparkSession,
+        before_mart: Callable[[str], None] = lambda mart: None,
+        prepared: Builders | None = None,
     ) -> DataFrame:
         """Store the user mart, then the others side by side, and return :func:`describe_marts`.
 
         ``before_mart`` is called with each mart's name before it is built, and may raise to stop
         the run, for example at a deadline. Any failure of a mart raises :class:`RefreshError`.
+        The run starts from the inputs, unless it is given what :meth:`prepare` has ``prepared``.
         """
         stored: list[str] = []
 
@@ -70,12 +77,21 @@ class Refresh:
             stored.append(mart)
 
         with short_lived(spark):
-            first, *others = [partial(store, *entry) for entry in self._builders(spark).items()]
+            builders = prepared or self._builders(spark)
+            first, *others = [partial(store, *entry) for entry in builders.items()]
             first()
             concurrently(spark, *others)
         return describe_marts(spark, self.output_root)
 
-    def _builders(self, spark: SparkSession) -> dict[str, Callable[[], DataFrame]]:
+    def prepare(self, spark: SparkSession) -> AbstractContextManager[Builders]:
+        """Clean the messages once for all attempts to :meth:`run` this refresh within a block.
+
+        The attempts see the input files that were there when the block began. The cleaned messages
+        are freed when it ends.
+        """
+        return kept_for_block(spark, lambda: self._builders(spark))
+
+    def _builders(self, spark: SparkSession) -> Builders:
         """How to build each mart, the user mart first. The messages are cleaned once for all."""
         log, cities = self.inputs.open(spark, self.output_root)
         require_columns(log, LOG_FIELDS, "the event log")

@@ -7,15 +7,18 @@ cut the lineage of iterative jobs.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from tempfile import gettempdir
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from waymarts.sources.files import TemporaryFolder
 
+_Result = TypeVar("_Result")
+
 _LOCAL = ""
 _application_folders: dict[str, str] = {}
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
@@ -62,6 +65,18 @@ def short_lived(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def kept_for_block(spark: SparkSession, build: Callable[[], _Result]) -> Iterator[_Result]:
+    """Give a block the result of ``build``, and at its end free only what ``build`` stored."""
+    folder = _temporary_folder(spark)
+    try:
+        with _working_in(folder):
+            result = build()
+        yield result
+    finally:
+        folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return them as a table in the shared folder.
 
